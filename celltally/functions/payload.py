@@ -1,18 +1,29 @@
 """Strict reading of JSON payloads.
 
 `from_json` is too forgiving for billing data: it turns `true` or a nested object into a user id,
-takes "2022" for a timestamp and ignores whatever follows the first value. Payloads are therefore
-parsed into a VARIANT, which keeps the JSON type of every field.
+takes "2022" for a timestamp and ignores whatever follows the first value. It is therefore given
+only the plain payloads, on which it can't go wrong. The few others are parsed into a VARIANT, which
+takes three times as long but keeps the JSON type of every field.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from celltally.schemas import RECORD
+
 _END_MARK = "end of payload"
 
-_LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# No quote, backslash or control character, nor U+FFFD, which stands in for bytes that aren't UTF-8.
+_PLAIN_TEXT = r'"[ !#-\[\]-\x{FFFC}]*+"'
+_PLAIN_PAYLOAD = (
+    rf'\A\{{"timestamp":(?:"{_LOCAL_TIME}{_ZONE}?"|[1-9]\d{{0,10}}),'
+    rf'"id":{_PLAIN_TEXT},"antenna_id":{_PLAIN_TEXT},'
+    rf'"bytes":-?(?:0|[1-9]\d{{0,17}}),"app":{_PLAIN_TEXT}\}}\z'
+)
+
 # Epoch seconds of the years 1 to 9999, the range that SQL databases can store.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -20,6 +31,16 @@ _INTEGER_TYPE = "BIGINT"
 _STRING_TYPE = "STRING"
 
 
+def is_plain(payload: Column) -> Column:
+    """Whether the payload is what devices normally send: five well-typed fields, in order."""
+    return payload.cast("string").rlike(_PLAIN_PAYLOAD)
+
+
+def parse_plain(payload: Column) -> Column:
+    """A plain payload's record, as a struct."""
+    return F.from_json(payload.cast("string"), RECORD, {"timeZone": "UTC"})
+
+
 def parse_envelope(payload: Column) -> Column:
     """Parse UTF-8 bytes as the array `[payload, end mark]`; null if that is malformed.
 
@@ -65,7 +86,7 @@ def as_instant(value: Column) -> Column:
     text = value.try_cast("string")
     seconds = as_integer(value)
     return (
-        F.when(text.rlike(rf"{_LOCAL_TIME}{_ZONE}\z"), text.try_cast("timestamp"))
-        .when(text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        F.when(text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}\z"), text.try_cast("timestamp"))
+        .when(text.rlike(rf"\A{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
         .when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
     )

@@ -17,42 +17,46 @@ _FIELD_READERS = {
 _FIELDS_TYPE = f"struct<{', '.join(f'{name}: variant' for name in _FIELD_READERS)}>"
 
 
-def _once(*columns: Column) -> Column:
-    """Yield the columns from a one-row generator.
+def _once(struct: Column) -> Column:
+    """Yield a struct's fields as columns, from a one-row generator.
 
     Catalyst copies a plain column's expression into every filter that uses it, and each copy would
     parse the message again. It leaves a generator's output alone.
     """
-    return F.inline(F.array(F.struct(*columns)))
+    return F.inline(F.array(struct))
 
 
-def with_payload(messages: DataFrame, target_type: str, *keep: str) -> DataFrame:
-    """The `keep` columns and `fields`: the message's JSON object as `target_type`, else null."""
-    parsed = messages.select(*keep, _once(payload.parse_envelope(F.col("value")).alias("envelope")))
+def with_fields(messages: DataFrame, source: Column, target_type: str) -> DataFrame:
+    """Add `fields`: the JSON object in `source` as a struct or map of VARIANTs, else null."""
+    parsed = messages.select("*", _once(F.struct(payload.parse_envelope(source).alias("envelope"))))
     fields = payload.open_envelope(F.col("envelope"), target_type)
-    return parsed.select(*keep, _once(fields.alias("fields")))
-
-
-def _typed_fields() -> Column:
-    return _once(*(read(F.col("fields")[name]).alias(name) for name, read in _FIELD_READERS.items()))
+    return parsed.select(*messages.columns, _once(F.struct(fields.alias("fields"))))
+
+
+def _with_record(messages: DataFrame) -> DataFrame:
+    """Add the record's five columns, and whether the payload `is_object` at all."""
+    value, fields, plain = F.col("value"), F.col("fields"), F.col("is_plain")
+    checked = messages.select("*", _once(F.struct(payload.is_plain(value).alias("is_plain"))))
+    strict = F.struct(*(read(fields[name]).alias(name) for name, read in _FIELD_READERS.items()))
+    return with_fields(checked, F.when(~plain, value), _FIELDS_TYPE).select(
+        *messages.columns,
+        (plain | fields.isNotNull()).alias("is_object"),
+        _once(F.when(plain, payload.parse_plain(value)).otherwise(strict)),
+    )
 
 
 def parse_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """One record per message, after the `keep` columns. What can't be read is null."""
-    return with_payload(messages, _FIELDS_TYPE, *keep).select(*keep, _typed_fields())
+    return _with_record(messages).select(*keep, *RECORD.names)
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Each message with its record, and the first `reason` to reject it; null if it is valid."""
     reason = F.when(F.col("value").isNull() | (F.length("value") == 0), "no_payload")
-    reason = reason.when(F.col("fields").isNull(), "not_an_object")
+    reason = reason.when(~F.col("is_object"), "not_an_object")
     for name in RECORD.names:
         reason = reason.when(F.col(name).isNull(), f"bad_{name}")
-    return (
-        with_payload(messages, _FIELDS_TYPE, *messages.columns)
-        .select("*", _typed_fields())
-        .select(*messages.columns, *RECORD.names, reason.alias("reason"))
-    )
+    return _with_record(messages).select(*messages.columns, *RECORD.names, reason.alias("reason"))
 
 
 def parse_telemetry(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -7,6 +7,7 @@ reads no footers.
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally import schemas
+from celltally.storage.files import FileSystem
 
 TABLES = {
     "device_messages": schemas.MESSAGE,
@@ -15,6 +16,9 @@ TABLES = {
     "user_changes": schemas.USER_CHANGE,
 }
 
+# A Parquet row group of this size, which only one task can read, holds about a million messages.
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
+
 
 def _read(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(f"{snapshot}/{table}.parquet")
@@ -25,8 +29,22 @@ def _stream(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
     return spark.readStream.schema(TABLES[table]).parquet(f"{snapshot}/{{{table}.parquet}}")
 
 
+def _for_all_cores(messages: DataFrame, snapshot: str) -> DataFrame:
+    """Spread a stored topic that is too small to give every core a row group to parse."""
+    spark, path = messages.sparkSession, f"{snapshot}/device_messages.parquet"
+    cores = spark.sparkContext.defaultParallelism
+    if FileSystem(spark, path).size(path) >= cores * _ROW_GROUP_BYTES // 2:
+        return messages
+    return messages.repartition(cores, *schemas.MESSAGE_KEY)
+
+
 def read_messages(spark: SparkSession, snapshot: str) -> DataFrame:
-    return _read(spark, snapshot, "device_messages")
+    return _for_all_cores(_read(spark, snapshot, "device_messages"), snapshot)
+
+
+def read_positions(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The stored messages without their payloads."""
+    return _read(spark, snapshot, "device_messages").drop("value")
 
 
 def read_records(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -43,7 +61,7 @@ def read_changes(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_messages(spark: SparkSession, snapshot: str) -> DataFrame:
     """The stored topic as a stream that delivers everything at once."""
-    return _stream(spark, snapshot, "device_messages")
+    return _for_all_cores(_stream(spark, snapshot, "device_messages"), snapshot)
 
 
 def stream_changes(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         matches = self._hadoop.globStatus(self._path(pattern)) or []
         return [matches[index].getPath().toString() for index in range(len(matches))]

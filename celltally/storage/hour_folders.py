@@ -5,11 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celltally.schemas import FOLDER
+from celltally.session import session_settings
 from celltally.storage.files import FileSystem, StagingFolder
 from celltally.storage.workspace import no_rows
 
@@ -18,6 +19,12 @@ _NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
 _ALL_FOLDERS = "/".join(f"{name}=*" for name in FOLDER.names)
 _FILE_THREADS = 8
 
+# Creating a file takes time however small it is, so many quiet hours must not share one task.
+_SPREAD_WRITES = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
+
 
 class Folder(NamedTuple):
     """One hour folder. Lists of these are bounded by the calendar, not by the traffic."""
@@ -90,7 +97,7 @@ class HourFolders:
 
     def create(self, rows: DataFrame) -> None:
         """Make the table from these rows. Fails if it exists."""
-        self._writer(rows).parquet(self.path)
+        self._write(rows, self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, moving files in only when all are written.
@@ -99,7 +106,7 @@ class HourFolders:
         """
         staging = StagingFolder(self.spark, f"{self.path}/_staging")
         try:
-            self._writer(rows).parquet(f"{staging.path}/rows")
+            self._write(rows, f"{staging.path}/rows")
             self._move_in(f"{staging.path}/rows")
         finally:
             staging.discard()
@@ -108,7 +115,7 @@ class HourFolders:
         """Add a micro-batch exactly once: its replay only moves in the files still in `staging`."""
         marker = f"{staging}/_BATCH_{batch_id}"
         if not self._files.exists(marker):
-            self._overwriter(rows, "static").parquet(staging)
+            self._write(rows, staging, overwrite="static")
             self._files.write_text(marker)
         self._move_in(staging)
 
@@ -120,7 +127,7 @@ class HourFolders:
         Without `rebalance`, each partition of `rows` becomes one file in each of its folders.
         """
         old_files = set(self.read(folders).inputFiles())
-        self._overwriter(rows, "dynamic", rebalance).parquet(self.path)
+        self._write(rows, self.path, overwrite="dynamic", rebalance=rebalance)
         if old_files:
             kept_files = old_files.intersection(self.read(folders).inputFiles())
             kept = {Folder.at(file.rpartition("/")[0]) for file in kept_files}
@@ -132,16 +139,18 @@ class HourFolders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*existing)
 
-    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
+    def _write(
+        self, rows: DataFrame, path: str, overwrite: str | None = None, rebalance: bool = True
+    ) -> None:
         rows = rows.select(*self.schema.names)
         if rebalance:
             # Gives a quiet hour one file, and splits a busy hour over as many tasks as it needs.
             rows = rows.hint("rebalance", *FOLDER.names)
-        return rows.write.partitionBy(*FOLDER.names)
-
-    def _overwriter(self, rows: DataFrame, scope: str, rebalance: bool = True) -> DataFrameWriter:
-        writer = self._writer(rows, rebalance)
-        return writer.mode("overwrite").option("partitionOverwriteMode", scope)
+        writer = rows.write.partitionBy(*FOLDER.names)
+        if overwrite:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        with session_settings(rows.sparkSession, _SPREAD_WRITES):
+            writer.parquet(path)
 
     def _move_in(self, staging: str) -> None:
         def move(file: str) -> None:

@@ -35,8 +35,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, with a checkpoint in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return store(rows, new_folder(rows.sparkSession, "stage"))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

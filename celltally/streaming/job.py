@@ -49,8 +49,14 @@ def batch_writer(
     rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """Hand each micro-batch to `handle`, which gets the last one again after an unclean stop."""
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off, but the batch work after it may use it.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(batch, batch_id)
+
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(handle)
+    return writer.foreachBatch(handle_adaptively)
 
 
 def run_together(
