@@ -10,7 +10,7 @@ from celltally.sources.snapshot import read_records, read_users
 
 
 def unmatched_traffic(records: DataFrame, users: DataFrame) -> DataFrame:
-    """The traffic of each id that is not a user, and the user it would be but for case or padding."""
+    """The traffic of each unknown id, and the user it would be but for case or padding."""
     known = known_ids(users)
     spelling = F.lower(F.trim("id")).alias("spelling")
     lookalikes = known.groupBy(spelling).agg(F.min("id").alias("likely_id"))

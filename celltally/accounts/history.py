@@ -23,8 +23,8 @@ def validity_periods(users: DataFrame, changes: DataFrame) -> DataFrame:
     initial = one_row_per_user(users).select(
         "id", F.lit(None).cast("timestamp").alias("valid_from"), details.alias("state")
     )
-    per_instant = latest_changes(changes.withColumn("valid_from", F.col("changed_at")), "valid_from")
-    changed = per_instant.select("id", "valid_from", F.when(~is_delete(), details).alias("state"))
+    decisive = latest_changes(changes.withColumn("valid_from", F.col("changed_at")), "valid_from")
+    changed = decisive.select("id", "valid_from", F.when(~is_delete(), details).alias("state"))
     by_day = F.coalesce(slot("valid_from", DAY), F.lit(_FIRST_SLICE))
     timeline = SlicedOrder(["id"], ["valid_from"], by_day)
     transitions = materialize(

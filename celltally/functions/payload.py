@@ -1,22 +1,21 @@
 """Strict reading of JSON payloads.
 
 `from_json` is too forgiving for billing data: it turns `true` or a nested object into a user id,
-takes "2022" for a timestamp and ignores whatever follows the first value. It is therefore given
-only the plain payloads, on which it can't go wrong. The few others are parsed into a VARIANT, which
-takes three times as long but keeps the JSON type of every field.
+takes "2022" for a timestamp and ignores whatever follows the first value. Payloads are therefore
+parsed into a VARIANT, which keeps the JSON type of every field. That is the costliest step of
+every stream, so the plain payloads, over nine in ten, skip it and are just cut at their quotes.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from celltally.schemas import RECORD
-
 _END_MARK = "end of payload"
 
 _LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 # No quote, backslash or control character, nor U+FFFD, which stands in for bytes that aren't UTF-8.
+# The JVM matches these ranges several times faster than the negated class that they equal.
 _PLAIN_TEXT = r'"[ !#-\[\]-\x{FFFC}]*+"'
 _PLAIN_PAYLOAD = (
     rf'\A\{{"timestamp":(?:"{_LOCAL_TIME}{_ZONE}?"|[1-9]\d{{0,10}}),'
@@ -27,18 +26,38 @@ _PLAIN_PAYLOAD = (
 # Epoch seconds of the years 1 to 9999, the range that SQL databases can store.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
-_INTEGER_TYPE = "BIGINT"
+# How `schema_of_variant` names strings, integers within 64 bits, and longer integers.
 _STRING_TYPE = "STRING"
+_INTEGER_TYPE = "BIGINT"
+_LONG_INTEGER_TYPES = tuple(f"DECIMAL({digits},0)" for digits in range(19, 39))
+
 
+def cut_if_plain(payload: Column) -> Column:
+    """The pieces between a payload's quotes; null unless it is five well-typed fields in order."""
+    text = payload.cast("string")
+    return F.when(text.rlike(_PLAIN_PAYLOAD), F.split(text, '"'))
+
+
+def plain_record(pieces: Column) -> Column:
+    """The record in the pieces of `cut_if_plain`, as a struct.
+
+    Pieces are counted from the end, because the timestamp has quotes only if it is text.
+    """
 
-def is_plain(payload: Column) -> Column:
-    """Whether the payload is what devices normally send: five well-typed fields, in order."""
-    return payload.cast("string").rlike(_PLAIN_PAYLOAD)
+    def text(place: int) -> Column:
+        return F.element_at(pieces, -place)
 
+    def number(place: int) -> Column:
+        return F.btrim(text(place), F.lit(":,")).cast("bigint")
 
-def parse_plain(payload: Column) -> Column:
-    """A plain payload's record, as a struct."""
-    return F.from_json(payload.cast("string"), RECORD, {"timeZone": "UTC"})
+    instant = F.when(text(15) == ",", _iso_instant(text(16)))
+    return F.struct(
+        instant.otherwise(F.timestamp_seconds(number(15))).alias("timestamp"),
+        text(12).alias("id"),
+        text(8).alias("antenna_id"),
+        number(5).alias("bytes"),
+        text(2).alias("app"),
+    )
 
 
 def parse_envelope(payload: Column) -> Column:
@@ -57,6 +76,17 @@ def open_envelope(envelope: Column, target_type: str) -> Column:
     return F.when(whole, F.try_variant_get(envelope, "$[0]", target_type))
 
 
+def typed_record(fields: Column) -> Column:
+    """The record in a struct of VARIANTs. A field of the wrong JSON type is null."""
+    return F.struct(
+        _as_instant(fields["timestamp"]).alias("timestamp"),
+        _as_text(fields["id"]).alias("id"),
+        _as_text(fields["antenna_id"]).alias("antenna_id"),
+        _as_integer(fields["bytes"]).alias("bytes"),
+        _as_text(fields["app"]).alias("app"),
+    )
+
+
 def json_kind(value: Column) -> Column:
     """One of string, number, boolean, null, array and object."""
     sql_type = F.schema_of_variant(value)
@@ -70,23 +100,25 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def as_text(value: Column) -> Column:
+def _as_text(value: Column) -> Column:
     """A JSON string as it is, or the digits of an integer."""
-    readable = F.schema_of_variant(value).isin(_STRING_TYPE, _INTEGER_TYPE)
+    readable = F.schema_of_variant(value).isin(_STRING_TYPE, _INTEGER_TYPE, *_LONG_INTEGER_TYPES)
     return F.when(readable, value.try_cast("string"))
 
 
-def as_integer(value: Column) -> Column:
+def _as_integer(value: Column) -> Column:
     """A JSON integer within 64 bits. Fractions and quoted numbers are null."""
     return F.when(F.schema_of_variant(value) == _INTEGER_TYPE, value.try_cast("bigint"))
 
 
-def as_instant(value: Column) -> Column:
-    """An ISO date and time, UTC unless it names an offset, or an integer of epoch seconds."""
-    text = value.try_cast("string")
-    seconds = as_integer(value)
-    return (
-        F.when(text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}\z"), text.try_cast("timestamp"))
-        .when(text.rlike(rf"\A{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-        .when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
-    )
+def _as_instant(value: Column) -> Column:
+    """An ISO date and time, or an integer of epoch seconds."""
+    text, seconds = value.try_cast("string"), _as_integer(value)
+    instant = F.when(text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}?\z"), _iso_instant(text))
+    return instant.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
+
+
+def _iso_instant(text: Column) -> Column:
+    """Read an ISO date and time as UTC unless it names an offset, whatever the session's zone."""
+    is_local = text.rlike(rf"\A{_LOCAL_TIME}\z")
+    return F.when(is_local, F.concat(text, F.lit("Z"))).otherwise(text).try_cast("timestamp")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions.columns import traffic_summary
 from celltally.schemas import FOLDER
-from celltally.storage.archive import TASK, Archive
+from celltally.storage.archive import Archive
 from celltally.storage.hour_folders import Folder
 from celltally.storage.workspace import materialize
 
@@ -51,7 +51,7 @@ def compact(
             [Folder(*row.folder) for row in plan],
             _assign_tasks(records, fragmented.select("folder", "wanted"), tasks),
             sum(row.records for row in plan),
-            tasks=tasks,
+            rebalance=False,
         )
     return (
         folder_inventory(archive.records.read(folders))
@@ -71,5 +71,6 @@ def _assign_tasks(records: DataFrame, wanted_files: DataFrame, tasks: int) -> Da
     return (
         records.select("*", F.struct(*FOLDER.names).alias("folder"), run.alias("run"))
         .join(F.broadcast(wanted_files), "folder")
-        .select(*records.columns, task.cast("int").alias(TASK))
+        .select(*records.columns, task.cast("int").alias("task"))
+        .repartitionById(tasks, "task")
     )

@@ -8,7 +8,7 @@ from celltally.operators.joins import join_lookup
 from celltally.operators.users import is_delete, latest_changes
 from celltally.schemas import FOLDER
 from celltally.sources.snapshot import read_changes, read_records
-from celltally.storage.archive import Archive, ArchiveCheckError
+from celltally.storage.archive import Archive, ArchiveCheckError, TrialArchive
 from celltally.storage.hour_folders import Folder
 from celltally.storage.workspace import materialize
 
@@ -46,5 +46,5 @@ def erase(archive: Archive, ids: DataFrame) -> DataFrame:
 
 def erase_deleted_users(spark: SparkSession, snapshot: str) -> DataFrame:
     """What erasing the deleted users removes from each folder of a copy of the archive."""
-    archive = Archive.copy_of(read_records(spark, snapshot))
+    archive = TrialArchive(read_records(spark, snapshot))
     return erase(archive, deleted_ids(read_changes(spark, snapshot)))

@@ -8,7 +8,7 @@ from celltally.functions.time import folder_columns
 from celltally.operators.parsing import parse_messages
 from celltally.schemas import RECORD
 from celltally.sources.snapshot import read_messages, read_records
-from celltally.storage.archive import Archive
+from celltally.storage.archive import Archive, TrialArchive
 from celltally.storage.workspace import cached, materialize
 
 
@@ -30,5 +30,5 @@ def insert_new_records(archive: Archive, records: DataFrame) -> DataFrame:
 
 def archive_merge_distinct(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows that a replay of the stored topic adds to a copy of the archive."""
-    archive = Archive.copy_of(read_records(spark, snapshot))
+    archive = TrialArchive(read_records(spark, snapshot))
     return insert_new_records(archive, parse_messages(read_messages(spark, snapshot)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from celltally.functions.columns import sum_or_zero, traffic_summary
 from celltally.functions.time import utc_date
 from celltally.sources.snapshot import read_records
-from celltally.storage.archive import Archive
+from celltally.storage.archive import Archive, TrialArchive
 from celltally.storage.hour_folders import folders_of
 from celltally.storage.workspace import cached
 
@@ -48,6 +48,6 @@ def archive_retention(
     spark: SparkSession, snapshot: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The daily usage that a copy of the archive still shows after its old records expire."""
-    archive = Archive.copy_of(read_records(spark, snapshot))
+    archive = TrialArchive(read_records(spark, snapshot))
     expire(archive, cutoff)
     return daily_usage(archive)

@@ -29,6 +29,7 @@ def _user_days(records: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
     timeline = Window.partitionBy("id").orderBy("day")
     before = timeline.rangeBetween(Window.unboundedPreceding, -1)
     recently = timeline.rangeBetween(-_RECENT_DAYS, -1)
+    first_active_day = F.min(F.when(present("peak"), F.col("day"))).over(before)
     breach = F.col("peak") > F.col("quota")
     fullness = F.when(breach, 1.0).otherwise(F.greatest(F.try_divide("peak", "quota"), F.lit(0.0)))
     return (
@@ -36,7 +37,7 @@ def _user_days(records: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
         .withColumns(
             {
                 "breached": F.count_if(breach).over(timeline.rangeBetween(0, 0)) > 0,
-                "days_known": or_zero(F.col("day") - F.min(F.when(present("peak"), F.col("day"))).over(before)),
+                "days_known": or_zero(F.col("day") - first_active_day),
                 "days_active": F.count("peak").over(before),
                 "days_breached": F.count_if(breach).over(before),
                 "fullness": or_zero(F.sum(F.least(fullness, F.lit(1.0))).over(before)),

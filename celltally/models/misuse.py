@@ -25,6 +25,7 @@ SUSPICIOUS_SCORE = 5.0
 # A handover is a jump if under this share of the users leaving its antenna take that route.
 _RARE_ROUTE_SHARE = 0.02
 
+_QUARTILES = (0.25, 0.5, 0.75)
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
 # Where nearly all users are alike, a difference of about 20% still counts as only one deviation.
@@ -73,9 +74,8 @@ def _jumps(records: DataFrame) -> DataFrame:
 def _deviations(measures: DataFrame) -> dict[str, Column]:
     """Per signal, by how many robust standard deviations a user lies above the median user."""
     values = {signal: F.log1p(column) for signal, column in SIGNALS.items()}
-    quartiles = measures.agg(
-        *(F.percentile_approx(value, [0.25, 0.5, 0.75]).alias(name) for name, value in values.items())
-    ).first()
+    estimates = (F.percentile_approx(values[name], _QUARTILES).alias(name) for name in values)
+    quartiles = measures.agg(*estimates).first()
     deviations = {}
     for signal, value in values.items():
         low, median, high = quartiles[signal] or (0.0, 0.0, 0.0)
@@ -91,6 +91,7 @@ def misuse_scores(records: DataFrame, users: DataFrame) -> DataFrame:
     `main_signal` names the largest, and the measures are kept for whoever follows up.
     """
     quotas = lowest_quotas(users).withColumn("known_user", F.lit(True))
+    quota_use = F.when(F.col("quota") > 0, F.col("peak_usage") / F.col("quota"))
     measures = materialize(
         _habits(records)
         .join(_jumps(records), "id", "left")
@@ -99,7 +100,7 @@ def misuse_scores(records: DataFrame, users: DataFrame) -> DataFrame:
             "id",
             present("known_user").alias("known_user"),
             "records",
-            F.when(F.col("quota") > 0, F.col("peak_usage") / F.col("quota")).alias("peak_quota_use"),
+            quota_use.alias("peak_quota_use"),
             (F.col("hours") / F.col("days")).alias("hours_per_day"),
             "apps",
             "antennas",
@@ -108,7 +109,9 @@ def misuse_scores(records: DataFrame, users: DataFrame) -> DataFrame:
     )
     deviations = _deviations(measures)
     score = F.sqrt(sum(deviation**2 for deviation in deviations.values()))
-    labelled = (F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items())
+    labelled = (
+        F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()
+    )
     return measures.select(
         "id",
         score.alias("score"),

@@ -42,7 +42,8 @@ def segment_users(records: DataFrame, segments: int = 5, attempts: int = 4) -> D
 
 def _best_model(points: DataFrame, segments: int, attempts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
+        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
+        return kmeans.fit(points)
 
     with ThreadPoolExecutor(attempts) as pool:
         return min(pool.map(fit, range(attempts)), key=lambda model: model.summary.trainingCost)

@@ -29,7 +29,7 @@ def communities(nodes: DataFrame, graph: DataFrame) -> DataFrame:
         labels = relabel(labels, merges, "leader")
         merged = relabel(level, merges, "src", "dst").groupBy("src", "dst")
         level = materialize(merged.agg(F.sum("weight").alias("weight")))
-    # A node that moves on can leave its community in pieces. Splitting those never lowers modularity.
+    # A node that moves on can leave its community in pieces. Splitting it never lowers modularity.
     ends = graph.select("src", "dst", F.col("src").alias("here"), F.col("dst").alias("there"))
     inside = relabel(ends, materialize(labels), "here", "there").where("here = there")
     return connected_components(nodes, inside)
@@ -87,5 +87,6 @@ def _offers(graph: DataFrame, members: DataFrame, total: float) -> DataFrame:
 
 def _rank(volume: str, label: str) -> Column:
     """Orders communities by volume, and equal ones arbitrarily but the same way in every task."""
-    parts = (F.col(volume).alias("volume"), F.xxhash64(label).alias("hash"), F.col(label).alias("label"))
-    return F.struct(*parts).alias("rank")
+    return F.struct(
+        F.col(volume).alias("volume"), F.xxhash64(label).alias("hash"), F.col(label).alias("label")
+    ).alias("rank")

@@ -1,4 +1,4 @@
-"""Joining many rows, of which one key may hold a large share, to a table that describes the keys."""
+"""Joining many rows, of which one key may hold a large share, to a table about the keys."""
 
 from collections.abc import Sequence
 

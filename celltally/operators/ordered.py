@@ -5,7 +5,7 @@ sorted independently, and one summary row per slice carries the result across th
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -30,15 +30,17 @@ class SlicedOrder:
     order: Sequence[str]
     slice_by: Column
 
-    def running_sum(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the sum of `value` up to and including each row."""
+    def running_sums(self, rows: DataFrame, **sources: str) -> DataFrame:
+        """Add, under each keyword, the sum of its column up to and including each row."""
+        earlier_slices = self._across_slices().rowsBetween(*_BEFORE_HERE)
+        so_far = self._within_slice().rowsBetween(*_UP_TO_HERE)
         return self._combine(
             rows,
-            name,
-            summary=F.sum(value),
-            carried=F.sum("_summary").over(self._across_slices().rowsBetween(*_BEFORE_HERE)),
-            local=F.sum(value).over(self._within_slice().rowsBetween(*_UP_TO_HERE)),
-            merge=lambda local, carried: local + or_zero(carried),
+            {name: or_zero(source) for name, source in sources.items()},
+            summary=F.sum,
+            carried=lambda summary: or_zero(F.sum(summary).over(earlier_slices)),
+            local=lambda value: F.sum(value).over(so_far),
+            merge=operator.add,
         )
 
     def previous(self, rows: DataFrame, name: str, *values: str) -> DataFrame:
@@ -52,35 +54,40 @@ class SlicedOrder:
     def _neighbour(
         self, rows: DataFrame, name: str, values: Sequence[str], edge: Callable, step: Callable
     ) -> DataFrame:
-        row = F.struct(*self.order, *values)
         return self._combine(
             rows,
-            name,
-            summary=edge(row),
-            carried=step("_summary").over(self._across_slices()),
-            local=step(row).over(self._within_slice()),
+            {name: F.struct(*self.order, *values)},
+            summary=edge,
+            carried=lambda summary: step(summary).over(self._across_slices()),
+            local=lambda row: step(row).over(self._within_slice()),
             merge=F.coalesce,
         )
 
     def _combine(
         self,
         rows: DataFrame,
-        name: str,
+        sources: Mapping[str, Column],
         *,
-        summary: Column,
-        carried: Column,
-        local: Column,
+        summary: Callable[[Column], Column],
+        carried: Callable[[Column], Column],
+        local: Callable[[Column], Column],
         merge: Callable[[Column, Column], Column],
     ) -> DataFrame:
+        """For each source, `merge` the `local` result with what the other slices' summaries add."""
         slice_key = [*self.keys, "_slice"]
         sliced = rows.withColumn("_slice", self.slice_by)
+        from_outside = F.struct(*(carried(F.col(name)).alias(name) for name in sources))
         carry = (
             sliced.groupBy(*slice_key)
-            .agg(summary.alias("_summary"))
-            .select(*slice_key, carried.alias("_carried"))
+            .agg(*(summary(source).alias(name) for name, source in sources.items()))
+            .select(*slice_key, from_outside.alias("_carried"))
+        )
+        return (
+            sliced.withColumns({name: local(source) for name, source in sources.items()})
+            .join(carry, slice_key)
+            .withColumns({name: merge(F.col(name), F.col("_carried")[name]) for name in sources})
+            .select(*rows.columns, *sources)
         )
-        joined = sliced.withColumn("_local", local).join(carry, slice_key)
-        return joined.select(*rows.columns, merge(F.col("_local"), F.col("_carried")).alias(name))
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)

@@ -1,12 +1,14 @@
 """Weighted PageRank with a guaranteed error for every node."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.storage.workspace import materialize
 
 # Lineage is cut, and convergence checked, after this many iterations.
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECK = 7
 
 
 def pagerank(
@@ -23,26 +25,37 @@ def pagerank(
     loops = nodes.select("node", "node", F.lit(0.0))
     links = materialize(edges.join(outgoing, "src").select("src", "dst", passed).union(loops))
 
-    # If no score moves by more than a fraction e of the constant term, none is off by more than e
-    # of itself. Normalising can about double that.
+    # If a plain step moves no score by more than a fraction e of the constant term, none is off by
+    # more than e of itself. Normalising can about double that.
     settled = (1 - damping) * tolerance / (2 + tolerance)
-    scores = nodes.select(F.col("node").alias("src"), F.lit(1.0).alias("score"))
+    # Overshooting each step (second-order Richardson iteration) needs a third of the steps where
+    # traffic flows both ways. On one-way rings it does harm, and is then given up.
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
+    last_change = math.inf
+    scores = nodes.select("node", F.lit(1.0), F.lit(1.0)).toDF("src", "score", "previous")
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _pass_on(scores, links, 1 - damping)
+        for _ in range(_STEPS_PER_CHECK):
+            scores = _pass_on(scores, links, 1 - damping, overshoot)
         scores = materialize(scores)
-        moved = F.max(F.abs(F.col("score") - F.col("previous")))
-        change, total = scores.agg(moved, F.sum("score")).first()
+        moved = F.max(F.abs(F.col("plain") - F.col("previous")))
+        change, total = scores.agg(moved, F.sum("plain")).first()
         if change is None or change <= settled:
-            return scores.select(F.col("src").alias("node"), (F.col("score") / total).alias("score"))
+            return scores.select("src", F.col("plain") / total).toDF("node", "score")
+        if change > last_change * damping**_STEPS_PER_CHECK:
+            overshoot = 1.0
+        last_change = change
+
+
+def _pass_on(scores: DataFrame, links: DataFrame, constant: float, overshoot: float) -> DataFrame:
+    """One step: its `plain` result, the overshot `score`, and the `previous` score."""
 
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("src") == F.col("dst"), F.col(column)))
 
-def _pass_on(scores: DataFrame, links: DataFrame, constant: float) -> DataFrame:
-    own = F.when(F.col("src") == F.col("dst"), F.col("score"))
-    received = F.sum(F.col("score") * F.col("share"))
+    plain = constant + F.sum(F.col("score") * F.col("share"))
     return (
-        links.join(scores.select("src", "score"), "src")
+        links.join(scores, "src")
         .groupBy("dst")
-        .agg((constant + received).alias("score"), F.max(own).alias("previous"))
-        .withColumnRenamed("dst", "src")
+        .agg(plain, overshoot * plain + (1 - overshoot) * own("previous"), own("score"))
+        .toDF("src", "plain", "score", "previous")
     )

@@ -1,5 +1,7 @@
 """From raw messages to typed usage records, for streams and stored messages alike."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,47 +9,51 @@ from celltally.functions import payload
 from celltally.schemas import MESSAGE_KEY, RECORD
 from celltally.sources.snapshot import read_messages
 
-_FIELD_READERS = {
-    "timestamp": payload.as_instant,
-    "id": payload.as_text,
-    "antenna_id": payload.as_text,
-    "bytes": payload.as_integer,
-    "app": payload.as_text,
-}
-_FIELDS_TYPE = f"struct<{', '.join(f'{name}: variant' for name in _FIELD_READERS)}>"
+_RECORD_FIELDS = f"struct<{', '.join(f'{name}: variant' for name in RECORD.names)}>"
 
 
-def _once(struct: Column) -> Column:
-    """Yield a struct's fields as columns, from a one-row generator.
+def _once(**columns: Column) -> Column:
+    """Yield the columns from a one-row generator.
 
     Catalyst copies a plain column's expression into every filter that uses it, and each copy would
     parse the message again. It leaves a generator's output alone.
     """
-    return F.inline(F.array(struct))
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def _field_steps(source: Column, target_type: str) -> list[Column]:
+    return [
+        _once(envelope=payload.parse_envelope(source)),
+        _once(fields=payload.open_envelope(F.col("envelope"), target_type)),
+    ]
+
+
+@cache
+def _record_steps() -> list[Column]:
+    pieces, fields = F.col("pieces"), F.col("fields")
+    is_plain = pieces.isNotNull()
+    record = F.when(is_plain, payload.plain_record(pieces)).otherwise(payload.typed_record(fields))
+    return [
+        _once(pieces=payload.cut_if_plain(F.col("value"))),
+        *_field_steps(F.when(~is_plain, F.col("value")), _RECORD_FIELDS),
+        _once(record=record, is_object=is_plain | fields.isNotNull()),
+    ]
 
 
-def with_fields(messages: DataFrame, source: Column, target_type: str) -> DataFrame:
-    """Add `fields`: the JSON object in `source` as a struct or map of VARIANTs, else null."""
-    parsed = messages.select("*", _once(F.struct(payload.parse_envelope(source).alias("envelope"))))
-    fields = payload.open_envelope(F.col("envelope"), target_type)
-    return parsed.select(*messages.columns, _once(F.struct(fields.alias("fields"))))
+def _after(messages: DataFrame, steps: list[Column]) -> DataFrame:
+    for step in steps:
+        messages = messages.select("*", step)
+    return messages
 
 
-def _with_record(messages: DataFrame) -> DataFrame:
-    """Add the record's five columns, and whether the payload `is_object` at all."""
-    value, fields, plain = F.col("value"), F.col("fields"), F.col("is_plain")
-    checked = messages.select("*", _once(F.struct(payload.is_plain(value).alias("is_plain"))))
-    strict = F.struct(*(read(fields[name]).alias(name) for name, read in _FIELD_READERS.items()))
-    return with_fields(checked, F.when(~plain, value), _FIELDS_TYPE).select(
-        *messages.columns,
-        (plain | fields.isNotNull()).alias("is_object"),
-        _once(F.when(plain, payload.parse_plain(value)).otherwise(strict)),
-    )
+def with_fields(messages: DataFrame) -> DataFrame:
+    """Add `fields`: the payload as a map of VARIANTs; null unless it is a JSON object."""
+    return _after(messages, _field_steps(F.col("value"), "map<string, variant>")).drop("envelope")
 
 
 def parse_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """One record per message, after the `keep` columns. What can't be read is null."""
-    return _with_record(messages).select(*keep, *RECORD.names)
+    return _after(messages, _record_steps()).select(*keep, "record.*")
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -55,8 +61,9 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     reason = F.when(F.col("value").isNull() | (F.length("value") == 0), "no_payload")
     reason = reason.when(~F.col("is_object"), "not_an_object")
     for name in RECORD.names:
-        reason = reason.when(F.col(name).isNull(), f"bad_{name}")
-    return _with_record(messages).select(*messages.columns, *RECORD.names, reason.alias("reason"))
+        reason = reason.when(F.col(f"record.{name}").isNull(), f"bad_{name}")
+    parsed = _after(messages, _record_steps())
+    return parsed.select(*messages.columns, "record.*", reason.alias("reason"))
 
 
 def parse_telemetry(spark: SparkSession, snapshot: str) -> DataFrame:

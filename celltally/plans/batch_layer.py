@@ -1,5 +1,6 @@
 """The batch layer: exact hourly totals and quota alerts from the archive, late records included."""
 
+import logging
 from collections.abc import Collection
 from datetime import UTC, datetime
 
@@ -16,6 +17,8 @@ from celltally.storage.hour_folders import Folder, folders_of, in_folders
 from celltally.storage.warehouse import Warehouse
 from celltally.storage.workspace import cached
 
+log = logging.getLogger(__name__)
+
 DEFAULT_HOUR = datetime(2022, 10, 23, 10, tzinfo=UTC)
 
 
@@ -29,6 +32,9 @@ def run_batch_layer(warehouse: Warehouse, hours: Collection[Folder] | None = Non
     database, tables = warehouse.database, warehouse.tables
     records = warehouse.archive().records.read(hours).where(present(*FOLDER.names))
     hours = folders_of(records)
+    if not hours:
+        log.warning("the archive has no records for the hours asked for")
+        return
     with cached(warehouse.users()) as users:
         totals = hourly_totals(records, users, within=FOLDER.names)
         database.replace_hours(tables.hourly_totals, totals, hours)
@@ -70,8 +76,9 @@ def batch_layer_job(
     An alert has the email as `id`, the usage as `value` and its table's name as `type`.
     """
     warehouse = Warehouse.with_users(read_users(spark, snapshot), database)
-    warehouse.archive().records.create(read_records(spark, snapshot))
-    run_batch_layer(warehouse, [Folder.of(hour)])
+    hours = [Folder.of(hour)]
+    warehouse.archive().records.create(read_records(spark, snapshot).where(in_folders(hours)))
+    run_batch_layer(warehouse, hours)
     tables, read = warehouse.tables, warehouse.database.read
     alerts = read(tables.alerts).withColumnsRenamed({"email": "id", "usage": "value"})
     alerts = alerts.withColumn("type", F.lit(tables.alerts.name))

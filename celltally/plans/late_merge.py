@@ -12,7 +12,7 @@ from celltally.sources.snapshot import read_messages, read_records, read_users
 from celltally.storage.batch_log import BatchLog
 from celltally.storage.database import TOTAL_KEY, Database
 from celltally.storage.hour_folders import Folder, folders_of
-from celltally.storage.journal import Change, Journal
+from celltally.storage.journal import Details, Journal
 from celltally.storage.warehouse import Warehouse
 from celltally.storage.workspace import materialize
 
@@ -23,16 +23,16 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     Adding is not repeatable, so the offsets of merged messages are kept. They and the new totals
     are journalled as one change: after a stop, both are stored or neither.
     """
-    database, table = warehouse.database, warehouse.tables.hourly_totals
+    spark, database, table = warehouse.spark, warehouse.database, warehouse.tables.hourly_totals
     offsets = messages.select(*MESSAGE_KEY)
-    merged = BatchLog(warehouse.spark, f"{warehouse.root}/merged", offsets.schema)
+    merged = BatchLog(spark, f"{warehouse.root}/merged", offsets.schema)
 
-    def apply(change: Change) -> None:
-        hours = [Folder(*parts) for parts in change.details["hours"]]
-        database.replace_hours(table, change.tables["totals"], hours)
-        merged.write(change.tables["offsets"], change.details["batch"])
+    def apply(staging: str, details: Details) -> None:
+        staged_hours = [Folder(*parts) for parts in details["hours"]]
+        database.replace_hours(table, spark.read.parquet(f"{staging}/totals"), staged_hours)
+        merged.move_in(f"{staging}/offsets", details["batch"])
 
-    journal = Journal(warehouse.spark, f"{warehouse.root}/merged_journal", apply)
+    journal = Journal(spark, f"{warehouse.root}/merged_journal", apply)
     journal.recover()
 
     recent = merged.read().where(F.col("msg_offset") >= offsets.agg(F.min("msg_offset")).scalar())
@@ -41,8 +41,13 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     gains = materialize(gains.withColumns(folder_columns()))
     hours = folders_of(gains)
     totals = materialize(_add_gains(database.read_hours(table, hours), gains))
-    tables = {"totals": totals.drop("old_value", "action"), "offsets": fresh.select(*MESSAGE_KEY)}
-    journal.commit(Change(tables, {"hours": hours, "batch": merged.next_batch_id()}))
+
+    def stage(staging: str) -> Details:
+        totals.drop("old_value", "action").write.parquet(f"{staging}/totals")
+        fresh.select(*MESSAGE_KEY).write.parquet(f"{staging}/offsets")
+        return {"hours": hours, "batch": merged.next_batch_id()}
+
+    journal.commit(stage)
     return totals.where(F.col("action").isNotNull()).drop(*FOLDER.names)
 
 

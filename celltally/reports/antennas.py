@@ -58,13 +58,13 @@ def busiest_hours(records: DataFrame) -> DataFrame:
     silent windows need no rows.
     """
     reach = HOUR // LIVE_WINDOW - 1
-    trailing = Window.partitionBy("antenna_id", "usage_date").orderBy("slot").rangeBetween(-reach, 0)
+    day = Window.partitionBy("antenna_id", "usage_date").orderBy("slot")
     midnight = F.col("slot") - F.pmod("slot", F.lit(DAY // LIVE_WINDOW))
     start = slot_start(F.greatest(F.col("slot") - reach, midnight), LIVE_WINDOW)
     return (
         _load(records, LIVE_WINDOW)
         .withColumn("usage_date", utc_date(slot_start(F.col("slot"), LIVE_WINDOW)))
-        .withColumn("span_bytes", F.sum("value").over(trailing))
+        .withColumn("span_bytes", F.sum("value").over(day.rangeBetween(-reach, 0)))
         .groupBy("antenna_id", "usage_date")
         .agg(
             F.min_by(start, F.struct(-F.col("span_bytes"), "slot")).alias("busy_start"),
@@ -103,7 +103,7 @@ def load_percentiles(records: DataFrame) -> DataFrame:
     )
 
 
-def load_anomalies(records: DataFrame, min_peers: int = 7, limit: float = 6) -> DataFrame:
+def load_anomalies(records: DataFrame, min_peers: int = 7, limit: float = 6.0) -> DataFrame:
     """The hours over `limit` median deviations from the antenna's median at that time of day."""
     peers = Window.partitionBy("antenna_id", "hour_of_day")
     distance = F.col("value") - F.col("usual")

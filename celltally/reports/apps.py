@@ -22,6 +22,7 @@ def weekly_growth(records: DataFrame) -> DataFrame:
     )
     weeks = F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS"))
     network = weekly.groupBy("week_start").agg(F.sum("total_bytes").alias("network_bytes"))
+    by_week = Window.partitionBy("app").orderBy("week_start")
     total, previous = F.col("total_bytes"), F.col("previous_bytes")
     return (
         weekly.select("app")
@@ -36,7 +37,7 @@ def weekly_growth(records: DataFrame) -> DataFrame:
             "week_start",
             total,
             (total / F.col("network_bytes")).alias("share"),
-            F.lag(total).over(Window.partitionBy("app").orderBy("week_start")).alias("previous_bytes"),
+            F.lag(total).over(by_week).alias("previous_bytes"),
         )
         .withColumn("growth", F.try_divide(total - previous, previous))
     )

@@ -32,7 +32,8 @@ def _arrivals(records: DataFrame, seconds: int, *keys: str) -> DataFrame:
     deliveries = arrivals.groupBy("delivery").agg(F.unix_micros(F.max("latest")).alias("micros"))
     in_turn = GlobalOrder(deliveries, "delivery")
     front = F.timestamp_micros(in_turn.greatest_before(F.col("micros")))
-    return join_lookup(arrivals, in_turn.rows.select("delivery", front.alias("front")), ["delivery"])
+    fronts = in_turn.rows.select("delivery", front.alias("front"))
+    return join_lookup(arrivals, fronts, ["delivery"])
 
 
 def loss_by_allowance(

@@ -3,41 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from celltally.functions.columns import ceil_div, or_zero, present, sum_or_zero
-from celltally.functions.time import HOUR, month_start, shifted, slot, utc_date
+from celltally.functions.columns import ceil_div, or_zero, present
+from celltally.functions.time import HOUR, MINUTE, month_start, shifted, slot, utc_date
 from celltally.operators.joins import join_lookup
 from celltally.operators.ordered import GlobalOrder
 from celltally.operators.totals import hourly_usage
 from celltally.operators.users import lowest_quotas
 from celltally.sources.snapshot import read_records, read_users
+from celltally.storage.workspace import materialize
+
+# No task follows more of one user's time than this, record by record.
+_ROLLING_PERIOD = 5 * MINUTE
 
 
 def rolling_breaches(records: DataFrame, users: DataFrame) -> DataFrame:
     """The days on which a user's bytes of any 60 minutes exceed the quota.
 
-    Each record adds its bytes at its time and takes them back an hour later. All that a clock hour
-    takes back is what it opens with, so every user hour can be summed up on its own, in one pass.
+    Each record adds its bytes at its time and takes them back an hour later. These steps are
+    followed only in the periods that could hold a breach, and in each of those on its own.
     """
     time, size = F.col("timestamp"), F.col("bytes")
-    nothing = F.lit(None).cast("bigint")
-    steps = F.stack(F.lit(2), time, size, nothing, shifted(time, HOUR), nothing, size)
-    limited = lowest_quotas(users).where(present("quota"))
-    hour = Window.partitionBy("id", slot(time, HOUR)).orderBy(time)
-    so_far = hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    change = or_zero("entering") - F.col("leaving")
+    counted = records.where(present("id", "timestamp", "bytes"))
+    both = F.stack(F.lit(2), time, size, F.lit(True), shifted(time, HOUR), -size, F.lit(False))
+    steps = counted.select("id", both.alias("timestamp", "step", "is_record"))
+    steps = steps.withColumn("period", slot(time, _ROLLING_PERIOD))
+    at_risk = materialize(_periods_at_risk(counted, users))
+    so_far = Window.partitionBy("id", "period").orderBy(time)
     return (
-        join_lookup(records.where(present("timestamp", "bytes")), limited)
-        .select("id", "quota", steps.alias("timestamp", "entering", "leaving"))
-        .groupBy("id", "quota", "timestamp")
-        .agg(F.sum("entering").alias("entering"), sum_or_zero("leaving").alias("leaving"))
-        .withColumn("usage", F.sum("leaving").over(whole) + F.sum(change).over(so_far))
-        .where(present("entering") & (F.col("usage") > F.col("quota")))
+        join_lookup(steps, at_risk, ["id", "period"])
+        .groupBy(*at_risk.columns, time)
+        .agg(F.sum("step").alias("step"), F.bool_or("is_record").alias("is_record"))
+        .withColumn("usage", F.col("opening") + F.sum("step").over(so_far))
+        .where(F.col("is_record") & (F.col("usage") > F.col("quota")))
         .groupBy("id", utc_date().alias("usage_date"), "quota")
         .agg(F.min(time).alias("first_exceeded_at"), F.max("usage").alias("peak_usage"))
     )
 
 
+def _periods_at_risk(records: DataFrame, users: DataFrame) -> DataFrame:
+    """The periods within reach of more bytes than the quota, and the usage each one opens with."""
+    reach = HOUR // _ROLLING_PERIOD
+    periods = Window.partitionBy("id").orderBy("period")
+    return (
+        records.groupBy("id", slot("timestamp", _ROLLING_PERIOD).alias("period"))
+        .agg(F.sum("bytes").alias("net"), F.sum(F.greatest("bytes", F.lit(0))).alias("rise"))
+        .join(lowest_quotas(users).where(present("quota")), "id")
+        .withColumns(
+            {
+                "opening": or_zero(F.sum("net").over(periods.rangeBetween(-reach, -1))),
+                "ceiling": F.sum("rise").over(periods.rangeBetween(-reach, 0)),
+            }
+        )
+        .where(F.col("ceiling") > F.col("quota"))
+        .select("id", "period", "quota", "opening")
+    )
+
+
 def breach_streaks(records: DataFrame, users: DataFrame, min_days: int = 2) -> DataFrame:
     """Each user's longest runs of consecutive days with an hour over quota."""
     # Within a run, the date and its rank rise in step, so their difference names the run.

@@ -48,6 +48,12 @@ def estimate_users(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def distinct_users(records: DataFrame, folder: str) -> DataFrame:
+    """Bring the sketches in `folder` up to date with whole days of records, and estimate anew."""
+    store_user_sketches(records, folder)
+    return estimate_users(records.sparkSession, folder)
+
+
 def size_quantiles(records: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of each app's record sizes."""
     percents = (50, 90, 99)
@@ -85,9 +91,7 @@ def heavy_hitters(records: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, snapshot: str) -> DataFrame:
     """The archive's estimated users per antenna and for the network, by day and week."""
-    path = new_folder(spark, "user-sketches")
-    store_user_sketches(read_records(spark, snapshot), path)
-    return estimate_users(spark, path)
+    return distinct_users(read_records(spark, snapshot), new_folder(spark, "user-sketches"))
 
 
 def approx_bytes_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this encoding has min/max statistics, so time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where the next aggregation could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep streaming state off the heap, and checkpoint only what changed.

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltally.storage.workspace import materialize
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -27,6 +29,11 @@ class Topic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return as_messages(spark.readStream.format("kafka").options(**self.source_options()).load())
 
+    def download(self, spark: SparkSession) -> DataFrame:
+        """All that the topic holds now, copied so that every pass over it sees the same."""
+        rows = spark.read.format("kafka").options(**self.source_options()).load()
+        return materialize(as_messages(rows))
+
 
 def as_messages(kafka_rows: DataFrame) -> DataFrame:
     """Rename the Kafka source's columns, so that arrival time can't be taken for event time."""

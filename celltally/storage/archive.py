@@ -1,15 +1,15 @@
 """The raw archive of usage records, and the safe way to rewrite parts of it."""
 
 from collections.abc import Collection
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType
 
 from celltally import schemas
 from celltally.storage.batch_log import BatchLog
+from celltally.storage.files import StagingFolder
 from celltally.storage.hour_folders import Folder, HourFolders
-from celltally.storage.journal import Change, Journal
+from celltally.storage.journal import Details, Journal
 from celltally.storage.workspace import new_folder
 
 # What remains of expired records.
@@ -21,9 +21,6 @@ ROLLUP = schemas.schema_of(
     total_bytes=LongType(),
 )
 
-# The column by which a rewrite can choose the task, and so the file, of each row.
-TASK = "_task"
-
 
 class ArchiveCheckError(RuntimeError):
     """The archive, or a staged rewrite of it, does not hold the rows that it should."""
@@ -42,14 +39,6 @@ class Archive:
         self._journal = Journal(spark, f"{path}_journal", self._publish)
         self._journal.recover()
 
-    @classmethod
-    def copy_of(cls, records: DataFrame) -> Self:
-        """A new archive in the shared folder, on which maintenance can be tried without harm."""
-        spark = records.sparkSession
-        archive = cls(spark, f"{new_folder(spark, 'archive')}/data")
-        archive.records.create(records)
-        return archive
-
     def rewrite(
         self,
         folders: Collection[Folder],
@@ -57,12 +46,13 @@ class Archive:
         expected_rows: int,
         *,
         rollup: DataFrame | None = None,
-        tasks: int | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Make `rows` the whole content of `folders`, and add `rollup` to the rollup table.
 
-        No old file is given up before the new rows are staged and counted, and they are counted
-        again in place. With `tasks`, rows carry a `TASK` number below it.
+        The rows are written once, beside the archive, and counted there. Only then are the old
+        folders set aside and the new ones moved into their place. Without `rebalance`, each
+        partition of `rows` becomes one file in each of its folders.
         """
         if not folders:
             return
@@ -72,17 +62,41 @@ class Archive:
             if found != expected_rows:
                 raise ArchiveCheckError(f"{found} rows {place}, expected {expected_rows}")
 
-        tables = {"rows": rows} if rollup is None else {"rows": rows, "rollup": rollup}
-        details = {"folders": list(folders), "tasks": tasks, "batch": self.rollup.next_batch_id()}
-        change = Change(tables, details)
-        self._journal.commit(change, lambda staged: check(staged.tables["rows"], "staged"))
+        def stage(staging: str) -> Details:
+            staged = self._staged_records(staging)
+            staged.create(rows, rebalance=rebalance)
+            check(staged.read(), "staged")
+            filled = set(staged.folders())
+            if not filled.issubset(folders):
+                raise ArchiveCheckError("some rows belong to folders that aren't being rewritten")
+            if rollup is not None:
+                rollup.select(*ROLLUP.names).write.parquet(f"{staging}/rollup")
+            return {"emptied": list(set(folders) - filled), "batch": self.rollup.next_batch_id()}
+
+        self._journal.commit(stage)
         check(self.records.read(folders), "in the rewritten folders")
 
-    def _publish(self, change: Change) -> None:
-        if "rollup" in change.tables:
-            self.rollup.write(change.tables["rollup"], change.details["batch"])
-        rows, tasks = change.tables["rows"], change.details["tasks"]
-        if tasks:
-            rows = rows.repartitionById(tasks, TASK)
-        folders = [Folder(*parts) for parts in change.details["folders"]]
-        self.records.replace(rows, folders, rebalance=not tasks)
+    def _staged_records(self, staging: str) -> HourFolders:
+        return HourFolders(self.records.spark, f"{staging}/records", schemas.RECORD)
+
+    def _publish(self, staging: str, details: Details) -> None:
+        self.rollup.move_in(f"{staging}/rollup", details["batch"])
+        self.records.swap_in(self._staged_records(staging))
+        self.records.set_aside([Folder(*parts) for parts in details["emptied"]])
+
+
+class TrialArchive(Archive):
+    """A new archive of these records in the shared folder, to try maintenance on without harm.
+
+    This run made all of its files, so those that a rewrite replaces need not be kept.
+    """
+
+    def __init__(self, records: DataFrame, *, rebalance: bool = True):
+        spark = records.sparkSession
+        self._folder = StagingFolder(spark, new_folder(spark, "archive"))
+        super().__init__(spark, f"{self._folder.path}/data")
+        self.records.create(records, rebalance=rebalance)
+
+    def _publish(self, staging: str, details: Details) -> None:
+        super()._publish(staging, details)
+        self._folder.discard_child(self.records.replaced_path.rpartition("/")[2])

@@ -24,6 +24,11 @@ class BatchLog:
         writer = rows.select(*self.schema.names).write.mode("overwrite")
         writer.parquet(f"{self.path}/batch={batch_id}")
 
+    def move_in(self, staged: str, batch_id: int) -> None:
+        """Make a written folder that batch, unless an earlier attempt has."""
+        if self._files.exists(staged):
+            self._files.move(staged, f"{self.path}/batch={batch_id}")
+
     def read(self) -> DataFrame:
         if not self._files.exists(self.path):
             return no_rows(self.spark, self.schema)

@@ -2,15 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celltally import schemas
 from celltally.functions.columns import same_values
 from celltally.functions.time import folder_columns
-from celltally.storage.hour_folders import Folder, folders_of
+from celltally.storage.hour_folders import Folder
 from celltally.storage.workspace import cached
 
 
@@ -44,6 +46,11 @@ class Tables:
     hourly_totals: Table = Table("bytes_hourly", schemas.TOTAL, TOTAL_KEY, replaced_by_hour=True)
     alerts: Table = Table("user_quota_limit", schemas.QUOTA_ALERT, replaced_by_hour=True)
 
+    @classmethod
+    def named(cls, **names: str) -> Self:
+        """The same tables, with those given under other names."""
+        return cls(**{role: replace(getattr(cls, role), name=name) for role, name in names.items()})
+
 
 class Database(ABC):
     """Holds tables. Every write but `append` can be repeated; a table has one writer at a time."""
@@ -82,13 +89,22 @@ class Database(ABC):
         return None
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. Of a timed table, only their hours are read."""
+        """Add the rows whose key is not stored yet.
+
+        Of a timed table only the rows' own time span is read. For windows that have just closed,
+        that is nothing unless their micro-batch is a replay.
+        """
         with cached(rows):
             if table.is_timed:
-                hours = folders_of(rows.withColumns(folder_columns()))
-                if not hours:
+                micros = F.unix_micros("timestamp")
+                by_hour = rows.withColumns(folder_columns()).groupBy(F.struct(*Folder._fields))
+                spans = by_hour.agg(F.min(micros), F.max(micros)).collect()
+                if not spans:
                     return
-                stored = self.read_hours(table, hours)
+                hours, firsts, lasts = zip(*spans)
+                first, last = (F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts)))
+                stored = self.read_hours(table, [Folder(*hour) for hour in hours])
+                stored = stored.where(F.col("timestamp").between(first, last))
             else:
                 stored = self.read(table)
             self.append(table, rows.join(stored, same_values(rows, stored, table.key), "left_anti"))

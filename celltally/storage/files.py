@@ -57,3 +57,8 @@ class StagingFolder(FileSystem):
 
     def discard(self) -> None:
         self._hadoop.delete(self._path(self.path), True)
+
+    def discard_child(self, name: str) -> None:
+        if not name.isidentifier():
+            raise ValueError(f"{name} is not the plain name of something in this folder")
+        self._hadoop.delete(self._path(f"{self.path}/{name}"), True)

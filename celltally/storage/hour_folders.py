@@ -1,8 +1,10 @@
 """Parquet tables laid out as `year=/month=/day=/hour=` folders."""
 
-from collections.abc import Collection
+import logging
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,15 +16,22 @@ from celltally.session import session_settings
 from celltally.storage.files import FileSystem, StagingFolder
 from celltally.storage.workspace import no_rows
 
+log = logging.getLogger(__name__)
+
 # How Spark spells a null in a folder name.
 _NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
 _ALL_FOLDERS = "/".join(f"{name}=*" for name in FOLDER.names)
 _FILE_THREADS = 8
 
-# Creating a file takes time however small it is, so many quiet hours must not share one task.
-_SPREAD_WRITES = {
+# Up to this many hour folders are listed one by one; more are found through their days.
+_LISTED_SINGLY = 24
+
+_WRITE_SETTINGS = {
+    # Creating a file takes time however small it is, so many quiet hours must not share one task.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    # Unlike the default INT96, this encoding has min/max statistics, so time filters skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -45,10 +54,6 @@ class Folder(NamedTuple):
         values = (part.partition("=")[2] for part in path.split("/")[-len(cls._fields) :])
         return cls(*(None if value == _NULL_NAME else int(value) for value in values))
 
-    @property
-    def is_hour(self) -> bool:
-        return None not in self
-
     @property
     def start(self) -> datetime:
         return datetime(*self, tzinfo=UTC)
@@ -63,25 +68,39 @@ def folders_of(rows: DataFrame) -> list[Folder]:
     return [Folder(*row) for row in rows.select(*FOLDER.names).distinct().collect()]
 
 
+def hours_between(first: datetime, last: datetime) -> list[Folder]:
+    """The folders from that of one instant to that of another, both included."""
+    start, hour = Folder.of(first).start, timedelta(hours=1)
+    later = (Folder.of(last).start - start) // hour
+    return [Folder.of(start + step * hour) for step in range(later + 1)]
+
+
 def in_folders(folders: Collection[Folder]) -> Column:
-    """A filter on the folder columns alone, which Spark turns into partition pruning."""
+    """A filter on the folder columns alone, which Spark turns into partition pruning.
+
+    It is never null, so it can be negated.
+    """
     if not folders:
         return F.lit(False)
-    keys = ("/".join("null" if part is None else f"{part:d}" for part in each) for each in folders)
-    listed = ", ".join(f"'{key}'" for key in keys)
+    values = [["null" if part is None else f"{part:d}" for part in each] for each in folders]
+    if len(values) == 1:
+        # Plain comparisons also skip row groups where the folder columns are stored in the files.
+        return F.expr(" AND ".join(map("{} <=> {}".format, FOLDER.names, values[0])))
+    listed = ", ".join(f"'{'/'.join(each)}'" for each in values)
     return F.expr(f"format_string('%s/%s/%s/%s', year, month, day, hour) IN ({listed})")
 
 
 class HourFolders:
     """A plain partitioned table, without a file log, that any Parquet reader can open.
 
-    Rows given to its methods carry the four folder columns besides those of `schema`.
+    Rows given to its methods carry the four folder columns besides those of `schema`. A folder
+    that leaves the table is not deleted but kept under `replaced_path`, for its owner to clear.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
-        self._file_schema = schema
+        self.replaced_path = f"{path}_replaced"
         self.schema = StructType(schema.fields + FOLDER.fields)
         self._files = FileSystem(spark, path)
 
@@ -89,15 +108,21 @@ class HourFolders:
         return [Folder.at(path) for path in self._files.glob(f"{self.path}/{_ALL_FOLDERS}")]
 
     def read(self, folders: Collection[Folder] | None = None) -> DataFrame:
-        """All rows, or those of some folders; then no other day is even listed."""
+        """All rows, or those of some folders; then the rest of the table is not even listed."""
         if folders is None:
             return self._scan([self.path])
-        days = {folder.path.rpartition("/")[0] for folder in folders}
-        return self._scan([f"{self.path}/{day}" for day in sorted(days)]).where(in_folders(folders))
+        roots = {folder.path for folder in folders}
+        if len(roots) > _LISTED_SINGLY:
+            roots = {path.rpartition("/")[0] for path in roots}
+        rows = self._scan([f"{self.path}/{root}" for root in sorted(roots)])
+        return rows.where(in_folders(folders))
+
+    def create(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Make the table from these rows. Fails if it exists.
 
-    def create(self, rows: DataFrame) -> None:
-        """Make the table from these rows. Fails if it exists."""
-        self._write(rows, self.path)
+        Without `rebalance`, each partition of `rows` becomes one file in each of its folders.
+        """
+        self._write(rows, self.path, rebalance=rebalance)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, moving files in only when all are written.
@@ -119,19 +144,36 @@ class HourFolders:
             self._files.write_text(marker)
         self._move_in(staging)
 
-    def replace(
-        self, rows: DataFrame, folders: Collection[Folder] = (), *, rebalance: bool = True
-    ) -> None:
-        """Overwrite the folders that the rows are in, and all of `folders` even if they get none.
-
-        Without `rebalance`, each partition of `rows` becomes one file in each of its folders.
-        """
+    def replace(self, rows: DataFrame, folders: Collection[Folder] = ()) -> None:
+        """Overwrite the folders that the rows are in, and set aside the `folders` that get none."""
         old_files = set(self.read(folders).inputFiles())
-        self._write(rows, self.path, overwrite="dynamic", rebalance=rebalance)
+        self._write(rows, self.path, overwrite="dynamic")
         if old_files:
             kept_files = old_files.intersection(self.read(folders).inputFiles())
             kept = {Folder.at(file.rpartition("/")[0]) for file in kept_files}
-            self._write_empty(kept.intersection(folders))
+            self.set_aside(kept.intersection(folders))
+
+    def swap_in(self, staged: Self) -> None:
+        """Move each folder of another table into the place of this one's. Can be repeated."""
+        self._exchange(staged.folders(), staged.path)
+
+    def set_aside(self, folders: Collection[Folder]) -> None:
+        """Take the folders out of the table. Can be repeated."""
+        self._exchange(folders, None)
+
+    def _exchange(self, folders: Collection[Folder], source: str | None) -> None:
+        aside = f"{self.replaced_path}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+        def exchange(folder: Folder) -> None:
+            place = f"{self.path}/{folder.path}"
+            if self._files.exists(place):
+                self._files.move(place, f"{aside}/{folder.path}")
+            if source:
+                self._files.move(f"{source}/{folder.path}", place)
+
+        _in_parallel(exchange, folders)
+        if self._files.exists(aside):
+            log.info("the replaced files are now under %s", aside)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         existing = [path for path in paths if self._files.exists(path)]
@@ -149,7 +191,7 @@ class HourFolders:
         writer = rows.write.partitionBy(*FOLDER.names)
         if overwrite:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        with session_settings(rows.sparkSession, _SPREAD_WRITES):
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(path)
 
     def _move_in(self, staging: str) -> None:
@@ -157,14 +199,9 @@ class HourFolders:
             folder, _, name = file.rpartition("/")
             self._files.move(file, f"{self.path}/{Folder.at(folder).path}/{name}")
 
-        with ThreadPoolExecutor(_FILE_THREADS) as pool:
-            list(pool.map(move, self._files.glob(f"{staging}/{_ALL_FOLDERS}/part-*")))
-
-    def _write_empty(self, folders: Collection[Folder]) -> None:
-        nothing = no_rows(self.spark, self._file_schema)
+        _in_parallel(move, self._files.glob(f"{staging}/{_ALL_FOLDERS}/part-*"))
 
-        def write(folder: Folder) -> None:
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder.path}")
 
-        with ThreadPoolExecutor(_FILE_THREADS) as pool:
-            list(pool.map(write, folders))
+def _in_parallel(file_operation: Callable, items: Iterable) -> None:
+    with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        list(pool.map(file_operation, items))

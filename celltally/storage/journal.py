@@ -2,57 +2,46 @@
 
 import json
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from celltally.storage.files import FileSystem, StagingFolder
 
 log = logging.getLogger(__name__)
 
-_MANIFEST = "_manifest.json"
+# The few JSON values that applying a change needs besides its staged files.
+Details = dict[str, Any]
+
+_DETAILS = "_details.json"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
 
-@dataclass(frozen=True)
-class Change:
-    """Everything needed to apply a change: its rows by name, and a few JSON values."""
-
-    tables: Mapping[str, DataFrame]
-    details: Mapping[str, Any]
-
-
 class Journal:
-    """Stages a change in full before `apply` touches the target.
+    """Stages a change in full, in a folder of its own, before `apply` touches the target.
 
     `apply` must be repeatable. If the job stops while it runs, `recover` runs it again from the
-    staged copy, which no longer depends on the half-changed target.
+    staged files, which no longer depend on the half-changed target.
     """
 
-    def __init__(self, spark: SparkSession, path: str, apply: Callable[[Change], None]):
+    def __init__(self, spark: SparkSession, path: str, apply: Callable[[str, Details], None]):
         self._spark = spark
         self._path = path
         self._apply = apply
         self._files = FileSystem(spark, path)
 
-    def commit(self, change: Change, check: Callable[[Change], None] | None = None) -> None:
-        """Stage the change, let `check` refuse the staged copy by raising, then apply it."""
+    def commit(self, stage: Callable[[str], Details]) -> None:
+        """Have `stage` fill a new folder, then apply that. If `stage` raises, nothing changes."""
         staging = StagingFolder(self._spark, self._path)
         try:
-            self._store(change, staging.path)
-            staged = self._load(staging.path)
-            if check:
-                check(staged)
+            self._files.write_text(f"{staging.path}/{_DETAILS}", json.dumps(stage(staging.path)))
         except Exception:
             staging.discard()
             raise
         self._files.write_text(f"{staging.path}/{_READY}")
-        self._apply(staged)
-        self._files.write_text(f"{staging.path}/{_APPLIED}")
+        self._finish(staging.path)
         staging.discard()
 
     def recover(self) -> None:
@@ -60,21 +49,9 @@ class Journal:
         for marker in self._files.glob(f"{self._path}/*/{_READY}"):
             folder = marker.rpartition("/")[0]
             if not self._files.exists(f"{folder}/{_APPLIED}"):
-                self._apply(self._load(folder))
-                self._files.write_text(f"{folder}/{_APPLIED}")
+                self._finish(folder)
                 log.warning("finished an interrupted change; %s is no longer needed", folder)
 
-    def _store(self, change: Change, folder: str) -> None:
-        for name, rows in change.tables.items():
-            rows.write.parquet(f"{folder}/{name}")
-        layouts = {name: rows.schema.jsonValue() for name, rows in change.tables.items()}
-        manifest = {"tables": layouts, "details": change.details}
-        self._files.write_text(f"{folder}/{_MANIFEST}", json.dumps(manifest))
-
-    def _load(self, folder: str) -> Change:
-        manifest = json.loads(self._files.read_text(f"{folder}/{_MANIFEST}"))
-        tables = {
-            name: self._spark.read.schema(StructType.fromJson(layout)).parquet(f"{folder}/{name}")
-            for name, layout in manifest["tables"].items()
-        }
-        return Change(tables, manifest["details"])
+    def _finish(self, folder: str) -> None:
+        self._apply(folder, json.loads(self._files.read_text(f"{folder}/{_DETAILS}")))
+        self._files.write_text(f"{folder}/{_APPLIED}")

@@ -1,6 +1,6 @@
 """Everything that one deployment stores."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +18,20 @@ class Warehouse:
     spark: SparkSession
     root: str
     database: Database
-    tables: Tables = field(default_factory=Tables)
+    tables: Tables
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, database: Database | None = None) -> Self:
+    def at(
+        cls,
+        spark: SparkSession,
+        root: str,
+        database: Database | None = None,
+        tables: Tables | None = None,
+    ) -> Self:
         """The warehouse under `root`; without a database, its tables are Parquet folders there."""
-        return cls(spark, root, database or ParquetDatabase(spark, f"{root}/tables"))
+        root = root.rstrip("/")
+        database = database or ParquetDatabase(spark, f"{root}/tables")
+        return cls(spark, root, database, tables or Tables())
 
     @classmethod
     def empty(cls, spark: SparkSession, database: Database | None = None) -> Self:

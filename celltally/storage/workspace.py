@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from celltally.session import session_settings
+from celltally.storage.files import StagingFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "spark.celltally.scratchFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,11 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/celltally/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_SCRATCH_SETTING, None) or f"{shared_folder(spark)}/celltally"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather every `new_folder` of the block in one fresh folder, and remove that at the end."""
+    scratch = StagingFolder(spark, f"{shared_folder(spark)}/celltally")
+    try:
+        with session_settings(spark, {_SCRATCH_SETTING: scratch.path}):
+            yield
+    finally:
+        scratch.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, with a checkpoint in the shared folder."""
+    """Compute the rows once and cut their lineage, by writing them to the shared folder."""
     return store(rows, new_folder(rows.sparkSession, "stage"))
 
 

@@ -37,10 +37,12 @@ def usual_loads(records: DataFrame) -> DataFrame:
     return by_hour.agg(F.sum("value").alias("usual_bytes")).withColumn("days", days)
 
 
-def overload_job(messages: DataFrame, history: DataFrame, folder: str, factor: int = 3) -> StreamJob:
+def overload_job(
+    messages: DataFrame, records: DataFrame, folder: str, factor: int = 3
+) -> StreamJob:
     """Store the closed hours in which an antenna carried over `factor` times its usual load.
 
-    The usual loads are computed from the `history` records once, when the job is set up.
+    The usual loads are computed from the archived `records` once, when the job is set up.
     """
     baseline = F.col("usual_bytes") / F.col("days")
     alerts = (
@@ -49,11 +51,12 @@ def overload_job(messages: DataFrame, history: DataFrame, folder: str, factor: i
         .agg(F.sum("bytes").alias("value"))
         .select("antenna_id", F.col("window.start").alias("timestamp"), "value")
         .withColumn("hour_of_day", hour_of_day())
-        .join(materialize(usual_loads(history)), ["antenna_id", "hour_of_day"])
+        .join(materialize(usual_loads(records)), ["antenna_id", "hour_of_day"])
         .where(F.col("value") * F.col("days") > F.col("usual_bytes") * factor)
         .withColumns({"baseline": baseline, "ratio": F.col("value") / baseline})
+        .select("antenna_id", "timestamp", "value", "baseline", "ratio")
     )
-    return append_job(alerts.select("antenna_id", "timestamp", "value", "baseline", "ratio"), folder)
+    return append_job(alerts, folder)
 
 
 def ping_pong_job(messages: DataFrame, folder: str, lateness: int = LATENESS) -> StreamJob:

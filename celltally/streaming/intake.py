@@ -1,8 +1,9 @@
 """Streams that sort or complete single messages: validation, retries, lateness and user details."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -55,15 +56,33 @@ def dedup_job(messages: DataFrame, folder: str, memory: int = 6 * HOUR) -> Strea
     Records are forgotten by arrival time, which devices can't get wrong, so none is dropped for an
     old timestamp. Partitions must be read within `memory` of each other.
     """
+    records = parse_messages(messages, "arrived_at").where(present("timestamp"))
     distinct = (
-        parse_messages(messages, "arrived_at")
-        .where(present("timestamp"))
+        _merge_nearby_copies(records)
         .withWatermark("arrived_at", f"{memory} seconds")
         .dropDuplicatesWithinWatermark(RECORD.fieldNames())
     )
     return append_job(distinct.select(*RECORD.names), folder)
 
 
+def _merge_nearby_copies(records: DataFrame) -> DataFrame:
+    """Of the copies within each Arrow batch, keep the last to arrive.
+
+    Streaming deduplication has no map-side step, so a device stuck in a retry loop would otherwise
+    send all its copies to one task.
+    """
+    fields = RECORD.fieldNames()
+    records = records.select(*fields, "arrived_at")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(fields, use_threads=False)
+            merged = groups.aggregate([("arrived_at", "max")]).select([*fields, "arrived_at_max"])
+            yield from merged.rename_columns(batch.schema.names).to_batches()
+
+    return records.mapInArrow(merge, records.schema)
+
+
 def late_records_job(
     messages: DataFrame, users: Callable[[], DataFrame], folder: str, lateness: int = LATENESS
 ) -> StreamJob:

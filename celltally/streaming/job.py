@@ -37,12 +37,12 @@ class StreamJob:
         return self.read()
 
 
-def append_job(rows: DataFrame, folder: str, settings: Mapping[str, str] | None = None) -> StreamJob:
+def append_job(rows: DataFrame, folder: str) -> StreamJob:
     """Store each final row of a stream exactly once, through Spark's Parquet sink."""
     spark, output = rows.sparkSession, f"{folder}/output"
     writer = rows.writeStream.format("parquet").outputMode("append")
     writer = writer.option("path", output).option("checkpointLocation", f"{folder}/checkpoint")
-    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(output), settings or {})
+    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(output))
 
 
 def batch_writer(
@@ -63,8 +63,8 @@ def run_together(
     jobs: Sequence[StreamJob],
     interval: int | None = None,
     until: Callable[[], bool] = lambda: False,
-) -> None:
-    """Run the jobs side by side until all end or `until` holds.
+) -> bool:
+    """Run the jobs side by side; True if all came to their end, False if `until` stopped them.
 
     If one fails, the others are stopped and its error is raised.
     """
@@ -84,6 +84,7 @@ def run_together(
     finally:
         for query in running:
             query.stop()
+    return not running
 
 
 def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:

@@ -2,13 +2,15 @@
 
 import json
 import logging
+import time
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from celltally.functions.time import folder_columns
+from celltally.functions.time import HOUR, folder_columns
 from celltally.operators.parsing import parse_messages
 from celltally.operators.totals import LIVE_WINDOW, byte_totals, live_window_end, with_watermark
 from celltally.operators.users import weigh_by_users
@@ -55,6 +57,23 @@ class LateRecordCount:
             log.warning("micro-batch %d dropped %d late records", progress.batchId, late)
 
 
+class _UserTableWatch:
+    """Tells when a running query's plan no longer suits the user table.
+
+    Each micro-batch reads a relational table afresh, but a Parquet one is pinned to the version
+    that the query started with. And whether the table is small enough to broadcast is measured only
+    when the query is planned, so no plan is kept for longer than an hour.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._version_now = partial(warehouse.database.version, warehouse.tables.users)
+        self._version = self._version_now()
+        self._expires = time.monotonic() + HOUR
+
+    def needs_new_plan(self) -> bool:
+        return time.monotonic() > self._expires or self._version_now() != self._version
+
+
 def archive_job(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     """File one row per message in the archive, unjoined and uncleaned, exactly once."""
     archive = warehouse.archive().records
@@ -85,23 +104,14 @@ def run_speed_layer(messages: DataFrame, warehouse: Warehouse, interval: int | N
     """Run both outputs from where they stopped, and return how many late records were dropped.
 
     With an `interval` in seconds it follows the topic for good; without, it catches up and ends.
-    Each micro-batch reads a relational user table afresh. A Parquet one is pinned to the version
-    that a query started with, so the queries are restarted when there is a new one.
     """
     late = LateRecordCount()
-
-    def users_version() -> int | None:
-        return warehouse.database.version(warehouse.tables.users)
-
-    def users_changed() -> bool:
-        return users_version() != version
-
     while True:
-        version = users_version()
+        users = _UserTableWatch(warehouse)
         jobs = [archive_job(messages, warehouse), totals_job(messages, warehouse, late)]
-        run_together(jobs, interval, until=users_changed)
-        if not users_changed():
+        if run_together(jobs, interval, until=users.needs_new_plan):
             return late.total
+        log.info("restarting from the checkpoints, to plan the join with the users anew")
 
 
 def stream_raw_archive(spark: SparkSession, snapshot: str) -> DataFrame:

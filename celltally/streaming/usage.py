@@ -1,13 +1,14 @@
-"""Live views of each user: sessions, usage so far, quota alerts and traffic after a change."""
+"""Live views of each user: sessions, usage so far this month, and quota alerts."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from celltally.functions.columns import present, traffic_summary
-from celltally.functions.time import HOUR, hour_start, month_start, shifted, slot
+from celltally.functions.time import hour_start, month_start
 from celltally.operators.joins import join_lookup
 from celltally.operators.ordered import SlicedOrder
 from celltally.operators.parsing import parse_messages
@@ -16,8 +17,7 @@ from celltally.operators.users import lowest_quotas
 from celltally.reports.users import SESSION_GAP
 from celltally.schemas import MESSAGE_KEY, schema_of
 from celltally.sources.replay import DailyReplay
-from celltally.sources.snapshot import read_messages, read_users, stream_changes, stream_messages
-from celltally.storage.batch_log import BatchLog
+from celltally.sources.snapshot import read_messages, read_users, stream_messages
 from celltally.storage.database import Database, Table
 from celltally.storage.parquet_database import ParquetDatabase
 from celltally.storage.workspace import cached, new_folder
@@ -53,9 +53,6 @@ _MERGE_SESSIONS_EARLY = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
 
-# Over how many tasks the stream-to-stream join spreads one user's records of one hour.
-_JOIN_SPREAD = 8
-
 
 def sessions_job(messages: DataFrame, folder: str, gap: int = SESSION_GAP) -> StreamJob:
     """Store each user session once the watermark has passed its last record by `gap` seconds."""
@@ -68,7 +65,8 @@ def sessions_job(messages: DataFrame, folder: str, gap: int = SESSION_GAP) -> St
             *traffic_summary(),
         )
     )
-    return append_job(sessions.drop("session_window"), folder, _MERGE_SESSIONS_EARLY)
+    job = append_job(sessions.drop("session_window"), folder)
+    return replace(job, settings=_MERGE_SESSIONS_EARLY)
 
 
 def monthly_usage_job(messages: DataFrame, database: Database, folder: str) -> StreamJob:
@@ -139,7 +137,7 @@ def _first_crossings(records: DataFrame, at_risk: DataFrame) -> DataFrame:
     arrival = SlicedOrder(
         LIVE_ALERTS.key, ("arrived_at", *MESSAGE_KEY), F.unix_seconds("arrived_at")
     )
-    running = arrival.running_sum(join_lookup(records, at_risk, LIVE_ALERTS.key), "bytes", "added")
+    running = arrival.running_sums(join_lookup(records, at_risk, LIVE_ALERTS.key), added="bytes")
     return (
         running.withColumn("usage", F.col("opening") + F.col("added"))
         .where(F.col("usage") > F.col("quota"))
@@ -150,53 +148,6 @@ def _first_crossings(records: DataFrame, at_risk: DataFrame) -> DataFrame:
     )
 
 
-def usage_after_change_job(
-    messages: DataFrame, changes: DataFrame, folder: str, lateness: int = HOUR
-) -> StreamJob:
-    """Total the traffic of each user in the hour after each change to that user.
-
-    Both streams are joined as they come, and each micro-batch stores what it adds to the totals.
-    The join key holds the clock hour and a salt, so a busy user's records meet only the changes of
-    their own and the previous hour, in several tasks.
-    """
-    changed_hour = slot("changed_at", HOUR)
-    events = (
-        changes.where(present("id"))
-        .select("change_id", "id", "op", "changed_at")
-        .withWatermark("changed_at", f"{lateness} seconds")
-        .dropDuplicates(["change_id", "changed_at"])
-        .withColumn("hour", F.explode(F.array(changed_hour, changed_hour + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SPREAD - 1))))
-    )
-    records = parse_messages(messages, *MESSAGE_KEY).where(present("id", "timestamp"))
-    records = with_watermark(records, lateness).select(
-        "id",
-        "timestamp",
-        "bytes",
-        slot("timestamp", HOUR).alias("hour"),
-        F.pmod(F.hash(*MESSAGE_KEY), F.lit(_JOIN_SPREAD)).alias("salt"),
-    )
-    matches = events.join(records, ["id", "hour", "salt"]).where(
-        "timestamp >= changed_at AND timestamp < changed_at + INTERVAL 1 HOUR"
-    )
-    change = ("change_id", "id", "op", "changed_at")
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*change).agg(*traffic_summary())
-
-    gains = BatchLog(messages.sparkSession, f"{folder}/gains", summarise(matches).schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        gains.write(summarise(batch), batch_id)
-
-    def read() -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("records", "total_bytes"))
-        return gains.read().groupBy(*change).agg(*sums)
-
-    writer = batch_writer(matches, f"{folder}/checkpoint", store)
-    return StreamJob(messages.sparkSession, writer, read)
-
-
 def stream_user_sessions(spark: SparkSession, snapshot: str) -> DataFrame:
     """The user sessions that have ended by the end of the stored topic."""
     return sessions_job(stream_messages(spark, snapshot), new_folder(spark, "sessions")).catch_up()
@@ -218,9 +169,3 @@ def stream_quota_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
     messages, users = stream_messages(spark, snapshot), read_users(spark, snapshot)
     job = quota_alerts_job(messages, lambda: users, ParquetDatabase(spark, folder), folder)
     return job.catch_up()
-
-
-def stream_usage_after_change(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The stored topic's traffic in the hour after each stored user change."""
-    messages, changes = stream_messages(spark, snapshot), stream_changes(spark, snapshot)
-    return usage_after_change_job(messages, changes, new_folder(spark, "after-change")).catch_up()
