@@ -51,7 +51,6 @@ def compact(
             [Folder(*row.folder) for row in plan],
             _assign_tasks(records, fragmented.select("folder", "wanted"), tasks),
             sum(row.records for row in plan),
-            rebalance=False,
         )
     return (
         folder_inventory(archive.records.read(folders))

@@ -32,18 +32,23 @@ def segment_users(records: DataFrame, segments: int = 5, attempts: int = 4) -> D
     k-means finds a local optimum, so it runs from several seeds at once and the best is kept.
     """
     profiles = materialize(daily_profiles(records))
-    assigned = profiles.withColumn("segment", F.lit(0))
-    if not profiles.isEmpty():
+    # One profile more than there are segments is enough to show that there is something to cluster.
+    kinds = sorted(row.profile for row in profiles.select("profile").distinct().take(segments + 1))
+    if len(kinds) <= segments:
+        place = F.array_position(F.lit(kinds).cast("array<array<double>>"), F.col("profile")) - 1
+        assigned = profiles.withColumns({"segment": place.cast("int"), "distance": F.lit(0.0)})
+    else:
         with cached(profiles.withColumn("features", array_to_vector("profile"))) as points:
             model = _best_model(points, segments, attempts)
-            assigned = materialize(model.transform(points).drop("features"))
-    return _use_all_segments(assigned, segments).select("id", "records", "segment", "distance")
+            clustered = materialize(model.transform(points).drop("features"))
+        assigned = _use_all_segments(clustered, segments)
+    return assigned.select("id", "records", "segment", "distance")
 
 
 def _best_model(points: DataFrame, segments: int, attempts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-        return kmeans.fit(points)
+        kmeans = KMeans(k=segments, seed=seed, initSteps=4, maxIter=50, tol=1e-3)
+        return kmeans.setPredictionCol("segment").fit(points)
 
     with ThreadPoolExecutor(attempts) as pool:
         return min(pool.map(fit, range(attempts)), key=lambda model: model.summary.trainingCost)
@@ -63,8 +68,6 @@ def _use_all_segments(assigned: DataFrame, segments: int) -> DataFrame:
     used = {row.segment for row in assigned.select("segment").distinct().collect()}
     for unused in sorted(set(range(segments)) - used):
         farthest = _with_distance(assigned).orderBy(F.desc("distance"), "id").first()
-        if farthest is None:
-            break
         moves = F.col("profile") == F.lit(farthest.profile)
         assigned = assigned.withColumn("segment", F.when(moves, unused).otherwise(F.col("segment")))
     return _with_distance(assigned)

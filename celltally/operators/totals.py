@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions.columns import present
-from celltally.functions.time import HOUR, MINUTE, hour_start, slot, slot_start
+from celltally.functions.time import MINUTE, hour_start, slot, slot_start
 from celltally.operators.users import count_copies, weigh_by_users
-from celltally.schemas import QUOTA_ALERT
+from celltally.schemas import QUOTA_ALERT, TOTAL
 
 # The values of the `type` column of the totals tables.
 ANTENNA_TOTAL = "antenna_total_bytes"
@@ -29,29 +29,35 @@ def with_watermark(records: DataFrame, lateness: int = LATENESS) -> DataFrame:
     return records.withWatermark("timestamp", f"{lateness} seconds")
 
 
-def byte_totals(
-    records: DataFrame, seconds: int, user_key: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Bytes per tumbling window by antenna, by `user_key` and by app, in one aggregation.
+def live_totals(records: DataFrame) -> DataFrame:
+    """The speed layer's totals of a stream of known users' records; users are reported by id."""
+    window = F.window("timestamp", f"{LIVE_WINDOW} seconds")
+    totals = _byte_totals(with_watermark(records), "id", window)
+    return totals.withColumn("timestamp", F.col("window.start")).select(*TOTAL.names)
 
-    One pass serves all three, and its partial sums reduce a hot key to one row per task and window.
+
+def hourly_totals(records: DataFrame, users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The batch layer's totals over known users, who are reported by email."""
+    hourly = records.where(present("timestamp")).withColumn("timestamp", hour_start())
+    totals = _byte_totals(weigh_by_users(hourly, users, "email"), "email", "timestamp", *within)
+    return totals.select(*TOTAL.names, *within)
+
+
+def _byte_totals(records: DataFrame, user_key: str, *period: Column | str) -> DataFrame:
+    """Bytes per `period` by antenna, by `user_key` and by app, in one aggregation.
+
+    One pass serves all three, and its partial sums reduce a hot key to one row per task and period.
+    The type is a number until the end, which keeps hash keys, shuffles and streaming state small.
     """
     keys = {ANTENNA_TOTAL: "antenna_id", USER_TOTAL: user_key, APP_TOTAL: "app"}
-    pairs = (column for kind, key in keys.items() for column in (F.lit(kind), F.col(key)))
-    by_type = F.stack(F.lit(len(keys)), *pairs).alias("type", "id")
     return (
-        records.select(*within, "timestamp", "bytes", by_type)
-        .groupBy(*within, F.window("timestamp", f"{seconds} seconds"), "type", "id")
+        records.select("*", F.posexplode(F.array(*keys.values())).alias("kind", "key"))
+        .groupBy(*period, "kind", "key")
         .agg(F.sum("bytes").alias("value"))
-        .select(F.col("window.start").alias("timestamp"), "id", "value", "type", *within)
+        .withColumns({"id": F.col("key"), "type": F.lit(list(keys))[F.col("kind")]})
     )
 
 
-def hourly_totals(records: DataFrame, users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The batch layer's totals over known users, who are reported by email."""
-    return byte_totals(weigh_by_users(records, users, "email"), HOUR, "email", within)
-
-
 def hourly_usage(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The `usage` of each id in each hour in which it has a record with bytes."""
     return (

@@ -40,7 +40,7 @@ def run_batch_layer(warehouse: Warehouse, hours: Collection[Folder] | None = Non
         database.replace_hours(tables.hourly_totals, totals, hours)
         alerts = quota_alerts(records, users, within=FOLDER.names)
         database.replace_hours(tables.alerts, alerts, hours)
-    copy_to_historical(warehouse, records)
+    warehouse.historical().records.replace(records, rebalance=False)
 
 
 def copy_to_historical(warehouse: Warehouse, records: DataFrame) -> None:

@@ -44,14 +44,12 @@ class Archive:
         folders: Collection[Folder],
         rows: DataFrame,
         expected_rows: int,
-        *,
         rollup: DataFrame | None = None,
-        rebalance: bool = True,
     ) -> None:
         """Make `rows` the whole content of `folders`, and add `rollup` to the rollup table.
 
         The rows are written once, beside the archive, and counted there. Only then are the old
-        folders set aside and the new ones moved into their place. Without `rebalance`, each
+        folders set aside and the new ones moved into their place. Nothing is shuffled: each
         partition of `rows` becomes one file in each of its folders.
         """
         if not folders:
@@ -64,7 +62,7 @@ class Archive:
 
         def stage(staging: str) -> Details:
             staged = self._staged_records(staging)
-            staged.create(rows, rebalance=rebalance)
+            staged.create(rows, rebalance=False)
             check(staged.read(), "staged")
             filled = set(staged.folders())
             if not filled.issubset(folders):

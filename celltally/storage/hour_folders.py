@@ -26,14 +26,6 @@ _FILE_THREADS = 8
 # Up to this many hour folders are listed one by one; more are found through their days.
 _LISTED_SINGLY = 24
 
-_WRITE_SETTINGS = {
-    # Creating a file takes time however small it is, so many quiet hours must not share one task.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-    # Unlike the default INT96, this encoding has min/max statistics, so time filters skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 
 class Folder(NamedTuple):
     """One hour folder. Lists of these are bounded by the calendar, not by the traffic."""
@@ -93,8 +85,10 @@ def in_folders(folders: Collection[Folder]) -> Column:
 class HourFolders:
     """A plain partitioned table, without a file log, that any Parquet reader can open.
 
-    Rows given to its methods carry the four folder columns besides those of `schema`. A folder
-    that leaves the table is not deleted but kept under `replaced_path`, for its owner to clear.
+    Rows given to its methods carry the four folder columns besides those of `schema`. They are
+    shuffled by folder unless `rebalance` is off, which suits rows just read from hour folders: each
+    of their partitions then becomes one file in each of its folders. A folder that leaves the table
+    is not deleted but kept under `replaced_path`, for its owner to clear.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -118,10 +112,7 @@ class HourFolders:
         return rows.where(in_folders(folders))
 
     def create(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Make the table from these rows. Fails if it exists.
-
-        Without `rebalance`, each partition of `rows` becomes one file in each of its folders.
-        """
+        """Make the table from these rows. Fails if it exists."""
         self._write(rows, self.path, rebalance=rebalance)
 
     def append(self, rows: DataFrame) -> None:
@@ -144,10 +135,12 @@ class HourFolders:
             self._files.write_text(marker)
         self._move_in(staging)
 
-    def replace(self, rows: DataFrame, folders: Collection[Folder] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, folders: Collection[Folder] = (), *, rebalance: bool = True
+    ) -> None:
         """Overwrite the folders that the rows are in, and set aside the `folders` that get none."""
         old_files = set(self.read(folders).inputFiles())
-        self._write(rows, self.path, overwrite="dynamic")
+        self._write(rows, self.path, overwrite="dynamic", rebalance=rebalance)
         if old_files:
             kept_files = old_files.intersection(self.read(folders).inputFiles())
             kept = {Folder.at(file.rpartition("/")[0]) for file in kept_files}
@@ -191,7 +184,7 @@ class HourFolders:
         writer = rows.write.partitionBy(*FOLDER.names)
         if overwrite:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with session_settings(rows.sparkSession, _write_settings(rows.sparkSession)):
             writer.parquet(path)
 
     def _move_in(self, staging: str) -> None:
@@ -202,6 +195,19 @@ class HourFolders:
         _in_parallel(move, self._files.glob(f"{staging}/{_ALL_FOLDERS}/part-*"))
 
 
+def _write_settings(spark: SparkSession) -> dict[str, str]:
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        # Creating a file takes time however small it is, so quiet hours must not share one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        # A session sized for little data splits a busy hour sooner, or one core would write it all.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{min(tasks, 128)}m",
+        # Unlike the default INT96, this encoding has statistics, by which time filters skip files.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+
+
 def _in_parallel(file_operation: Callable, items: Iterable) -> None:
     with ThreadPoolExecutor(_FILE_THREADS) as pool:
         list(pool.map(file_operation, items))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from celltally.functions.time import HOUR, folder_columns
 from celltally.operators.parsing import parse_messages
-from celltally.operators.totals import LIVE_WINDOW, byte_totals, live_window_end, with_watermark
+from celltally.operators.totals import live_totals, live_window_end
 from celltally.operators.users import weigh_by_users
 from celltally.sources.replay import DailyReplay
 from celltally.sources.snapshot import read_messages, read_users, stream_messages
@@ -95,8 +95,7 @@ def totals_job(messages: DataFrame, warehouse: Warehouse, late: LateRecordCount)
 
     timed = parse_messages(messages).where(F.col("timestamp").isNotNull())
     records = weigh_by_users(timed, warehouse.users()).observe(late.METRIC, late.observation())
-    totals = byte_totals(with_watermark(records), LIVE_WINDOW, "id")
-    writer = batch_writer(totals, warehouse.checkpoint("totals"), store)
+    writer = batch_writer(live_totals(records), warehouse.checkpoint("totals"), store)
     return StreamJob(warehouse.spark, writer, lambda: database.read(table), on_progress=late)
 
 

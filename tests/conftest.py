@@ -13,6 +13,8 @@ from celltally.storage.warehouse import Warehouse
 from tests.support.odd_snapshot import write_odd_snapshot
 from tests.support.streams import Feed
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,14 +23,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        # Every job is tiny, so the optimising compiler would never earn its time back.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
-        ),
+        "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -Dderby.system.home={home}",
+        # Let the many short streams and sessions share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "catalog"),
-        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "3",
         # A zone with a half-hour offset shows up any job that depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kolkata",
         # Without Hadoop's native library, each checksum file and checked rename starts a process.

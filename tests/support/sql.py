@@ -1,15 +1,15 @@
 """Running SQL over a snapshot in DuckDB, and holding Spark's results to it."""
 
 import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 from celltally.definitions import with_shared_relations
 from celltally.sources.snapshot import TABLES
 from tests.support.rows import tuples
 
 
-def _run(snapshot: str, sql: str):
+def _run(snapshot: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
         for table in TABLES:
@@ -22,10 +22,10 @@ def sql_rows(snapshot: str, sql: str) -> list[tuple]:
     return tuples(_run(snapshot, with_shared_relations(sql)))
 
 
-def assert_matches(result: DataFrame, snapshot: str, sql: str) -> None:
+def assert_matches(result: pa.Table, snapshot: str, sql: str) -> None:
     """Same columns and same rows, of which there must be some. Floats may differ in last digits."""
     expected = _run(snapshot, sql)
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     found, wanted = (sorted(tuples(rows), key=_exact_values) for rows in (result, expected))
     assert wanted, "the snapshot gives this query nothing to find"
     assert found == [tuple(map(_with_tolerance, row)) for row in wanted]

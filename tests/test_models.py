@@ -142,7 +142,8 @@ def test_inferred_apps_are_right_more_often_than_each_users_favourite(spark, sam
     counts = sql_rows(
         sample,
         "SELECT id, app, count(*) AS uses FROM telemetry_archive "
-        "WHERE app IS NOT NULL AND timestamp < '2022-10-24' GROUP BY GROUPING SETS ((id, app), app) "
+        "WHERE app IS NOT NULL AND timestamp < '2022-10-24' "
+        "GROUP BY GROUPING SETS ((id, app), app) "
         "HAVING id IS NOT NULL OR grouping(id) = 1 ORDER BY uses, app DESC",
     )
     favourites = {each: app for each, app, _ in counts}

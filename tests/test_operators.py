@@ -10,10 +10,9 @@ from celltally.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, j
 from celltally.operators.ordered import GlobalOrder, SlicedOrder
 from celltally.session import session_settings
 from celltally.storage.workspace import materialize, scratch_space, shared_folder
+from tests.support.plans import NO_BROADCASTS
 from tests.support.rows import bag, frame, tuples
 
-NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 def test_a_table_is_measured_by_its_text_before_it_is_broadcast(spark):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):

@@ -46,7 +46,8 @@ def test_timestamps():
         '"2022-10-23 06:30:01.000-0330"',
         '"2022-10-23T11:00:01+01"',
     ]
-    unreadable = ['"soon"', '"now"', '"2022"', '"2022-02-30T10:00:00Z"', "true", "null", "1.5", "{}"]
+    unreadable = ['"soon"', '"now"', '"2022"', '"2022-02-30T10:00:00Z"']
+    unreadable += ["true", "null", "1.5", "{}"]
     cases = {
         '"2022-10-23T10:00:01.123456789"': at("10:00:01.123456"),
         "0": at("1970-01-01"),
@@ -126,7 +127,7 @@ def test_the_topic_is_read_on_past_lost_offsets():
 
 
 def test_kafka_rows_become_messages():
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    messages = as_messages(frame(layout, [(None, b"{}", "usage", 3, 17, at("10:00"))]))
+    layout = "value binary, topic string, partition int, offset long, timestamp timestamp"
+    messages = as_messages(frame(layout, [(b"{}", "usage", 3, 17, at("10:00"))]))
     assert messages.schema == schemas.MESSAGE
     assert tuples(messages) == [(3, 17, at("10:00"), b"{}")]

@@ -28,7 +28,8 @@ def assert_close_counts(estimates: list[tuple], exact: list[tuple]) -> None:
 def test_distinct_users(spark, snapshot):
     exact = """
         SELECT period, date_trunc(period, timestamp)::DATE, scope, count(DISTINCT id)
-        FROM telemetry_archive, unnest(['day', 'week']) p(period), unnest([antenna_id, NULL]) s(scope)
+        FROM telemetry_archive,
+            unnest(['day', 'week']) p(period), unnest([antenna_id, NULL]) s(scope)
         WHERE timestamp IS NOT NULL AND id IS NOT NULL AND antenna_id IS NOT NULL
         GROUP BY ALL
     """
