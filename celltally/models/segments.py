@@ -26,7 +26,7 @@ def daily_profiles(records: DataFrame) -> DataFrame:
     )
 
 
-def segment_users(records: DataFrame, segments: int = 5, attempts: int = 4) -> DataFrame:
+def segment_users(records: DataFrame, segments: int = 5, attempts: int = 6) -> DataFrame:
     """Each user's k-means `segment`, and the `distance` to the mean profile of that segment.
 
     k-means finds a local optimum, so it runs from several seeds at once and the best is kept.

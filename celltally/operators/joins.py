@@ -1,6 +1,6 @@
 """Joining many rows, of which one key may hold a large share, to a table about the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ _FIELD_BYTES = 8
 
 # A key with this share of the rows is spread over all tasks.
 _HOT_SHARE = 0.002
-# A stream's hot keys aren't known ahead, so each of its keys is spread over this many.
+# A stream without a past has no known hot keys, so each of its keys is spread over this many.
 _STREAM_SPREAD = 16
 
 
@@ -34,16 +34,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str] = ("id",), how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str] = ("id",),
+    how: str = "inner",
+    recent: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that sends no key's facts to a single task.
 
     The lookup table is broadcast if it measures small enough. Otherwise both sides are shuffled,
-    with the facts of hot keys salted and their lookup rows repeated once per salt.
+    with the facts of hot keys salted and their lookup rows repeated once per salt. A stream can't
+    be searched for hot keys ahead, so they are taken from its `recent` facts.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    spread = _spread(facts, keys)
+    spread = _spread(recent() if recent else facts, keys)
     # The input partition, unlike a random number, is the same when a task is retried, and unlike
     # a hash of the row it also separates copies of one row.
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
@@ -53,7 +58,7 @@ def join_lookup(
 
 def _spread(facts: DataFrame, keys: Sequence[str]) -> Column:
     """Over how many tasks the facts of a key are divided."""
-    if facts.isStreaming:
+    if facts.isStreaming or facts.isEmpty():
         return F.lit(_STREAM_SPREAD)
     key = F.xxhash64(*keys)
     hot_keys = facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]

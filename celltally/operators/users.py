@@ -1,5 +1,7 @@
 """Views of the user table, which has no constraints: an id may be null or held by several rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +55,18 @@ def attach_users(records: DataFrame, users: DataFrame) -> DataFrame:
     return join_lookup(records, users).select(*records.columns, *USER_DETAILS)
 
 
-def weigh_by_users(records: DataFrame, users: DataFrame, *details: str) -> DataFrame:
+def weigh_by_users(
+    records: DataFrame,
+    users: DataFrame,
+    *details: str,
+    recent: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """Records that sum like those of `attach_users`, with only `details` of the user.
 
-    Equal user rows multiply a record's bytes rather than the record.
+    Equal user rows multiply a record's bytes rather than the record. For `recent`, see
+    `join_lookup`.
     """
-    joined = join_lookup(records, count_copies(users, *details))
+    joined = join_lookup(records, count_copies(users, *details), recent=recent)
     return joined.withColumn("bytes", F.col("bytes") * F.col("copies")).drop("copies")
 
 

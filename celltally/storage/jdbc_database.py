@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -51,7 +52,17 @@ class JdbcDatabase(Database):
         self._options = {**_DEFAULT_OPTIONS, **(options or {})}
 
     def create(self, table: Table) -> None:
-        no_rows(self.spark, table.schema).write.jdbc(self.url, table.name, "ignore", self._options)
+        try:
+            no_rows(self.spark, table.schema).write.jdbc(self.url, table.name, None, self._options)
+        except AnalysisException as error:
+            # The JDBC source gives this error no named condition.
+            if "already exists" not in str(error):
+                raise
+        else:
+            if table.is_timed:
+                # Each micro-batch and each hour looks up its own time span in an ever longer table.
+                index = f"{table.name.rpartition('.')[2]}_by_time"
+                self._transaction([f'CREATE INDEX {index} ON {table.name} ("timestamp")'])
         if table.replaced_by_hour:
             self.create(_ledger_of(table))
 

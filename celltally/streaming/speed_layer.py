@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from celltally.operators.users import weigh_by_users
 from celltally.sources.replay import DailyReplay
 from celltally.sources.snapshot import read_messages, read_users, stream_messages
 from celltally.storage.database import Database
+from celltally.storage.hour_folders import hours_between
 from celltally.storage.warehouse import Warehouse
 from celltally.streaming.job import StreamJob, batch_writer, run_together
 
@@ -61,8 +62,8 @@ class _UserTableWatch:
     """Tells when a running query's plan no longer suits the user table.
 
     Each micro-batch reads a relational table afresh, but a Parquet one is pinned to the version
-    that the query started with. And whether the table is small enough to broadcast is measured only
-    when the query is planned, so no plan is kept for longer than an hour.
+    that the query started with. And the table's size and the busiest users, which decide how it is
+    joined, are measured only when the query is planned, so no plan is kept for over an hour.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -93,9 +94,14 @@ def totals_job(messages: DataFrame, warehouse: Warehouse, late: LateRecordCount)
     def store(closed_windows: DataFrame, _batch_id: int) -> None:
         database.insert_missing(table, closed_windows)
 
+    def recent_records() -> DataFrame:
+        now = datetime.now(UTC)
+        return warehouse.archive().records.read(hours_between(now - timedelta(hours=1), now))
+
     timed = parse_messages(messages).where(F.col("timestamp").isNotNull())
-    records = weigh_by_users(timed, warehouse.users()).observe(late.METRIC, late.observation())
-    writer = batch_writer(live_totals(records), warehouse.checkpoint("totals"), store)
+    records = weigh_by_users(timed, warehouse.users(), recent=recent_records)
+    totals = live_totals(records.observe(late.METRIC, late.observation()))
+    writer = batch_writer(totals, warehouse.checkpoint("totals"), store)
     return StreamJob(warehouse.spark, writer, lambda: database.read(table), on_progress=late)
 
 

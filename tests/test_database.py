@@ -67,6 +67,13 @@ def test_loads_of_changes_may_come_late_and_twice(warehouse):
     assert bag(warehouse.users()) == bag([user("kept", 1), user("gone ", 1), user("new", 7)])
 
 
+def test_a_new_timed_table_is_indexed_by_time(spark, derby):
+    for _ in range(2):
+        derby.create(TABLES.live_totals)
+    indexes = spark.read.jdbc(derby.url, "(SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES) c")
+    assert tuples(indexes).count(("BYTES_BY_TIME",)) == 1
+
+
 def test_parallel_reads_miss_no_id(derby):
     ids = [None, "", " ", "Z", "é", *("".join(pair) for pair in permutations("048cf", 2))]
     derby.append(TABLES.users, users(*map(user, ids)))

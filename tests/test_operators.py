@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from celltally.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
 from celltally.operators.ordered import GlobalOrder, SlicedOrder
+from celltally.operators.parsing import parse_messages
 from celltally.session import session_settings
 from celltally.storage.workspace import materialize, scratch_space, shared_folder
-from tests.support.plans import NO_BROADCASTS
-from tests.support.rows import bag, frame, tuples
+from celltally.streaming.job import append_job
+from tests.support.plans import NO_BROADCASTS, plan_of
+from tests.support.rows import bag, frame, record, tuples
 
 
 def test_a_table_is_measured_by_its_text_before_it_is_broadcast(spark):
@@ -39,6 +41,17 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
         assert max(tuples(per_task, "count"))[0] < rows / 8
 
 
+def test_a_stream_is_salted_only_on_the_keys_that_were_hot_lately(spark, topic, folder):
+    lately = frame("id string", [("hot",)] * 9)
+    lookup = frame("id string, quota long", [("hot", 1), ("cold", 2)])
+    topic.deliver(*(record("10:00", id=each) for each in ("hot", "hot", "cold", "unknown")))
+    with session_settings(spark, NO_BROADCASTS):
+        joined = join_lookup(parse_messages(topic.stream), lookup, recent=lambda: lately)
+        assert "xxhash64" in plan_of(joined)
+        stored = append_job(joined, folder).catch_up()
+    assert bag(stored, "id", "quota") == bag([("hot", 1), ("hot", 1), ("cold", 2)])
+
+
 def test_sliced_windows_equal_plain_ones():
     random = Random(0)
     places = random.sample(range(-200, 200), 150)

@@ -1,5 +1,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -84,24 +86,20 @@ def test_one_failing_output_stops_the_other(spark, topic, folder, monkeypatch):
 
 
 def test_a_running_speed_layer_counts_users_who_are_added_later(spark, topic, warehouse):
-    def newcomer_is_counted() -> bool:
-        hour = next(hours)
-        topic.deliver(record(f"{hour}:00", id="u2", antenna_id="B"), record(f"{hour}:30"))
-        wait_for(lambda: any(start.hour >= hour - 1 for start in window_starts()))
-        return any(antenna == "B" for _, antenna, _ in antenna_totals(warehouse))
+    times = (at("10:00") + timedelta(minutes=10 * step) for step in count())
 
-    def window_starts() -> list:
-        return [start.astimezone(at("10:00").tzinfo) for start, _, _ in antenna_totals(warehouse)]
+    def is_counted(user_id: str) -> bool:
+        """Send the user's next record over an antenna of the same name, and look for a total."""
+        topic.deliver(Record(next(times), user_id, antenna_id=user_id))
+        return any(antenna == user_id for _, antenna, _ in antenna_totals(warehouse))
 
-    hours = iter(range(11, 24))
     provision(warehouse, users(user("u1")))
-    topic.deliver(record("09:00"), record("10:30"))
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(run_speed_layer, topic.stream, warehouse, interval=1)
         try:
-            wait_for(window_starts)
+            wait_for(lambda: is_counted("u1"))
             provision(warehouse, users(user("u2")))
-            wait_for(newcomer_is_counted)
+            wait_for(lambda: is_counted("u2"))
         finally:
             while not running.done():
                 for query in spark.streams.active:
