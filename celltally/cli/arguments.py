@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Collection
-from datetime import datetime
+from datetime import UTC, datetime
 
 from celltally import catalog
 from celltally.cli import commands
@@ -11,7 +11,14 @@ from celltally.storage.database import Tables
 
 Options = Callable[[ArgumentParser], None]
 
-_INSTANT = {"type": datetime.fromisoformat, "metavar": "ISO_TIME"}
+
+def instant(text: str) -> datetime:
+    """An ISO date and time, in UTC unless it names an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+_INSTANT = {"type": instant, "metavar": "ISO_TIME"}
 
 
 def build_parser() -> ArgumentParser:

@@ -63,7 +63,7 @@ def backfill(spark: SparkSession, settings: Namespace) -> None:
     """Recompute all hourly totals and alerts by timestamp, wherever the records are filed."""
     warehouse = open_warehouse(spark, settings)
     for recompute in (backfill_totals, backfill_alerts):
-        recompute(warehouse, warehouse.archive().records.read(), warehouse.users())
+        recompute(warehouse, warehouse.archive().read(), warehouse.users())
 
 
 def merge_late(spark: SparkSession, settings: Namespace) -> None:
@@ -88,7 +88,7 @@ def monitor(spark: SparkSession, settings: Namespace) -> None:
     inputs = {
         "messages": lambda: message_stream(spark, settings),
         "changes": lambda: change_stream(spark, settings),
-        "records": lambda: warehouse.archive().records.read(),
+        "records": lambda: warehouse.archive().read(),
         "users": lambda: warehouse.users,
         "database": lambda: warehouse.database,
         "folder": lambda: f"{warehouse.root}/monitors/{settings.name}",
@@ -105,7 +105,7 @@ def report(spark: SparkSession, settings: Namespace) -> None:
     inputs = {
         "messages": lambda: stored_messages(spark, settings),
         "changes": lambda: stored_changes(spark, settings),
-        "records": lambda: _archive(spark, settings).records.read(hours),
+        "records": lambda: _archive(spark, settings).read(hours),
         "users": warehouse.users,
         "hourly": lambda: database.read_hours(totals, hours) if hours else database.read(totals),
         "folder": lambda: f"{warehouse.root}/reports/{settings.name}",

@@ -37,7 +37,8 @@ def compact(
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Rewrite the folders that have more files than their size calls for, and report on all."""
-    records = archive.records.read(folders)
+    archive.recover()
+    records = archive.read(folders)
     before = materialize(folder_inventory(records))
     wanted = F.greatest(F.floor(F.col("file_size") / file_bytes + 0.5), F.lit(1))
     fragmented = before.withColumn("wanted", wanted).where(F.col("files") > F.col("wanted"))
@@ -48,12 +49,13 @@ def compact(
             sum(row.file_size for row in plan) // file_bytes + 1,
         )
         archive.rewrite(
+            records,
             [Folder(*row.folder) for row in plan],
             _assign_tasks(records, fragmented.select("folder", "wanted"), tasks),
             sum(row.records for row in plan),
         )
     return (
-        folder_inventory(archive.records.read(folders))
+        folder_inventory(archive.read(folders))
         .join(before.select("folder", F.col("files").alias("files_before")), "folder")
         .select("folder.*", "records", "total_bytes", "files_before", "files")
         .withColumnRenamed("files", "files_after")

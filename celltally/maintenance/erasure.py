@@ -20,20 +20,21 @@ def deleted_ids(changes: DataFrame) -> DataFrame:
 
 def erase(archive: Archive, ids: DataFrame) -> DataFrame:
     """Remove every record of these ids, verify that none is left, and report per folder."""
+    archive.recover()
     doomed = materialize(ids.select("id").distinct().withColumn("erased", F.lit(True)))
     folder = F.struct(*FOLDER.names).alias("folder")
     removed = materialize(
-        join_lookup(archive.records.read(), doomed, how="left_semi")
+        join_lookup(archive.read(), doomed, how="left_semi")
         .groupBy(folder)
         .agg(F.count("*").alias("rows_removed"), F.count_distinct("id").alias("users_removed"))
     )
     losses = {Folder(*row.folder): row.rows_removed for row in removed.collect()}
-    touched = archive.records.read(losses)
+    touched = archive.read(losses)
     kept = join_lookup(touched, doomed, how="left_anti")
-    archive.rewrite(losses, kept, touched.count() - sum(losses.values()))
+    archive.rewrite(touched, losses, kept, touched.count() - sum(losses.values()))
 
     left = materialize(
-        join_lookup(archive.records.read(losses), doomed, how="left")
+        join_lookup(archive.read(losses), doomed, how="left")
         .groupBy(folder)
         .agg(F.count("*").alias("rows_left"), F.count("erased").alias("survivors"))
     )

@@ -18,9 +18,10 @@ def insert_new_records(archive: Archive, records: DataFrame) -> DataFrame:
     A record may be misfiled, so every folder is searched, but only within the records' time span,
     which Parquet statistics rule out for most files.
     """
+    archive.recover()
     with cached(records.where(present("timestamp")).select(*RECORD.names).distinct()) as offered:
         first, last = (offered.agg(bound("timestamp")).scalar() for bound in (F.min, F.max))
-        nearby = archive.records.read().where(F.col("timestamp").between(first, last))
+        nearby = archive.read().where(F.col("timestamp").between(first, last))
         held = nearby.select(*RECORD.names).distinct()
         missing = offered.join(held, same_values(offered, held, RECORD.names), "left_anti")
         inserted = materialize(missing.withColumns(folder_columns()))

@@ -25,18 +25,19 @@ def expire(archive: Archive, cutoff: datetime) -> None:
 
     Both steps are one journalled rewrite, so a stop between them loses and doubles nothing.
     """
+    archive.recover()
     expired = F.col("timestamp") < cutoff
-    folders = folders_of(archive.records.read().where(expired))
-    touched = archive.records.read(folders)
+    folders = folders_of(archive.read().where(expired))
+    touched = archive.read(folders)
     kept = touched.where(~expired | F.col("timestamp").isNull())
     with cached(daily_rollup(touched.where(expired))) as rollup:
         rolled_up = rollup.agg(sum_or_zero("records")).first()[0]
-        archive.rewrite(folders, kept, touched.count() - rolled_up, rollup=rollup)
+        archive.rewrite(touched, folders, kept, touched.count() - rolled_up, rollup=rollup)
 
 
 def daily_usage(archive: Archive) -> DataFrame:
     """Records and bytes per day, antenna and app over all time, by the `store` that holds them."""
-    raw = daily_rollup(archive.records.read()).withColumn("store", F.lit("raw"))
+    raw = daily_rollup(archive.read()).withColumn("store", F.lit("raw"))
     return (
         raw.unionByName(archive.rollup.read().withColumn("store", F.lit("rollup")))
         .groupBy("usage_date", "antenna_id", "app", "store")

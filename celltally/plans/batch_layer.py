@@ -30,7 +30,7 @@ def run_batch_layer(warehouse: Warehouse, hours: Collection[Folder] | None = Non
     archive, and its results must outlast that.
     """
     database, tables = warehouse.database, warehouse.tables
-    records = warehouse.archive().records.read(hours).where(present(*FOLDER.names))
+    records = warehouse.archive().read(hours).where(present(*FOLDER.names))
     hours = folders_of(records)
     if not hours:
         log.warning("the archive has no records for the hours asked for")
@@ -111,4 +111,4 @@ def historical_store(
     records, in_hour = read_records(spark, snapshot), in_folders([Folder.of(hour)])
     for run in (~in_hour, in_hour, in_hour):
         copy_to_historical(warehouse, records.where(run))
-    return warehouse.historical().records.read()
+    return warehouse.historical().read()

@@ -20,10 +20,17 @@ DEFAULTS = {
 }
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(name: str) -> SparkSession:
     """The running session or a new one, with `DEFAULTS` for whatever the cluster leaves unset."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    for key, value in DEFAULTS.items():
+    defaults = dict(DEFAULTS)
+    if is_single_process(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 from celltally import schemas
 from celltally.storage.batch_log import BatchLog
 from celltally.storage.files import StagingFolder
-from celltally.storage.hour_folders import Folder, HourFolders
+from celltally.storage.hour_folders import Folder, HourFolders, files_of
 from celltally.storage.journal import Details, Journal
 from celltally.storage.workspace import new_folder
 
@@ -29,7 +29,7 @@ class ArchiveCheckError(RuntimeError):
 class Archive:
     """Records in hour folders under `path`, with their journal and rollup in folders beside it.
 
-    One job at a time may write an hour folder. Opening the archive finishes an interrupted rewrite.
+    One upkeep job may run at a time, while the speed layer goes on adding files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,50 +37,54 @@ class Archive:
         self.records = HourFolders(spark, path, schemas.RECORD)
         self.rollup = BatchLog(spark, f"{path}_rollup", ROLLUP)
         self._journal = Journal(spark, f"{path}_journal", self._publish)
+
+    def read(self, folders: Collection[Folder] | None = None) -> DataFrame:
+        """The records of some or all hour folders, unless a rewrite has left them incomplete."""
+        if self._journal.unfinished():
+            raise ArchiveCheckError("a rewrite is half published: wait, or run its job again")
+        return self.records.read(folders)
+
+    def recover(self) -> None:
+        """Finish a rewrite whose job was stopped. Every upkeep job begins with this."""
         self._journal.recover()
 
     def rewrite(
         self,
+        scan: DataFrame,
         folders: Collection[Folder],
         rows: DataFrame,
         expected_rows: int,
         rollup: DataFrame | None = None,
     ) -> None:
-        """Make `rows` the whole content of `folders`, and add `rollup` to the rollup table.
+        """Put `rows` in the place of the files that `scan` found in `folders`, and add `rollup`.
 
         The rows are written once, beside the archive, and counted there. Only then are the old
-        folders set aside and the new ones moved into their place. Nothing is shuffled: each
-        partition of `rows` becomes one file in each of its folders.
+        files set aside and the new ones moved in; files that came after the scan stay. Nothing is
+        shuffled: each partition of `rows` becomes one file in each of its folders.
         """
         if not folders:
             return
-
-        def check(written: DataFrame, place: str) -> None:
-            found = written.count()
-            if found != expected_rows:
-                raise ArchiveCheckError(f"{found} rows {place}, expected {expected_rows}")
+        old_files = files_of(scan, folders)
+        if not old_files:
+            raise ArchiveCheckError("the scan names no files to replace; it must not be cached")
 
         def stage(staging: str) -> Details:
-            staged = self._staged_records(staging)
+            staged = HourFolders(self.records.spark, f"{staging}/records", schemas.RECORD)
             staged.create(rows, rebalance=False)
-            check(staged.read(), "staged")
-            filled = set(staged.folders())
-            if not filled.issubset(folders):
-                raise ArchiveCheckError("some rows belong to folders that aren't being rewritten")
+            if (found := staged.read().count()) != expected_rows:
+                raise ArchiveCheckError(f"{found} rows staged, expected {expected_rows}")
             if rollup is not None:
                 rollup.select(*ROLLUP.names).write.parquet(f"{staging}/rollup")
-            return {"emptied": list(set(folders) - filled), "batch": self.rollup.next_batch_id()}
+            return {"files": list(old_files), "batch": self.rollup.next_batch_id()}
 
         self._journal.commit(stage)
-        check(self.records.read(folders), "in the rewritten folders")
-
-    def _staged_records(self, staging: str) -> HourFolders:
-        return HourFolders(self.records.spark, f"{staging}/records", schemas.RECORD)
+        if (found := self.read(folders).count()) < expected_rows:
+            raise ArchiveCheckError(f"{found} rows in the rewritten folders, not {expected_rows}")
 
     def _publish(self, staging: str, details: Details) -> None:
         self.rollup.move_in(f"{staging}/rollup", details["batch"])
-        self.records.swap_in(self._staged_records(staging))
-        self.records.set_aside([Folder(*parts) for parts in details["emptied"]])
+        self.records.set_aside(details["files"])
+        self.records.move_in(f"{staging}/records")
 
 
 class TrialArchive(Archive):

@@ -1,11 +1,11 @@
 """Parquet tables laid out as `year=/month=/day=/hour=` folders."""
 
 import logging
-import uuid
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,13 @@ def folders_of(rows: DataFrame) -> list[Folder]:
     return [Folder(*row) for row in rows.select(*FOLDER.names).distinct().collect()]
 
 
+def files_of(scan: DataFrame, folders: Collection[Folder]) -> set[str]:
+    """The files that a scan of hour folders found in some of them, as paths within the table."""
+    wanted = set(folders)
+    found = map(_within_table, scan.inputFiles())
+    return {unquote(file) for file in found if Folder.at(file.rpartition("/")[0]) in wanted}
+
+
 def hours_between(first: datetime, last: datetime) -> list[Folder]:
     """The folders from that of one instant to that of another, both included."""
     start, hour = Folder.of(first).start, timedelta(hours=1)
@@ -87,7 +94,7 @@ class HourFolders:
 
     Rows given to its methods carry the four folder columns besides those of `schema`. They are
     shuffled by folder unless `rebalance` is off, which suits rows just read from hour folders: each
-    of their partitions then becomes one file in each of its folders. A folder that leaves the table
+    of their partitions then becomes one file in each of its folders. A file that is set aside
     is not deleted but kept under `replaced_path`, for its owner to clear.
     """
 
@@ -98,13 +105,11 @@ class HourFolders:
         self.schema = StructType(schema.fields + FOLDER.fields)
         self._files = FileSystem(spark, path)
 
-    def folders(self) -> list[Folder]:
-        return [Folder.at(path) for path in self._files.glob(f"{self.path}/{_ALL_FOLDERS}")]
-
     def read(self, folders: Collection[Folder] | None = None) -> DataFrame:
         """All rows, or those of some folders; then the rest of the table is not even listed."""
         if folders is None:
-            return self._scan([self.path])
+            # Given the root, Spark would trust any file log that a streaming sink once left there.
+            return self._scan(self._files.glob(f"{self.path}/year=*"))
         roots = {folder.path for folder in folders}
         if len(roots) > _LISTED_SINGLY:
             roots = {path.rpartition("/")[0] for path in roots}
@@ -123,7 +128,7 @@ class HourFolders:
         staging = StagingFolder(self.spark, f"{self.path}/_staging")
         try:
             self._write(rows, f"{staging.path}/rows")
-            self._move_in(f"{staging.path}/rows")
+            self.move_in(f"{staging.path}/rows")
         finally:
             staging.discard()
 
@@ -133,40 +138,35 @@ class HourFolders:
         if not self._files.exists(marker):
             self._write(rows, staging, overwrite="static")
             self._files.write_text(marker)
-        self._move_in(staging)
+        self.move_in(staging)
 
     def replace(
         self, rows: DataFrame, folders: Collection[Folder] = (), *, rebalance: bool = True
     ) -> None:
         """Overwrite the folders that the rows are in, and set aside the `folders` that get none."""
-        old_files = set(self.read(folders).inputFiles())
+        old_files = files_of(self.read(folders), folders)
         self._write(rows, self.path, overwrite="dynamic", rebalance=rebalance)
         if old_files:
-            kept_files = old_files.intersection(self.read(folders).inputFiles())
-            kept = {Folder.at(file.rpartition("/")[0]) for file in kept_files}
-            self.set_aside(kept.intersection(folders))
+            self.set_aside(old_files & files_of(self.read(folders), folders))
 
-    def swap_in(self, staged: Self) -> None:
-        """Move each folder of another table into the place of this one's. Can be repeated."""
-        self._exchange(staged.folders(), staged.path)
+    def set_aside(self, files: Collection[str]) -> None:
+        """Take files, as `files_of` names them, out of the table. Can be repeated."""
 
-    def set_aside(self, folders: Collection[Folder]) -> None:
-        """Take the folders out of the table. Can be repeated."""
-        self._exchange(folders, None)
+        def move(file: str) -> None:
+            if self._files.exists(f"{self.path}/{file}"):
+                self._files.move(f"{self.path}/{file}", f"{self.replaced_path}/{file}")
 
-    def _exchange(self, folders: Collection[Folder], source: str | None) -> None:
-        aside = f"{self.replaced_path}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        _in_parallel(move, files)
+        if files:
+            log.info("%d replaced files are now under %s", len(files), self.replaced_path)
 
-        def exchange(folder: Folder) -> None:
-            place = f"{self.path}/{folder.path}"
-            if self._files.exists(place):
-                self._files.move(place, f"{aside}/{folder.path}")
-            if source:
-                self._files.move(f"{source}/{folder.path}", place)
+    def move_in(self, staging: str) -> None:
+        """Add the files of another table of hour folders to this one. Can be repeated."""
 
-        _in_parallel(exchange, folders)
-        if self._files.exists(aside):
-            log.info("the replaced files are now under %s", aside)
+        def move(file: str) -> None:
+            self._files.move(file, f"{self.path}/{_within_table(file)}")
+
+        _in_parallel(move, self._files.glob(f"{staging}/{_ALL_FOLDERS}/part-*"))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         existing = [path for path in paths if self._files.exists(path)]
@@ -187,12 +187,9 @@ class HourFolders:
         with session_settings(rows.sparkSession, _write_settings(rows.sparkSession)):
             writer.parquet(path)
 
-    def _move_in(self, staging: str) -> None:
-        def move(file: str) -> None:
-            folder, _, name = file.rpartition("/")
-            self._files.move(file, f"{self.path}/{Folder.at(folder).path}/{name}")
 
-        _in_parallel(move, self._files.glob(f"{staging}/{_ALL_FOLDERS}/part-*"))
+def _within_table(file: str) -> str:
+    return "/".join(file.split("/")[-len(FOLDER) - 1 :])
 
 
 def _write_settings(spark: SparkSession) -> dict[str, str]:

@@ -44,13 +44,17 @@ class Journal:
         self._finish(staging.path)
         staging.discard()
 
+    def unfinished(self) -> list[str]:
+        """The folders of the changes that have begun to be applied, but aren't yet in full."""
+        markers = self._files.glob(f"{self._path}/*/{_READY}")
+        begun = (marker.rpartition("/")[0] for marker in markers)
+        return [folder for folder in begun if not self._files.exists(f"{folder}/{_APPLIED}")]
+
     def recover(self) -> None:
         """Finish the change that an earlier run left half applied, if there is one."""
-        for marker in self._files.glob(f"{self._path}/*/{_READY}"):
-            folder = marker.rpartition("/")[0]
-            if not self._files.exists(f"{folder}/{_APPLIED}"):
-                self._finish(folder)
-                log.warning("finished an interrupted change; %s is no longer needed", folder)
+        for folder in self.unfinished():
+            self._finish(folder)
+            log.warning("finished an interrupted change; %s is no longer needed", folder)
 
     def _finish(self, folder: str) -> None:
         self._apply(folder, json.loads(self._files.read_text(f"{folder}/{_DETAILS}")))

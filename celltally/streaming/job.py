@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from celltally.session import session_settings
+from celltally.session import is_single_process, session_settings
 
 _POLL_SECONDS = 2
 
+# A single machine seldom has Hadoop's native library, and without that the default manager starts
+# several processes for every checkpoint file.
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -28,7 +35,10 @@ class StreamJob:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=f"{interval} seconds")
-        with session_settings(self.spark, self.settings):
+        settings = dict(self.settings)
+        if is_single_process(self.spark) and not self.spark.conf.get(_FILE_MANAGER_SETTING, None):
+            settings[_FILE_MANAGER_SETTING] = _PLAIN_FILE_MANAGER
+        with session_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -66,14 +76,15 @@ def run_together(
 ) -> bool:
     """Run the jobs side by side; True if all came to their end, False if `until` stopped them.
 
-    If one fails, the others are stopped and its error is raised.
+    If one fails, the others are stopped and its error is raised. No job is stopped for `until`
+    in its first micro-batch, so even a very long one is finished by the next run at the latest.
     """
     running: dict[StreamingQuery, StreamJob] = {}
     reported: dict[StreamingQuery, int] = {}
     try:
         for job in jobs:
             running[job.start(interval)] = job
-        while running and not until():
+        while running and not (until() and all(query.lastProgress for query in running)):
             for query, job in list(running.items()):
                 if query.awaitTermination(_POLL_SECONDS):
                     del running[query]

@@ -1,6 +1,5 @@
 import os
 import uuid
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -11,41 +10,13 @@ from celltally.storage.jdbc_database import JdbcDatabase
 from celltally.storage.parquet_database import ParquetDatabase
 from celltally.storage.warehouse import Warehouse
 from tests.support.odd_snapshot import write_odd_snapshot
+from tests.support.session import shared_session
 from tests.support.streams import Feed
 
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session", autouse=True)
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    home = tmp_path_factory.mktemp("spark")
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -Dderby.system.home={home}",
-        # Let the many short streams and sessions share their compiled code.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.checkpoint.dir": str(home / "shared"),
-        "spark.sql.warehouse.dir": str(home / "catalog"),
-        "spark.sql.shuffle.partitions": "2",
-        "spark.default.parallelism": "3",
-        # A zone with a half-hour offset shows up any job that depends on the session's.
-        "spark.sql.session.timeZone": "Asia/Kolkata",
-        # Without Hadoop's native library, each checksum file and checked rename starts a process.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing."
-            "FileSystemBasedCheckpointFileManager"
-        ),
-    }
-    session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+def spark() -> SparkSession:
+    return shared_session()
 
 
 @pytest.fixture(scope="session")

@@ -8,11 +8,12 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from celltally import schemas
+from tests.support.session import shared_session
 
 DAY = "2022-10-23"
 
@@ -59,7 +60,7 @@ def write_table(path: Path, schema: StructType, rows: Iterable[tuple]) -> str:
 
 def frame(schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return SparkSession.active().createDataFrame(arrow_table(schema, rows), schema)
+    return shared_session().createDataFrame(arrow_table(schema, rows), schema)
 
 
 def archived(*records: Record | tuple) -> DataFrame:

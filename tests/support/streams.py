@@ -5,11 +5,11 @@ from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
-from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from celltally import schemas
 from tests.support.rows import Record, at, write_table
+from tests.support.session import shared_session
 
 
 def payload(record: Record) -> bytes:
@@ -28,7 +28,7 @@ class Feed:
     def __init__(self, path: Path, schema: StructType = schemas.MESSAGE):
         path.mkdir()
         self.path = path
-        self.stream = SparkSession.active().readStream.schema(schema).parquet(str(path))
+        self.stream = shared_session().readStream.schema(schema).parquet(str(path))
         self._schema = schema
         self._files = count()
         self._offsets = count()

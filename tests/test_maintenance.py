@@ -78,6 +78,8 @@ def test_expiry_loses_and_doubles_nothing_wherever_it_stops(spark, archive, monk
     with pytest.raises(Crash):
         expire(archive, at("10:30"))
     reopened = Archive(spark, archive.records.path)
+    with pytest.raises(ArchiveCheckError, match="half published"):
+        reopened.read()
     expire(reopened, at("10:30"))
     assert sorted(tuples(daily_usage(reopened), "usage_date", "store", "total_bytes")) == [
         (date(2022, 10, 1), "rollup", 1),
@@ -90,12 +92,18 @@ def test_a_rewrite_that_would_lose_rows_is_refused(archive):
     archive.records.create(archived(record("10:00"), record("10:01")))
     before = files(archive, TEN)
     with pytest.raises(ArchiveCheckError, match="1 rows staged"):
-        archive.rewrite([TEN], archived(record("10:00")), expected_rows=2)
-    with pytest.raises(ArchiveCheckError, match="aren't being rewritten"):
-        archive.rewrite([NINE], archived(record("10:00")), expected_rows=1)
+        archive.rewrite(archive.read(), [TEN], archived(record("10:00")), expected_rows=2)
     assert files(archive, TEN) == before
 
 
+def test_a_late_record_that_is_filed_during_a_rewrite_is_kept(archive):
+    archive.records.create(archived(record("10:00", 1)))
+    scan = archive.read()
+    archive.records.append(archived(record("10:00", 2)))
+    archive.rewrite(scan, [TEN], scan, expected_rows=1)
+    assert sorted(tuples(archive.read(), "bytes")) == [(1,), (2,)]
+
+
 def test_erasure_leaves_the_old_files_for_the_owner_of_the_archive_to_clear(archive):
     archive.records.create(archived(record("09:00"), record("10:00"), record("10:00", id=None)))
     report = erase(archive, frame("id string", [("u1",)]))

@@ -1,19 +1,23 @@
 import time
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
+from threading import Thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from celltally.functions.time import folder_columns
+from celltally.operators.parsing import parse_messages
 from celltally.operators.totals import ANTENNA_TOTAL
 from celltally.plans.provision import provision
+from celltally.schemas import FOLDER
 from celltally.storage.files import FileSystem
 from celltally.storage.warehouse import Warehouse
+from celltally.streaming.job import run_together
 from celltally.streaming.speed_layer import archive_job, run_speed_layer
 from tests.support.rows import Record, at, bag, record, tuples, user, users
-from tests.support.streams import crash_once, forget_last_commit
+from tests.support.streams import Feed, crash_once, forget_last_commit
 
 
 def antenna_totals(warehouse: Warehouse) -> list[tuple]:
@@ -75,6 +79,18 @@ def test_the_archive_is_whole_after_a_crash_between_two_files(spark, topic, fold
     assert Path(folder, "data/year=2022/month=11/day=1/hour=0").is_dir()
 
 
+def test_an_archive_that_the_plain_file_sink_began_can_be_continued(spark, topic, tmp_path, folder):
+    earlier = Feed(tmp_path / "earlier")
+    earlier.deliver(record("09:00"))
+    filed = parse_messages(earlier.stream).withColumns(folder_columns())
+    sink = filed.writeStream.partitionBy(*FOLDER.names).trigger(availableNow=True)
+    sink.start(f"{folder}/data", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+
+    topic.deliver(record("10:00"))
+    archive = archive_job(topic.stream, Warehouse.at(spark, folder)).catch_up()
+    assert sorted(tuples(archive, "hour")) == [(9,), (10,)]
+
+
 def test_one_failing_output_stops_the_other(spark, topic, folder, monkeypatch):
     warehouse = Warehouse.at(spark, folder)
     provision(warehouse, users(user("u1")))
@@ -85,6 +101,13 @@ def test_one_failing_output_stops_the_other(spark, topic, folder, monkeypatch):
     assert spark.streams.active == []
 
 
+def test_a_restart_that_is_always_due_still_lets_a_micro_batch_finish(spark, topic, folder):
+    topic.deliver(record("10:00"))
+    job = archive_job(topic.stream, Warehouse.at(spark, folder))
+    assert not run_together([job], interval=1, until=lambda: True)
+    assert job.read().count() == 1
+
+
 def test_a_running_speed_layer_counts_users_who_are_added_later(spark, topic, warehouse):
     times = (at("10:00") + timedelta(minutes=10 * step) for step in count())
 
@@ -93,15 +116,17 @@ def test_a_running_speed_layer_counts_users_who_are_added_later(spark, topic, wa
         topic.deliver(Record(next(times), user_id, antenna_id=user_id))
         return any(antenna == user_id for _, antenna, _ in antenna_totals(warehouse))
 
+    def has_stopped() -> bool:
+        for query in spark.streams.active:
+            query.stop()
+        return not layer.is_alive()
+
     provision(warehouse, users(user("u1")))
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(run_speed_layer, topic.stream, warehouse, interval=1)
-        try:
-            wait_for(lambda: is_counted("u1"))
-            provision(warehouse, users(user("u2")))
-            wait_for(lambda: is_counted("u2"))
-        finally:
-            while not running.done():
-                for query in spark.streams.active:
-                    query.stop()
-                time.sleep(0.2)
+    layer = Thread(target=run_speed_layer, args=(topic.stream, warehouse, 1), daemon=True)
+    layer.start()
+    try:
+        wait_for(lambda: is_counted("u1"))
+        provision(warehouse, users(user("u2")))
+        wait_for(lambda: is_counted("u2"))
+    finally:
+        wait_for(has_stopped)
