@@ -7,7 +7,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import celltally
 from celltally.accounts import audit, history, linking
 from celltally.models import app_inference, breaches, churn, forecast, misuse, segments
 from celltally.reports import (
@@ -29,6 +28,8 @@ from celltally.streaming.job import StreamJob
 
 SnapshotQuery = Callable[[SparkSession, str], DataFrame]
 
+_JOB_PACKAGES = ("accounts", "maintenance", "models", "operators", "plans", "reports", "streaming")
+
 # A job's parameter names say which inputs it takes: `records`, `users`, `messages` and so on.
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "abnormal_usage_detection": misuse.misuse_scores,
@@ -96,12 +97,11 @@ MONITORS: dict[str, Callable[..., StreamJob]] = {
 def snapshot_queries() -> dict[str, SnapshotQuery]:
     """Every job as a function of (spark, snapshot), which runs it on stored tables from scratch."""
     found = {}
-    for each in pkgutil.walk_packages(celltally.__path__, "celltally."):
-        if each.name.startswith(("celltally.sources", "celltally.__main__")):
-            continue
-        module = importlib.import_module(each.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_snapshot = list(inspect.signature(function).parameters)[1:2] == ["snapshot"]
-            if takes_snapshot and function.__module__ == each.name:
-                found[name] = function
+    for package in (importlib.import_module(f"celltally.{name}") for name in _JOB_PACKAGES):
+        for each in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(each.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                takes_snapshot = list(inspect.signature(function).parameters)[1:2] == ["snapshot"]
+                if takes_snapshot and function.__module__ == each.name:
+                    found[name] = function
     return dict(sorted(found.items()))
