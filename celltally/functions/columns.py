@@ -1,5 +1,6 @@
 """Small expressions that recur in many queries."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -23,6 +24,11 @@ def same_values(left: DataFrame, right: DataFrame, columns: Iterable[str]) -> Co
     return reduce(operator.and_, (left[name].eqNullSafe(right[name]) for name in columns))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested value as one literal, which unlike `lit` takes one call to the JVM at any size."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltally.operators.joins import join_lookup
 from celltally.storage.workspace import materialize
 
 
@@ -17,7 +18,8 @@ def both_ways(edges: DataFrame, *keep: str) -> DataFrame:
 def relabel(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in `columns` by their leaders, where (member, leader) rows name one."""
     for column in columns:
-        joined = rows.join(merges.select("member", "leader").toDF(column, "_new"), column, "left")
+        leaders = merges.select("member", "leader").toDF(column, "_new")
+        joined = join_lookup(rows, leaders, [column], "left")
         rows = joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
     return rows
 
@@ -27,7 +29,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into the neighbour, or itself, with the least hash. That removes
     a constant share of the nodes whatever the graph's shape, so even a long chain takes only
-    logarithmically many passes, each on a smaller graph.
+    logarithmically many passes, each on a smaller graph. In every second pass a node may not
+    choose itself, which folds all the leaves around a hub at once.
     """
     passes = []
     for seed in count():
@@ -50,5 +53,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def candidate(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    least = F.least(F.min(candidate("dst")), candidate("src"))
+    neighbour = F.min(candidate("dst"))
+    least = neighbour if seed % 2 else F.least(neighbour, candidate("src"))
     return edges.groupBy("src").agg(least["node"]).toDF("member", "leader")

@@ -1,12 +1,14 @@
 """Joining many rows, of which one key may hold a large share, to a table about the keys."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
-from celltally.functions.columns import or_zero, sum_or_zero
+from celltally.functions.columns import constant, or_zero, sum_or_zero
+from celltally.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.celltally.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -15,8 +17,8 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_BYTES = 40
 _FIELD_BYTES = 8
 
-# A key with this share of the rows is spread over all tasks.
-_HOT_SHARE = 0.002
+# Only this many keys can be spread. Each of the others has less than 0.2% of the rows.
+_MAX_HOT_KEYS = 500
 # A stream without a past has no known hot keys, so each of its keys is spread over this many.
 _STREAM_SPREAD = 16
 
@@ -27,7 +29,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's own estimate is the compressed size for Parquet, and missing for JDBC tables.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    texts = (field.name for field in rows.schema if field.dataType == StringType())
+    texts = (each.name for each in rows.schema if each.dataType in (StringType(), BinaryType()))
     fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
     size = sum((or_zero(F.octet_length(name)) for name in texts), fixed)
     return rows.agg(sum_or_zero(size)).first()[0] <= limit
@@ -42,13 +44,28 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join that sends no key's facts to a single task.
 
-    The lookup table is broadcast if it measures small enough. Otherwise both sides are shuffled,
-    with the facts of hot keys salted and their lookup rows repeated once per salt. A stream can't
-    be searched for hot keys ahead, so they are taken from its `recent` facts.
+    The lookup table is broadcast if it measures small enough, and otherwise the join is salted.
+    A stream can't be searched for hot keys ahead, so they are taken from its `recent` facts.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    spread = _spread(recent() if recent else facts, keys)
+    return join_salted(facts, lookup, keys, how, recent() if recent else None)
+
+
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    typical: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join with the facts of hot keys salted, and their lookup rows repeated per salt.
+
+    The keys are counted in the facts, or in `typical` rows that are cheaper to read.
+    """
+    spread = _spread(facts if typical is None else typical, keys)
+    if spread is None:
+        return facts.join(lookup, list(keys), how)
     # The input partition, unlike a random number, is the same when a task is retried, and unlike
     # a hash of the row it also separates copies of one row.
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
@@ -56,11 +73,16 @@ def join_lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _spread(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks the facts of a key are divided."""
-    if facts.isStreaming or facts.isEmpty():
+def _spread(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks the facts of a key are divided, if any key exceeds one task's share."""
+    if facts.isStreaming:
         return F.lit(_STREAM_SPREAD)
     key = F.xxhash64(*keys)
-    hot_keys = facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key.isin(hot_keys), tasks).otherwise(1)
+    counts = facts.select(key.alias("key")).rollup("key").count()
+    busiest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+    share = max(1, busiest.pop(None, 0) / shuffle_partitions(facts.sparkSession))
+    hot = {hashed: math.ceil(count / share) for hashed, count in busiest.items() if count > share}
+    if not hot:
+        return None
+    tasks = constant(hot, "map<string, int>")[key.cast("string")]
+    return F.when(key.isin(*hot), tasks).otherwise(1)

@@ -24,6 +24,10 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(name: str) -> SparkSession:
     """The running session or a new one, with `DEFAULTS` for whatever the cluster leaves unset."""
     spark = SparkSession.builder.appName(name).getOrCreate()
