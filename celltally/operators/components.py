@@ -25,7 +25,13 @@ def relabel(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` with a `label`, some node of its component, over undirected (src, dst) edges.
+    """Each `node` with a `label`, some node of its component, over undirected (src, dst) edges."""
+    labels = nodes.select("node", F.col("node").alias("label"))
+    return materialize(relabel(labels, component_leaders(edges), "label"))
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """A (member, leader) row for each node that an edge links to another, one leader per component.
 
     In each pass every node merges into the neighbour, or itself, with the least hash. That removes
     a constant share of the nodes whatever the graph's shape, so even a long chain takes only
@@ -39,14 +45,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         passes.append(materialize(_leaders(edges, seed)))
         edges = relabel(edges.where("src < dst"), passes[-1], "src", "dst")
-    labels = nodes.select("node", F.col("node").alias("label"))
-    if passes:
-        # From the smallest graph outwards, so that the full node list is joined only once.
-        merges = passes.pop()
-        for earlier in reversed(passes):
-            merges = relabel(earlier, merges, "leader")
-        labels = relabel(labels, merges, "label")
-    return materialize(labels)
+    # From the smallest graph outwards, so that the largest is joined only once.
+    merges = passes.pop() if passes else edges.toDF("member", "leader")
+    for earlier in reversed(passes):
+        merges = materialize(relabel(earlier, merges, "leader"))
+    return merges
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
