@@ -42,6 +42,14 @@ def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, running.dtype), running])[offsets])
 
 
+def flagged_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of set flags, of which none crosses an offset."""
+    continues = np.zeros(len(flags) + 1, bool)
+    continues[1:-1] = flags[1:] & flags[:-1]
+    continues[offsets] = False
+    return np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
+
+
 def bounded_ranges(costs: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive ranges within the limit. A costlier item is a range by itself."""
     ends = offsets_of(costs)
@@ -87,6 +95,16 @@ def unpack_rows(values: pa.Array, dtype: np.dtype | str) -> np.ndarray:
     return flat_bytes(values)[0].view(dtype).reshape(len(values), -1)
 
 
+def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def flat_structs(lists: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The structs in all the lists as rows, and how many each list has. A null list has none."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    return pa.RecordBatch.from_struct_array(lists.flatten()), sizes
+
+
 def columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """Non-null columns as numpy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]

@@ -3,7 +3,15 @@
 import numpy as np
 import pyarrow as pa
 
-from celltally.llm.arrays import GOLDEN, flat_bytes, group_sums, offsets_of, scramble, unfold
+from celltally.llm.arrays import (
+    GOLDEN,
+    flagged_runs,
+    flat_bytes,
+    group_sums,
+    offsets_of,
+    scramble,
+    unfold,
+)
 
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
@@ -18,11 +26,7 @@ class Words:
     def __init__(self, texts: pa.Array):
         self.data, self.byte_offsets = flat_bytes(texts)
         inside = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
-        joined = np.zeros(len(inside) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
-        joined[self.byte_offsets] = False
-        self.starts = np.flatnonzero(inside & ~joined[:-1])
-        self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        self.starts, self.ends = flagged_runs(inside, self.byte_offsets)
         self.offsets = np.searchsorted(self.starts, self.byte_offsets)
         self.counts = np.diff(self.offsets)
 

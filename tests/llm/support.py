@@ -76,3 +76,23 @@ def defined_rows(query: Callable, docs: DataFrame) -> list[tuple]:
     with duckdb.connect() as connection:
         connection.register("documents", docs.select("doc_id", "text", "source").toArrow())
         return tuples(connection.sql(sql_definition(query)).to_arrow_table())
+
+
+def components(count: int, links: Iterable[tuple[int, int]]) -> list[frozenset[int]]:
+    """For each of so many items, all that it is connected with."""
+    groups = [frozenset([item]) for item in range(count)]
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            for item in (merged := groups[left] | groups[right]):
+                groups[item] = merged
+    return groups
+
+
+def least_id(rows: list[tuple], group: Iterable[int]) -> int | None:
+    return min((rows[item][0] for item in group if rows[item][0] is not None), default=None)
+
+
+def edited(words: list[str], seed: int, edits: int) -> list[str]:
+    """The words with some of them replaced by new ones."""
+    places = random.Random(seed).sample(range(len(words)), edits)
+    return [f"edit{seed}x{at}" if at in places else word for at, word in enumerate(words)]
