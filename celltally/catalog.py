@@ -8,18 +8,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.accounts import audit, history, linking
-from celltally.models import app_inference, breaches, churn, forecast, misuse, segments
+from celltally.models import (
+    app_inference,
+    breaches,
+    churn,
+    forecast,
+    misuse,
+    recommendations,
+    segments,
+)
 from celltally.reports import (
     antennas,
     apps,
     delays,
     lateness,
     mobility,
+    outages,
     quality,
     quotas,
+    release,
     rollups,
     sketches,
     users,
+    whereabouts,
 )
 from celltally.streaming import antennas as live_antennas
 from celltally.streaming import apps as live_apps
@@ -33,12 +44,14 @@ _JOB_PACKAGES = ("accounts", "maintenance", "models", "operators", "plans", "rep
 # A job's parameter names say which inputs it takes: `records`, `users`, `messages` and so on.
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "abnormal_usage_detection": misuse.misuse_scores,
+    "anonymised_usage_release": release.anonymised_usage,
     "antenna_app_cube": rollups.traffic_cube,
     "antenna_busy_hour": antennas.busiest_hours,
     "antenna_components": mobility.coverage_islands,
     "antenna_handovers": mobility.neighbour_list,
     "antenna_load_anomalies": antennas.load_anomalies,
     "antenna_load_forecast": forecast.load_forecast,
+    "antenna_outage_impact": outages.outage_impact,
     "antenna_p95_load": antennas.load_percentiles,
     "antenna_peak_concurrency": antennas.peak_concurrency,
     "antenna_rank": mobility.centrality,
@@ -46,11 +59,14 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "antenna_tracking_areas": mobility.tracking_areas,
     "app_active_users": apps.active_users,
     "app_cohort_retention": apps.cohort_retention,
+    "app_recommendations": recommendations.recommend_apps,
     "app_week_over_week": apps.weekly_growth,
     "approx_bytes_quantiles": sketches.size_quantiles,
     "approx_distinct_users": sketches.distinct_users,
     "approx_heavy_hitters": sketches.heavy_hitters,
     "archive_quality_profile": quality.daily_quality,
+    "co_moving_users": whereabouts.companions,
+    "commuter_flows": whereabouts.commuters,
     "fast_clock_users": delays.fast_clocks,
     "frequent_app_sets": apps.common_app_sets,
     "linked_accounts": linking.account_groups,

@@ -37,7 +37,9 @@ def build_parser() -> ArgumentParser:
     provision = add(commands.provision, _warehouse)
     provision.add_argument("--users", required=True, help="Parquet table of the users to load")
     add(commands.speed_layer, _warehouse, _messages, _trigger)
-    add(commands.batch_layer, _warehouse, _hours)
+    batch = add(commands.batch_layer, _warehouse, _hours)
+    batch.add_argument("--pending", action="store_true", help="only hours changed since their run")
+    add(commands.daily_cycle, _warehouse, _messages, _cutoff)
     serve = add(commands.serve, _warehouse, _output)
     serve.add_argument("--cutover", required=True, help="first hour of live totals", **_INSTANT)
     add(commands.backfill, _warehouse)
@@ -51,8 +53,8 @@ def build_parser() -> ArgumentParser:
     add(commands.compact, _warehouse, _store, _hours, _output)
     add(commands.refile, _warehouse, _store, _output)
     add(commands.refill, _warehouse, _store, _messages, _output)
-    expire = add(commands.expire, _warehouse, _store)
-    expire.add_argument("--cutoff", required=True, help="first instant kept raw", **_INSTANT)
+    add(commands.mend, _warehouse, _output)
+    add(commands.expire, _warehouse, _store, _cutoff)
     add(commands.erase, _warehouse, _store, _changes, _output)
 
     query = add(commands.query, _one_of(catalog.snapshot_queries()), _output)
@@ -121,6 +123,10 @@ def _hours(command: ArgumentParser) -> None:
     command.add_argument("--until", help="last hour of a range that starts at --hour", **_INSTANT)
 
 
+def _cutoff(command: ArgumentParser) -> None:
+    command.add_argument("--cutoff", required=True, help="first instant kept raw", **_INSTANT)
+
+
 def _store(command: ArgumentParser) -> None:
     command.add_argument(
         "--historical", action="store_true", help="use the long-term store, not the raw archive"

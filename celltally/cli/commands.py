@@ -20,13 +20,20 @@ from celltally.cli.settings import (
     stored_changes,
     stored_messages,
 )
-from celltally.maintenance import compaction, erasure, merge, repair, retention
+from celltally.maintenance import compaction, erasure, mending, merge, repair, retention
 from celltally.operators.parsing import parse_messages
 from celltally.plans import provision as provisioning
-from celltally.plans.batch_layer import backfill_alerts, backfill_totals, run_batch_layer
+from celltally.plans.batch_layer import (
+    backfill_alerts,
+    backfill_totals,
+    pending_hours,
+    run_batch_layer,
+)
+from celltally.plans.daily_cycle import run_daily_cycle
 from celltally.plans.late_merge import merge_messages
 from celltally.plans.serving import current_totals
 from celltally.storage.archive import Archive
+from celltally.storage.quarantine import Quarantine
 from celltally.streaming.job import run_together
 from celltally.streaming.speed_layer import run_speed_layer
 
@@ -56,7 +63,16 @@ def speed_layer(spark: SparkSession, settings: Namespace) -> None:
 
 def batch_layer(spark: SparkSession, settings: Namespace) -> None:
     """Store the totals, quota alerts and historical copy of archived hours."""
-    run_batch_layer(open_warehouse(spark, settings), chosen_hours(settings))
+    warehouse, hours = open_warehouse(spark, settings), chosen_hours(settings)
+    if settings.pending:
+        hours = [hour for hour in pending_hours(warehouse) if hours is None or hour in hours]
+    run_batch_layer(warehouse, hours)
+
+
+def daily_cycle(spark: SparkSession, settings: Namespace) -> None:
+    """Archive new messages, process the hours that changed, and expire raw records."""
+    messages = message_stream(spark, settings)
+    run_daily_cycle(open_warehouse(spark, settings), messages, settings.cutoff)
 
 
 def backfill(spark: SparkSession, settings: Namespace) -> None:
@@ -67,7 +83,7 @@ def backfill(spark: SparkSession, settings: Namespace) -> None:
 
 
 def merge_late(spark: SparkSession, settings: Namespace) -> None:
-    """Add messages that the batch layer has not seen to the stored hourly totals."""
+    """Bring the hourly totals up to date with these messages, counting each once."""
     messages = stored_messages(spark, settings)
     _deliver(merge_messages(open_warehouse(spark, settings), messages), settings)
 
@@ -140,6 +156,12 @@ def erase(spark: SparkSession, settings: Namespace) -> None:
     _deliver(erasure.erase(_archive(spark, settings), deleted), settings)
 
 
+def mend(spark: SparkSession, settings: Namespace) -> None:
+    """Repair quarantined messages, and return those that are whole to the valid records."""
+    folder = f"{open_warehouse(spark, settings).root}/monitors/quarantine_bad_messages"
+    _deliver(mending.replay_quarantine(Quarantine(spark, folder)), settings)
+
+
 def query(spark: SparkSession, settings: Namespace) -> None:
     """Try any job on a snapshot of the four input tables, touching no deployment."""
     _deliver(catalog.snapshot_queries()[settings.name](spark, settings.snapshot), settings)

@@ -9,7 +9,7 @@ every stream, so the plain payloads, over nine in ten, skip it and are just cut
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of payload"
+from celltally.functions.time import HORIZON
 
 _LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -23,13 +23,10 @@ _PLAIN_PAYLOAD = (
     rf'"bytes":-?(?:0|[1-9]\d{{0,17}}),"app":{_PLAIN_TEXT}\}}\z'
 )
 
-# Epoch seconds of the years 1 to 9999, the range that SQL databases can store.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
-
-# How `schema_of_variant` names strings, integers within 64 bits, and longer integers.
+# How `schema_of_variant` names strings, integers within 64 bits, and all other numbers.
 _STRING_TYPE = "STRING"
 _INTEGER_TYPE = "BIGINT"
-_LONG_INTEGER_TYPES = tuple(f"DECIMAL({digits},0)" for digits in range(19, 39))
+_OTHER_NUMBER_TYPES = "^(DECIMAL|DOUBLE)"
 
 
 def cut_if_plain(payload: Column) -> Column:
@@ -64,26 +61,27 @@ def parse_envelope(payload: Column) -> Column:
     """Parse UTF-8 bytes as the array `[payload, end mark]`; null if that is malformed.
 
     The parser stops after the first value. Inside an array it must read on to the end mark, so
-    trailing text and glued-together messages are noticed.
+    trailing text and glued-together messages are noticed. The mark is the payload's own digest,
+    which no payload can be made to contain.
     """
     text = F.try_validate_utf8(payload.cast("string"))
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(payload), F.lit('"]')))
 
 
-def open_envelope(envelope: Column, target_type: str) -> Column:
+def open_envelope(envelope: Column, payload: Column, target_type: str) -> Column:
     """The payload as a struct or map of VARIANTs; null unless it is exactly one JSON object."""
-    whole = F.try_variant_get(envelope, "$[1]", "string") == _END_MARK
+    whole = F.try_variant_get(envelope, "$[1]", "string") == F.md5(payload)
     return F.when(whole, F.try_variant_get(envelope, "$[0]", target_type))
 
 
-def typed_record(fields: Column) -> Column:
-    """The record in a struct of VARIANTs. A field of the wrong JSON type is null."""
+def typed_record(fields: Column, payload: Column) -> Column:
+    """The record in a payload's struct of VARIANTs. A field of the wrong JSON type is null."""
     return F.struct(
         _as_instant(fields["timestamp"]).alias("timestamp"),
-        _as_text(fields["id"]).alias("id"),
-        _as_text(fields["antenna_id"]).alias("antenna_id"),
+        _as_text(fields, "id", payload).alias("id"),
+        _as_text(fields, "antenna_id", payload).alias("antenna_id"),
         _as_integer(fields["bytes"]).alias("bytes"),
-        _as_text(fields["app"]).alias("app"),
+        _as_text(fields, "app", payload).alias("app"),
     )
 
 
@@ -100,10 +98,21 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def _as_text(value: Column) -> Column:
-    """A JSON string as it is, or the digits of an integer."""
-    readable = F.schema_of_variant(value).isin(_STRING_TYPE, _INTEGER_TYPE, *_LONG_INTEGER_TYPES)
-    return F.when(readable, value.try_cast("string"))
+def integer_part(value: Column) -> Column:
+    """The whole part of a VARIANT that is a plain decimal of up to 15 digits, quoted or not."""
+    digits = F.regexp_extract(value.try_cast("string"), r"\A(-?\d{1,15})(\.\d+)?\z", 1)
+    whole = value.try_cast("bigint")
+    is_number = (json_kind(value) == "number") & whole.between(1 - 10**15, 10**15 - 1)
+    return F.when(is_number, whole).otherwise(digits.try_cast("bigint"))
+
+
+def _as_text(fields: Column, name: str, payload: Column) -> Column:
+    """A JSON string as it is, or the digits of an integer, of which a VARIANT keeps only 38."""
+    sql_type = F.schema_of_variant(fields[name])
+    written = F.get_json_object(payload.cast("string"), f"$.{name}")
+    digits = F.regexp_substr(written, F.lit(r"\A-?\d+\z"))
+    text = F.when(sql_type.isin(_STRING_TYPE, _INTEGER_TYPE), fields[name].try_cast("string"))
+    return text.when(sql_type.rlike(_OTHER_NUMBER_TYPES), digits)
 
 
 def _as_integer(value: Column) -> Column:
@@ -115,7 +124,7 @@ def _as_instant(value: Column) -> Column:
     """An ISO date and time, or an integer of epoch seconds."""
     text, seconds = value.try_cast("string"), _as_integer(value)
     instant = F.when(text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}?\z"), _iso_instant(text))
-    return instant.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
+    return instant.when(seconds.between(-HORIZON, HORIZON), F.timestamp_seconds(seconds))
 
 
 def _iso_instant(text: Column) -> Column:

@@ -12,6 +12,10 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# About 140,000 years. A timestamp's 64 bits of microseconds hold twice that, and so the distance
+# between any two instants within this of 1970.
+HORIZON = 51_000_000 * DAY
+
 MICROS_PER_SECOND = 1_000_000
 
 

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from celltally.functions.columns import traffic_summary
 from celltally.schemas import FOLDER
 from celltally.storage.archive import Archive
-from celltally.storage.hour_folders import Folder
+from celltally.storage.hour_folders import DEFAULT_FILE_BYTES, Folder, in_folders
 from celltally.storage.workspace import materialize
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
 # Rows move between files in runs of this length, which keeps their rough time order.
 _RUN_ROWS = 1024
 
@@ -34,26 +32,22 @@ def folder_inventory(records: DataFrame) -> DataFrame:
 def compact(
     archive: Archive,
     folders: Collection[Folder] | None = None,
-    file_bytes: int = TARGET_FILE_BYTES,
+    file_bytes: int = DEFAULT_FILE_BYTES,
 ) -> DataFrame:
     """Rewrite the folders that have more files than their size calls for, and report on all."""
     archive.recover()
-    records = archive.read(folders)
-    before = materialize(folder_inventory(records))
+    before = materialize(folder_inventory(archive.read(folders)))
     wanted = F.greatest(F.floor(F.col("file_size") / file_bytes + 0.5), F.lit(1))
     fragmented = before.withColumn("wanted", wanted).where(F.col("files") > F.col("wanted"))
-    plan = fragmented.collect()
-    if plan:
+    plan = {Folder(*row.folder): row for row in fragmented.collect()}
+    for scan, stretch in archive.stretches(plan):
         tasks = max(
-            records.sparkSession.sparkContext.defaultParallelism,
-            sum(row.file_size for row in plan) // file_bytes + 1,
-        )
-        archive.rewrite(
-            records,
-            [Folder(*row.folder) for row in plan],
-            _assign_tasks(records, fragmented.select("folder", "wanted"), tasks),
-            sum(row.records for row in plan),
+            scan.sparkSession.sparkContext.defaultParallelism,
+            sum(plan[each].file_size for each in stretch) // file_bytes + 1,
         )
+        wanted_files = fragmented.select("folder", "folder.*", "wanted").where(in_folders(stretch))
+        rows = _assign_tasks(scan, wanted_files.select("folder", "wanted"), tasks)
+        archive.rewrite(scan, stretch, rows, sum(plan[each].records for each in stretch))
     return (
         folder_inventory(archive.read(folders))
         .join(before.select("folder", F.col("files").alias("files_before")), "folder")
@@ -65,7 +59,7 @@ def compact(
 def _assign_tasks(records: DataFrame, wanted_files: DataFrame, tasks: int) -> DataFrame:
     """Deal each folder's rows out to as many neighbouring tasks as it should have files.
 
-    `wanted_files` has one row per hour folder, so the calendar bounds its broadcast.
+    `wanted_files` has one row per hour folder of one stretch of days, which bounds its broadcast.
     """
     run = F.xxhash64("_metadata.file_name", F.floor(F.col("_metadata.row_index") / _RUN_ROWS))
     task = F.pmod(F.hash("folder") + F.pmod("run", "wanted"), F.lit(tasks))

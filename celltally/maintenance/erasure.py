@@ -29,9 +29,9 @@ def erase(archive: Archive, ids: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows_removed"), F.count_distinct("id").alias("users_removed"))
     )
     losses = {Folder(*row.folder): row.rows_removed for row in removed.collect()}
-    touched = archive.read(losses)
-    kept = join_lookup(touched, doomed, how="left_anti")
-    archive.rewrite(touched, losses, kept, touched.count() - sum(losses.values()))
+    for scan, folders in archive.stretches(losses):
+        kept = join_lookup(scan, doomed, how="left_anti")
+        archive.rewrite(scan, folders, kept, scan.count() - sum(losses[each] for each in folders))
 
     left = materialize(
         join_lookup(archive.read(losses), doomed, how="left")

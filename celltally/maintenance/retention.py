@@ -1,38 +1,50 @@
 """Replacing expired records by daily totals that no longer name a user."""
 
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from celltally.functions.columns import sum_or_zero, traffic_summary
 from celltally.functions.time import utc_date
 from celltally.sources.snapshot import read_records
-from celltally.storage.archive import Archive, TrialArchive
-from celltally.storage.hour_folders import folders_of
+from celltally.storage.archive import ORIGIN, Archive, Expiry, TrialArchive, before_cutoffs
+from celltally.storage.hour_folders import Folder, folder_day, folders_of
 from celltally.storage.workspace import cached
 
 DEFAULT_CUTOFF = datetime(2022, 10, 17, tzinfo=UTC)
 
 
-def daily_rollup(records: DataFrame) -> DataFrame:
-    by_day = records.groupBy(utc_date().alias("usage_date"), "antenna_id", "app")
+def daily_rollup(records: DataFrame, *within: Column) -> DataFrame:
+    by_day = records.groupBy(*within, utc_date().alias("usage_date"), "antenna_id", "app")
     return by_day.agg(*traffic_summary())
 
 
 def expire(archive: Archive, cutoff: datetime) -> None:
     """Roll up the records from before `cutoff`, then remove them, wherever they are filed.
 
-    Both steps are one journalled rewrite, so a stop between them loses and doubles nothing.
+    For each day these steps, and bringing the archive's history up to date, are one journalled
+    change, so a stop between them loses and doubles nothing.
     """
     archive.recover()
-    expired = F.col("timestamp") < cutoff
-    folders = folders_of(archive.read().where(expired))
-    touched = archive.read(folders)
-    kept = touched.where(~expired | F.col("timestamp").isNull())
-    with cached(daily_rollup(touched.where(expired))) as rollup:
-        rolled_up = rollup.agg(sum_or_zero("records")).first()[0]
-        archive.rewrite(touched, folders, kept, touched.count() - rolled_up, rollup=rollup)
+    micros = TimestampType().toInternal(cutoff)
+    folders = folders_of(archive.read().where(F.col("timestamp") < cutoff))
+    earlier = archive.cutoffs()
+    days = {folder.day_name for folder in folders}
+    expire_folders(archive, folders, {day: max(micros, earlier.get(day, micros)) for day in days})
+
+
+def expire_folders(archive: Archive, folders: Iterable[Folder], cutoffs: Mapping[str, int]) -> None:
+    """Expire each folder's records from before the cutoff of its day."""
+    for scan, stretch in archive.stretches(folders):
+        expired = before_cutoffs({each.day_name: cutoffs[each.day_name] for each in stretch})
+        rollup = daily_rollup(scan.where(expired), folder_day().alias(ORIGIN))
+        with cached(rollup):
+            kept = scan.count() - rollup.agg(sum_or_zero("records")).first()[0]
+            expiry = Expiry(cutoffs, rollup.hint("rebalance", ORIGIN))
+            archive.rewrite(scan, stretch, scan.where(~expired), kept, expiry)
 
 
 def daily_usage(archive: Archive) -> DataFrame:

@@ -39,9 +39,11 @@ def _best_merges(graph: DataFrame, total: float) -> DataFrame | None:
     """Let nodes move between communities; the best (member, leader) table, or None without gain."""
     members = graph.groupBy("src").agg(F.sum("weight").alias("degree"))
     members = members.withColumn("community", F.col("src"))
+    # A weightless loop makes a node's own community a candidate even if no neighbour is in it.
+    links = materialize(graph.where("src != dst").union(members.select("src", "src", F.lit(0))))
     best, best_modularity, best_sweep = None, None, 0
     for sweep in count():
-        offers = materialize(_offers(graph, members, total))
+        offers = materialize(_offers(links, members, total))
         modularity, on_offer = offers.agg(F.sum("modularity"), F.sum("gain")).first()
         if best_modularity is None or modularity > best_modularity + 1e-9:
             best_modularity, best_sweep = modularity, sweep
@@ -56,13 +58,11 @@ def _best_merges(graph: DataFrame, total: float) -> DataFrame | None:
         members = offers.select("src", "degree", chosen.alias("community"))
 
 
-def _offers(graph: DataFrame, members: DataFrame, total: float) -> DataFrame:
+def _offers(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Each node's part of the present modularity, its best `target` community and the `gain`."""
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
     members = members.join(volumes, "community").select("src", "degree", "community", "volume")
     targets = members.drop("degree").toDF("dst", "target", "target_volume")
-    # A weightless loop makes a node's own community a candidate even if no neighbour is in it.
-    links = graph.where("src != dst").union(graph.select("src", "src", F.lit(0)).distinct())
 
     stays = F.col("target") == F.col("community")
     degree_share = F.col("degree") / total

@@ -19,8 +19,6 @@ _FIELD_BYTES = 8
 
 # Only this many keys can be spread. Each of the others has less than 0.2% of the rows.
 _MAX_HOT_KEYS = 500
-# A stream without a past has no known hot keys, so each of its keys is spread over this many.
-_STREAM_SPREAD = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -75,8 +73,6 @@ def join_salted(
 
 def _spread(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     """Over how many tasks the facts of a key are divided, if any key exceeds one task's share."""
-    if facts.isStreaming:
-        return F.lit(_STREAM_SPREAD)
     key = F.xxhash64(*keys)
     counts = facts.select(key.alias("key")).rollup("key").count()
     busiest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())

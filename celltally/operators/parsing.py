@@ -24,7 +24,7 @@ def _once(**columns: Column) -> Column:
 def _field_steps(source: Column, target_type: str) -> list[Column]:
     return [
         _once(envelope=payload.parse_envelope(source)),
-        _once(fields=payload.open_envelope(F.col("envelope"), target_type)),
+        _once(fields=payload.open_envelope(F.col("envelope"), source, target_type)),
     ]
 
 
@@ -32,7 +32,8 @@ def _field_steps(source: Column, target_type: str) -> list[Column]:
 def _record_steps() -> list[Column]:
     pieces, fields = F.col("pieces"), F.col("fields")
     is_plain = pieces.isNotNull()
-    record = F.when(is_plain, payload.plain_record(pieces)).otherwise(payload.typed_record(fields))
+    typed = payload.typed_record(fields, F.col("value"))
+    record = F.when(is_plain, payload.plain_record(pieces)).otherwise(typed)
     return [
         _once(pieces=payload.cut_if_plain(F.col("value"))),
         *_field_steps(F.when(~is_plain, F.col("value")), _RECORD_FIELDS),

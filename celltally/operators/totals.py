@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.functions.columns import present
-from celltally.functions.time import MINUTE, hour_start, slot, slot_start
-from celltally.operators.users import count_copies, weigh_by_users
+from celltally.functions.time import DAY, HORIZON, MINUTE, hour_start, shifted, slot, slot_start
+from celltally.operators.users import count_copies
 from celltally.schemas import QUOTA_ALERT, TOTAL
 
 # The values of the `type` column of the totals tables.
@@ -19,28 +19,54 @@ APP_TOTAL = "app_total_bytes"
 LIVE_WINDOW = 5 * MINUTE
 LATENESS = MINUTE
 
+# Spark's first watermark is 1970, and it drops whatever is older. Streams therefore keep an event
+# time that runs ahead by these whole days, which puts every timestamp after that.
+EVENT_TIME_LEAD = HORIZON + DAY
+
 
 def live_window_end(time: Column | str = "timestamp") -> Column:
     return slot_start(slot(time, LIVE_WINDOW) + 1, LIVE_WINDOW)
 
 
 def with_watermark(records: DataFrame, lateness: int = LATENESS) -> DataFrame:
-    """Follow event time. Filter first: a row that counts nowhere must not close windows."""
-    return records.withWatermark("timestamp", f"{lateness} seconds")
+    """Follow `event_time`. Filter first: a row that counts nowhere must not close windows."""
+    timed = records.withColumn("event_time", shifted("timestamp", EVENT_TIME_LEAD))
+    return timed.withWatermark("event_time", f"{lateness} seconds")
+
+
+def event_window(seconds: int, every: int | None = None) -> Column:
+    """The `window` by which to group a stream that has its watermark."""
+    return F.window("event_time", f"{seconds} seconds", f"{every or seconds} seconds")
+
+
+def window_start() -> Column:
+    """The true first instant of an `event_window`."""
+    return shifted("window.start", -EVENT_TIME_LEAD)
 
 
 def live_totals(records: DataFrame) -> DataFrame:
     """The speed layer's totals of a stream of known users' records; users are reported by id."""
-    window = F.window("timestamp", f"{LIVE_WINDOW} seconds")
-    totals = _byte_totals(with_watermark(records), "id", window)
-    return totals.withColumn("timestamp", F.col("window.start")).select(*TOTAL.names)
+    totals = _byte_totals(with_watermark(records), "id", event_window(LIVE_WINDOW))
+    return totals.withColumn("timestamp", window_start()).select(*TOTAL.names)
 
 
-def hourly_totals(records: DataFrame, users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def hourly_sums(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One record per hour, user, antenna and app. Hourly totals and alerts come out the same."""
+    timed = records.where(present("timestamp")).withColumn("timestamp", hour_start())
+    by_hour = timed.groupBy(*within, "timestamp", "id", "antenna_id", "app")
+    return by_hour.agg(F.sum("bytes").alias("bytes"))
+
+
+def hourly_totals(records: DataFrame, users: DataFrame) -> DataFrame:
     """The batch layer's totals over known users, who are reported by email."""
-    hourly = records.where(present("timestamp")).withColumn("timestamp", hour_start())
-    totals = _byte_totals(weigh_by_users(hourly, users, "email"), "email", "timestamp", *within)
-    return totals.select(*TOTAL.names, *within)
+    return totals_of_sums(hourly_sums(records), users)
+
+
+def totals_of_sums(sums: DataFrame, users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The `hourly_totals` from `hourly_sums`, where even the busiest user has few rows to join."""
+    known = sums.join(count_copies(users, "email"), "id")
+    weighted = known.withColumn("bytes", F.col("bytes") * F.col("copies"))
+    return _byte_totals(weighted, "email", "timestamp", *within).select(*TOTAL.names, *within)
 
 
 def _byte_totals(records: DataFrame, user_key: str, *period: Column | str) -> DataFrame:

@@ -56,17 +56,14 @@ def attach_users(records: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def weigh_by_users(
-    records: DataFrame,
-    users: DataFrame,
-    *details: str,
-    recent: Callable[[], DataFrame] | None = None,
+    records: DataFrame, users: DataFrame, recent: Callable[[], DataFrame] | None = None
 ) -> DataFrame:
-    """Records that sum like those of `attach_users`, with only `details` of the user.
+    """Records that sum like those of `attach_users`, without the user's details.
 
-    Equal user rows multiply a record's bytes rather than the record. For `recent`, see
+    Several user rows multiply a record's bytes rather than the record. For `recent`, see
     `join_lookup`.
     """
-    joined = join_lookup(records, count_copies(users, *details), recent=recent)
+    joined = join_lookup(records, count_copies(users), recent=recent)
     return joined.withColumn("bytes", F.col("bytes") * F.col("copies")).drop("copies")
 
 

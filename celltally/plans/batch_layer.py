@@ -1,19 +1,28 @@
-"""The batch layer: exact hourly totals and quota alerts from the archive, late records included."""
+"""The batch layer: exact hourly totals and quota alerts from the archive, late records included.
+
+A run stores its rows for the folders that it read, so a misfiled record gives a row of its own. A
+backfill instead counts that record with its timestamp's hour, and notes that it has. Later runs
+keep to that note, so that however the two alternate, every record is counted once.
+"""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from celltally.functions.columns import present
-from celltally.functions.time import folder_columns, hour_start
-from celltally.operators.totals import hourly_totals, quota_alerts
-from celltally.schemas import FOLDER
+from celltally.functions.columns import present, same_values
+from celltally.functions.time import HOUR, MICROS_PER_SECOND, folder_columns, is_misfiled
+from celltally.maintenance.retention import expire_folders
+from celltally.operators.totals import hourly_sums, quota_alerts, totals_of_sums
+from celltally.schemas import FOLDER, RECORD
 from celltally.sources.snapshot import read_records, read_users
+from celltally.storage.archive import Archive
 from celltally.storage.database import Database, Table
-from celltally.storage.hour_folders import Folder, folders_of, in_folders
+from celltally.storage.hour_folders import Folder, folders_of, hours_of, in_folders
+from celltally.storage.versioned import VersionedTable
 from celltally.storage.warehouse import Warehouse
 from celltally.storage.workspace import cached
 
@@ -21,26 +30,37 @@ log = logging.getLogger(__name__)
 
 DEFAULT_HOUR = datetime(2022, 10, 23, 10, tzinfo=UTC)
 
+# A folder, and the start of another hour with which a backfill counted its records of that hour.
+_LOAN = StructType([*FOLDER, RECORD["timestamp"]])
+
+# Makes a table's rows from hourly sums and users, apart for each value of some columns.
+_Calculation = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def run_batch_layer(warehouse: Warehouse, hours: Collection[Folder] | None = None) -> None:
     """Store the totals, alerts and historical copy of some hour folders, or of all of them.
 
     Each write replaces what an earlier run stored for the same folder, so a run that stopped
-    anywhere is simply run again. An hour without records is skipped: it may have expired from the
-    archive, and its results must outlast that.
+    anywhere is simply run again. Records that have expired are read from the historical store, so
+    a late one adds to its hour. An hour without any records is skipped.
     """
-    database, tables = warehouse.database, warehouse.tables
-    records = warehouse.archive().read(hours).where(present(*FOLDER.names))
-    hours = folders_of(records)
-    if not hours:
+    archive, tables = warehouse.archive(), warehouse.tables
+    records = archive.read_with_expired(hours).where(present(*FOLDER.names))
+    found = folders_of(records)
+    if not found:
         log.warning("the archive has no records for the hours asked for")
         return
-    with cached(warehouse.users()) as users:
-        totals = hourly_totals(records, users, within=FOLDER.names)
-        database.replace_hours(tables.hourly_totals, totals, hours)
-        alerts = quota_alerts(records, users, within=FOLDER.names)
-        database.replace_hours(tables.alerts, alerts, hours)
-    warehouse.historical().records.replace(records, rebalance=False)
+    with cached(warehouse.users()) as users, cached(hourly_sums(records, FOLDER.names)) as sums:
+        _recompute(warehouse, tables.hourly_totals, totals_of_sums, sums, users, found)
+        _recompute(warehouse, tables.alerts, quota_alerts, sums, users, found)
+    _update_history(archive, records, found)
+
+
+def pending_hours(warehouse: Warehouse) -> list[Folder]:
+    """The folders that have changed since the batch layer, whose last step is their copy, ran."""
+    archive = warehouse.archive()
+    records = archive.read().where(present(*FOLDER.names))
+    return archive.uncopied(records, folders_of(records))
 
 
 def copy_to_historical(warehouse: Warehouse, records: DataFrame) -> None:
@@ -49,20 +69,84 @@ def copy_to_historical(warehouse: Warehouse, records: DataFrame) -> None:
 
 
 def backfill_totals(warehouse: Warehouse, records: DataFrame, users: DataFrame) -> None:
-    """Recompute the totals of every hour in which the records fall, wherever they are filed."""
-    _backfill(warehouse, warehouse.tables.hourly_totals, records, hourly_totals(records, users))
+    """Recompute the totals by timestamp, from all unexpired `records` and the expired ones."""
+    _backfill(warehouse, warehouse.tables.hourly_totals, totals_of_sums, records, users)
 
 
 def backfill_alerts(warehouse: Warehouse, records: DataFrame, users: DataFrame) -> None:
-    """Recompute the alerts of every hour in which the records fall, wherever they are filed."""
-    _backfill(warehouse, warehouse.tables.alerts, records, quota_alerts(records, users))
-
-
-def _backfill(warehouse: Warehouse, table: Table, records: DataFrame, rows: DataFrame) -> None:
-    starts = records.where(present("timestamp")).select(hour_start().alias("timestamp")).distinct()
-    hours = folders_of(starts.withColumns(folder_columns()))
+    """Recompute the alerts by timestamp, from all unexpired `records` and the expired ones."""
+    _backfill(warehouse, warehouse.tables.alerts, quota_alerts, records, users)
+
+
+def _recompute(
+    warehouse: Warehouse,
+    table: Table,
+    calculate: _Calculation,
+    sums: DataFrame,
+    users: DataFrame,
+    hours: Collection[Folder],
+) -> None:
+    """Replace the rows of the hours, and of those that count some of their records."""
+    ledger = _loans(warehouse, table)
+    if ledger.latest_version() is not None:
+        loans = ledger.read()
+        hours = {*hours, *hours_of(loans.where(in_folders(hours)))}
+        by_borrower = loans.select(F.struct(*FOLDER.names).alias("lender"), "timestamp")
+        lent_to_them = by_borrower.withColumns(folder_columns()).where(in_folders(hours))
+        if lenders := folders_of(lent_to_them.select("lender.*")):
+            records = warehouse.archive().read_with_expired({*hours, *lenders})
+            sums = _with_loans_moved(hourly_sums(records, FOLDER.names), loans)
+    hours = _still_complete(warehouse, hours)
+    rows = calculate(sums, users, FOLDER.names).where(in_folders(hours))
+    warehouse.database.replace_hours(table, rows, hours)
+
+
+def _with_loans_moved(sums: DataFrame, loans: DataFrame) -> DataFrame:
+    is_lent = same_values(sums, loans, _LOAN.names)
+    lent = sums.join(loans, is_lent, "left_semi").withColumns(folder_columns())
+    return sums.join(loans, is_lent, "left_anti").union(lent)
+
+
+def _backfill(
+    warehouse: Warehouse,
+    table: Table,
+    calculate: _Calculation,
+    records: DataFrame,
+    users: DataFrame,
+) -> None:
     warehouse.database.create(table)
-    warehouse.database.replace_hours(table, rows.withColumns(folder_columns()), hours)
+    ledger = _loans(warehouse, table)
+    with (
+        cached(hourly_sums(warehouse.archive().with_expired(records), FOLDER.names)) as sums,
+        cached(sums.select(*_LOAN.names).distinct()) as filed,
+    ):
+        ledger.write(filed.where(is_misfiled()).union(ledger.read()).distinct())
+        # A folder is replaced too, as a run may have stored rows for it that now go elsewhere.
+        touched = filed.where(present(*FOLDER.names)).union(filed.withColumns(folder_columns()))
+        hours = _still_complete(warehouse, folders_of(touched))
+        rows = calculate(sums, users, ()).withColumns(folder_columns())
+        warehouse.database.replace_hours(table, rows.where(in_folders(hours)), hours)
+
+
+def _loans(warehouse: Warehouse, table: Table) -> VersionedTable:
+    return VersionedTable(warehouse.spark, f"{warehouse.root}/backfilled/{table.name}", _LOAN)
+
+
+def _still_complete(warehouse: Warehouse, hours: Iterable[Folder]) -> list[Folder]:
+    """Leave out hours that have expired even from the historical store: their rows are final."""
+    cutoff = max(warehouse.historical().cutoffs().values(), default=None)
+    if cutoff is None:
+        return list(hours)
+    return [hour for hour in hours if hour.number * HOUR * MICROS_PER_SECOND >= cutoff]
+
+
+def _update_history(archive: Archive, records: DataFrame, folders: Collection[Folder]) -> None:
+    """Where the history has the only copy of some records, it is changed through the journal."""
+    cutoffs = archive.cutoffs()
+    expired = [folder for folder in folders if folder.day_name in cutoffs]
+    archive.history.records.replace(records.where(~in_folders(expired)), rebalance=False)
+    if expired:
+        expire_folders(archive, folders_of(archive.read(expired)), cutoffs)
 
 
 def batch_layer_job(

@@ -1,4 +1,6 @@
-"""Adding new and late messages to the stored hourly totals without recomputing their hours."""
+"""Bringing the stored hourly totals up to date with new and late messages."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,19 +8,23 @@ from pyspark.sql import functions as F
 from celltally.functions.time import folder_columns
 from celltally.operators.parsing import parse_messages
 from celltally.operators.totals import hourly_totals
-from celltally.plans.batch_layer import backfill_totals
-from celltally.schemas import FOLDER, MESSAGE_KEY, TOTAL
+from celltally.plans.batch_layer import backfill_totals, run_batch_layer
+from celltally.schemas import FOLDER, MESSAGE_KEY, RECORD, TOTAL
 from celltally.sources.snapshot import read_messages, read_records, read_users
 from celltally.storage.batch_log import BatchLog
 from celltally.storage.database import TOTAL_KEY, Database
-from celltally.storage.hour_folders import Folder, folders_of
+from celltally.storage.hour_folders import Folder, hours_of
 from celltally.storage.journal import Details, Journal
 from celltally.storage.warehouse import Warehouse
 from celltally.storage.workspace import materialize
 
 
 def merge_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    """Add the messages not merged before to the hourly totals, and return the totals that changed.
+    """Count the messages not merged before in the hourly totals, and return those that changed.
+
+    The batch layer may or may not have counted a message that is archived, so its hour is computed
+    anew. Any other message is added to the stored totals; a later run of the batch layer replaces
+    that sum by the archive's, which holds the message once the speed layer has caught up.
 
     Adding is not repeatable, so the offsets of merged messages are kept. They and the new totals
     are journalled as one change: after a stop, both are stored or neither.
@@ -37,10 +43,16 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
     recent = merged.read().where(F.col("msg_offset") >= offsets.agg(F.min("msg_offset")).scalar())
     fresh = messages.join(recent, list(MESSAGE_KEY), "left_anti")
-    gains = hourly_totals(parse_messages(fresh), warehouse.users())
-    gains = materialize(gains.withColumns(folder_columns()))
-    hours = folders_of(gains)
-    totals = materialize(_add_gains(database.read_hours(table, hours), gains))
+    records = materialize(parse_messages(fresh))
+    hours = hours_of(records)
+    before = database.read_hours(table, hours)
+    unarchived = records
+    archived = warehouse.archive().read_with_expired(hours).select(*RECORD.names)
+    if covered := hours_of(records.intersect(archived)):
+        before, unarchived = materialize(before), materialize(records.exceptAll(archived))
+        run_batch_layer(warehouse, covered)
+    gains = hourly_totals(unarchived, warehouse.users()).withColumns(folder_columns())
+    totals = materialize(_add_gains(before, database.read_hours(table, hours), gains))
 
     def stage(staging: str) -> Details:
         totals.drop("old_value", "action").write.parquet(f"{staging}/totals")
@@ -51,14 +63,19 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     return totals.where(F.col("action").isNotNull()).drop(*FOLDER.names)
 
 
-def _add_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
-    """All totals of the affected hours; `action` is null for those that gain nothing."""
-    before = stored.withColumns({"old_value": F.col("value"), "is_gain": F.lit(False)})
-    action = F.when(F.bool_and("is_gain"), "insert").when(F.bool_or("is_gain"), "update")
+def _add_gains(before: DataFrame, stored: DataFrame, gains: DataFrame) -> DataFrame:
+    """All totals of the affected hours; `action` is null for those that stay as they were."""
+    old = before.withColumnRenamed("value", "old_value").withColumn("is_old", F.lit(True))
+    gained = gains.withColumn("is_gain", F.lit(True))
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [old, stored, gained])
+    value, old_value = F.sum("value"), F.sum("old_value")
+    changed = F.bool_or("is_gain") | ~value.eqNullSafe(old_value)
+    action = F.when(F.count("is_old") == 0, "insert").when(changed, "update")
     return (
-        before.unionByName(gains.withColumn("is_gain", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*TOTAL_KEY, *FOLDER.names)
-        .agg(*(F.sum(name).alias(name) for name in ("value", "old_value")), action.alias("action"))
+        parts.groupBy(*TOTAL_KEY, *FOLDER.names)
+        .agg(value, old_value, action, F.count("*") > F.count("is_old"))
+        .toDF(*TOTAL_KEY, *FOLDER.names, "value", "old_value", "action", "remains")
+        .where("remains")
         .select(*TOTAL.names, "old_value", "action", *FOLDER.names)
     )
 

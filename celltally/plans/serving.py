@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.columns import sum_or_zero
+from celltally.functions.time import HOUR, slot_start
 from celltally.operators.totals import USER_TOTAL
 from celltally.operators.users import one_row_per_user
 from celltally.plans.batch_layer import backfill_totals, run_batch_layer
@@ -25,7 +26,7 @@ def current_totals(warehouse: Warehouse, cutover: datetime) -> DataFrame:
     The speed layer totals users by id and the batch layer by email, so ids are translated here.
     """
     tables, read = warehouse.tables, warehouse.database.read
-    is_past = F.col("timestamp") < Folder.of(cutover).start
+    is_past = F.col("timestamp") < slot_start(F.lit(Folder.of(cutover).number).cast("long"), HOUR)
     batch = read(tables.hourly_totals).where(is_past).select("type", "id", "value")
     emails = one_row_per_user(warehouse.users()).select(
         F.lit(USER_TOTAL).alias("type"), "id", "email", F.lit(True).alias("is_user")

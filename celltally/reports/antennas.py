@@ -21,6 +21,7 @@ from celltally.functions.time import (
 from celltally.operators.ordered import top_shares
 from celltally.operators.totals import LIVE_WINDOW
 from celltally.sources.snapshot import read_records
+from celltally.storage.workspace import materialize
 
 # How long a record keeps its user attached to the antenna.
 ATTACHMENT = 5 * MINUTE
@@ -80,9 +81,8 @@ def load_percentiles(records: DataFrame) -> DataFrame:
 
     Silent windows count as zeros. They sort lowest, so they only shift the others' positions.
     """
-    window = slot("timestamp", LIVE_WINDOW)
-    taken = records.where(carries_traffic("timestamp", "antenna_id"))
-    windows = taken.agg(F.max(window) - F.min(window) + 1).scalar()
+    loads = materialize(_load(records, LIVE_WINDOW))
+    windows = loads.agg(F.max("slot") - F.min("slot") + 1).scalar()
     from_top = F.row_number().over(Window.partitionBy("antenna_id").orderBy(F.desc("value")))
 
     def percentile(percent: int) -> Column:
@@ -90,8 +90,7 @@ def load_percentiles(records: DataFrame) -> DataFrame:
         return or_zero(F.max(F.when(is_there, F.col("value")))).alias(f"p{percent}_bytes")
 
     return (
-        _load(records, LIVE_WINDOW)
-        .withColumn("windows", windows)
+        loads.withColumn("windows", windows)
         .withColumn("position", F.col("windows") + 1 - from_top)
         .groupBy("antenna_id", "windows")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltally.functions.columns import ceil_div, or_zero, present
-from celltally.functions.time import HOUR, MINUTE, month_start, shifted, slot, utc_date
+from celltally.functions.time import HOUR, MINUTE, hour_start, month_start, shifted, slot, utc_date
 from celltally.operators.joins import join_lookup
 from celltally.operators.ordered import GlobalOrder
 from celltally.operators.totals import hourly_usage
@@ -84,6 +84,8 @@ def breach_streaks(records: DataFrame, users: DataFrame, min_days: int = 2) -> D
 
 def monthly_statements(records: DataFrame, users: DataFrame) -> DataFrame:
     """A statement for every user, idle or not, and every month in which there are records."""
+    by_hour = records.groupBy("id", hour_start().alias("timestamp"), "app")
+    records = materialize(by_hour.agg(F.sum("bytes").alias("bytes")))
     key = ["id", "month_start"]
     month = month_start().alias("month_start")
     quotas = lowest_quotas(users)

@@ -12,8 +12,8 @@ from celltally.storage.workspace import materialize, new_folder
 _SKETCH_PRECISION = 14
 _SKETCH_COLUMNS = "antenna_id string, sketch binary, usage_date date"
 
-# A quantile's position is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 1000
+# The size of a KLL sketch at which a quantile's position is off by about 0.05% of the values.
+_QUANTILE_SKETCH_SIZE = 4096
 
 _HASH_CELLS = 2**15
 
@@ -24,15 +24,18 @@ def user_sketch() -> Column:
 
 
 def store_user_sketches(records: DataFrame, path: str) -> None:
-    """Store one sketch of users per antenna and day, replacing the days that the records cover."""
+    """Add a sketch of the records' users per antenna and day to those stored.
+
+    Sketches are merged when they are read, and a user who is in several counts once. So records may
+    come in any portions, and the same ones again.
+    """
     sketches = (
         records.where(present("timestamp", "id", "antenna_id"))
         .groupBy(utc_date().alias("usage_date"), "antenna_id")
         .agg(user_sketch().alias("sketch"))
         .hint("rebalance", "usage_date")
     )
-    writer = sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("usage_date").parquet(path)
+    sketches.write.mode("append").partitionBy("usage_date").parquet(path)
 
 
 def estimate_users(spark: SparkSession, path: str) -> DataFrame:
@@ -49,23 +52,23 @@ def estimate_users(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_users(records: DataFrame, folder: str) -> DataFrame:
-    """Bring the sketches in `folder` up to date with whole days of records, and estimate anew."""
+    """Add the records to the sketches in `folder`, and estimate anew from all of them."""
     store_user_sketches(records, folder)
     return estimate_users(records.sparkSession, folder)
 
 
 def size_quantiles(records: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of each app's record sizes."""
-    percents = (50, 90, 99)
-    estimates = F.percentile_approx("bytes", [each / 100 for each in percents], _QUANTILE_ACCURACY)
-    return (
-        records.where(present("bytes"))
-        .groupBy("app")
-        .agg(
-            F.count("*").alias("records"),
-            *(estimates[index].alias(f"p{each}_bytes") for index, each in enumerate(percents)),
-        )
+    """The estimated median, 90th and 99th percentile of each app's record sizes.
+
+    The sketch keeps a sample of the integers themselves, so each estimate is a size that occurs.
+    """
+    sketch = F.kll_sketch_agg_bigint("bytes", _QUANTILE_SKETCH_SIZE).alias("sketch")
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}_bytes")
+        for percent in (50, 90, 99)
     )
+    by_app = records.where(present("bytes")).groupBy("app")
+    return by_app.agg(F.count("*").alias("records"), sketch).select("app", "records", *quantiles)
 
 
 def heavy_hitters(records: DataFrame, one_in: int = 1000) -> DataFrame:

@@ -7,6 +7,7 @@ from celltally.functions.columns import carries_traffic, ceil_div, present, traf
 from celltally.functions.time import MINUTE, shifted, slot
 from celltally.operators.ordered import GlobalOrder
 from celltally.sources.snapshot import read_records
+from celltally.storage.workspace import materialize
 
 # A longer pause than this ends a session.
 SESSION_GAP = 30 * MINUTE
@@ -33,7 +34,7 @@ def sessions(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     The records of one period of `gap` seconds always share a session. Sessions are therefore found
     among periods, of which a user has only so many however busy, and joined back on the period.
     """
-    cells = (
+    cells = materialize(
         records.where(present("id", "timestamp"))
         .groupBy("id", slot("timestamp", gap).alias("period"), "antenna_id", "app")
         .agg(
@@ -43,9 +44,8 @@ def sessions(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("period")
     continues = F.col("first") <= shifted(F.lag("last").over(in_order), gap)
     periods = (
-        records.where(present("id", "timestamp"))
-        .groupBy("id", slot("timestamp", gap).alias("period"))
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        cells.groupBy("id", "period")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
         .select("id", "period", F.max("opens_at").over(in_order).alias("session_start"))
     )

@@ -1,14 +1,28 @@
 """The raw archive of usage records, and the safe way to rewrite parts of it."""
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from celltally import schemas
+from celltally.functions.columns import constant
+from celltally.session import session_settings
 from celltally.storage.batch_log import BatchLog
-from celltally.storage.files import StagingFolder
-from celltally.storage.hour_folders import Folder, HourFolders, files_of
+from celltally.storage.files import FileSystem, StagingFolder
+from celltally.storage.hour_folders import (
+    Folder,
+    HourFolders,
+    files_of,
+    folder_day,
+    folders_of,
+    in_folders,
+    write_settings,
+)
 from celltally.storage.journal import Details, Journal
 from celltally.storage.workspace import new_folder
 
@@ -21,6 +35,18 @@ ROLLUP = schemas.schema_of(
     total_bytes=LongType(),
 )
 
+# The day of folders with which a staged row is published.
+ORIGIN = "origin"
+_STRETCH_DAYS = 32
+
+
+@dataclass(frozen=True)
+class Expiry:
+    """Each day's new cutoff, and the `ROLLUP` of what a rewrite leaves out, with its `ORIGIN`."""
+
+    cutoffs: Mapping[str, int]
+    rollup: DataFrame
+
 
 class ArchiveCheckError(RuntimeError):
     """The archive, or a staged rewrite of it, does not hold the rows that it should."""
@@ -30,61 +56,158 @@ class Archive:
     """Records in hour folders under `path`, with their journal and rollup in folders beside it.
 
     One upkeep job may run at a time, while the speed layer goes on adding files.
+
+    Records expire only once the archive's `history`, if it has one, holds them. Each day of folders
+    remembers its cutoff: the history's rows from before that are those that have left the archive,
+    and the archive's own rows from before it came late and aren't in the history yet.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, history: "Archive | None" = None):
         path = path.rstrip("/")
         self.records = HourFolders(spark, path, schemas.RECORD)
         self.rollup = BatchLog(spark, f"{path}_rollup", ROLLUP)
-        self._journal = Journal(spark, f"{path}_journal", self._publish)
+        self.history = history
+        self._spark = spark
+        self._files = FileSystem(spark, path)
+        # An expiry changes the history too, so the two share a journal.
+        journal = f"{history.records.path if history else path}_journal"
+        self._journal = Journal(spark, journal, self._publish)
 
     def read(self, folders: Collection[Folder] | None = None) -> DataFrame:
-        """The records of some or all hour folders, unless a rewrite has left them incomplete."""
-        if self._journal.unfinished():
-            raise ArchiveCheckError("a rewrite is half published: wait, or run its job again")
+        """The records of some or all hour folders, unless a rewrite has left one incomplete."""
+        days = None if folders is None else {folder.day_name for folder in folders}
+        for change in map(self._journal.details, self._journal.unfinished()):
+            if self.records.path in change["tables"] and (days is None or change["day"] in days):
+                raise ArchiveCheckError("a rewrite is half published: wait, or run its job again")
         return self.records.read(folders)
 
+    def read_with_expired(self, folders: Collection[Folder] | None = None) -> DataFrame:
+        """The records of `read`, and those that have expired into the history: each once."""
+        return self.with_expired(self.read(folders), folders)
+
+    def with_expired(self, scan: DataFrame, folders: Collection[Folder] | None = None) -> DataFrame:
+        """Complete a scan of some or all folders with their records that only the history has."""
+        cutoffs = self.cutoffs() if self.history else {}
+        if not cutoffs:
+            return scan
+        if folders is not None:
+            folders = [folder for folder in folders if folder.day_name in cutoffs]
+        return scan.union(self.history.read(folders).where(before_cutoffs(cutoffs)))
+
+    def cutoffs(self) -> dict[str, int]:
+        """For each day of folders from which records have expired, until when in epoch micros."""
+        markers = self._files.glob(f"{self.records.path}_cutoffs/*=*")
+        named = (marker.rpartition("/")[2].split("=") for marker in markers)
+        return dict(sorted((day, int(micros)) for day, micros in named))
+
+    def uncopied(self, scan: DataFrame, folders: Collection[Folder]) -> list[Folder]:
+        """Those of the scanned folders whose copy in the history is missing or out of date."""
+        fields = schemas.RECORD.names
+        checksum = F.hash(*fields, *map(F.isnull, fields)).cast("long") * F.col("sign")
+        due, held = self.with_expired(scan, folders), self.history.read(folders)
+        signed = due.withColumn("sign", F.lit(1)).union(held.withColumn("sign", F.lit(-1)))
+        differs = ((F.sum("sign") != 0) | (F.sum(checksum) != 0)).alias("differs")
+        return folders_of(signed.groupBy(*schemas.FOLDER.names).agg(differs).where("differs"))
+
     def recover(self) -> None:
         """Finish a rewrite whose job was stopped. Every upkeep job begins with this."""
         self._journal.recover()
 
+    def stretches(self, folders: Iterable[Folder]) -> Iterator[tuple[DataFrame, list[Folder]]]:
+        """Scan the folders some weeks at a time, which bounds what is listed and staged at once."""
+        days = list(_by_day(folders).values())
+        for start in range(0, len(days), _STRETCH_DAYS):
+            stretch = list(chain.from_iterable(days[start : start + _STRETCH_DAYS]))
+            yield self.read(stretch), stretch
+
     def rewrite(
         self,
         scan: DataFrame,
         folders: Collection[Folder],
         rows: DataFrame,
         expected_rows: int,
-        rollup: DataFrame | None = None,
+        expiry: Expiry | None = None,
     ) -> None:
-        """Put `rows` in the place of the files that `scan` found in `folders`, and add `rollup`.
+        """Put `rows` in the place of the files that `scan` found in `folders`.
 
-        The rows are written once, beside the archive, and counted there. Only then are the old
-        files set aside and the new ones moved in; files that came after the scan stay. Nothing is
+        The rows are written once, beside the archive, and counted there. They are then published a
+        day at a time, each day as a journalled change of its own; files that came after the scan
+        stay. A row that changes its day names the one it leaves in an `ORIGIN` column. Nothing is
         shuffled: each partition of `rows` becomes one file in each of its folders.
         """
-        if not folders:
-            return
-        old_files = files_of(scan, folders)
-        if not old_files:
+        old_files = {self.records.path: files_of(scan, folders)}
+        if not old_files[self.records.path]:
             raise ArchiveCheckError("the scan names no files to replace; it must not be cached")
-
-        def stage(staging: str) -> Details:
-            staged = HourFolders(self.records.spark, f"{staging}/records", schemas.RECORD)
-            staged.create(rows, rebalance=False)
-            if (found := staged.read().count()) != expected_rows:
+        staging = StagingFolder(self._spark, f"{self.records.path}_staged")
+        try:
+            staged = self._stage(rows, staging.path)
+            counts = staged.groupBy(*schemas.FOLDER.names).count().collect()
+            if (found := sum(count for *_, count in counts)) != expected_rows:
                 raise ArchiveCheckError(f"{found} rows staged, expected {expected_rows}")
-            if rollup is not None:
-                rollup.select(*ROLLUP.names).write.parquet(f"{staging}/rollup")
-            return {"files": list(old_files), "batch": self.rollup.next_batch_id()}
-
-        self._journal.commit(stage)
-        if (found := self.read(folders).count()) < expected_rows:
+            if expiry:
+                expiry.rollup.write.partitionBy(ORIGIN).parquet(f"{staging.path}/rollup")
+            if expiry and self.history and (stale := self.uncopied(scan, folders)):
+                old_files[self.history.records.path] = files_of(self.history.read(stale), stale)
+                copy = self.with_expired(scan.where(in_folders(stale)), stale)
+                self.history._stage(copy, staging.path)
+        except Exception:
+            staging.discard()
+            raise
+        self._commit_days(staging.path, old_files, expiry)
+        staging.discard()
+        if (found := self.read([Folder(*hour) for *hour, _ in counts]).count()) < expected_rows:
             raise ArchiveCheckError(f"{found} rows in the rewritten folders, not {expected_rows}")
 
-    def _publish(self, staging: str, details: Details) -> None:
-        self.rollup.move_in(f"{staging}/rollup", details["batch"])
-        self.records.set_aside(details["files"])
-        self.records.move_in(f"{staging}/records")
+    def _stage(self, rows: DataFrame, staging: str) -> DataFrame:
+        path = _staged_path(staging, self.records.path)
+        if ORIGIN not in rows.columns:
+            rows = rows.withColumn(ORIGIN, folder_day())
+        rows = rows.select(*self.records.schema.names, ORIGIN)
+        with session_settings(self._spark, write_settings(self._spark)):
+            rows.write.partitionBy(ORIGIN, *schemas.FOLDER.names).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def _commit_days(
+        self, staging: str, old_files: Mapping[str, Iterable[str]], expiry: Expiry | None
+    ) -> None:
+        days = defaultdict(lambda: {table: [] for table in old_files})
+        for table, files in old_files.items():
+            for file in files:
+                days[Folder.at(file.rpartition("/")[0]).day_name][table].append(file)
+        batch = self.rollup.next_batch_id()
+        for number, day in enumerate(sorted(days)):
+            change = {"staging": staging, "day": day, "tables": days[day]}
+            if expiry:
+                change["rollup"] = [self.rollup.path, batch + number]
+                change["marker"] = f"{self.records.path}_cutoffs/{day}={expiry.cutoffs[day]}"
+            self._journal.commit(lambda _, change=change: change)
+
+    def _publish(self, entry: str, change: Details) -> None:
+        staging, of_the_day = change["staging"], f"{ORIGIN}={change['day']}"
+        for table, files in change["tables"].items():
+            staged, name = f"{_staged_path(staging, table)}/{of_the_day}", entry.rpartition("/")[2]
+            HourFolders(self._spark, table, schemas.RECORD).swap(files, staged, name)
+        if "rollup" in change:
+            path, batch = change["rollup"]
+            BatchLog(self._spark, path, ROLLUP).move_in(f"{staging}/rollup/{of_the_day}", batch)
+            self._files.write_text(change["marker"])
+
+
+def before_cutoffs(cutoffs: Mapping[str, int]) -> Column:
+    """Whether a record is from before the cutoff of its folder's day. It is never null."""
+    cutoff = constant(dict(cutoffs), "map<string, long>")[folder_day()]
+    return (F.unix_micros("timestamp") < cutoff).eqNullSafe(True)
+
+
+def _by_day(folders: Iterable[Folder]) -> dict[str, list[Folder]]:
+    days = defaultdict(list)
+    for folder in sorted(folders, key=lambda folder: folder.path):
+        days[folder.day_name].append(folder)
+    return days
+
+
+def _staged_path(staging: str, table: str) -> str:
+    return f"{staging}/tables/{table.rpartition('/')[2]}"
 
 
 class TrialArchive(Archive):
@@ -99,6 +222,6 @@ class TrialArchive(Archive):
         super().__init__(spark, f"{self._folder.path}/data")
         self.records.create(records, rebalance=rebalance)
 
-    def _publish(self, staging: str, details: Details) -> None:
-        super()._publish(staging, details)
+    def _publish(self, entry: str, change: Details) -> None:
+        super()._publish(entry, change)
         self._folder.discard_child(self.records.replaced_path.rpartition("/")[2])

@@ -1,7 +1,7 @@
 """A Parquet table that grows by numbered batches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from celltally.storage.files import FileSystem
 from celltally.storage.workspace import no_rows
@@ -29,7 +29,9 @@ class BatchLog:
         if self._files.exists(staged):
             self._files.move(staged, f"{self.path}/batch={batch_id}")
 
-    def read(self) -> DataFrame:
+    def read(self, where: str = "true") -> DataFrame:
+        """The rows of all batches, or of those whose number, `batch`, meets a condition."""
         if not self._files.exists(self.path):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        numbered = StructType([*self.schema, StructField("batch", LongType())])
+        return self.spark.read.schema(numbered).parquet(self.path).where(where).drop("batch")

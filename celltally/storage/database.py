@@ -18,12 +18,17 @@ from celltally.storage.workspace import cached
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, columns and key. A `replaced_by_hour` table is written by `replace_hours`."""
+    """A table's name, columns and key.
+
+    A `replaced_by_hour` table is written by `replace_hours`. A table that grows for ever but is
+    written by `upsert` names as `period` the part of its key by which it can be stored apart.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     replaced_by_hour: bool = False
+    period: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -1,9 +1,10 @@
 """Parquet tables laid out as `year=/month=/day=/hour=` folders."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime
+from itertools import islice
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from celltally.functions.columns import present
+from celltally.functions.time import folder_columns, hour_start
 from celltally.schemas import FOLDER
 from celltally.session import session_settings
 from celltally.storage.files import FileSystem, StagingFolder
@@ -18,6 +21,9 @@ from celltally.storage.workspace import no_rows
 
 log = logging.getLogger(__name__)
 
+FILE_SIZE_SETTING = "spark.celltally.fileBytes"
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
+
 # How Spark spells a null in a folder name.
 _NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
 _ALL_FOLDERS = "/".join(f"{name}=*" for name in FOLDER.names)
@@ -26,9 +32,13 @@ _FILE_THREADS = 8
 # Up to this many hour folders are listed one by one; more are found through their days.
 _LISTED_SINGLY = 24
 
+# The calendar repeats after so many years and days, which lets `date` serve for any year.
+_CYCLE_YEARS, _CYCLE_DAYS = 400, 146_097
+_EPOCH = date(1970, 1, 1)
+
 
 class Folder(NamedTuple):
-    """One hour folder. Lists of these are bounded by the calendar, not by the traffic."""
+    """One hour folder. A wrong clock may name any year, also one that `datetime` lacks."""
 
     year: int | None
     month: int | None
@@ -47,8 +57,22 @@ class Folder(NamedTuple):
         return cls(*(None if value == _NULL_NAME else int(value) for value in values))
 
     @property
-    def start(self) -> datetime:
-        return datetime(*self, tzinfo=UTC)
+    def number(self) -> int:
+        """The hours since 1970."""
+        cycles, years = divmod(self.year - _EPOCH.year, _CYCLE_YEARS)
+        days = (date(_EPOCH.year + years, self.month, self.day) - _EPOCH).days
+        return (cycles * _CYCLE_DAYS + days) * 24 + self.hour
+
+    def later(self, hours: int) -> Self:
+        days, hour = divmod(self.number + hours, 24)
+        cycles, days = divmod(days, _CYCLE_DAYS)
+        day = date.fromordinal(_EPOCH.toordinal() + days)
+        return type(self)(day.year + cycles * _CYCLE_YEARS, day.month, day.day, hour)
+
+    @property
+    def day_name(self) -> str:
+        """Equals `folder_day` of the rows in it."""
+        return "_".join("null" if part is None else str(part) for part in self[:3])
 
     @property
     def path(self) -> str:
@@ -60,6 +84,17 @@ def folders_of(rows: DataFrame) -> list[Folder]:
     return [Folder(*row) for row in rows.select(*FOLDER.names).distinct().collect()]
 
 
+def hours_of(rows: DataFrame) -> list[Folder]:
+    """The hours in which the rows' timestamps lie."""
+    starts = rows.where(present("timestamp")).select(hour_start().alias("timestamp")).distinct()
+    return [Folder(*row) for row in starts.select(*folder_columns().values()).collect()]
+
+
+def folder_day() -> Column:
+    parts = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in FOLDER.names[:3])
+    return F.concat_ws("_", *parts)
+
+
 def files_of(scan: DataFrame, folders: Collection[Folder]) -> set[str]:
     """The files that a scan of hour folders found in some of them, as paths within the table."""
     wanted = set(folders)
@@ -69,9 +104,8 @@ def files_of(scan: DataFrame, folders: Collection[Folder]) -> set[str]:
 
 def hours_between(first: datetime, last: datetime) -> list[Folder]:
     """The folders from that of one instant to that of another, both included."""
-    start, hour = Folder.of(first).start, timedelta(hours=1)
-    later = (Folder.of(last).start - start) // hour
-    return [Folder.of(start + step * hour) for step in range(later + 1)]
+    start = Folder.of(first)
+    return [start.later(step) for step in range(Folder.of(last).number - start.number + 1)]
 
 
 def in_folders(folders: Collection[Folder]) -> Column:
@@ -86,7 +120,8 @@ def in_folders(folders: Collection[Folder]) -> Column:
         # Plain comparisons also skip row groups where the folder columns are stored in the files.
         return F.expr(" AND ".join(map("{} <=> {}".format, FOLDER.names, values[0])))
     listed = ", ".join(f"'{'/'.join(each)}'" for each in values)
-    return F.expr(f"format_string('%s/%s/%s/%s', year, month, day, hour) IN ({listed})")
+    parts = ", ".join(f"coalesce(string({name}), 'null')" for name in FOLDER.names)
+    return F.expr(f"concat_ws('/', {parts}) IN ({listed})")
 
 
 class HourFolders:
@@ -116,6 +151,24 @@ class HourFolders:
         rows = self._scan([f"{self.path}/{root}" for root in sorted(roots)])
         return rows.where(in_folders(folders))
 
+    def newest(self, count: int, until: Folder) -> list[Folder]:
+        """The last folders that exist up to an hour, found without listing all the others."""
+
+        def newest_first(path: str, parts: tuple[int, ...]) -> Iterator[Folder]:
+            if len(parts) == len(FOLDER):
+                yield Folder(*parts)
+                return
+            name = FOLDER.names[len(parts)]
+            found = self._files.glob(f"{path}/{name}=[0-9]*")
+            for value in sorted((int(each.rpartition("=")[2]) for each in found), reverse=True):
+                if (*parts, value) <= until:
+                    yield from newest_first(f"{path}/{name}={value}", (*parts, value))
+
+        return list(islice(newest_first(self.path, ()), count))
+
+    def size(self, folder: Folder) -> int:
+        return self._files.size(f"{self.path}/{folder.path}")
+
     def create(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Make the table from these rows. Fails if it exists."""
         self._write(rows, self.path, rebalance=rebalance)
@@ -168,6 +221,30 @@ class HourFolders:
 
         _in_parallel(move, self._files.glob(f"{staging}/{_ALL_FOLDERS}/part-*"))
 
+    def swap(self, files: Collection[str], staging: str, change: str) -> None:
+        """Set files aside under the name of a `change`, and move in those of `staging`.
+
+        Folders are moved whole, and only a file that came in the meantime is moved singly, back
+        into its hour. Can be repeated.
+        """
+        old_files = set(files)
+
+        def exchange(folder: str) -> None:
+            live, aside = f"{self.path}/{folder}", f"{self.replaced_path}/{change}/{folder}"
+            if not self._files.exists(aside):
+                self._files.move(live, aside)
+            if self._files.exists(f"{staging}/{folder}") and not self._files.exists(live):
+                self._files.move(f"{staging}/{folder}", live)
+            # If a writer made the folder anew just before that move, ours has landed inside it.
+            nested = self._files.glob(f"{live}/hour=*/part-*")
+            for file in (*self._files.glob(f"{aside}/part-*"), *nested):
+                name = file.rpartition("/")[2]
+                if f"{folder}/{name}" not in old_files:
+                    self._files.move(file, f"{live}/{name}")
+
+        _in_parallel(exchange, {file.rpartition("/")[0] for file in old_files})
+        self.move_in(staging)
+
     def _scan(self, paths: list[str]) -> DataFrame:
         existing = [path for path in paths if self._files.exists(path)]
         if not existing:
@@ -184,7 +261,7 @@ class HourFolders:
         writer = rows.write.partitionBy(*FOLDER.names)
         if overwrite:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        with session_settings(rows.sparkSession, _write_settings(rows.sparkSession)):
+        with session_settings(rows.sparkSession, write_settings(rows.sparkSession)):
             writer.parquet(path)
 
 
@@ -192,14 +269,13 @@ def _within_table(file: str) -> str:
     return "/".join(file.split("/")[-len(FOLDER) - 1 :])
 
 
-def _write_settings(spark: SparkSession) -> dict[str, str]:
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def write_settings(spark: SparkSession) -> dict[str, str]:
+    file_bytes = spark.conf.get(FILE_SIZE_SETTING, str(DEFAULT_FILE_BYTES))
     return {
         "spark.sql.adaptive.enabled": "true",
         # Creating a file takes time however small it is, so quiet hours must not share one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-        # A session sized for little data splits a busy hour sooner, or one core would write it all.
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{min(tasks, 128)}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes,
         # Unlike the default INT96, this encoding has statistics, by which time filters skip files.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.errors import AnalysisException
@@ -11,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from celltally.functions.time import folder_columns, is_misfiled
+from celltally.functions.columns import constant
+from celltally.functions.time import HOUR, MICROS_PER_SECOND, folder_columns, is_misfiled
 from celltally.schemas import FOLDER
 from celltally.storage.database import Database, Table
 from celltally.storage.hour_folders import Folder, folders_of, in_folders
@@ -91,13 +91,14 @@ class JdbcDatabase(Database):
         kept_outside = _stamped_in(self.read(table), other_hours).exceptAll(
             _stamped_in(withdrawn, other_hours)
         )
-        starts = [(hour.start,) for hour in other_hours.union(hours)]
+        seconds = constant([hour.number * HOUR for hour in other_hours.union(hours)], "array<long>")
+        starts = F.explode(F.transform(seconds, lambda each: F.timestamp_seconds(each)))
         with cached(rows):
             self._commit(
                 _Write(
                     table,
                     rows.unionByName(kept_inside).unionByName(kept_outside),
-                    self.spark.createDataFrame(starts, "timestamp timestamp"),
+                    self.spark.range(1).select(starts.alias("timestamp")),
                 ),
                 _Write(
                     _ledger_of(table),
@@ -212,5 +213,6 @@ def _spanning(hours: Collection[Folder]) -> Column:
     """A time range over all the hours, simple enough to be pushed down to the database."""
     if not hours:
         return F.lit(False)
-    time = F.col("timestamp")
-    return (time >= min(hours).start) & (time < max(hours).start + timedelta(hours=1))
+    length = HOUR * MICROS_PER_SECOND
+    bounds = min(hours).number * length, (max(hours).number + 1) * length - 1
+    return F.col("timestamp").between(*(F.timestamp_micros(F.lit(micros)) for micros in bounds))

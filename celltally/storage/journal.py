@@ -50,6 +50,9 @@ class Journal:
         begun = (marker.rpartition("/")[0] for marker in markers)
         return [folder for folder in begun if not self._files.exists(f"{folder}/{_APPLIED}")]
 
+    def details(self, folder: str) -> Details:
+        return json.loads(self._files.read_text(f"{folder}/{_DETAILS}"))
+
     def recover(self) -> None:
         """Finish the change that an earlier run left half applied, if there is one."""
         for folder in self.unfinished():
@@ -57,5 +60,5 @@ class Journal:
             log.warning("finished an interrupted change; %s is no longer needed", folder)
 
     def _finish(self, folder: str) -> None:
-        self._apply(folder, json.loads(self._files.read_text(f"{folder}/{_DETAILS}")))
+        self._apply(folder, self.details(folder))
         self._files.write_text(f"{folder}/{_APPLIED}")

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.functions.time import folder_columns
+from celltally.storage.bucketed import BucketedTable
 from celltally.storage.database import Database, Table
 from celltally.storage.files import FileSystem
 from celltally.storage.hour_folders import Folder, HourFolders
@@ -12,7 +13,7 @@ from celltally.storage.versioned import VersionedTable
 
 
 class ParquetDatabase(Database):
-    """Timed tables are hour folders; the others are written anew as a version of the whole."""
+    """Timed tables are hour folders and those with a period buckets. Others are rewritten whole."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -24,7 +25,7 @@ class ParquetDatabase(Database):
     def read(self, table: Table) -> DataFrame:
         if table.is_timed:
             return self._hours(table).read().select(*table.columns)
-        return self._versions(table).read()
+        return (self._buckets(table) if table.period else self._versions(table)).read()
 
     def read_hours(self, table: Table, hours: Collection[Folder]) -> DataFrame:
         return self._hours(table).read(hours)
@@ -32,6 +33,8 @@ class ParquetDatabase(Database):
     def append(self, table: Table, rows: DataFrame) -> None:
         if table.is_timed:
             self._hours(table).append(rows.withColumns(folder_columns()))
+        elif table.period:
+            self._buckets(table).upsert(rows, rows.limit(0))
         elif not rows.isEmpty():
             self._versions(table).write(self.read(table).union(rows.select(*table.columns)))
 
@@ -39,8 +42,12 @@ class ParquetDatabase(Database):
         self._hours(table).replace(rows, hours)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        kept = self.read(table).join(rows if keys is None else keys, list(table.key), "left_anti")
-        self._versions(table).write(kept.unionByName(rows.select(*table.columns)))
+        keys = rows if keys is None else keys
+        if table.period:
+            self._buckets(table).upsert(rows, keys)
+        else:
+            kept = self.read(table).join(keys, list(table.key), "left_anti")
+            self._versions(table).write(kept.unionByName(rows.select(*table.columns)))
 
     def version(self, table: Table) -> int | None:
         return self._versions(table).latest_version()
@@ -48,5 +55,8 @@ class ParquetDatabase(Database):
     def _hours(self, table: Table) -> HourFolders:
         return HourFolders(self.spark, f"{self.path}/{table.name}", table.schema)
 
+    def _buckets(self, table: Table) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.path}/{table.name}", table)
+
     def _versions(self, table: Table) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/{table.name}", table.schema)

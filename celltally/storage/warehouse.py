@@ -52,7 +52,7 @@ class Warehouse:
 
     def archive(self) -> Archive:
         """The raw archive, which the speed layer writes and the batch layer reads."""
-        return Archive(self.spark, f"{self.root}/data")
+        return Archive(self.spark, f"{self.root}/data", history=self.historical())
 
     def historical(self) -> Archive:
         """The long-term copy of every hour that the batch layer has processed."""

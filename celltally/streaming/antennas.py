@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.columns import carries_traffic, present, traffic_summary
-from celltally.functions.time import MINUTE, hour_of_day, shifted, utc_date
+from celltally.functions.time import HOUR, MINUTE, hour_of_day, shifted, utc_date
 from celltally.operators.movement import BOUNCE_SECONDS, SIGHTING, bounces, sightings
 from celltally.operators.parsing import parse_messages
-from celltally.operators.totals import LATENESS, LIVE_WINDOW, with_watermark
+from celltally.operators.totals import (
+    LATENESS,
+    LIVE_WINDOW,
+    event_window,
+    window_start,
+    with_watermark,
+)
 from celltally.reports.antennas import hourly_load
 from celltally.sources.snapshot import read_records, stream_messages
 from celltally.storage.batch_log import BatchLog
@@ -18,12 +24,11 @@ from celltally.streaming.job import StreamJob, append_job, batch_writer
 
 def sliding_load_job(messages: DataFrame, folder: str, seconds: int = 15 * MINUTE) -> StreamJob:
     """Store each antenna's load over the last `seconds`, anew after every live window."""
-    recent = F.window("timestamp", f"{seconds} seconds", f"{LIVE_WINDOW} seconds")
     loads = (
         with_watermark(parse_messages(messages).where(present("timestamp", "antenna_id")))
-        .groupBy("antenna_id", recent)
+        .groupBy("antenna_id", event_window(seconds, every=LIVE_WINDOW))
         .agg(*traffic_summary())
-        .select("antenna_id", F.col("window.start").alias("window_start"), "records", "total_bytes")
+        .select("antenna_id", window_start().alias("window_start"), "records", "total_bytes")
         .withColumn("bytes_per_second", F.col("total_bytes") / seconds)
     )
     return append_job(loads, folder)
@@ -47,9 +52,9 @@ def overload_job(
     baseline = F.col("usual_bytes") / F.col("days")
     alerts = (
         with_watermark(parse_messages(messages).where(carries_traffic("timestamp", "antenna_id")))
-        .groupBy("antenna_id", F.window("timestamp", "1 hour"))
+        .groupBy("antenna_id", event_window(HOUR))
         .agg(F.sum("bytes").alias("value"))
-        .select("antenna_id", F.col("window.start").alias("timestamp"), "value")
+        .select("antenna_id", window_start().alias("timestamp"), "value")
         .withColumn("hour_of_day", hour_of_day())
         .join(materialize(usual_loads(records)), ["antenna_id", "hour_of_day"])
         .where(F.col("value") * F.col("days") > F.col("usual_bytes") * factor)

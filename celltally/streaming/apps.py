@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.columns import carries_traffic, present
+from celltally.functions.time import HOUR
 from celltally.operators.ordered import top_shares
 from celltally.operators.parsing import parse_messages
-from celltally.operators.totals import LIVE_WINDOW, with_watermark
+from celltally.operators.totals import LIVE_WINDOW, event_window, window_start, with_watermark
 from celltally.reports.sketches import user_sketch
 from celltally.sources.snapshot import stream_messages
 from celltally.storage.batch_log import BatchLog
@@ -21,9 +22,9 @@ def top_apps_job(messages: DataFrame, folder: str, places: int = 3) -> StreamJob
     """
     totals = (
         with_watermark(parse_messages(messages).where(carries_traffic("timestamp", "app")))
-        .groupBy(F.window("timestamp", f"{LIVE_WINDOW} seconds"), "app")
+        .groupBy(event_window(LIVE_WINDOW), "app")
         .agg(F.sum("bytes").alias("total_bytes"))
-        .select(F.col("window.start").alias("window_start"), "app", "total_bytes")
+        .select(window_start().alias("window_start"), "app", "total_bytes")
     )
 
     def rank(rows: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ def active_users_job(messages: DataFrame, folder: str) -> StreamJob:
     """Store each app's records and estimated distinct users for each closed hour."""
     hours = (
         with_watermark(parse_messages(messages).where(present("timestamp", "id", "app")))
-        .groupBy("app", F.window("timestamp", "1 hour"))
+        .groupBy("app", event_window(HOUR))
         .agg(F.count("*").alias("records"), F.hll_sketch_estimate(user_sketch()).alias("users"))
-        .select("app", F.col("window.start").alias("timestamp"), "records", "users")
+        .select("app", window_start().alias("timestamp"), "records", "users")
     )
     return append_job(hours, folder)
 

@@ -1,5 +1,7 @@
 """Each user's traffic after each change to that user, from the two streams."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
@@ -9,10 +11,12 @@ from celltally.functions.time import HOUR, MINUTE, shifted, slot
 from celltally.operators.joins import join_lookup
 from celltally.operators.ordered import SlicedOrder
 from celltally.operators.parsing import parse_messages
+from celltally.operators.users import of_known_users
 from celltally.schemas import schema_of
 from celltally.sources.snapshot import stream_changes, stream_messages
 from celltally.storage.batch_log import BatchLog
-from celltally.storage.versioned import VersionedTable
+from celltally.storage.hour_folders import hours_of
+from celltally.storage.hour_log import HourLog
 from celltally.storage.workspace import cached, new_folder
 from celltally.streaming.job import StreamJob, batch_writer
 
@@ -25,26 +29,33 @@ _GAIN = schema_of(**_CHANGE, changed_at=TimestampType(), **_AMOUNTS)
 
 
 def usage_after_change_job(
-    messages: DataFrame,
-    changes: DataFrame,
-    folder: str,
-    seconds: int = HOUR,
-    lateness: int = 10 * MINUTE,
+    messages: DataFrame, changes: DataFrame, folder: str, seconds: int = HOUR
 ) -> StreamJob:
     """Total the traffic of each user in the `seconds` after each change to that user.
 
     A stream-to-stream join would pair each of a busy user's records with each of that user's
     changes. Here both streams share one timeline instead, and a change's traffic is the difference
-    of two running sums. Events wait for the other stream until both are `lateness` seconds past.
+    of two running sums. Both are kept in hour folders, so either may come however late, and a
+    micro-batch reads only the hours that it can match.
     """
     spark = messages.sparkSession
-    waiting = VersionedTable(spark, f"{folder}/waiting", _EVENT)
+    past_changes = HourLog(spark, f"{folder}/changes", _EVENT)
+    past_traffic = HourLog(spark, f"{folder}/traffic", _EVENT)
     gains = BatchLog(spark, f"{folder}/gains", _GAIN)
+    reach = range(math.ceil(seconds / HOUR) + 1)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(_merge(batch, waiting.read(before=batch_id))) as events:
-            gains.write(_gains(events, seconds), batch_id)
-            waiting.write(_still_needed(events, seconds, lateness), batch_id)
+        amounts = (sum_or_zero(name).alias(name) for name in _AMOUNTS)
+        with cached(batch.groupBy(*_CHANGE, "timestamp").agg(*amounts)) as new:
+            new_changes, new_traffic = new.where(_is_change()), new.where(~_is_change())
+            before = {hour.later(-step) for hour in hours_of(new) for step in reach}
+            after = {hour.later(step) for hour in hours_of(new_changes) for step in reach}
+            matchable = of_known_users(past_traffic.read(after, batch_id), new_changes)
+            waiting = past_changes.read(before, batch_id).unionByName(matchable)
+            with cached(_merge(new, waiting)) as events:
+                gains.write(_gains(events, seconds), batch_id)
+            past_changes.add(new_changes, batch_id)
+            past_traffic.add(new_traffic, batch_id)
 
     def read() -> DataFrame:
         sums = (F.sum(name).alias(name) for name in _AMOUNTS)
@@ -58,6 +69,10 @@ def usage_after_change_job(
     return StreamJob(spark, batch_writer(both, f"{folder}/checkpoint", store), read)
 
 
+def _is_change() -> Column:
+    return present("change_id")
+
+
 def _merge(batch: DataFrame, waiting: DataFrame) -> DataFrame:
     """One row per event, with how much of its amounts is new and whether it `is_new` itself."""
     is_new = F.col("is_new")
@@ -76,10 +91,10 @@ def _merge(batch: DataFrame, waiting: DataFrame) -> DataFrame:
 def _gains(events: DataFrame, seconds: int) -> DataFrame:
     """What a micro-batch adds: all traffic to its new changes, and new traffic to the others."""
     start, end = F.col("timestamp"), shifted("timestamp", seconds)
-    changes = events.where(present("change_id"))
+    changes = events.where(_is_change())
     period = slot(start, seconds)
     watched = changes.select("id", F.explode(F.array(period, period + 1)).alias("period"))
-    traffic = events.where(~present("change_id")).withColumn("period", period)
+    traffic = events.where(~_is_change()).withColumn("period", period)
     traffic = join_lookup(traffic, watched.distinct(), ["id", "period"], "left_semi")
 
     both_ends = F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("timestamp", "sign")
@@ -95,19 +110,10 @@ def _gains(events: DataFrame, seconds: int) -> DataFrame:
         so_far = F.when(F.col("is_new"), F.col(f"{name}_so_far"))
         return F.sum(so_far.otherwise(F.col(f"new_{name}_so_far")) * F.col("sign")).alias(name)
 
-    by_change = running.where(present("change_id")).groupBy(*_CHANGE, "changed_at")
+    by_change = running.where(_is_change()).groupBy(*_CHANGE, "changed_at")
     return by_change.agg(*map(gain, _AMOUNTS)).where(F.col("records") > 0)
 
 
-def _still_needed(events: DataFrame, seconds: int, lateness: int) -> DataFrame:
-    """The events that can still find a match. Until both streams have begun, that is all."""
-    is_change, time = present("change_id"), F.col("timestamp")
-    fronts = events.groupBy(is_change).agg(F.max(time).alias("front"))
-    slower_front = fronts.agg(F.when(F.count("*") == 2, F.min("front"))).scalar()
-    needed_until = F.when(is_change, shifted(time, seconds)).otherwise(time)
-    return events.where(F.coalesce(shifted(needed_until, lateness) >= slower_front, F.lit(True)))
-
-
 def stream_usage_after_change(spark: SparkSession, snapshot: str) -> DataFrame:
     """The stored topic's traffic in the hour after each stored user change."""
     messages, changes = stream_messages(spark, snapshot), stream_changes(spark, snapshot)

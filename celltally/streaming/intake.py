@@ -1,9 +1,8 @@
 """Streams that sort or complete single messages: validation, retries, lateness and user details."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType, TimestampType
 from celltally import schemas
 from celltally.accounts.sync import apply_user_changes
 from celltally.functions.columns import present
-from celltally.functions.time import HOUR, shifted
+from celltally.functions.time import shifted
 from celltally.operators.joins import join_lookup
 from celltally.operators.parsing import parse_messages, validate_messages
 from celltally.operators.totals import LATENESS, live_window_end
@@ -20,13 +19,18 @@ from celltally.schemas import MESSAGE_KEY, RECORD
 from celltally.sources.replay import DailyReplay
 from celltally.sources.snapshot import read_changes, read_messages, read_users, stream_messages
 from celltally.storage.batch_log import BatchLog
+from celltally.storage.database import Table
+from celltally.storage.parquet_database import ParquetDatabase
+from celltally.storage.quarantine import Quarantine
 from celltally.storage.versioned import VersionedTable
 from celltally.storage.warehouse import Warehouse
 from celltally.storage.workspace import cached, new_folder
-from celltally.streaming.job import StreamJob, append_job, batch_writer, run_together
+from celltally.streaming.job import StreamJob, batch_writer, run_together
 
 log = logging.getLogger(__name__)
 
+_DISTINCT_RECORDS = Table("records", RECORD, key=tuple(RECORD.names))
+
 
 def quarantine_job(messages: DataFrame, folder: str) -> StreamJob:
     """Write valid records to `valid`, and all other messages with their payload to `quarantine`.
@@ -35,52 +39,36 @@ def quarantine_job(messages: DataFrame, folder: str) -> StreamJob:
     """
     spark = messages.sparkSession
     judged = validate_messages(messages)
-    valid = BatchLog(spark, f"{folder}/valid", judged.select(*MESSAGE_KEY, *RECORD.names).schema)
-    rejected_layout = judged.select(*MESSAGE_KEY, "reason", "value").schema
-    rejected = BatchLog(spark, f"{folder}/quarantine", rejected_layout)
+    quarantine = Quarantine(spark, folder)
+    quarantine.recover()
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             counts = dict(batch.groupBy(F.coalesce("reason", F.lit("valid"))).count().collect())
-            valid.write(batch.where(~present("reason")), batch_id)
-            rejected.write(batch.where(present("reason")), batch_id)
+            quarantine.valid.write(batch.where(~present("reason")), batch_id)
+            quarantine.rejected.write(batch.where(present("reason")), batch_id)
         log.info("micro-batch %d: %s", batch_id, dict(sorted(counts.items())))
 
-    slim = judged.withColumn("value", F.when(present("reason"), F.col("value")))
-    return StreamJob(spark, batch_writer(slim, f"{folder}/checkpoint", store), rejected.read)
-
+    def read() -> DataFrame:
+        return quarantine.rejected.read().select(*MESSAGE_KEY, "reason", "value")
 
-def dedup_job(messages: DataFrame, folder: str, memory: int = 6 * HOUR) -> StreamJob:
-    """Store each distinct record once, recognising retries that arrive within `memory` seconds.
-
-    Records are forgotten by arrival time, which devices can't get wrong, so none is dropped for an
-    old timestamp. Partitions must be read within `memory` of each other.
-    """
-    records = parse_messages(messages, "arrived_at").where(present("timestamp"))
-    distinct = (
-        _merge_nearby_copies(records)
-        .withWatermark("arrived_at", f"{memory} seconds")
-        .dropDuplicatesWithinWatermark(RECORD.fieldNames())
-    )
-    return append_job(distinct.select(*RECORD.names), folder)
+    slim = judged.withColumn("value", F.when(present("reason"), F.col("value")))
+    return StreamJob(spark, batch_writer(slim, f"{folder}/checkpoint", store), read)
 
 
-def _merge_nearby_copies(records: DataFrame) -> DataFrame:
-    """Of the copies within each Arrow batch, keep the last to arrive.
+def dedup_job(messages: DataFrame, folder: str) -> StreamJob:
+    """Store each distinct record once, however late it or a retry of it arrives.
 
-    Streaming deduplication has no map-side step, so a device stuck in a retry loop would otherwise
-    send all its copies to one task.
+    The stored hours are the memory: a micro-batch looks only at those that it has records for.
     """
-    fields = RECORD.fieldNames()
-    records = records.select(*fields, "arrived_at")
+    database = ParquetDatabase(messages.sparkSession, folder)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(fields, use_threads=False)
-            merged = groups.aggregate([("arrived_at", "max")]).select([*fields, "arrived_at_max"])
-            yield from merged.rename_columns(batch.schema.names).to_batches()
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        database.insert_missing(_DISTINCT_RECORDS, batch.distinct())
 
-    return records.mapInArrow(merge, records.schema)
+    records = parse_messages(messages).where(present("timestamp"))
+    writer = batch_writer(records, f"{folder}/checkpoint", store)
+    return StreamJob(messages.sparkSession, writer, lambda: database.read(_DISTINCT_RECORDS))
 
 
 def late_records_job(

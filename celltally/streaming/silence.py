@@ -62,13 +62,14 @@ def _activity(heard: DataFrame, last_heard: DataFrame, seconds: int) -> DataFram
     """Each antenna's stretches of activity, with how late the ones before them had reached.
 
     A period of `seconds` can hide no silence, so its first and last record stand for all of them,
-    and even the busiest antenna brings one row per period to the window.
+    and even the busiest antenna brings one row per period to the window. What earlier micro-batches
+    heard has no `first` and so comes before all else, which keeps late records from opening a gap.
     """
     stretches = (
         heard.groupBy("antenna_id", slot("timestamp", seconds))
         .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
         .select("antenna_id", "first", "last", F.lit(False).alias("reported"))
-        .unionByName(last_heard.withColumn("first", F.col("last")))
+        .unionByName(last_heard, allowMissingColumns=True)
     )
     antenna = Window.partitionBy("antenna_id")
     earlier = antenna.orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,61 +1,30 @@
 """The speed layer: archive every message, and serve 5-minute totals as their windows close."""
 
-import json
 import logging
 import time
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from celltally.functions.time import HOUR, folder_columns
+from celltally.functions.time import MINUTE, folder_columns
 from celltally.operators.parsing import parse_messages
-from celltally.operators.totals import live_totals, live_window_end
+from celltally.operators.totals import live_totals
 from celltally.operators.users import weigh_by_users
 from celltally.sources.replay import DailyReplay
 from celltally.sources.snapshot import read_messages, read_users, stream_messages
 from celltally.storage.database import Database
-from celltally.storage.hour_folders import hours_between
+from celltally.storage.hour_folders import Folder
 from celltally.storage.warehouse import Warehouse
 from celltally.streaming.job import StreamJob, batch_writer, run_together
+from celltally.streaming.late_count import LateRecordCount
 
 log = logging.getLogger(__name__)
 
-
-class LateRecordCount:
-    """Counts the records that reach the totals after their window has closed.
-
-    Spark's `numRowsDroppedByWatermark` counts partial sums, not records. So each micro-batch
-    observes how many records each window got, and those behind the watermark are added up here.
-    """
-
-    METRIC = "records_per_window"
-    # The count is exact while a micro-batch has fewer windows than this, about a year's worth.
-    _MAX_WINDOWS = 100_000
-
-    def __init__(self) -> None:
-        self.total = 0
-        self._last_watermark: float | None = None
-
-    @classmethod
-    def observation(cls) -> Column:
-        limit = F.lit(cls._MAX_WINDOWS)
-        counts = F.call_function("approx_top_k", F.unix_seconds(live_window_end()), limit, limit)
-        return F.to_json(counts).alias("windows")
-
-    def __call__(self, progress: StreamingQueryProgress) -> None:
-        watermark = datetime.fromisoformat(progress.eventTime["watermark"]).timestamp()
-        # A micro-batch drops by the watermark under which the one before it closed windows.
-        closed_until = watermark if self._last_watermark is None else self._last_watermark
-        self._last_watermark = watermark
-        observed = progress.observedMetrics.get(self.METRIC)
-        windows = json.loads(observed["windows"]) if observed else []
-        late = sum(each["count"] for each in windows if each["item"] <= closed_until)
-        if late:
-            self.total += late
-            log.warning("micro-batch %d dropped %d late records", progress.batchId, late)
+_PLAN_SECONDS = 10 * MINUTE
+# Fast clocks leave a few records in hours still to come, so the newest folder is seldom typical.
+_RECENT_HOURS = 6
 
 
 class _UserTableWatch:
@@ -63,13 +32,13 @@ class _UserTableWatch:
 
     Each micro-batch reads a relational table afresh, but a Parquet one is pinned to the version
     that the query started with. And the table's size and the busiest users, which decide how it is
-    joined, are measured only when the query is planned, so no plan is kept for over an hour.
+    joined, are measured only when the query is planned, so no plan is kept for long.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._version_now = partial(warehouse.database.version, warehouse.tables.users)
         self._version = self._version_now()
-        self._expires = time.monotonic() + HOUR
+        self._expires = time.monotonic() + _PLAN_SECONDS
 
     def needs_new_plan(self) -> bool:
         return time.monotonic() > self._expires or self._version_now() != self._version
@@ -91,26 +60,31 @@ def totals_job(messages: DataFrame, warehouse: Warehouse, late: LateRecordCount)
     """Append the antenna, user and app totals of each closed window once to the live table."""
     database, table = warehouse.database, warehouse.tables.live_totals
 
-    def store(closed_windows: DataFrame, _batch_id: int) -> None:
+    def store(closed_windows: DataFrame, batch_id: int) -> None:
         database.insert_missing(table, closed_windows)
-
-    def recent_records() -> DataFrame:
-        now = datetime.now(UTC)
-        return warehouse.archive().records.read(hours_between(now - timedelta(hours=1), now))
+        late.follow(batch_id)
 
     timed = parse_messages(messages).where(F.col("timestamp").isNotNull())
-    records = weigh_by_users(timed, warehouse.users(), recent=recent_records)
-    totals = live_totals(records.observe(late.METRIC, late.observation()))
+    recent = partial(_recent_records, messages, warehouse)
+    totals = live_totals(late.observe(weigh_by_users(timed, warehouse.users(), recent)))
     writer = batch_writer(totals, warehouse.checkpoint("totals"), store)
     return StreamJob(warehouse.spark, writer, lambda: database.read(table), on_progress=late)
 
 
+def _recent_records(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The fullest of the newest archived hours. An empty archive first gets one micro-batch."""
+    archive, now = warehouse.archive().records, Folder.of(datetime.now(UTC))
+    if not archive.newest(1, now):
+        run_together([archive_job(messages, warehouse)], until=lambda: True)
+    return archive.read(sorted(archive.newest(_RECENT_HOURS, now), key=archive.size)[-1:])
+
+
 def run_speed_layer(messages: DataFrame, warehouse: Warehouse, interval: int | None = None) -> int:
     """Run both outputs from where they stopped, and return how many late records were dropped.
 
     With an `interval` in seconds it follows the topic for good; without, it catches up and ends.
     """
-    late = LateRecordCount()
+    late = LateRecordCount(warehouse.spark, warehouse.checkpoint("totals"))
     while True:
         users = _UserTableWatch(warehouse)
         jobs = [archive_job(messages, warehouse), totals_job(messages, warehouse, late)]

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
-from celltally.functions.columns import present, traffic_summary
-from celltally.functions.time import hour_start, month_start
+from celltally.functions.columns import present, sum_or_zero, traffic_summary
+from celltally.functions.time import MINUTE, hour_start, month_start, slot
 from celltally.operators.joins import join_lookup
 from celltally.operators.ordered import SlicedOrder
 from celltally.operators.parsing import parse_messages
@@ -19,6 +19,8 @@ from celltally.schemas import MESSAGE_KEY, schema_of
 from celltally.sources.replay import DailyReplay
 from celltally.sources.snapshot import read_messages, read_users, stream_messages
 from celltally.storage.database import Database, Table
+from celltally.storage.hour_folders import hours_of
+from celltally.storage.hour_log import HourLog
 from celltally.storage.parquet_database import ParquetDatabase
 from celltally.storage.workspace import cached, new_folder
 from celltally.streaming.job import StreamJob, append_job, batch_writer, run_together
@@ -34,6 +36,7 @@ MONTHLY_USAGE = Table(
         last_antenna_id=StringType(),
     ),
     key=("id", "month_start"),
+    period="month_start",
 )
 
 LIVE_ALERTS = Table(
@@ -58,7 +61,7 @@ def sessions_job(messages: DataFrame, folder: str, gap: int = SESSION_GAP) -> St
     """Store each user session once the watermark has passed its last record by `gap` seconds."""
     sessions = (
         with_watermark(parse_messages(messages).where(present("timestamp", "id")))
-        .groupBy("id", F.session_window("timestamp", f"{gap} seconds"))
+        .groupBy("id", F.session_window("event_time", f"{gap} seconds"))
         .agg(
             F.min("timestamp").alias("session_start"),
             F.max("timestamp").alias("session_end"),
@@ -98,8 +101,8 @@ def quota_alerts_job(
 ) -> StreamJob:
     """Add a row to `LIVE_ALERTS` with the message that first takes a user's hour over quota.
 
-    Spark's state holds the sum of every user and hour, however old. Each micro-batch brings the
-    sums that it changed along with its records, from which the crossing message is found.
+    Each micro-batch's sums are filed under their hours. A later one reads only the hours that it
+    has records for, however old, and finds the crossing message from their sums and its records.
     """
     database.create(LIVE_ALERTS)
     records = (
@@ -107,26 +110,29 @@ def quota_alerts_job(
         .where(present("id", "timestamp", "bytes"))
         .select("id", hour_start().alias("timestamp"), "bytes", "arrived_at", *MESSAGE_KEY)
     )
-    sums = records.groupBy(*LIVE_ALERTS.key).agg(F.sum("bytes").alias("closing"))
+    layout = records.select(*LIVE_ALERTS.key, "bytes").schema
+    past = HourLog(messages.sparkSession, f"{folder}/sums", layout)
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch), cached(_hours_at_risk(batch, users())) as at_risk:
-            in_batch = batch.where(present("bytes")).drop("closing")
-            database.insert_missing(LIVE_ALERTS, _first_crossings(in_batch, at_risk))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(*LIVE_ALERTS.key).agg(
+            F.sum("bytes").alias("bytes"), F.sum(F.greatest("bytes", F.lit(0))).alias("rise")
+        )
+        with cached(batch), cached(sums):
+            earlier = past.read(hours_of(sums), batch_id)
+            with cached(_hours_at_risk(sums, earlier, users())) as at_risk:
+                database.insert_missing(LIVE_ALERTS, _first_crossings(batch, at_risk))
+            past.add(sums, batch_id)
 
-    both = records.unionByName(sums, allowMissingColumns=True)
-    writer = batch_writer(both, f"{folder}/checkpoint", store, "update")
+    writer = batch_writer(records, f"{folder}/checkpoint", store)
     return StreamJob(messages.sparkSession, writer, lambda: database.read(LIVE_ALERTS))
 
 
-def _hours_at_risk(batch: DataFrame, users: DataFrame) -> DataFrame:
+def _hours_at_risk(sums: DataFrame, earlier: DataFrame, users: DataFrame) -> DataFrame:
     """The user hours that the batch could take over quota, with their sum before it."""
     return (
-        batch.groupBy(*LIVE_ALERTS.key)
-        .agg(
-            (F.max("closing") - F.sum("bytes")).alias("opening"),
-            F.sum(F.greatest("bytes", F.lit(0))).alias("rise"),
-        )
+        earlier.unionByName(sums.drop("bytes"), allowMissingColumns=True)
+        .groupBy(*LIVE_ALERTS.key)
+        .agg(sum_or_zero("bytes").alias("opening"), F.sum("rise").alias("rise"))
         .join(lowest_quotas(users), "id")
         .where(F.col("opening") + F.col("rise") > F.col("quota"))
         .drop("rise")
@@ -134,9 +140,8 @@ def _hours_at_risk(batch: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _first_crossings(records: DataFrame, at_risk: DataFrame) -> DataFrame:
-    arrival = SlicedOrder(
-        LIVE_ALERTS.key, ("arrived_at", *MESSAGE_KEY), F.unix_seconds("arrived_at")
-    )
+    stretch = slot("arrived_at", 5 * MINUTE)
+    arrival = SlicedOrder(LIVE_ALERTS.key, ("arrived_at", *MESSAGE_KEY), stretch)
     running = arrival.running_sums(join_lookup(records, at_risk, LIVE_ALERTS.key), added="bytes")
     return (
         running.withColumn("usage", F.col("opening") + F.col("added"))

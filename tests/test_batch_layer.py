@@ -1,14 +1,19 @@
 from datetime import datetime
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 
 from celltally import schemas
+from celltally.functions.time import folder_columns
+from celltally.maintenance.retention import daily_usage, expire
+from celltally.operators.parsing import parse_messages
 from celltally.operators.totals import USER_TOTAL
 from celltally.plans.batch_layer import backfill_alerts, backfill_totals, run_batch_layer
 from celltally.plans.late_merge import merge_messages
 from celltally.plans.provision import provision
 from celltally.storage.batch_log import BatchLog
+from celltally.storage.files import FileSystem
 from celltally.storage.hour_folders import Folder, hours_between
 from celltally.storage.warehouse import Warehouse
 from tests.support.rows import archived, at, bag, frame, record, tuples, user, users
@@ -92,3 +97,85 @@ def test_late_messages_are_added_once_despite_a_crash_and_a_repeat(warehouse, mo
     assert set(tuples(changed, "timestamp", "value", "action")) == {(at("11:00"), 8, "insert")}
     assert merge_messages(warehouse, overlapping).isEmpty()
     assert user_totals(warehouse) == [(at("08:00"), 1), (at("10:00"), 6), (at("11:00"), 8)]
+
+
+def backfill(warehouse: Warehouse) -> None:
+    for recompute in (backfill_totals, backfill_alerts):
+        recompute(warehouse, warehouse.archive().read(), warehouse.users())
+
+
+def test_a_late_record_adds_to_an_expired_hour(warehouse):
+    provision(warehouse, users(user("u1", quota=300)))
+    records = [record("08:00", 100), record("08:10", 200), record("08:20", 1)]
+    warehouse.archive().records.create(archived(*records[:2]))
+    run_batch_layer(warehouse)
+    expire(warehouse.archive(), at("09:00"))
+    warehouse.archive().records.append(archived(records[2]))
+    for job in (backfill, run_batch_layer, run_batch_layer):
+        job(warehouse)
+        assert user_totals(warehouse) == [(at("08:00"), 301)]
+        assert alerts(warehouse) == [("u1@example.com", 301, 300, at("08:00"))]
+    assert bag(warehouse.historical().read()) == bag(each.filed() for each in records)
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_no_record_expires_before_the_history_holds_it(spark, folder, monkeypatch, moves):
+    warehouse = Warehouse.at(spark, folder)
+    provision(warehouse, users(user("u1")))
+    records = [record("08:00", 1), record("08:00", 1), record("08:40", 4)]
+    warehouse.archive().records.create(archived(records[0]))
+    run_batch_layer(warehouse)
+    warehouse.archive().records.append(archived(*records[1:]))
+    crash_once(monkeypatch, FileSystem, "move", after_calls=moves)
+    with pytest.raises(Crash):
+        expire(warehouse.archive(), at("08:30"))
+    expire(warehouse.archive(), at("08:30"))
+    for rows in (warehouse.historical().read(), warehouse.archive().read_with_expired()):
+        assert bag(rows) == bag(each.filed() for each in records)
+    usage = daily_usage(warehouse.archive())
+    assert bag(usage, "store", "total_bytes") == bag([("rollup", 2), ("raw", 4)])
+
+
+def test_totals_are_final_once_the_history_has_expired_too(spark, folder):
+    warehouse = Warehouse.at(spark, folder)
+    provision(warehouse, users(user("u1")))
+    warehouse.archive().records.create(archived(record("08:00", 300)))
+    run_batch_layer(warehouse)
+    for archive in (warehouse.archive(), warehouse.historical()):
+        expire(archive, at("09:00"))
+    warehouse.archive().records.append(archived(record("08:20", 1)))
+    for job in (backfill, run_batch_layer):
+        job(warehouse)
+        assert user_totals(warehouse) == [(at("08:00"), 300)]
+
+
+def test_each_byte_counts_once_whichever_job_follows_which(warehouse):
+    provision(warehouse, users(user("u1", quota=5)))
+    misfiled = record("08:30", 4).filed(under=at("10:00"))
+    warehouse.archive().records.create(archived(record("08:00", 2), misfiled))
+    topic = []
+    jobs = {
+        "hour": lambda: run_batch_layer(warehouse, [TEN]),
+        "backfill": lambda: backfill(warehouse),
+        "merge": lambda: merge_messages(warehouse, frame(schemas.MESSAGE, topic)),
+    }
+    order = "hour backfill merge hour backfill hour merge backfill hour".split()
+    assert set(permutations(jobs)) <= set(zip(order, order[1:], order[2:]))
+    run_batch_layer(warehouse, [EIGHT])
+    for name in order:
+        topic.append(message(len(topic), late := record("10:15", 100)))
+        warehouse.archive().records.append(archived(late))
+        jobs[name]()
+        *earlier, last = user_totals(warehouse)
+        assert (sum(value for _, value in earlier), last) == (6, (at("10:00"), 100 * len(topic)))
+    assert sorted(usage for _, usage, *_ in alerts(warehouse)) == [6, 900]
+
+
+def test_the_first_and_last_years_stop_no_backfill(warehouse):
+    times = ("0000-06-01T00:00:00Z", "2022-10-23T10:00:00Z", "9999-12-31T23:30:00Z")
+    values = (f'{{"timestamp":"{time}","id":"u1","bytes":1}}'.encode() for time in times)
+    messages = frame(schemas.MESSAGE, (message(*numbered) for numbered in enumerate(values)))
+    records = parse_messages(messages).withColumns(folder_columns())
+    for _ in range(2):
+        backfill_totals(warehouse, records, users(user("u1")))
+    assert warehouse.database.read(warehouse.tables.hourly_totals).count() == 9

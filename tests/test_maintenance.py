@@ -116,3 +116,30 @@ def test_a_trial_archive_keeps_no_old_files():
     trial = TrialArchive(archived(record("09:00")))
     erase(trial, frame("id string", [("u1",)]))
     assert list(Path(trial.records.path).parent.rglob("part-*")) == []
+
+
+def test_a_half_published_day_blocks_no_other(archive, monkeypatch):
+    days = [record(f"2022-10-{day}") for day in (21, 22, 23)]
+    for _ in range(2):
+        archive.records.append(archived(*days))
+    done, halfway, waiting = (Folder.of(each.timestamp) for each in days)
+    crash_once(monkeypatch, FileSystem, "move", after_calls=3)
+    with pytest.raises(Crash):
+        compact(archive)
+    with pytest.raises(ArchiveCheckError, match="half published"):
+        archive.read([halfway])
+    assert archive.read([done, waiting]).count() == 4
+    assert [len(files(archive, hour)) for hour in (done, waiting)] == [1, 2]
+    assert bag(compact(archive), "records", "files_after") == {(2, 1): 3}
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_rows_that_change_their_day_survive_a_stop_anywhere(archive, monkeypatch, moves):
+    night, morning, bystander = record("2022-10-22T23:00"), record("01:00"), record("01:30")
+    swapped = night.filed(under=morning.timestamp), morning.filed(under=night.timestamp)
+    archive.records.create(archived(*swapped, bystander))
+    crash_once(monkeypatch, FileSystem, "move", after_calls=moves)
+    with pytest.raises(Crash):
+        refile(archive)
+    refile(archive)
+    assert bag(archive.read()) == bag(each.filed() for each in (night, morning, bystander))

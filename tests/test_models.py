@@ -13,6 +13,7 @@ from celltally.models.breaches import breach_risk, quota_breach_prediction
 from celltally.models.churn import churn_risk, user_churn_prediction
 from celltally.models.forecast import antenna_load_forecast, load_forecast
 from celltally.models.misuse import abnormal_usage_detection, misuse_scores
+from celltally.models.recommendations import app_recommendations, recommend_apps
 from celltally.models.segments import segment_users, user_segments
 from celltally.sources.snapshot import read_records, read_users
 from tests.support.brute_force import area_under_roc, best_kmeans_cost
@@ -188,3 +189,34 @@ def test_every_odd_user_gets_a_finite_misuse_score(spark, odd_snapshot):
     timed = "FROM telemetry_archive WHERE id IS NOT NULL AND timestamp IS NOT NULL"
     assert bag(zip(ids)) == bag(sql_rows(odd_snapshot, f"SELECT DISTINCT id {timed}"))
     assert np.isfinite(scores).all() and min(scores) >= 0
+
+
+def test_recommendations_are_new_to_the_user_and_beat_the_popular_apps(spark, sample):
+    uses = f"""
+        SELECT DISTINCT id, app, timestamp < '{CUTOFF}' FROM telemetry_archive
+        WHERE id IS NOT NULL AND app IS NOT NULL AND timestamp IS NOT NULL
+    """
+    rows = sql_rows(sample, uses)
+    past, later = ({row[:2] for row in rows if row[2] == is_past} for is_past in (True, False))
+    fans = Counter(app for _, app in past)
+    popular = sorted(fans, key=lambda app: (-fans[app], app))
+    used_apps = Counter(user_id for user_id, _ in past)
+    unused = ([(it, app) for app in popular if (it, app) not in past] for it in used_apps)
+    baseline = sum(len(later.intersection(pairs[:5])) for pairs in unused)
+
+    found = tuples(app_recommendations(spark, sample))
+    pairs = {(user_id, app) for user_id, _, app, *_ in found}
+    assert bag(row[:2] for row in found) == bag((it, n) for it in used_apps for n in range(1, 6))
+    assert len(pairs - past) == len(found)
+    assert all(row[3:] == (used_apps[row[0]], (row[0], row[2]) in later) for row in found)
+    assert len(pairs & later) >= 1.2 * baseline
+
+
+def test_recommendations_ignore_the_future_and_stop_when_no_app_is_left():
+    past = [record("10:00"), record("10:00", app="video"), record("10:00", id="u2", app="maps")]
+    later = [record("2022-10-24", app=app) for app in ("maps", "new")]
+    assert sorted(tuples(recommend_apps(archived(*past, *later)))) == [
+        ("u1", 1, "maps", 2, True),
+        ("u2", 1, "chat", 1, False),
+        ("u2", 2, "video", 1, False),
+    ]

@@ -1,20 +1,22 @@
 """The live monitors over several deliveries, with a restart and a replay after each."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from celltally import schemas
+from celltally.storage.parquet_database import ParquetDatabase
 from celltally.streaming.antennas import overload_job, ping_pong_job, sliding_load_job
-from celltally.streaming.apps import top_apps_job
+from celltally.streaming.apps import active_users_job, top_apps_job
 from celltally.streaming.changes import usage_after_change_job
-from celltally.streaming.intake import dedup_job, late_records_job, quarantine_job
-from celltally.streaming.job import StreamJob
+from celltally.streaming.intake import dedup_job, enrichment_job, late_records_job, quarantine_job
+from celltally.streaming.job import StreamJob, run_together
 from celltally.streaming.silence import silence_job
 from celltally.streaming.usage import monthly_usage_job, quota_alerts_job, sessions_job
 from tests.support.rows import archived, at, bag, change, record, tuples, user, users
-from tests.support.streams import Feed, forget_last_commit
+from tests.support.streams import Feed, forget_last_commit, payload
 
 
 @pytest.fixture
@@ -128,3 +130,85 @@ def test_changes_and_traffic_meet_whichever_comes_first(tmp_path, topic, folder,
     edits.deliver_rows(change(1, "10:00", "u1"), change(2, "10:30", "u1"))
     totals = deliver(job, record("10:59:59", 8), record("11:00", 16))
     assert bag(totals, "change_id", "records", "total_bytes") == bag([(1, 4, 15), (2, 4, 30)])
+
+
+def test_a_change_or_a_record_counts_however_late_it_is_logged(tmp_path, topic, folder, deliver):
+    edits = Feed(tmp_path / "changes", schemas.USER_CHANGE)
+    job = usage_after_change_job(topic.stream, edits.stream, folder)
+    edits.deliver_rows(change(1, "2022-11-30", "u2"))
+    deliver(job, record("10:05", 1), record("10:40", 2), record("2022-11-30"))
+    edits.deliver_rows(change(2, "09:50", "u1"))
+    assert tuples(deliver(job, record("2022-12-01")), "records", "total_bytes") == [(2, 3)]
+    assert tuples(deliver(job, record("10:10", 4)), "records", "total_bytes") == [(3, 7)]
+
+
+def test_the_records_of_a_lagging_partition_are_stored_once(topic, folder):
+    job = dedup_job(topic.stream, folder)
+    sent = [(0, "20:00"), (0, "20:01"), (1, "10:00"), (1, "10:00")]
+    for offset, (partition, time) in enumerate(sent):
+        topic.deliver_rows((partition, offset, at(time), payload(record(time))))
+        job.catch_up()
+    assert bag(job.read()) == bag(map(record, ("20:00", "20:01", "10:00")))
+
+
+def test_late_records_invent_no_silence(topic, folder, deliver):
+    job = silence_job(topic.stream, folder)
+    deliver(job, *(record(f"{hour:02}:{minute:02}") for hour in range(8, 12) for minute in (0, 30)))
+    assert deliver(job, record("05:00"), record("08:15")).isEmpty()
+
+
+def test_late_sightings_invent_no_bounce(topic, folder, deliver):
+    job = ping_pong_job(topic.stream, folder)
+    deliver(job, record("10:00"), record("10:01"), record("10:02:30"))
+    assert deliver(job, record("10:00:30", antenna_id="B"), record("11:00")).isEmpty()
+
+
+def test_an_old_record_is_still_enriched_and_still_valid(spark, topic, folder):
+    known = users(user("u1"))
+    enrich = enrichment_job(topic.stream, lambda: known, f"{folder}/a")
+    for time in ("10:00", "2022-01-01"):
+        topic.deliver(record(time))
+        enrich.catch_up()
+        quarantine_job(topic.stream, f"{folder}/b").catch_up()
+    assert enrich.read().count() == spark.read.parquet(f"{folder}/b/valid").count() == 2
+
+
+def overloads(messages: DataFrame, folder: str) -> StreamJob:
+    return overload_job(messages, archived(record("10:00", 1)), folder)
+
+
+@pytest.mark.parametrize(
+    ("monitor", "start"),
+    [
+        (active_users_job, "timestamp"),
+        (overloads, "timestamp"),
+        (sessions_job, "session_start"),
+        (sliding_load_job, "window_start"),
+        (top_apps_job, "window_start"),
+    ],
+)
+def test_a_window_before_1970_is_stored_and_then_closed(topic, folder, deliver, monitor, start):
+    job, old = monitor(topic.stream, folder), record("1969-07-20T10:00", 9)
+    stored = deliver(job, old, record("10:00"))
+    assert (old.timestamp,) in tuples(stored, start)
+    before = bag(stored)
+    assert bag(deliver(job, old)) == before
+
+
+def test_one_late_record_leaves_the_files_of_other_periods_alone(spark, topic, folder):
+    database, limited = ParquetDatabase(spark, f"{folder}/tables"), users(user("u1", 10))
+    monthly = monthly_usage_job(topic.stream, database, f"{folder}/monthly")
+    alerts = quota_alerts_job(topic.stream, lambda: limited, database, f"{folder}/alerts")
+
+    def files_after(*records) -> set[Path]:
+        topic.deliver(*records)
+        run_together([monthly, alerts])
+        return set(Path(folder).rglob("part-*"))
+
+    others = [record(day, id=f"u{n}") for day in ("2022-01-09", "2022-10-09") for n in range(9)]
+    before = files_after(record("2022-01-05", 8), *others)
+    after = files_after(record("2022-01-05", 4))
+    assert [file.parent.name[:17] for file in before - after] == ["bucket=2022-01-01"]
+    assert len(after - before) == 3
+    assert tuples(alerts.read(), "usage") == [(12,)]
+    assert monthly.read().groupBy().sum("total_bytes").first()[0] == 30

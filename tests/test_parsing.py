@@ -1,5 +1,6 @@
 """The payloads here are made up, and many are corrupt on purpose."""
 
+from hashlib import md5
 from random import Random
 
 from celltally import schemas
@@ -59,6 +60,12 @@ def test_timestamps():
     assert_field_reads("timestamp", cases)
 
 
+def test_epoch_seconds_may_lie_outside_the_years_of_four_digits():
+    seconds = [-70_000_000_000, 1_666_519_201_000]
+    records = parse_messages(messages_of(with_field("timestamp", str(each)) for each in seconds))
+    assert tuples(records.selectExpr("unix_seconds(timestamp)")) == [(each,) for each in seconds]
+
+
 def test_bytes_are_integers_within_64_bits():
     cases = {str(size): size for size in (0, -7, 5_000_000_000, 2**63 - 1, -(2**63))}
     cases |= dict.fromkeys([str(2**63), "5.5", "5.0", "1e3", '"12"', '"many"', "true", "[5]"])
@@ -67,7 +74,8 @@ def test_bytes_are_integers_within_64_bits():
 
 def test_text_is_unescaped_but_not_tidied():
     cases = {'" U1 "': " U1 ", '""': "", r'"a\"b\tc"': 'a"b\tc', '"😀,:{}"': "😀,:{}", "7": "7"}
-    cases |= {"123456789012345678901230": "123456789012345678901230"}
+    cases |= {digits: digits for digits in ("123456789012345678901230", "1234567890" * 4)}
+    cases |= dict.fromkeys(["7.0", "1e40", "1" * 40 + ".5"])
     cases |= dict.fromkeys(["true", "null", "1.5", '{"id":"u1"}', '["u1"]'])
     assert_field_reads("id", cases)
 
@@ -87,6 +95,7 @@ def test_anything_but_one_json_object_gives_nulls():
     good = payload(GOOD)
     broken = [None, b"", b" ", b"text", b"5", b"null", good[:-1], good[:-9], b"[" + good + b"]"]
     broken += [good + b"junk", good + good, good + b"," + good, good.replace(b"chat", b"ch\xffat")]
+    broken += [good + b',"end of payload"] junk', good + f',"{md5(good).hexdigest()}"]'.encode()]
     assert parsed(broken) == dict.fromkeys(broken, NOTHING)
 
 

@@ -40,13 +40,19 @@ def test_no_cross_join_and_no_window_over_everything(spark, odd_snapshot, name):
     assert not re.search(r"windowspecdefinition\(([^,]* (ASC|DESC) |specifiedwindowframe)", plan)
 
 
-def test_the_three_totals_take_one_scan_of_the_records_and_one_shuffle(spark, odd_snapshot):
+def test_the_three_totals_take_one_scan_and_sum_it_before_any_shuffle(spark, odd_snapshot):
     records, users = read_records(spark, odd_snapshot), read_users(spark, odd_snapshot)
-    plan = plan_of(hourly_totals(records, users))
-    of_the_users = 1
-    assert count_of("Scan parquet", plan) - of_the_users == 1
-    assert count_of("Exchange", plan) - of_the_users == 1
-    assert "partial_sum(bytes" in plan
+    with session_settings(spark, NO_BROADCASTS):
+        plan = plan_of(hourly_totals(records, users))
+    assert plan.count("telemetry_archive") == 1
+    steps = re.findall(r"^\(\d+\) (HashAggregate|Exchange|Generate|\w+Join)", plan, re.MULTILINE)
+    assert steps[:3] == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert plan.index("partial_sum(bytes") < plan.index("Join type")
+
+
+@pytest.mark.parametrize("name", ["antenna_p95_load", "user_monthly_statement", "user_sessions"])
+def test_the_archive_is_not_scanned_again_once_it_is_summed(spark, odd_snapshot, name):
+    assert "telemetry_archive" not in plan_of(snapshot_queries()[name](spark, odd_snapshot))
 
 
 def test_filters_on_parsed_fields_do_not_parse_again(spark, odd_snapshot):

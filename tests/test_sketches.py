@@ -6,7 +6,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from celltally.reports.sketches import approx_bytes_quantiles, approx_distinct_users, distinct_users
+from celltally.reports.sketches import (
+    approx_bytes_quantiles,
+    approx_distinct_users,
+    distinct_users,
+    size_quantiles,
+)
+from celltally.sources.snapshot import read_records
 from celltally.streaming.apps import stream_approx_active_users
 from tests.support.rows import archived, at, record, tuples
 from tests.support.sql import sql_rows
@@ -25,7 +31,7 @@ def assert_close_counts(estimates: list[tuple], exact: list[tuple]) -> None:
     assert min(row[-1] for row in estimates) >= 1
 
 
-def test_distinct_users(spark, snapshot):
+def exact_users(snapshot: str) -> list[tuple]:
     exact = """
         SELECT period, date_trunc(period, timestamp)::DATE, scope, count(DISTINCT id)
         FROM telemetry_archive,
@@ -33,7 +39,19 @@ def test_distinct_users(spark, snapshot):
         WHERE timestamp IS NOT NULL AND id IS NOT NULL AND antenna_id IS NOT NULL
         GROUP BY ALL
     """
-    assert_close_counts(tuples(approx_distinct_users(spark, snapshot)), sql_rows(snapshot, exact))
+    return sql_rows(snapshot, exact)
+
+
+def test_distinct_users(spark, snapshot):
+    assert_close_counts(tuples(approx_distinct_users(spark, snapshot)), exact_users(snapshot))
+
+
+def test_folders_with_misfiled_rows_can_be_loaded_day_by_day_and_twice(spark, data_dir, folder):
+    snapshot = str(data_dir / "sf0.01")
+    records = read_records(spark, snapshot)
+    for (day,) in [*tuples(records.select("day").distinct().orderBy("day")), (19,)]:
+        estimates = distinct_users(records.where(F.col("day").eqNullSafe(day)), folder)
+    assert_close_counts(tuples(estimates), exact_users(snapshot))
 
 
 def test_a_week_is_put_together_from_sketches_stored_on_different_days(spark, folder):
@@ -42,7 +60,7 @@ def test_a_week_is_put_together_from_sketches_stored_on_different_days(spark, fo
         return ids.withColumns({"timestamp": F.lit(at(when)), "antenna_id": F.lit("A")})
 
     distinct_users(day("2022-10-17", 0), folder)
-    distinct_users(archived(record("2022-10-18", id="replaced by the next run")), folder)
+    distinct_users(archived(record("2022-10-18", id="0")), folder)
     weeks = distinct_users(day("2022-10-18", 50_000), folder).where("period = 'week'")
     exact = [("week", date(2022, 10, 17), scope, 150_000) for scope in ("A", None)]
     assert_close_counts(tuples(weeks), exact)
@@ -74,3 +92,8 @@ def test_quantiles_are_values_near_the_right_position(spark, snapshot):
             slack = 0.005 * records + 1
             assert first <= last
             assert first - slack <= share * records <= last + slack
+
+
+def test_a_quantile_keeps_all_64_bits():
+    size = 2**53 + 1
+    assert tuples(size_quantiles(archived(record("10:00", size)))) == [("chat", 1, *[size] * 3)]

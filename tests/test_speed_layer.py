@@ -1,5 +1,7 @@
 import time
+from contextlib import redirect_stdout
 from datetime import timedelta
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from threading import Thread
@@ -11,11 +13,14 @@ from celltally.functions.time import folder_columns
 from celltally.operators.parsing import parse_messages
 from celltally.operators.totals import ANTENNA_TOTAL
 from celltally.plans.provision import provision
-from celltally.schemas import FOLDER
+from celltally.schemas import FOLDER, MESSAGE
+from celltally.session import session_settings
 from celltally.storage.files import FileSystem
 from celltally.storage.warehouse import Warehouse
 from celltally.streaming.job import run_together
-from celltally.streaming.speed_layer import archive_job, run_speed_layer
+from celltally.streaming.late_count import LateRecordCount
+from celltally.streaming.speed_layer import archive_job, run_speed_layer, totals_job
+from tests.support.plans import NO_BROADCASTS
 from tests.support.rows import Record, at, bag, record, tuples, user, users
 from tests.support.streams import Feed, crash_once, forget_last_commit
 
@@ -130,3 +135,35 @@ def test_a_running_speed_layer_counts_users_who_are_added_later(spark, topic, wa
         wait_for(lambda: is_counted("u2"))
     finally:
         wait_for(has_stopped)
+
+
+def test_late_records_are_counted_exactly_across_the_batches_of_one_run(spark, topic, folder):
+    warehouse = Warehouse.at(spark, folder)
+    provision(warehouse, users(user("u1")))
+    of_a_year = [Record(at("09:00") - timedelta(minutes=5 * n)) for n in range(105_000)]
+    # A batch closes windows at its end, so the first record of 10:30 is still in time.
+    deliveries = [record("1969-07-20T20:17", 5), record("11:00")], [record("10:30", 2)]
+    for contents in (*deliveries, [record("10:30"), record("10:59"), *of_a_year]):
+        topic.deliver(*contents)
+        time.sleep(0.1)
+    one_by_one = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1)
+    late = LateRecordCount(spark, warehouse.checkpoint("totals"))
+    totals_job(one_by_one.parquet(str(topic.path)), warehouse, late).catch_up()
+    assert antenna_totals(warehouse) == [(at("1969-07-20T20:15"), "A", 5), (at("10:30"), "A", 2)]
+    assert late.total == 105_001
+
+
+def test_a_replay_repeats_only_the_busy_users_of_a_large_table(spark, topic, folder):
+    warehouse = Warehouse.at(spark, folder)
+    provision(warehouse, users(*(user(f"u{n}") for n in range(100))))
+    topic.deliver(*[record("10:00")] * 50, record("10:00", id="u2"), record("10:30"))
+    with session_settings(spark, NO_BROADCASTS):
+        late = LateRecordCount(spark, warehouse.checkpoint("totals"))
+        query = totals_job(topic.stream, warehouse, late).start()
+        query.awaitTermination()
+    with redirect_stdout(StringIO()) as plan:
+        query.explain(extended=True)
+    hot, cold = spark.sql("SELECT xxhash64('u1'), xxhash64('u2')").first()
+    assert str(hot) in plan.getvalue()
+    assert str(cold) not in plan.getvalue()
+    assert antenna_totals(warehouse) == [(at("10:00"), "A", 51)]
