@@ -71,7 +71,7 @@ _SPACE_BETWEEN_SINGLES = r" (?<=(?<!\S)\S )(?=\S\p{Punct}*+(?!\S))"
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """How often runs of up to five characters occur in lower-case words with a space either side."""
+    """How often runs of up to five characters occur in lower-case words, set between spaces."""
 
     counts: dict[str, int]
 
@@ -82,7 +82,8 @@ class CharacterModel:
             slices = list(text_slices([group]))
             tokens, token_offsets = zip(*(_tokens(rows["text"]) for rows in slices))
             tokens = pa.chunked_array(tokens).dictionary_encode().combine_chunks()
-            readings = pa.array((decoder.read(each.as_py()) for each in tokens.dictionary), pa.string())
+            distinct = (token.as_py() for token in tokens.dictionary)
+            readings = pa.array(map(decoder.read, distinct), pa.string())
             start = 0
             for rows, offsets in zip(slices, token_offsets):
                 words = readings.take(tokens.indices[start : start + offsets[-1]])
@@ -162,8 +163,10 @@ def _readings_of(run: str) -> list[tuple[str, float]]:
         return spellings(run[0], 0.0)
     if run[0] == " ":
         return [(" ", 0.0)]
-    meant = _LOOKALIKES.get(run[0], "")
-    return [(" ", 0.0), ("", _INSERTED), *(s for each in meant for s in spellings(each, _SUBSTITUTED))]
+    readings = [(" ", 0.0), ("", _INSERTED)]
+    for letter in _LOOKALIKES.get(run[0], ""):
+        readings += spellings(letter, _SUBSTITUTED)
+    return readings
 
 
 def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel:

@@ -97,7 +97,7 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
 
 
 def _leaves(nodes: DataFrame, descent: Descent, number: int) -> DataFrame:
-    """Groups of nodes on the same sides of some hyperplanes. A crowded leaf is dealt into several."""
+    """Groups of nodes on the same sides of some hyperplanes. A crowded leaf makes several."""
     depth = F.greatest(F.ceil(F.log2(F.count("*") / descent.leaf_size)), F.lit(0))
     spaces = materialize(nodes.groupBy("space").agg(F.pow(2, depth).cast("long").alias("leaves")))
     trees = range(number * descent.trees, (number + 1) * descent.trees)
@@ -147,7 +147,7 @@ def _compare(groups: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame
 
 
 def _best_of(entries: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's list, with its number of `links` and the `room` that it has been given for them."""
+    """Each node's list, with its number of `links` and the `room` that it is given for them."""
     own_list = Window.partitionBy("src")
     links = F.count_if(F.col("cosine") >= descent.threshold).over(own_list)
     doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / descent.neighbours)), F.lit(0))
@@ -177,9 +177,9 @@ def _audit(lists: DataFrame, truth: DataFrame, descent: Descent) -> tuple[int, f
 
     The truth has at most one row per sampled node, which bounds its broadcast.
     """
-    share = F.col("links") / F.least("due", F.lit(descent.max_neighbours))
+    share = F.when(F.col("due") > 0, F.col("links") / F.least("due", F.lit(descent.max_neighbours)))
     heads = lists.where("rank = 1").join(F.broadcast(truth), "src", "left")
-    links, found = heads.agg(sum_or_zero("links"), sum_or_zero(F.when(F.col("due") > 0, share))).first()
+    links, found = heads.agg(sum_or_zero("links"), sum_or_zero(share)).first()
     audited = truth.count()
     return links, round(found / audited, 6) if audited else 1.0
 

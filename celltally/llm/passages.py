@@ -45,7 +45,7 @@ _CLEANED = """doc_id long, has_repeats boolean, n_words long, repeated_words lon
 
 @dataclass(frozen=True)
 class _SuffixArray:
-    """The steps that run in tasks. A span is `later` if its words also stand at an earlier place."""
+    """The steps that run in tasks. A span is `later` if its words also stand somewhere earlier."""
 
     min_words: int
     seed_words: int
@@ -250,8 +250,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def _settle(windows: DataFrame) -> DataFrame:
     """The spans of those windows in doubt that do occur more than once."""
     place = F.struct(*IDENTITY, "start")
-    copies = windows.groupBy("seed", "doubt").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    joined = join_salted(windows, copies.where("n > 1"), ["seed", "doubt"])
+    content = ["seed", "doubt"]
+    copies = windows.groupBy(*content).agg(F.count("*").alias("n"), F.min(place).alias("first"))
+    joined = join_salted(windows, copies.where("n > 1"), content)
     return joined.withColumn("later", place != F.col("first")).select(*_SPAN)
 
 

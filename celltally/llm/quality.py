@@ -36,8 +36,8 @@ _NEWTON_STEPS = 50
 class CoTraining:
     """The settings, which also bound what is fitted in one place.
 
-    That is at most `max_examples` labelled documents, and per view `pseudo_labels` more with each of
-    the `exchanges`. A pseudo-label needs a calibrated probability of at least `confidence`.
+    That is at most `max_examples` labelled documents, and per view `pseudo_labels` more with each
+    of the `exchanges`. A pseudo-label needs a calibrated probability of at least `confidence`.
     """
 
     max_examples: int = 20_000
@@ -147,7 +147,7 @@ def _pseudo_labels(
     good_share: float,
     confidence: float,
 ) -> pa.Table:
-    """The documents that each view, their `teacher`, is surest about, in the classes' usual ratio."""
+    """The documents that each view, their `teacher`, is surest about, in the usual class ratio."""
     choices = []
     for view, model in models.items():
         for label, sign, share in ((1, 1, good_share), (0, -1, 1 - good_share)):

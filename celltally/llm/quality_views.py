@@ -28,10 +28,12 @@ _WORD_BUCKETS = 32
 _CATEGORY_BUCKETS = 32
 
 
-def document_views(docs: DataFrame, categories: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def document_views(
+    docs: DataFrame, categories: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
     """Each row's `doc_id`, and its `content` and `metadata` features as arrays of fixed length."""
-    parts = [*map(_one_hot, categories), *map(_magnitude, measures)]
-    rows = docs.select(doc_id(), whole_text(), F.concat(*parts).cast("array<float>").alias("metadata"))
+    metadata = F.concat(*map(_one_hot, categories), *map(_magnitude, measures))
+    rows = docs.select(doc_id(), whole_text(), metadata.cast("array<float>").alias("metadata"))
     return rows.mapInArrow(_add_content, "doc_id long, metadata array<float>, content array<float>")
 
 

@@ -84,7 +84,8 @@ class PieceCodec:
         for offsets in word_offsets:
             encoded = pieces.take(words.indices[start : start + offsets[-1]])
             start += offsets[-1]
-            yield self._fuse_unknown(encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[offsets])
+            id_offsets = encoded.offsets.to_numpy()[offsets]
+            yield self._fuse_unknown(encoded.flatten().to_numpy(), id_offsets)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         ids = token_ids.flatten().to_numpy()
@@ -212,7 +213,7 @@ def encode_pieces(docs: DataFrame, model_file: Path | str) -> DataFrame:
     """Give each row's `doc_id`, `n_tokens` and `token_ids`, without begin or end tokens.
 
     `lossless` says whether the ids decode to the very text. They don't where the model normalises
-    or lacks a character, or the text itself holds the word mark U+2581. An empty text has no tokens.
+    or lacks a character, or the text holds the word mark U+2581. An empty text has no tokens.
     Rows keep their order and are never shuffled; missing and repeated ids pass through.
     """
     model = Path(model_file).read_bytes()

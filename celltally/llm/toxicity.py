@@ -115,7 +115,8 @@ def _candidate_cues(examples: DataFrame, limit: int) -> dict[str, float]:
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
     )
-    toxic, uses, n_words = vocabulary.agg(*map(sum_or_zero, ("toxic", "uses")), F.count("*")).first()
+    totals = vocabulary.agg(sum_or_zero("toxic"), sum_or_zero("uses"), F.count("*"))
+    toxic, uses, n_words = totals.first()
     if not 0 < toxic < uses:
         return {}
     whole = F.concat(F.lit(" "), "word", F.lit(" "))
@@ -156,11 +157,13 @@ def _fit_chances(found: pa.ListArray, labels: np.ndarray, n_cues: int) -> tuple[
     return chances.round(9), round(leak, 9)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: Sequence[Column] = ()) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, carry: Sequence[Column] = ()
+) -> DataFrame:
     """Give each row's `doc_id`, the `carry` values, a `score` from 0 to 1, and `predicted`.
 
-    `predicted` is 1 from a score of 0.5 on. Only the text decides a score, so rows without an id and
-    repeated rows are scored like any others. An empty text gets the lowest score there is.
+    `predicted` is 1 from a score of 0.5 on. Only the text decides a score, so rows without an id
+    and repeated rows are scored like any others. An empty text gets the lowest score there is.
     """
     texts = docs.select(doc_id(), *carry, tokenisable_text())
     scored = texts.mapInArrow(model.score, texts.drop("text").schema.add("score", "double"))

@@ -17,7 +17,7 @@ _VECTORS_AT_ONCE = 4096
 class Descent:
     """The settings of the search.
 
-    A neighbour list starts with room for `neighbours`, and doubles while it is saturated with links,
+    A neighbour list starts with room for `neighbours`, and doubles while links saturate it,
     up to `max_neighbours`. It is seeded from `trees` random partitions into leaves of about
     `leaf_size`. The descent ends once a pass adds less than `tolerance` to the links and the recall
     on `audit_size` vectors reaches `recall`. Until it does, each pass gets fresh trees too.
@@ -48,7 +48,8 @@ class Descent:
                 linked = cosines >= self.threshold
                 closest = np.argsort(-cosines, axis=1)[:, : self.max_neighbours]
                 values = np.take_along_axis(cosines, closest, axis=1)
-                has_room = (np.arange(values.shape[1]) < self.neighbours) | (values >= self.threshold)
+                has_room = values >= self.threshold
+                has_room[:, : self.neighbours] = True
                 row, rank = np.nonzero(has_room & (values > bar[rows, None]))
                 found.append((ids[row], ids[closest[row, rank]], values[row, rank]))
                 if linked.any():
@@ -60,7 +61,7 @@ class Descent:
             yield pa.record_batch({"src": src, "dst": dst, "cosine": cosine})
 
     def count_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the links between a tile's probes and members at both ends, without listing them."""
+        """Count the links between a tile's probes and members at both ends, and list none."""
         for members, tiles in _groups(batches):
             node, copies = columns(members, "node", "copies")
             probe, as_probe, as_member = columns(members, "probe", "as_probe", "as_member")

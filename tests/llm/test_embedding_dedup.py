@@ -6,7 +6,7 @@ from celltally.llm import embedding_dedup
 from celltally.llm.embedding_dedup import similar_vectors
 from celltally.llm.vector_blocks import Descent
 from tests.llm.support import CLASHING, components, least_id
-from tests.support.rows import bag, frame, tuples
+from tests.support.rows import bag, frame
 
 RESULT = ("vec_id", "n_links", "component_id", "kept")
 
@@ -35,7 +35,7 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other():
     loners = [(100 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
     loners += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2)]
     loners += [(23, [1.0, 0.0, 0.0], 1), (24, [0.929, 0.371], 1), (None, [0.0, 1.0], 1)]
-    linked = [(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (None, [1e200, 0.0], 1), (7, [0.931, -0.365], 1)]
+    linked = [*[(5, [1.0, 0.0], 1)] * 2, (None, [1e200, 0.0], 1), (7, [0.931, -0.365], 1)]
     expected = [(vec_id, 0, vec_id, True) for vec_id, *_ in loners]
     expected += [(vec_id, 3, 5, vec_id == 5) for vec_id, *_ in linked]
     assert bag(similar_vectors(embeddings([*loners, *linked])), *RESULT) == bag(expected)

@@ -64,8 +64,8 @@ def test_templates_find_edited_and_wrapped_notices_but_not_scattered_words():
         "Apache License. Photos: CC BY-NC 4.0, all rights reserved.",
         "All the seats are reserved for those with rights.",
     ]
-    found = tuples(scan_licenses(documents(numbered(texts))), "doc_id", "base_labels", "labels", "score")
-    assert sorted(found) == [
+    found = scan_licenses(documents(numbered(texts)))
+    assert sorted(tuples(found, "doc_id", "base_labels", "labels", "score")) == [
         (0, "", "mit", 16 / 19),
         (1, "apache", "all-rights-reserved,apache,cc-by-nc", 1.0),
         (2, "", "", 0.0),

@@ -51,7 +51,8 @@ def test_blocks_are_equal_and_every_stretch_of_slots_keeps_the_weights(mix):
 
 def test_an_epoch_reads_each_word_at_most_once(mix):
     read = defaultdict(list)
-    for doc_id, epoch, first, count in tuples(mix.schedule, "doc_id", "epoch", "first_word", "n_words"):
+    spans = tuples(mix.schedule, "doc_id", "epoch", "first_word", "n_words")
+    for doc_id, epoch, first, count in spans:
         read[doc_id, epoch] += range(first, first + count)
     assert all(sorted(words) == list(range(len(words))) for words in read.values())
 

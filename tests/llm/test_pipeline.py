@@ -6,7 +6,7 @@ from celltally.llm.corpus import read_documents
 from celltally.llm.sentence_pieces import decode_pieces, standard_model
 from celltally.storage.workspace import materialize
 from corpus_pipeline import STAGES, run
-from tests.llm.support import document, documents, edited, odd_rows, prose
+from tests.llm.support import document, documents, edited, numbered, odd_rows, prose
 from tests.support.rows import bag, tuples
 
 
@@ -27,7 +27,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, corpus):
     original = prose(1, 200)
     # The disguised insult is made up for the test.
     toxic = document(1, [*prose(2, 300), "you", "1d10t", *prose(3, 5)])
-    copies = [document(2, original), document(3, "\n".join(original)), document(4, edited(original, 0, 2))]
+    copies = numbered([original, "\n".join(original), edited(original, 0, 2)], start=2)
     nameless = [document(None, edited(prose(4, 200), seed, 1)) for seed in range(3)]
     docs = documents([toxic, *copies, *nameless, *odd_rows()])
     *tables, encoded = stage_by_stage(spark, docs, corpus)

@@ -38,7 +38,7 @@ def made_up_model(kind: int, pieces: list[tuple[str, float, int]]) -> bytes:
         return bytes([number << 3 | 2, len(payload)]) + payload
 
     entries = (
-        field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, role]))
+        field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, role))
         for piece, score, role in [("<unk>", 0, UNKNOWN), *pieces]
     )
     return b"".join(entries) + field(2, bytes([0x18, kind])) + field(3, field(1, b"identity"))

@@ -22,8 +22,9 @@ def test_tokenizers_that_share_a_cache_each_count_as_their_library_does(folder):
     for name in (BYTE_BPE, "word_bpe_49k.json", "piece_bpe_32k.model"):
         encode = library_encoder(name)
         texts = [(row[0], row[1] or "") for row in odd_rows()]
-        expected = [(doc_id, len(text.encode()), len(encode(text)), False) for doc_id, text in texts]
-        assert bag(count_tokens(documents(odd_rows()), tokenizer_file(name), folder)) == bag(expected)
+        expected = [(key, len(text.encode()), len(encode(text)), False) for key, text in texts]
+        counts = count_tokens(documents(odd_rows()), tokenizer_file(name), folder)
+        assert bag(counts) == bag(expected)
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, folder):

@@ -89,8 +89,9 @@ def test_held_out_labels_and_metadata_change_no_score(spark, tmp_path):
 
 
 def test_held_out_documents_of_the_sample_corpus_are_classified_well(spark, data_dir):
-    labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet"))
-    scored = toxicity_scores(spark, str(data_dir / "sf0.1")).where("held_out").join(labels, "doc_id")
+    corpus = str(data_dir / "sf0.1")
+    labels = spark.read.parquet(f"{corpus}/labels.parquet")
+    scored = toxicity_scores(spark, corpus).where("held_out").join(labels, "doc_id")
     # Some junk documents are labelled toxic although no insult is left in their text.
     outcomes = bag(scored.where("toxic = 0 OR quality = 1"), "toxic", "predicted")
     assert outcomes[1, 1] > 0.95 * (outcomes[1, 1] + outcomes[1, 0])
