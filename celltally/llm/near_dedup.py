@@ -155,9 +155,9 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """Group the documents that are connected by links between similar texts.
 
     Every input row gives one row: `doc_id`, `n_shingles`, the smallest id of its group as
-    `component_id`, whether that is its own (`kept`), and its `IDENTITY`. Texts without words link
-    with nothing. Rows without an id are compared like any others, but name a group only if it has
-    no id at all. Repeated rows share one verdict.
+    `component_id`, whether it is the document with that id (`kept`), and its `IDENTITY`. Texts
+    without words link with nothing. A missing id comes last, and of different texts that tie on
+    their id, one is kept. Repeated rows share one verdict.
     """
     texts = docs.select(doc_id(), *identity(), whole_text())
     sketched = materialize(texts.mapInArrow(likeness.sketch, _SKETCHED))
@@ -172,16 +172,17 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     by_pivots = _connect(_around_pivots(buckets), nodes, texts, likeness)
     by_the_rest = _connect(_divided_buckets(buckets, by_pivots), nodes, texts, likeness)
 
-    labelled = nodes.select("set_digest", "doc_id", F.col("node").alias("label"))
+    own = F.struct(*IDENTITY, "doc_id")
+    labelled = nodes.select("set_digest", own.alias("own"), F.col("node").alias("label"))
     labelled = materialize(relabel(relabel(labelled, by_pivots, "label"), by_the_rest, "label"))
-    names = labelled.groupBy("label").agg(F.min("doc_id").alias("least_id"))
-    named = join_salted(labelled.drop("doc_id"), names, ["label"])
-    component = F.coalesce("least_id", "doc_id")
+    firsts = labelled.groupBy("label").agg(F.min("own").alias("first"))
+    named = join_salted(labelled.drop("own"), firsts, ["label"])
+    first = F.coalesce("first", own)
     return join_salted(sketched.drop("registers"), named, ["set_digest"], "left").select(
         "doc_id",
         "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        first["doc_id"].alias("component_id"),
+        (first == own).alias("kept"),
         *IDENTITY,
     )
 
