@@ -51,9 +51,13 @@ def live_totals(records: DataFrame) -> DataFrame:
 
 
 def hourly_sums(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One record per hour, user, antenna and app. Hourly totals and alerts come out the same."""
+    """One record per hour and user, and per antenna and app if the records still name them.
+
+    Hourly totals and alerts come out the same from these as from the records.
+    """
+    details = [name for name in ("antenna_id", "app") if name in records.columns]
     timed = records.where(present("timestamp")).withColumn("timestamp", hour_start())
-    by_hour = timed.groupBy(*within, "timestamp", "id", "antenna_id", "app")
+    by_hour = timed.groupBy(*within, "timestamp", "id", *details)
     return by_hour.agg(F.sum("bytes").alias("bytes"))
 
 

@@ -70,11 +70,13 @@ def copy_to_historical(warehouse: Warehouse, records: DataFrame) -> None:
 
 def backfill_totals(warehouse: Warehouse, records: DataFrame, users: DataFrame) -> None:
     """Recompute the totals by timestamp, from all unexpired `records` and the expired ones."""
+    records = warehouse.archive().with_expired(records)
     _backfill(warehouse, warehouse.tables.hourly_totals, totals_of_sums, records, users)
 
 
 def backfill_alerts(warehouse: Warehouse, records: DataFrame, users: DataFrame) -> None:
     """Recompute the alerts by timestamp, from all unexpired `records` and the expired ones."""
+    records = warehouse.archive().with_expired(records).drop("antenna_id", "app")
     _backfill(warehouse, warehouse.tables.alerts, quota_alerts, records, users)
 
 
@@ -117,7 +119,7 @@ def _backfill(
     warehouse.database.create(table)
     ledger = _loans(warehouse, table)
     with (
-        cached(hourly_sums(warehouse.archive().with_expired(records), FOLDER.names)) as sums,
+        cached(hourly_sums(records, FOLDER.names)) as sums,
         cached(sums.select(*_LOAN.names).distinct()) as filed,
     ):
         ledger.write(filed.where(is_misfiled()).union(ledger.read()).distinct())
