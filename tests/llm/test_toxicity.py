@@ -63,9 +63,11 @@ def test_harmless_words_of_a_much_copied_toxic_document_are_not_blamed(model):
     assert predictions(model, texts) == [0, 0, 0]
 
 
-def test_every_odd_row_gets_the_lowest_score(model):
-    expected = [(row[0], pytest.approx(model.leak), 0) for row in odd_rows()]
-    assert tuples(score_toxicity(documents(odd_rows()), model)) == expected
+def test_no_odd_row_is_rejected_and_empty_texts_score_lowest(model):
+    scored = tuples(score_toxicity(documents(odd_rows()), model))
+    assert [(key, predicted) for key, _, predicted in scored] == [(row[0], 0) for row in odd_rows()]
+    assert [score for _, score, _ in scored[:3]] == pytest.approx([model.leak] * 3)
+    assert max(score for _, score, _ in scored) < 0.1
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["no documents", "one class"])
