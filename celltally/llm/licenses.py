@@ -22,8 +22,9 @@ from celltally.storage.workspace import materialize
 
 Wordings = Sequence[tuple[str, str]]
 
-# Digits, lower-case ASCII letters and everything outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case ASCII letters, digits and everything outside ASCII. The JVM matches these ranges
+# several times faster than the negated class that they equal.
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 _INDEX_TYPE = """array<struct<
     rank: int, template: int, label: string, template_at: int, template_ranks: array<int>,
     required: int>>"""
