@@ -3,13 +3,15 @@
 Equal vectors become one node. Each node keeps a list of its nearest known neighbours, and in each
 pass the neighbours of a node are introduced to one another. A list that is saturated with links is
 enlarged. One that is saturated at its largest can't hold all its node's links, so those are counted
-exactly against the node's whole component, tile by tile.
+exactly: nodes near the centre of their component are all linked to each other, by the triangle
+inequality, and the others are compared with the whole component, tile by tile.
 """
 
+import math
 import warnings
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltally.functions.columns import ceil_div, or_zero, sum_or_zero
@@ -23,6 +25,7 @@ from celltally.storage.workspace import materialize
 _DIGEST = ("draw", "second_hash")
 _LINKS = "node long, links long"
 _TILE_VECTORS = 1024
+_FLOAT_MARGIN = 1e-9
 # Bars that every cosine passes, and none.
 _OPEN, _CLOSED = -2.0, 2.0
 
@@ -190,26 +193,57 @@ def _link_counts(
     """How many rows of other nodes each node is linked with."""
     is_full = F.col("links") >= descent.max_neighbours
     full = lists.where(is_full & (F.col("rank") == 1)).select(F.col("src").alias("node"))
+    crowd = grouped.join(full, "node").join(nodes.select("node", "vector"), "node")
+    crowd = materialize(_with_cores(materialize(crowd), descent.threshold))
     members = materialize(
-        grouped.join(full.withColumn("probe", F.lit(True)), "node", "left")
-        .fillna({"probe": False})
-        .select("group", "node", "copies", "probe")
+        grouped.join(crowd.select("node", "in_core"), "node", "left").select(
+            "group", "node", "copies", F.col("in_core").eqNullSafe(False).alias("probe")
+        )
     )
     tiled = materialize(cut_into_tiles(members, F.lit(1), _TILE_VECTORS))
     tiles = gather_tiles(join_salted(tiled, nodes.select("node", "vector"), ["node"]))
 
-    others = members.where("NOT probe")
+    core = crowd.where("in_core")
+    core_sizes = core.groupBy("group").agg(F.sum("copies").alias("rows"))
+    within_cores = join_salted(core, core_sizes, ["group"]).selectExpr("node", "rows - copies")
+
+    others = members.where("NOT probe").select(F.col("node").alias("dst"), "copies")
     listed = lists.where(~is_full & (F.col("cosine") >= descent.threshold)).select("src", "dst")
-    among_others = join_salted(listed, others.select("node").toDF("dst"), ["dst"])
-    weighted = both_ways(among_others).distinct().join(others, F.col("dst") == F.col("node"))
+    among_others = materialize(both_ways(join_salted(listed, others, ["dst"])).distinct())
     return (
         tiles.mapInArrow(descent.count_links, _LINKS)
-        .union(weighted.select("src", "copies"))
+        .union(within_cores)
+        .union(join_salted(among_others, others, ["dst"]).select("src", "copies"))
         .groupBy("node")
         .agg(F.sum("links").alias("links"))
     )
 
 
+def _with_cores(crowd: DataFrame, threshold: float) -> DataFrame:
+    """Mark as `in_core` the nodes within half the linking angle of their group's mean direction."""
+    vector = F.col("vector").cast("array<double>")
+    scale = F.greatest(F.array_max(vector), -F.array_min(vector))
+    scaled = crowd.withColumn("scale", scale).select(
+        "group", "node", "copies", F.transform(vector, lambda x: x / F.col("scale")).alias("vector")
+    )
+    centres = (
+        scaled.select("group", F.posexplode("vector").alias("axis", "part"))
+        .groupBy("group", "axis")
+        .agg(F.avg("part").alias("part"))
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "part")))["part"].alias("centre"))
+    )
+    lengths = F.sqrt(_dot("vector", "vector") * _dot("centre", "centre"))
+    half_angle = math.sqrt((1 + threshold) / 2) + _FLOAT_MARGIN
+    in_core = (_dot("vector", "centre") > half_angle * lengths).alias("in_core")
+    return join_salted(scaled, centres, ["group"]).select("group", "node", "copies", in_core)
+
+
+def _dot(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def similar_embedding_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Each embedding's group of vectors with its label that are linked by a cosine of 0.93."""
     return similar_vectors(read_embeddings(spark, corpus))
