@@ -84,6 +84,17 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def split_texts(
+    data: np.ndarray, offsets: np.ndarray, may_part: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Cut flat texts between the flagged neighbouring bytes; the pieces, and each text's first."""
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = may_part
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
 def pack_rows(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as one binary value."""
     data = np.ascontiguousarray(matrix).reshape(-1).view(np.uint8)

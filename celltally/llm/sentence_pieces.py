@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from celltally.llm.arrays import as_lists, cut_bytes, flagged_runs, flat_bytes, text_slices
+from celltally.llm.arrays import as_lists, flagged_runs, flat_bytes, split_texts, text_slices
 from celltally.llm.corpus import doc_id, read_documents, whole_text
 from celltally.llm.tokenizer_files import tokenizer_file
 
@@ -109,11 +109,7 @@ class PieceCodec:
         """The normalised texts, cut where no piece can reach across, and each text's first word."""
         marked = [self._processor.normalize(text).replace(_MARK, " ") for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(marked, pa.string()))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._joins[data[:-1], data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return cut_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+        return split_texts(data, offsets, ~self._joins[data[:-1], data[1:]])
 
     def _segment(self, words: Iterable[str]) -> pa.ListArray:
         """The ids of sorted words, which in that order are a depth-first walk of their trie.

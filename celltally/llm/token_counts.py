@@ -3,16 +3,19 @@
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from importlib.metadata import version
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from celltally.llm.arrays import text_slices
+from celltally.llm.arrays import flat_bytes, group_sums, offsets_of, split_texts, text_slices
 from celltally.llm.corpus import doc_id, read_documents, whole_text
 from celltally.llm.sieve import one_row_each
 from celltally.llm.tokenizer_files import tokenizer_file
@@ -21,6 +24,8 @@ from celltally.storage.files import FileSystem
 from celltally.storage.workspace import materialize, new_folder
 
 _CACHE_SCHEMA = "digest binary, n_tokens long"
+# The distinct words of this much text are encoded together.
+_GROUP_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -44,20 +49,50 @@ class TokenCounter:
         return hashlib.sha256(reader.encode() + self.definition).hexdigest()
 
     def count_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = self._open()
-        for batch in text_slices(batches):
-            counts = pa.array(map(count, batch["text"].to_pylist()), pa.int64())
-            yield pa.record_batch({"digest": batch["digest"], "n_tokens": counts})
-
-    def _open(self) -> Callable[[str], int]:
+        count, is_additive = self._open()
+        for batch in text_slices(batches, _GROUP_BYTES):
+            if is_additive:
+                counts = _summed_over_words(batch, count)
+            else:
+                counts = [count(text.as_py()) for text in batch["text"]]
+            yield pa.record_batch({"digest": batch["digest"], "n_tokens": np.int64(counts)})
+
+    def _open(self) -> tuple[Callable[[str], int], bool]:
+        """How to count a text, and whether that gives the sum of its words' counts."""
         if self.library == "sentencepiece":
             processor = SentencePieceProcessor(model_proto=self.definition)
-            return lambda text: len(processor.encode(text))
+            return lambda text: len(processor.encode(text)), False
         tokenizer = Tokenizer.from_buffer(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        # This call tracks no offsets, and with a single text it stays on the task's own core.
-        return lambda text: len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+        encode = partial(tokenizer.encode, add_special_tokens=False)
+        return lambda text: len(encode(text)), _splits_before_spaces(tokenizer)
+
+
+def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether it always starts afresh at a space that follows a visible ASCII character."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(" " in token.content or token.rstrip for token in added)
+    )
+
+
+def _summed_over_words(batch: pa.RecordBatch, count: Callable[[str], int]) -> np.ndarray:
+    """Count texts by cutting them at such spaces, so that each distinct word is encoded once."""
+    words, sizes = [], []
+    for rows in text_slices([batch]):
+        data, offsets = flat_bytes(rows["text"])
+        may_part = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        pieces, piece_offsets = split_texts(data, offsets, may_part)
+        words.append(pieces)
+        sizes.append(np.diff(piece_offsets))
+    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    counts = np.array([count(word.as_py()) for word in coded.dictionary], np.int32)
+    return group_sums(counts[coded.indices.to_numpy()], offsets_of(np.concatenate(sizes)))
 
 
 def count_tokens(docs: DataFrame, tokenizer: Path | str, cache: str) -> DataFrame:

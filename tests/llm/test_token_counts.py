@@ -1,3 +1,6 @@
+import random
+
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -27,6 +30,15 @@ def test_tokenizers_that_share_a_cache_each_count_as_their_library_does(folder):
         assert bag(counts) == bag(expected)
 
 
+def test_counting_word_by_word_changes_no_count():
+    rng, encode = random.Random(0), library_encoder(BYTE_BPE)
+    parts = [*"     \n\t\r\xa0\u2028\x1f\x7f.'sé7", "the", "'ll", "<|endoftext|>", "😀", "..."]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    batch = pa.record_batch({"digest": [b""] * len(texts), "text": texts})
+    (counted,) = TokenCounter.load(tokenizer_file(BYTE_BPE)).count_batches(iter([batch]))
+    assert counted["n_tokens"].to_pylist() == [len(encode(text)) for text in texts]
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, folder):
     def run(*texts: str):
         counts = count_tokens(documents(numbered(texts)), tokenizer_file(BYTE_BPE), folder)
