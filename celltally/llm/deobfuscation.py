@@ -64,7 +64,8 @@ _BEAM_WIDTH = 8
 # Each distinct token of this much text is decoded once.
 _GROUP_BYTES = 24 * 1024 * 1024
 _REMEMBERED = 2**17
-_RUN = re.compile(r"((.)\2*)", re.DOTALL)
+# A stretch of letters of which none is repeated, or else a run of one character.
+_STEPS = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)", re.DOTALL)
 _REPEAT = re.compile(r"(.)\1")
 _SPACE_BETWEEN_SINGLES = r" (?<=(?<!\S)\S )(?=\S\p{Punct}*+(?!\S))"
 
@@ -97,6 +98,12 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.utf8_trim(lists.flatten(), _PUNCTUATION), lists.offsets.to_numpy()
 
 
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in text_slices(batches, _GROUP_BYTES):
+        tokens = pa.chunked_array(_tokens(rows["text"])[0] for rows in text_slices([group]))
+        yield pa.RecordBatch.from_struct_array(tokens.value_counts())
+
+
 class _Decoder:
     def __init__(self, counts: dict[str, int]):
         self._counts = counts
@@ -114,21 +121,31 @@ class _Decoder:
             return ""
         # For each context of the character model, the best score and the trail that leads there.
         paths = {" ": (0.0, None)}
-        for run, _ in _RUN.findall(token + " "):
-            following = {}
-            for context, (score, trail) in paths.items():
-                for letters, price in self._readings(run):
-                    state, gain = self._advance(context, letters)
-                    total = score + price + gain
-                    if state not in following or total > following[state][0]:
-                        following[state] = (total, (trail, letters))
-            paths = _beam(following) if len(following) > 2 else following
+        for plain, _, run, _ in _STEPS.findall(token + " "):
+            # Within a few plain letters all paths meet, and a lone path needs no scores.
+            while plain and len(paths) > 1:
+                paths, plain = self._extend(paths, plain[0]), plain[1:]
+            if plain:
+                ((context, (score, trail)),) = paths.items()
+                paths = {(context + plain)[1 - _ORDER :]: (score, (trail, plain))}
+            elif run:
+                paths = self._extend(paths, run)
         parts, trail = [], paths[" "][1]
         while trail:
             trail, letters = trail
             parts.append(letters)
         return "".join(word + " " for word in "".join(reversed(parts)).split())
 
+    def _extend(self, paths: dict[str, tuple], run: str) -> dict[str, tuple]:
+        following = {}
+        for letters, price in self._readings(run):
+            for context, (score, trail) in paths.items():
+                state, gain = self._advance(context, letters)
+                total = score + price + gain
+                if state not in following or total > following[state][0]:
+                    following[state] = (total, (trail, letters))
+        return _beam(following) if len(following) > 2 else following
+
     def _advance_afresh(self, context: str, letters: str) -> tuple[str, float]:
         """The context after these letters, and their log-probability. A space ends a word."""
         gain = 0.0
@@ -171,8 +188,9 @@ def _readings_of(run: str) -> list[tuple[str, float]]:
 
 def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel:
     """Count character runs in all documents. The `max_grams` most frequent make up the model."""
-    found = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}]{1,100}"), 0)
-    words = docs.select(F.explode(found).alias("word")).groupBy("word").count()
+    tokens = docs.select(whole_text()).mapInArrow(_count_tokens, "values string, counts long")
+    found = F.explode(F.regexp_extract_all("values", F.lit(r"[\p{L}\p{M}]{1,100}"), 0))
+    words = tokens.withColumn("word", found).groupBy("word").agg(F.sum("counts").alias("count"))
     padded, end = F.concat(F.lit(" "), "word", F.lit(" ")), F.col("end")
     longest = (
         words.withColumn("end", F.explode(F.sequence(F.lit(2), F.length(padded))))

@@ -85,10 +85,10 @@ def fit_toxicity(
     classes it finds no cue, and rejects nothing.
     """
     characters = fit_character_model(docs)
-    texts = docs.select(doc_id(), tokenisable_text())
+    texts = docs.select(doc_id(), "text")
     examples = materialize(
         texts.join(F.broadcast(labelled_sample(texts, labels, max_examples)), "doc_id")
-        .select("label", "text")
+        .select("label", tokenisable_text())
         .mapInArrow(characters.restore, "label int, text string")
         .groupBy("text")
         .agg(F.max("label").alias("label"))
