@@ -12,6 +12,8 @@ _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 # So much text is worked on at once, which keeps the intermediate arrays near the processor's cache.
 _SLICE_BYTES = 512 * 1024
+# Work on distinct words is shared within so much text.
+_GROUP_BYTES = 20 * 1024 * 1024
 # What a row costs besides its text.
 _ROW_BYTES = 256
 
@@ -60,16 +62,28 @@ def bounded_ranges(costs: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], limit: int = _SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches of about `limit` bytes of their non-null `text` at most."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with little enough of their non-null `text` to work on at once."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        for rows in bounded_ranges(sizes + _ROW_BYTES, limit):
+        for rows in bounded_ranges(sizes + _ROW_BYTES, _SLICE_BYTES):
             yield batch[rows]
 
 
+def text_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The `text_slices` in groups of bounded size. Each is emptied when the next is asked for."""
+    group, size = [], 0
+    for rows in text_slices(batches):
+        group.append(rows)
+        size += rows["text"].nbytes + _ROW_BYTES * len(rows)
+        if size >= _GROUP_BYTES:
+            yield group
+            group.clear()
+            size = 0
+    if group:
+        yield group
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries end to end, and the offsets between them."""
     values = values.cast(pa.large_binary())

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.llm.arrays import as_lists, text_slices
+from celltally.llm.arrays import as_lists, text_groups
 from celltally.llm.corpus import doc_id, whole_text
+from celltally.llm.tasks import map_batches
 
 # The letters that a symbol may stand for.
 _LOOKALIKES = {
@@ -61,8 +62,6 @@ _UNSEEN_CHARACTER = 1e-3
 _BEAM_MARGIN = 12.0
 _BEAM_WIDTH = 8
 
-# Each distinct token of this much text is decoded once.
-_GROUP_BYTES = 24 * 1024 * 1024
 _REMEMBERED = 2**17
 # A stretch of letters of which none is repeated, or else a run of one character.
 _STEPS = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)", re.DOTALL)
@@ -79,8 +78,7 @@ class CharacterModel:
     def restore(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each `text`, as `tokenisable_text` gives it, by its plain lower-case words."""
         decoder = _Decoder(self.counts)
-        for group in text_slices(batches, _GROUP_BYTES):
-            slices = list(text_slices([group]))
+        for slices in text_groups(batches):
             tokens, token_offsets = zip(*(_tokens(rows["text"]) for rows in slices))
             tokens = pa.chunked_array(tokens).dictionary_encode().combine_chunks()
             distinct = (token.as_py() for token in tokens.dictionary)
@@ -91,6 +89,7 @@ class CharacterModel:
                 start += offsets[-1]
                 text = pc.binary_join(as_lists(words, offsets), "")
                 yield rows.drop_columns("text").append_column("text", pc.ascii_rtrim(text, " "))
+        decoder.close()
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -99,8 +98,8 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in text_slices(batches, _GROUP_BYTES):
-        tokens = pa.chunked_array(_tokens(rows["text"])[0] for rows in text_slices([group]))
+    for group in text_groups(batches):
+        tokens = pa.chunked_array(_tokens(rows["text"])[0] for rows in group)
         yield pa.RecordBatch.from_struct_array(tokens.value_counts())
 
 
@@ -136,6 +135,10 @@ class _Decoder:
             parts.append(letters)
         return "".join(word + " " for word in "".join(reversed(parts)).split())
 
+    def close(self) -> None:
+        """Free the model now: its cache refers back to it, and so would outlast the task."""
+        del self._advance
+
     def _extend(self, paths: dict[str, tuple], run: str) -> dict[str, tuple]:
         following = {}
         for letters, price in self._readings(run):
@@ -188,7 +191,7 @@ def _readings_of(run: str) -> list[tuple[str, float]]:
 
 def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel:
     """Count character runs in all documents. The `max_grams` most frequent make up the model."""
-    tokens = docs.select(whole_text()).mapInArrow(_count_tokens, "values string, counts long")
+    tokens = map_batches(docs.select(whole_text()), _count_tokens, "values string, counts long")
     found = F.explode(F.regexp_extract_all("values", F.lit(r"[\p{L}\p{M}]{1,100}"), 0))
     words = tokens.withColumn("word", found).groupBy("word").agg(F.sum("counts").alias("count"))
     padded, end = F.concat(F.lit(" "), "word", F.lit(" ")), F.col("end")
@@ -213,4 +216,4 @@ def tokenisable_text() -> Column:
 def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """Each row's `doc_id` and restored `text`: lower-case words, parted by single spaces."""
     texts = docs.select(doc_id(), tokenisable_text())
-    return texts.mapInArrow(model.restore, "doc_id long, text string")
+    return map_batches(texts, model.restore, "doc_id long, text string")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions.columns import ceil_div, or_zero, sum_or_zero
 from celltally.llm.corpus import read_embeddings
+from celltally.llm.tasks import map_batches
 from celltally.llm.tiles import cut_into_tiles, gather_tiles
 from celltally.llm.vector_blocks import Descent, hyperplane_codes
 from celltally.operators.components import both_ways, component_leaders, relabel
@@ -104,9 +105,8 @@ def _leaves(nodes: DataFrame, descent: Descent, number: int) -> DataFrame:
     depth = F.greatest(F.ceil(F.log2(F.count("*") / descent.leaf_size)), F.lit(0))
     spaces = materialize(nodes.groupBy("space").agg(F.pow(2, depth).cast("long").alias("leaves")))
     trees = range(number * descent.trees, (number + 1) * descent.trees)
-    codes = nodes.select("node", "vector", F.size("vector").alias("dimensions")).mapInArrow(
-        partial(hyperplane_codes, trees), "node long, tree long, code long"
-    )
+    sized = nodes.select("node", "vector", F.size("vector").alias("dimensions"))
+    codes = map_batches(sized, partial(hyperplane_codes, trees), "node long, tree long, code long")
     leaf = F.xxhash64("space", "tree", F.col("code") % F.col("leaves")).alias("group")
     placed = materialize(
         join_lookup(nodes.select("node", "space", "draw"), spaces, ["space"])
@@ -146,7 +146,7 @@ def _with_bars(nodes: DataFrame, lists: DataFrame, descent: Descent) -> DataFram
 def _compare(groups: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
     members = join_salted(materialize(groups), nodes.select("node", "vector", "bar"), ["node"])
     schema = "src long, dst long, cosine double"
-    return materialize(gather_tiles(members).mapInArrow(descent.propose, schema))
+    return materialize(map_batches(gather_tiles(members), descent.propose, schema))
 
 
 def _best_of(entries: DataFrame, descent: Descent) -> DataFrame:
@@ -171,7 +171,7 @@ def _true_links(nodes: DataFrame, descent: Descent) -> DataFrame:
     """How many links a sample of the nodes really has, for those that have any."""
     vectors = nodes.select("space", "node", "vector")
     sample = nodes.orderBy("draw").limit(descent.audit_size).select(*vectors.columns).toArrow()
-    counts = vectors.mapInArrow(partial(descent.count_true_links, sample), _LINKS)
+    counts = map_batches(vectors, partial(descent.count_true_links, sample), _LINKS)
     return materialize(counts.where("links > 0").groupBy("node").sum("links").toDF("src", "due"))
 
 
@@ -211,7 +211,7 @@ def _link_counts(
     listed = lists.where(~is_full & (F.col("cosine") >= descent.threshold)).select("src", "dst")
     among_others = materialize(both_ways(join_salted(listed, others, ["dst"])).distinct())
     return (
-        tiles.mapInArrow(descent.count_links, _LINKS)
+        map_batches(tiles, descent.count_links, _LINKS)
         .union(within_cores)
         .union(join_salted(among_others, others, ["dst"]).select("src", "copies"))
         .groupBy("node")

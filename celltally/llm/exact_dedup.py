@@ -26,7 +26,7 @@ def exact_duplicates(
     Every input row gives one row: `doc_id`, the `keep_id` of the document that stays, `group_size`,
     `kept`, and the values of the `carry` expressions. The document with the most code points stays,
     and on a tie the one with the smallest id, where a missing id comes last. Null, empty and blank
-    texts are one group. Repeated rows each count in `group_size` and share one verdict.
+    texts are one group. Repeated rows each count in `group_size` and share one result.
 
     A first scan notes each text's length and prefix hash. Only texts that share both with another
     are hashed in full, and no text is ever shuffled.

@@ -31,6 +31,7 @@ from celltally.llm.arrays import (
 from celltally.llm.corpus import IDENTITY, doc_id, identity, read_documents, whole_text
 from celltally.llm.set_sketch import REGISTER, JointLikelihood, sketch_sets
 from celltally.llm.sieve import Sieve
+from celltally.llm.tasks import map_batches
 from celltally.llm.tiles import cut_into_tiles, gather_tiles
 from celltally.llm.words import RunHashes, Words, sort_groups
 from celltally.operators.components import component_leaders, relabel
@@ -157,10 +158,10 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     Every input row gives one row: `doc_id`, `n_shingles`, the smallest id of its group as
     `component_id`, whether it is the document with that id (`kept`), and its `IDENTITY`. Texts
     without words link with nothing. A missing id comes last, and of different texts that tie on
-    their id, one is kept. Repeated rows share one verdict.
+    their id, one is kept. Repeated rows share one result.
     """
     texts = docs.select(doc_id(), *identity(), whole_text())
-    sketched = materialize(texts.mapInArrow(likeness.sketch, _SKETCHED))
+    sketched = materialize(map_batches(texts, likeness.sketch, _SKETCHED))
     example = F.min(F.struct(*IDENTITY, "doc_id", "n_shingles", "registers")).alias("example")
     nodes = materialize(
         sketched.where("n_shingles > 0")
@@ -232,10 +233,10 @@ def _connect(
     tiled = materialize(cut_into_tiles(materialize(groups), weight, _TILE_SHINGLES))
     sketches = Sieve(tiled, ["node"]).passed(nodes.select("node", *IDENTITY, "registers"))
     sketched = join_salted(tiled, sketches, ["node"])
-    close = materialize(gather_tiles(sketched).mapInArrow(likeness.screen, sketched.schema))
+    close = materialize(map_batches(gather_tiles(sketched), likeness.screen, sketched.schema))
     needed = Sieve(close, IDENTITY).passed(texts.drop("doc_id")).dropDuplicates(list(IDENTITY))
     with_texts = gather_tiles(join_salted(close, needed, IDENTITY))
-    return component_leaders(with_texts.mapInArrow(likeness.verify, "src long, dst long"))
+    return component_leaders(map_batches(with_texts, likeness.verify, "src long, dst long"))
 
 
 def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:

@@ -30,6 +30,7 @@ from celltally.llm.arrays import (
 )
 from celltally.llm.corpus import IDENTITY, doc_id, identity, read_documents, whole_text
 from celltally.llm.sieve import Sieve, attach
+from celltally.llm.tasks import map_batches
 from celltally.llm.words import RunHashes, Words
 from celltally.operators.joins import join_salted
 from celltally.storage.workspace import materialize
@@ -221,7 +222,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     steps = _SuffixArray(min_words, seed_words=max(1, min_words // 3))
     texts = docs.select(doc_id(), *identity(), whole_text())
-    minimisers = materialize(texts.mapInArrow(steps.select, _MINIMISERS))
+    minimisers = materialize(map_batches(texts, steps.select, _MINIMISERS))
 
     # A suffix whose seed occurs only once has no neighbour to match, and need not be sorted.
     fresh = minimisers.where("NOT later")
@@ -232,9 +233,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .agg(F.collect_set(F.struct("seed", "position", "start", "end")).alias("minimisers"))
     )
     needed = Sieve(retained, IDENTITY).passed(texts.drop("doc_id")).dropDuplicates(list(IDENTITY))
-    suffixes = needed.join(retained, list(IDENTITY)).mapInArrow(steps.describe, _SUFFIXES)
+    suffixes = map_batches(needed.join(retained, list(IDENTITY)), steps.describe, _SUFFIXES)
     in_order = suffixes.orderBy("seed", "after", "before", *IDENTITY, "position")
-    matches = materialize(in_order.mapInArrow(steps.compare, _MATCHES))
+    matches = materialize(map_batches(in_order, steps.compare, _MATCHES))
 
     spans = materialize(
         minimisers.where("repeated")
@@ -244,7 +245,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .groupBy(*IDENTITY)
         .agg(F.collect_set(F.struct("start", "end", "later")).alias("spans"))
     )
-    return attach(texts, spans, IDENTITY).mapInArrow(_cut, _CLEANED)
+    return map_batches(attach(texts, spans, IDENTITY), _cut, _CLEANED)
 
 
 def _settle(windows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from celltally.llm.arrays import as_lists, group_sums, scramble, text_slices
 from celltally.llm.corpus import WHITE_SPACE, doc_id, whole_text
+from celltally.llm.tasks import map_batches
 from celltally.llm.words import Words, sort_groups
 
 VIEWS = ("content", "metadata")
@@ -34,7 +35,8 @@ def document_views(
     """Each row's `doc_id`, and its `content` and `metadata` features as arrays of fixed length."""
     metadata = F.concat(*map(_one_hot, categories), *map(_magnitude, measures))
     rows = docs.select(doc_id(), whole_text(), metadata.cast("array<float>").alias("metadata"))
-    return rows.mapInArrow(_add_content, "doc_id long, metadata array<float>, content array<float>")
+    schema = "doc_id long, metadata array<float>, content array<float>"
+    return map_batches(rows, _add_content, schema)
 
 
 def _one_hot(category: str) -> Column:

@@ -10,6 +10,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
@@ -21,16 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from celltally.llm.arrays import as_lists, flagged_runs, flat_bytes, split_texts, text_slices
+from celltally.llm.arrays import as_lists, flagged_runs, flat_bytes, split_texts, text_groups
 from celltally.llm.corpus import doc_id, read_documents, whole_text
+from celltally.llm.tasks import map_batches
 from celltally.llm.tokenizer_files import tokenizer_file
 
 # The mark of a word's start. Inside this module a plain space, which is one byte, stands for it.
 _MARK = "▁"
 # What a unigram model charges for an unknown character, beyond the score of its rarest piece.
 _UNKNOWN_PENALTY = 10.0
-# The words of this much text go into one trie.
-_TRIE_BYTES = 24 * 1024 * 1024
 _REMEMBERED_STEPS = 2**17
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -105,6 +105,10 @@ class PieceCodec:
         if next(self.encode([pa.array(symbols)])).to_pylist() != self._processor.encode(symbols):
             raise ValueError("this model's user-defined symbols are not supported")
 
+    def close(self) -> None:
+        """Free the model now: its cache refers back to it, and so would outlast the task."""
+        del self._step
+
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts, cut where no piece can reach across, and each text's first word."""
         marked = [self._processor.normalize(text).replace(_MARK, " ") for text in texts.to_pylist()]
@@ -185,24 +189,24 @@ def _as_text(data: bytes) -> str:
 
 
 def _encode_batches(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codec = PieceCodec(model)
-    for group in text_slices(batches, _TRIE_BYTES):
-        slices = list(text_slices([group]))
-        for rows, ids in zip(slices, codec.encode([rows["text"] for rows in slices])):
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "n_tokens": ids.value_lengths().cast(pa.int64()),
-                    "token_ids": ids,
-                    "lossless": pc.equal(codec.decode(ids), rows["text"]),
-                }
-            )
+    with closing(PieceCodec(model)) as codec:
+        for slices in text_groups(batches):
+            for rows, ids in zip(slices, codec.encode([rows["text"] for rows in slices])):
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows["doc_id"],
+                        "n_tokens": ids.value_lengths().cast(pa.int64()),
+                        "token_ids": ids,
+                        "lossless": pc.equal(codec.decode(ids), rows["text"]),
+                    }
+                )
 
 
 def _decode_batches(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codec = PieceCodec(model)
-    for batch in batches:
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["token_ids"])})
+    with closing(PieceCodec(model)) as codec:
+        for batch in batches:
+            texts = codec.decode(batch["token_ids"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
 
 def encode_pieces(docs: DataFrame, model_file: Path | str) -> DataFrame:
@@ -215,7 +219,7 @@ def encode_pieces(docs: DataFrame, model_file: Path | str) -> DataFrame:
     model = Path(model_file).read_bytes()
     PieceCodec(model).check_support()
     schema = "doc_id long, n_tokens long, token_ids array<int>, lossless boolean"
-    return docs.select(doc_id(), whole_text()).mapInArrow(partial(_encode_batches, model), schema)
+    return map_batches(docs.select(doc_id(), whole_text()), partial(_encode_batches, model), schema)
 
 
 def decode_pieces(rows: DataFrame, model_file: Path | str) -> DataFrame:
@@ -226,7 +230,7 @@ def decode_pieces(rows: DataFrame, model_file: Path | str) -> DataFrame:
     """
     ids = F.coalesce(F.array_compact("token_ids").cast("array<int>"), F.array()).alias("token_ids")
     decode = partial(_decode_batches, Path(model_file).read_bytes())
-    return rows.select(doc_id(), ids).mapInArrow(decode, "doc_id long, text string")
+    return map_batches(rows.select(doc_id(), ids), decode, "doc_id long, text string")
 
 
 def standard_model(tokenizer_folder: str | None = None) -> Path:

@@ -15,17 +15,16 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from celltally.llm.arrays import flat_bytes, group_sums, offsets_of, split_texts, text_slices
+from celltally.llm.arrays import flat_bytes, group_sums, offsets_of, split_texts, text_groups
 from celltally.llm.corpus import doc_id, read_documents, whole_text
 from celltally.llm.sieve import one_row_each
+from celltally.llm.tasks import map_batches
 from celltally.llm.tokenizer_files import tokenizer_file
 from celltally.operators.joins import join_salted
 from celltally.storage.files import FileSystem
 from celltally.storage.workspace import materialize, new_folder
 
 _CACHE_SCHEMA = "digest binary, n_tokens long"
-# The distinct words of this much text are encoded together.
-_GROUP_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -50,12 +49,13 @@ class TokenCounter:
 
     def count_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, is_additive = self._open()
-        for batch in text_slices(batches, _GROUP_BYTES):
+        for group in text_groups(batches):
             if is_additive:
-                counts = _summed_over_words(batch, count)
+                counts = _summed_over_words(group, count)
             else:
-                counts = [count(text.as_py()) for text in batch["text"]]
-            yield pa.record_batch({"digest": batch["digest"], "n_tokens": np.int64(counts)})
+                counts = [count(text.as_py()) for rows in group for text in rows["text"]]
+            digests = pa.concat_arrays([rows["digest"] for rows in group])
+            yield pa.record_batch({"digest": digests, "n_tokens": np.int64(counts)})
 
     def _open(self) -> tuple[Callable[[str], int], bool]:
         """How to count a text, and whether that gives the sum of its words' counts."""
@@ -81,10 +81,10 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _summed_over_words(batch: pa.RecordBatch, count: Callable[[str], int]) -> np.ndarray:
+def _summed_over_words(group: list[pa.RecordBatch], count: Callable[[str], int]) -> np.ndarray:
     """Count texts by cutting them at such spaces, so that each distinct word is encoded once."""
     words, sizes = [], []
-    for rows in text_slices([batch]):
+    for rows in group:
         data, offsets = flat_bytes(rows["text"])
         may_part = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
         pieces, piece_offsets = split_texts(data, offsets, may_part)
@@ -126,7 +126,7 @@ def count_tokens(docs: DataFrame, tokenizer: Path | str, cache: str) -> DataFram
     counts = tally.where("NOT wanted").select("digest", "n_tokens", F.lit(True).alias("cached"))
     if not tally.where("wanted").isEmpty():
         misses = one_row_each(texts.select("digest", "text"), tally, ["digest"])
-        encoded = materialize(misses.mapInArrow(counter.count_batches, _CACHE_SCHEMA))
+        encoded = materialize(map_batches(misses, counter.count_batches, _CACHE_SCHEMA))
         encoded.write.mode("append").parquet(folder)
         counts = counts.unionByName(encoded.withColumn("cached", F.lit(False)))
     return join_salted(digests, counts, ["digest"]).drop("digest")

@@ -27,6 +27,7 @@ from celltally.llm.corpus import (
     read_training_labels,
 )
 from celltally.llm.deobfuscation import CharacterModel, fit_character_model, tokenisable_text
+from celltally.llm.tasks import map_batches
 from celltally.storage.workspace import materialize
 
 _STEM_LENGTHS = (4, 5, 6)
@@ -86,16 +87,13 @@ def fit_toxicity(
     """
     characters = fit_character_model(docs)
     texts = docs.select(doc_id(), "text")
-    examples = materialize(
-        texts.join(F.broadcast(labelled_sample(texts, labels, max_examples)), "doc_id")
-        .select("label", tokenisable_text())
-        .mapInArrow(characters.restore, "label int, text string")
-        .groupBy("text")
-        .agg(F.max("label").alias("label"))
-    )
+    sample = F.broadcast(labelled_sample(texts, labels, max_examples))
+    labelled = texts.join(sample, "doc_id").select("label", tokenisable_text())
+    restored = map_batches(labelled, characters.restore, "label int, text string")
+    examples = materialize(restored.groupBy("text").agg(F.max("label").alias("label")))
     confidence = _candidate_cues(examples, max_cues)
     cues = tuple(confidence)
-    seen = examples.mapInArrow(partial(_find_cues, cues), "label int, cues array<int>").toArrow()
+    seen = map_batches(examples, partial(_find_cues, cues), "label int, cues array<int>").toArrow()
     chances, leak = _fit_chances(seen["cues"].combine_chunks(), seen["label"].to_numpy(), len(cues))
     return ToxicityModel(characters, cues, chances * list(confidence.values()), leak)
 
@@ -166,7 +164,7 @@ def score_toxicity(
     and repeated rows are scored like any others. An empty text gets the lowest score there is.
     """
     texts = docs.select(doc_id(), *carry, tokenisable_text())
-    scored = texts.mapInArrow(model.score, texts.drop("text").schema.add("score", "double"))
+    scored = map_batches(texts, model.score, texts.drop("text").schema.add("score", "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
