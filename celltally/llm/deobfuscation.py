@@ -66,7 +66,7 @@ _REMEMBERED = 2**17
 # A stretch of letters of which none is repeated, or else a run of one character.
 _STEPS = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)", re.DOTALL)
 _REPEAT = re.compile(r"(.)\1")
-_SPACE_BETWEEN_SINGLES = r" (?<=(?<!\S)\S )(?=\S\p{Punct}*+(?!\S))"
+_SPACE_BETWEEN_SINGLES = r"\s(?<=(?<!\S)\S\s)\s*+(?=\S\p{Punct}*+(?!\S))"
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,8 @@ DISGUISES = {
     "1d10t": "idiot",
     "ID!OT!!": "idiot",
     "i d i o t.": "idiot",
+    "i  d   i  o  t": "idiot",
+    "l\no\r\ns\te\nr": "loser",
     "s-t-u-p-i-d": "stupid",
     "$ t u p 1 d": "stupid",
     "stuuuuupiiiid": "stupid",
