@@ -71,14 +71,18 @@ def join_salted(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _spread(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Over how many tasks the facts of a key are divided, if any key exceeds one task's share."""
-    key = F.xxhash64(*keys)
-    counts = facts.select(key.alias("key")).rollup("key").count()
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The `xxhash64` of each key with over one task's share of the facts, and its tasks' worth."""
+    counts = facts.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     busiest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
     share = max(1, busiest.pop(None, 0) / shuffle_partitions(facts.sparkSession))
-    hot = {hashed: math.ceil(count / share) for hashed, count in busiest.items() if count > share}
-    if not hot:
+    return {hashed: math.ceil(count / share) for hashed, count in busiest.items() if count > share}
+
+
+def _spread(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks the facts of a key are divided, if any key exceeds one task's share."""
+    if not (hot := hot_keys(facts, keys)):
         return None
+    key = F.xxhash64(*keys)
     tasks = constant(hot, "map<string, int>")[key.cast("string")]
     return F.when(key.isin(*hot), tasks).otherwise(1)

@@ -1,10 +1,13 @@
 """How users move between antennas, read from the order of their records."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celltally.functions.columns import present
 from celltally.functions.time import MINUTE, shifted, slot
+from celltally.operators.joins import hot_keys
 
 SIGHTING = ("id", "timestamp", "antenna_id")
 
@@ -20,34 +23,63 @@ def sightings(records: DataFrame) -> DataFrame:
     return records.where(present(*SIGHTING)).select(*SIGHTING).distinct()
 
 
-def _look_back(seen: DataFrame, steps: int, seconds: int) -> DataFrame:
+def _look_back(seen: DataFrame, steps: int, seconds: int, busy: Collection[int]) -> DataFrame:
     """The sightings whose user had `steps` more within the `seconds` before, as `back_1` and on.
 
+    The `busy` users, given as `hot_keys`, are first sorted second by second. That settles all but
+    the first few sightings of each second, so only its first and last few go into a time slice.
+    """
+    is_recent = F.col("timestamp") <= shifted(f"back_{steps}.timestamp", seconds)
+    if not busy:
+        return _by_slices(seen, steps, seconds).where(is_recent)
+    is_busy = F.xxhash64("id").isin(*busy)
+    in_second = _in_order("second")
+    ends = {
+        "opens": F.lag("timestamp", steps).over(in_second).isNull(),
+        "closes": F.lead("timestamp", steps).over(in_second).isNull(),
+    }
+    dense = seen.where(is_busy).withColumn("second", slot("timestamp", 1))
+    dense = dense.withColumns(_earlier(in_second, steps) | ends)
+    edges = dense.where("opens OR closes").select(*SIGHTING, "opens")
+    sparse = edges.unionByName(seen.where(~is_busy).withColumn("opens", F.lit(True)))
+    settled = dense.where("NOT opens").drop("second", "closes")
+    return _by_slices(sparse, steps, seconds).where("opens").unionByName(settled).where(is_recent)
+
+
+def _by_slices(seen: DataFrame, steps: int, seconds: int) -> DataFrame:
+    """Add the `steps` sightings before each, which are right as far as they lie within `seconds`.
+
     Sightings near the end of a time slice are copied into the next, so each slice can be sorted
     on its own.
     """
     own_slice = slot("timestamp", _SLICE_SECONDS)
     last_slice = slot(shifted("timestamp", seconds), _SLICE_SECONDS)
-    in_order = Window.partitionBy("id", "slice").orderBy("timestamp", "antenna_id")
-    earlier = {
+    return (
+        seen.withColumn("slice", F.explode(F.sequence(own_slice, last_slice)))
+        .withColumns(_earlier(_in_order("slice"), steps))
+        .where(F.col("slice") == own_slice)
+        .drop("slice")
+    )
+
+
+def _in_order(period: str) -> WindowSpec:
+    return Window.partitionBy("id", period).orderBy("timestamp", "antenna_id")
+
+
+def _earlier(in_order: WindowSpec, steps: int) -> dict[str, Column]:
+    return {
         f"back_{step}": F.struct(
             F.lag("timestamp", step).over(in_order).alias("timestamp"),
             F.lag("antenna_id", step).over(in_order).alias("antenna_id"),
         )
         for step in range(1, steps + 1)
     }
-    return (
-        seen.withColumn("slice", F.explode(F.sequence(own_slice, last_slice)))
-        .withColumns(earlier)
-        .where(F.col("slice") == own_slice)
-        .where(F.col("timestamp") <= shifted(f"back_{steps}.timestamp", seconds))
-    )
 
 
 def handovers(records: DataFrame, seconds: int = HANDOVER_SECONDS) -> DataFrame:
     """One row per two consecutive sightings of a user at different antennas, close in time."""
     return (
-        _look_back(sightings(records), 1, seconds)
+        _look_back(sightings(records), 1, seconds, hot_keys(records, ["id"]))
         .where(F.col("antenna_id") != F.col("back_1.antenna_id"))
         .select(
             "id",
@@ -61,7 +93,7 @@ def bounces(seen: DataFrame, seconds: int = BOUNCE_SECONDS) -> DataFrame:
     """One row per three consecutive `sightings` of a user at antennas A, B, A, close in time."""
     here = F.col("antenna_id")
     return (
-        _look_back(seen, 2, seconds)
+        _look_back(seen, 2, seconds, hot_keys(seen, ["id"]))
         .where((here == F.col("back_2.antenna_id")) & (here != F.col("back_1.antenna_id")))
         .select(
             "id",

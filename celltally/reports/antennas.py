@@ -26,6 +26,9 @@ from celltally.storage.workspace import materialize
 # How long a record keeps its user attached to the antenna.
 ATTACHMENT = 5 * MINUTE
 
+# However busy the antenna, a slice has ten million instants at most. A year has 3 million slices.
+_SLICE_SECONDS = 10
+
 
 def _load(records: DataFrame, seconds: int) -> DataFrame:
     """The bytes (`value`) of each antenna in each `slot` of that length in which it has any."""
@@ -121,15 +124,15 @@ def load_anomalies(records: DataFrame, min_peers: int = 7, limit: float = 6.0) -
 def peak_concurrency(records: DataFrame, seconds: int = ATTACHMENT) -> DataFrame:
     """The most distinct users attached to each antenna at one instant, and the first such instant.
 
-    The count is followed within each hour on its own. Each hour then hands on only its peak and
-    its net change, which are put together along the antenna's hours.
+    The count is followed within each slice of time on its own. Each slice then hands on only its
+    peak and its net change, which are put together along the antenna's slices.
     """
-    in_hour = Window.partitionBy("antenna_id", "hour").orderBy("instant")
-    hours = (
+    in_slice = Window.partitionBy("antenna_id", "slice").orderBy("instant")
+    slices = (
         _attachment_steps(records, seconds)
-        .withColumn("hour", slot("instant", HOUR))
-        .withColumn("level", F.sum("step").over(in_hour))
-        .groupBy("antenna_id", "hour")
+        .withColumn("slice", slot("instant", _SLICE_SECONDS))
+        .withColumn("level", F.sum("step").over(in_slice))
+        .groupBy("antenna_id", "slice")
         .agg(
             F.max("level").alias("level"),
             F.min_by("instant", F.struct(-F.col("level"), "instant")).alias("instant"),
@@ -137,9 +140,9 @@ def peak_concurrency(records: DataFrame, seconds: int = ATTACHMENT) -> DataFrame
             F.sum("newcomers").alias("newcomers"),
         )
     )
-    opening = F.sum("step").over(Window.partitionBy("antenna_id").orderBy("hour")) - F.col("step")
+    opening = F.sum("step").over(Window.partitionBy("antenna_id").orderBy("slice")) - F.col("step")
     return (
-        hours.withColumn("level", F.col("level") + opening)
+        slices.withColumn("level", F.col("level") + opening)
         .groupBy("antenna_id")
         .agg(
             F.max("level").alias("peak_users"),

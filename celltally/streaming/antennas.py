@@ -18,7 +18,7 @@ from celltally.reports.antennas import hourly_load
 from celltally.sources.snapshot import read_records, stream_messages
 from celltally.storage.batch_log import BatchLog
 from celltally.storage.versioned import VersionedTable
-from celltally.storage.workspace import cached, materialize, new_folder
+from celltally.storage.workspace import cached, materialize, new_folder, no_rows
 from celltally.streaming.job import StreamJob, append_job, batch_writer
 
 
@@ -74,7 +74,7 @@ def ping_pong_job(messages: DataFrame, folder: str, lateness: int = LATENESS) ->
     spark = messages.sparkSession
     records = parse_messages(messages).select(*SIGHTING)
     tails = VersionedTable(spark, f"{folder}/recent", records.schema)
-    found = BatchLog(spark, f"{folder}/bounces", bounces(records).schema)
+    found = BatchLog(spark, f"{folder}/bounces", bounces(no_rows(spark, records.schema)).schema)
 
     def watermark(seen: DataFrame) -> Column:
         return shifted(seen.agg(F.max("timestamp")).scalar(), -lateness)
