@@ -4,7 +4,8 @@ Equal vectors become one node. Each node keeps a list of its nearest known neigh
 pass the neighbours of a node are introduced to one another. A list that is saturated with links is
 enlarged. One that is saturated at its largest can't hold all its node's links, so those are counted
 exactly: nodes near the centre of their component are all linked to each other, by the triangle
-inequality, and the others are compared with the whole component, tile by tile.
+inequality. Beyond that, saturated nodes are compared, tile by tile, with every node of any
+component that their centre and radius can't rule out.
 """
 
 import math
@@ -17,16 +18,17 @@ from pyspark.sql import functions as F
 from celltally.functions.columns import ceil_div, or_zero, sum_or_zero
 from celltally.llm.corpus import read_embeddings
 from celltally.llm.tasks import map_batches
-from celltally.llm.tiles import cut_into_tiles, gather_tiles
-from celltally.llm.vector_blocks import Descent, hyperplane_codes
+from celltally.llm.tiles import cross_in_tiles, gather_tiles
+from celltally.llm.vector_blocks import Descent, hyperplane_codes, pairs_over_bar
 from celltally.operators.components import both_ways, component_leaders, relabel
 from celltally.operators.joins import join_lookup, join_salted
 from celltally.storage.workspace import materialize
 
 _DIGEST = ("draw", "second_hash")
-_LINKS = "node long, links long"
 _TILE_VECTORS = 1024
 _FLOAT_MARGIN = 1e-9
+# An angle near zero has only half the digits of its cosine.
+_ANGLE_MARGIN = math.sqrt(_FLOAT_MARGIN)
 # Bars that every cosine passes, and none.
 _OPEN, _CLOSED = -2.0, 2.0
 
@@ -57,14 +59,21 @@ def similar_vectors(
         .toDF("space", *_DIGEST, "copies", "least_id", "vector")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    lists, bridges, recall = _descend(nodes, descent)
+    lists, bridges, truth = _descend(nodes, descent)
 
     grouped = nodes.drop("vector").withColumn("group", F.col("node"))
     grouped = materialize(relabel(grouped, component_leaders(bridges), "group"))
+    counts, bridges = _link_counts(nodes, grouped, lists, descent)
+    if bridges is not None:
+        grouped = materialize(relabel(grouped, component_leaders(bridges), "group"))
+    recall = _final_recall(counts, truth)
+    if recall < descent.recall:
+        warnings.warn(f"the audited recall is only {recall:.3f}; allow more passes or trees")
+
     names = grouped.groupBy("group").agg(F.min("least_id").alias("component"))
     findings = (
         join_salted(grouped, names, ["group"])
-        .join(_link_counts(nodes, grouped, lists, descent), "node", "left")
+        .join(counts, "node", "left")
         .select(*_DIGEST, "component", (or_zero("links") + F.col("copies") - 1).alias("links"))
     )
     component = F.coalesce("component", "vec_id")
@@ -77,8 +86,8 @@ def similar_vectors(
     )
 
 
-def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """The final neighbour lists, edges that connect all the links seen, and the audited recall."""
+def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The final neighbour lists, edges that connect all the links seen, and the audit's truth."""
     truth = _true_links(nodes, descent)
     proposals = _compare(_leaves(nodes, descent, 0), nodes.withColumn("bar", F.lit(_OPEN)), descent)
     lists = _best_of(proposals.withColumn("new", F.lit(True)), descent)
@@ -94,10 +103,8 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
         before, (links, recall) = links, _audit(lists, truth, descent)
         if recall >= descent.recall and links - before <= descent.tolerance * links:
             break
-    if recall < descent.recall:
-        warnings.warn(f"the audited recall is only {recall:.3f}; allow more passes or trees")
     bridges = reduce(DataFrame.union, seen).where("cosine IS NULL").select("src", "dst")
-    return lists, bridges, recall
+    return lists, bridges, truth
 
 
 def _leaves(nodes: DataFrame, descent: Descent, number: int) -> DataFrame:
@@ -168,11 +175,13 @@ def _best_of(entries: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _true_links(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """How many links a sample of the nodes really has, for those that have any."""
-    vectors = nodes.select("space", "node", "vector")
+    """With how many nodes (`due`) and rows a sample of the nodes is really linked, if with any."""
+    vectors = nodes.select("space", "node", "copies", "vector")
     sample = nodes.orderBy("draw").limit(descent.audit_size).select(*vectors.columns).toArrow()
-    counts = map_batches(vectors, partial(descent.count_true_links, sample), _LINKS)
-    return materialize(counts.where("links > 0").groupBy("node").sum("links").toDF("src", "due"))
+    schema = "src long, due long, due_rows long"
+    counts = map_batches(vectors, partial(descent.count_true_links, sample), schema)
+    totals = counts.where("due > 0").groupBy("src").sum("due", "due_rows")
+    return materialize(totals.toDF(*counts.columns))
 
 
 def _audit(lists: DataFrame, truth: DataFrame, descent: Descent) -> tuple[int, float]:
@@ -187,56 +196,116 @@ def _audit(lists: DataFrame, truth: DataFrame, descent: Descent) -> tuple[int, f
     return links, round(found / audited, 6) if audited else 1.0
 
 
+def _final_recall(counts: DataFrame, truth: DataFrame) -> float:
+    """The mean share that the sampled nodes are given of all their links."""
+    audited = counts.join(F.broadcast(truth.withColumnRenamed("src", "node")), "node")
+    (found,) = audited.agg(sum_or_zero(F.col("links") / F.col("due_rows"))).first()
+    size = truth.count()
+    return round(found / size, 6) if size else 1.0
+
+
+def _saturated(lists: DataFrame, descent: Descent) -> DataFrame:
+    """The nodes whose lists have no room for another link."""
+    is_full = F.col("links") >= descent.max_neighbours
+    return lists.where(is_full & (F.col("rank") == 1)).select(F.col("src").alias("node"))
+
+
 def _link_counts(
     nodes: DataFrame, grouped: DataFrame, lists: DataFrame, descent: Descent
-) -> DataFrame:
-    """How many rows of other nodes each node is linked with."""
-    is_full = F.col("links") >= descent.max_neighbours
-    full = lists.where(is_full & (F.col("rank") == 1)).select(F.col("src").alias("node"))
-    crowd = grouped.join(full, "node").join(nodes.select("node", "vector"), "node")
-    crowd = materialize(_with_cores(materialize(crowd), descent.threshold))
-    members = materialize(
-        grouped.join(crowd.select("node", "in_core"), "node", "left").select(
-            "group", "node", "copies", F.col("in_core").eqNullSafe(False).alias("probe")
+) -> tuple[DataFrame, DataFrame | None]:
+    """How many rows of other nodes each node is linked with, and any new edges between groups.
+
+    A link with a saturated end is counted exactly. Only the others are taken from the lists.
+    """
+    full = _saturated(lists, descent)
+    others = grouped.join(full, "node", "anti").select(F.col("node").alias("dst"), "copies")
+    has_room = F.col("links") < descent.max_neighbours
+    listed = lists.where(has_room & (F.col("cosine") >= descent.threshold)).select("src", "dst")
+    among_others = materialize(both_ways(join_salted(listed, others, ["dst"])).distinct())
+    counts = join_salted(among_others, others, ["dst"]).selectExpr("src AS node", "copies AS links")
+    bridges = None
+    if not full.isEmpty():
+        exact = _crowd_links(nodes, grouped.join(full, "node"), descent)
+        counts = counts.union(exact.select("node", "links"))
+        met = exact.where("visitor").select("node", F.col("group").alias("src")).distinct()
+        bridges = met.join(grouped, "node").select("src", F.col("group").alias("dst"))
+    return materialize(counts.groupBy("node").agg(F.sum("links").alias("links"))), bridges
+
+
+def _crowd_links(nodes: DataFrame, crowd: DataFrame, descent: Descent) -> DataFrame:
+    """The `links` that each `node` owes to the crowd, the saturated nodes, of a `group`.
+
+    A `visitor` is linked with that crowd without being in it.
+    """
+    crowd = materialize(crowd.join(nodes.select("node", "vector"), "node"))
+    crowd, balls = _cores_and_balls(crowd, descent.threshold)
+    homes = crowd.select("node", F.col("group").alias("home"), "in_core")
+    vectors = nodes.select("node", "copies", "vector").join(homes, "node", "left")
+    at_home = F.col("home").eqNullSafe(F.col("group"))
+    near = materialize(
+        join_salted(_within_reach(nodes, balls), vectors, ["node"]).select(
+            "group",
+            "node",
+            "copies",
+            "vector",
+            (~at_home).alias("visitor"),
+            (at_home & F.col("in_core")).alias("in_core"),
+            F.col("home").isNotNull().alias("saturated"),
         )
     )
-    tiled = materialize(cut_into_tiles(members, F.lit(1), _TILE_VECTORS))
-    tiles = gather_tiles(join_salted(tiled, nodes.select("node", "vector"), ["node"]))
+    tiles = gather_tiles(cross_in_tiles(near, ~F.col("in_core"), ~F.col("visitor"), _TILE_VECTORS))
+    schema = "group long, node long, visitor boolean, links long"
 
     core = crowd.where("in_core")
     core_sizes = core.groupBy("group").agg(F.sum("copies").alias("rows"))
-    within_cores = join_salted(core, core_sizes, ["group"]).selectExpr("node", "rows - copies")
+    within_cores = join_salted(core, core_sizes, ["group"])
+    within_cores = within_cores.selectExpr("group", "node", "false", "rows - copies")
+    return materialize(map_batches(tiles, descent.count_links, schema).union(within_cores))
 
-    others = members.where("NOT probe").select(F.col("node").alias("dst"), "copies")
-    listed = lists.where(~is_full & (F.col("cosine") >= descent.threshold)).select("src", "dst")
-    among_others = materialize(both_ways(join_salted(listed, others, ["dst"])).distinct())
-    return (
-        map_batches(tiles, descent.count_links, _LINKS)
-        .union(within_cores)
-        .union(join_salted(among_others, others, ["dst"]).select("src", "copies"))
-        .groupBy("node")
-        .agg(F.sum("links").alias("links"))
-    )
+
+def _within_reach(nodes: DataFrame, balls: DataFrame) -> DataFrame:
+    """Each `group` with every `node` of its space that is near enough to link with its crowd."""
+    centres = balls.selectExpr("space AS group", "group AS node", "centre AS vector", "bar")
+    vector = F.col("vector").cast("array<double>")
+    rows = centres.union(nodes.select("space", "node", vector, F.lit(_CLOSED)))
+    is_centre = F.col("bar") < _CLOSED
+    tiles = gather_tiles(cross_in_tiles(rows, is_centre, ~is_centre, _TILE_VECTORS))
+    return materialize(map_batches(tiles, pairs_over_bar, "group long, node long"))
 
 
-def _with_cores(crowd: DataFrame, threshold: float) -> DataFrame:
-    """Mark as `in_core` the nodes within half the linking angle of their group's mean direction."""
+def _cores_and_balls(crowd: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Mark as `in_core` the nodes within half the linking angle of their group's mean direction.
+
+    Also give each group's `centre`, and the cosine with it (`bar`) below which no vector can link
+    with any of these nodes.
+    """
     vector = F.col("vector").cast("array<double>")
     scale = F.greatest(F.array_max(vector), -F.array_min(vector))
-    scaled = crowd.withColumn("scale", scale).select(
-        "group", "node", "copies", F.transform(vector, lambda x: x / F.col("scale")).alias("vector")
+    scaled = crowd.withColumn("scale", scale).withColumn(
+        "vector", F.transform(vector, lambda x: x / F.col("scale"))
     )
-    centres = (
-        scaled.select("group", F.posexplode("vector").alias("axis", "part"))
-        .groupBy("group", "axis")
+    # Where the vectors cancel out, any direction serves as the centre.
+    has_direction = F.exists("centre", lambda part: F.abs(part) > _FLOAT_MARGIN)
+    centre = F.when(has_direction, F.col("centre"))
+    centres = materialize(
+        scaled.select("space", "group", F.posexplode("vector").alias("axis", "part"))
+        .groupBy("space", "group", "axis")
         .agg(F.avg("part").alias("part"))
-        .groupBy("group")
+        .groupBy("space", "group")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "part")))["part"].alias("centre"))
+        .withColumn("centre", centre.otherwise(F.array_repeat(F.lit(1.0), F.size("centre"))))
     )
-    lengths = F.sqrt(_dot("vector", "vector") * _dot("centre", "centre"))
+    cosine = _dot("vector", "centre") / F.sqrt(_dot("vector", "vector") * _dot("centre", "centre"))
     half_angle = math.sqrt((1 + threshold) / 2) + _FLOAT_MARGIN
-    in_core = (_dot("vector", "centre") > half_angle * lengths).alias("in_core")
-    return join_salted(scaled, centres, ["group"]).select("group", "node", "copies", in_core)
+    placed = materialize(
+        join_salted(scaled, centres.drop("space"), ["group"])
+        .select("group", "node", "copies", cosine.alias("cosine"))
+        .withColumn("in_core", F.col("cosine") > half_angle)
+    )
+    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0)))
+    reach = radius + math.acos(threshold) + _ANGLE_MARGIN
+    bar = F.when(reach < math.pi, F.cos(reach)).otherwise(_OPEN)
+    return placed, centres.join(placed.groupBy("group").agg(bar.alias("bar")), "group")
 
 
 def _dot(left: str, right: str) -> Column:

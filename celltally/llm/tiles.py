@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.operators.joins import join_salted
+from celltally.operators.joins import join_lookup, join_salted
 
 _TILE = ("group", "tile")
 
@@ -31,6 +31,28 @@ def cut_into_tiles(members: DataFrame, weight: Column, limit: int) -> DataFrame:
     )
 
 
+def cross_in_tiles(rows: DataFrame, probe: Column, member: Column, limit: int) -> DataFrame:
+    """Like `cut_into_tiles` for rows of equal weight, where a probe need not be a member too."""
+    flagged = rows.withColumns({"as_probe": probe, "as_member": member})
+    height, width, tile = map(F.col, ("height", "width", "tile"))
+    probe, member = F.col("as_probe"), F.col("as_member")
+    shapes = flagged.groupBy("group").agg(
+        F.ceil(F.count_if(probe) / limit).alias("height"),
+        F.ceil(F.count_if(member) / limit).alias("width"),
+    )
+    row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
+    down = F.sequence(column, height * width - 1, width)
+    across = F.sequence(row * width, (row + 1) * width - 1)
+    tiles = F.when(probe & member, F.array_union(down, across)).when(probe, across)
+    return (
+        join_lookup(flagged, shapes.where(height * width > 0), ["group"])
+        .withColumn("tile", F.explode(tiles.when(member, down)))
+        .withColumn("as_probe", probe & (tile - tile % width == row * width))
+        .withColumn("as_member", member & (tile % width == column))
+        .drop("height", "width")
+    )
+
+
 def gather_tiles(tiled: DataFrame) -> DataFrame:
     """One row per tile, with its rows as the list `members`."""
     members = F.collect_list(F.struct("*")).alias("members")

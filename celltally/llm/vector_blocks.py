@@ -61,36 +61,58 @@ class Descent:
             yield pa.record_batch({"src": src, "dst": dst, "cosine": cosine})
 
     def count_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the links between a tile's probes and members at both ends, and list none."""
+        """Count the links between a tile's probes and its members, who are of one crowd.
+
+        Members count all of them. So a probe of that crowd adds only its links with the core, which
+        never probes, and a saturated visitor adds none, being a member in its own crowd's tiles.
+        """
         for members, tiles in _groups(batches):
             node, copies = columns(members, "node", "copies")
-            probe, as_probe, as_member = columns(members, "probe", "as_probe", "as_member")
-            links = np.zeros(len(members), np.int64)
+            visitor, in_core, saturated = columns(members, "visitor", "in_core", "saturated")
+            as_probe, as_member = columns(members, "as_probe", "as_member")
+            links, met = np.zeros(len(members), np.int64), np.zeros(len(members), bool)
             for rows, vectors in tiles:
                 left, right = np.flatnonzero(as_probe[rows]), np.flatnonzero(as_member[rows])
                 linked = vectors[left] @ vectors[right].T >= self.threshold
                 left, right = left + rows.start, right + rows.start
                 linked &= node[left, None] != node[right]
-                links[left] += linked @ copies[right]
-                links[right] += (copies[left] @ linked) * ~probe[right]
-            yield pa.record_batch({"node": node, "links": links})
+                links[right] += copies[left] @ linked
+                links[left] += (linked @ copies[right]) * ~saturated[left]
+                links[left] += (linked @ (copies[right] * in_core[right])) * ~visitor[left]
+                met[left] = linked.any(axis=1)
+            counted = members.select(["group", "node", "visitor"])
+            yield counted.append_column("links", pa.array(links)).filter(met | (links > 0))
 
     def count_true_links(
         self, sample: pa.Table, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """Count by brute force the links of the sampled nodes among these."""
+        """Count by brute force with how many of these nodes, and rows, each sampled one links."""
         queries = defaultdict(list)
-        for space, ids, vectors in _by_space(iter(sample.combine_chunks().to_batches())):
-            queries[space].append((ids, vectors))
-        for space, ids, vectors in _by_space(batches):
+        for space, block, vectors in _by_space(iter(sample.combine_chunks().to_batches())):
+            queries[space].append((block["node"].to_numpy(), vectors))
+        for space, block, vectors in _by_space(batches):
+            ids, copies = columns(block, "node", "copies")
             for asking, wanted in queries[space]:
                 linked = (wanted @ vectors.T >= self.threshold) & (asking[:, None] != ids)
-                yield pa.record_batch({"node": asking, "links": linked.sum(axis=1)})
+                due = {"due": linked.sum(axis=1), "due_rows": linked @ copies}
+                yield pa.record_batch({"src": asking, **due})
+
+
+def pairs_over_bar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each probe of a tile, as `group`, with the members whose cosine reaches the probe's `bar`."""
+    for members, tiles in _groups(batches):
+        node, bar, as_probe, as_member = columns(members, "node", "bar", "as_probe", "as_member")
+        for rows, vectors in tiles:
+            left, right = np.flatnonzero(as_probe[rows]), np.flatnonzero(as_member[rows])
+            row, column = np.nonzero(vectors[left] @ vectors[right].T >= bar[rows][left, None])
+            ids = node[rows]
+            yield pa.record_batch({"group": ids[left[row]], "node": ids[right[column]]})
 
 
 def hyperplane_codes(trees: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node and tree, on which sides of the tree's random hyperplanes its vector lies."""
-    for _, ids, vectors in _by_space(batches, "dimensions"):
+    for _, block, vectors in _by_space(batches, "dimensions"):
+        ids = block["node"].to_numpy()
         for tree in trees:
             planes = np.random.default_rng(tree).standard_normal((vectors.shape[1], _CODE_BITS))
             code = (vectors @ planes > 0) @ (1 << np.arange(_CODE_BITS))
@@ -105,7 +127,7 @@ def _unit_rows(values: np.ndarray, count: int) -> np.ndarray:
 
 def _by_space(
     batches: Iterator[pa.RecordBatch], key: str = "space"
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
     """Blocks of nodes that agree in a key, with their unit vectors."""
     for batch in batches:
         ordered = batch.sort_by(key)
@@ -114,7 +136,7 @@ def _by_space(
             for at in range(start, start + count, _VECTORS_AT_ONCE):
                 block = ordered[at : min(at + _VECTORS_AT_ONCE, start + count)]
                 vectors = _unit_rows(block["vector"].flatten().to_numpy(), len(block))
-                yield value, block["node"].to_numpy(), vectors
+                yield value, block, vectors
 
 
 def _groups(

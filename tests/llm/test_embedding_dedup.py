@@ -29,6 +29,11 @@ def every_pair(rows: list[tuple]) -> list[tuple]:
     return [(row[0], n, name, row[0] == name) for row, n, name in zip(rows, linked.sum(1), names)]
 
 
+def pairs_at(cosine: float, count: int, rng: np.random.Generator) -> np.ndarray:
+    planes = np.linalg.qr(rng.standard_normal((count, 64, 2))).Q
+    return np.vstack([planes @ [1, 0], planes @ [cosine, np.sqrt(1 - cosine**2)]])
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other():
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 0.0], [1.0, None, 0.0]]
@@ -62,6 +67,15 @@ def test_groups_larger_than_any_list_are_counted_exactly(monkeypatch):
     assert bag(similar_vectors(embeddings(rows)), *RESULT) == bag(every_pair(rows))
 
 
+def test_saturated_groups_that_share_no_leaf_are_linked(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_TILE_VECTORS", 12)
+    rng = np.random.default_rng(2)
+    vectors = pairs_at(0.94, 8, rng).repeat(40, axis=0) + 1e-5 * rng.standard_normal((640, 64))
+    rows = numbered(np.vstack([vectors, vectors[::50]]))
+    found = similar_vectors(embeddings(rows), descent=Descent(trees=1, leaf_size=32))
+    assert bag(found, *RESULT, "audited_recall") == bag((*row, 1.0) for row in every_pair(rows))
+
+
 def test_the_descent_finds_what_poor_seeds_miss_and_the_audit_tells():
     rows = numbered(np.random.default_rng(1).standard_normal((1500, 6)))
     due = sum(n_links for _, n_links, *_ in every_pair(rows))
