@@ -40,6 +40,7 @@ def similar_vectors(
 
     Every input row gives one row: `vec_id`, its `n_links` to other rows, the smallest id of its
     group as `component_id`, whether that is its own (`kept`), and the search's `audited_recall`.
+    Saturated nodes and the others are audited apart, and the lower recall is given.
 
     Rows are compared only if their vectors are equally long and their `within` column is equal and
     not null. A vector that is null or zero, or has a null or non-finite part, links with nothing.
@@ -64,9 +65,11 @@ def similar_vectors(
     grouped = nodes.drop("vector").withColumn("group", F.col("node"))
     grouped = materialize(relabel(grouped, component_leaders(bridges), "group"))
     counts, bridges = _link_counts(nodes, grouped, lists, descent)
+    recall = _final_recall(counts, truth)
     if bridges is not None:
         grouped = materialize(relabel(grouped, component_leaders(bridges), "group"))
-    recall = _final_recall(counts, truth)
+        crowd = nodes.join(_saturated(lists, descent), "node")
+        recall = min(recall, _final_recall(counts, _true_links(nodes, crowd, descent)))
     if recall < descent.recall:
         warnings.warn(f"the audited recall is only {recall:.3f}; allow more passes or trees")
 
@@ -87,12 +90,16 @@ def similar_vectors(
 
 
 def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The final neighbour lists, edges that connect all the links seen, and the audit's truth."""
-    truth = _true_links(nodes, descent)
+    """The final neighbour lists, edges that connect all the links seen, and the audit's truth.
+
+    Only lists with room decide when to stop. Saturated ones have nothing to gain from a pass, and
+    one large group of them would outweigh all that is still to be found.
+    """
     proposals = _compare(_leaves(nodes, descent, 0), nodes.withColumn("bar", F.lit(_OPEN)), descent)
     lists = _best_of(proposals.withColumn("new", F.lit(True)), descent)
     seen = [proposals]
-    links, recall = _audit(lists, truth, descent)
+    truth = _true_links(nodes, nodes.join(_saturated(lists, descent), "node", "anti"), descent)
+    _, recall = _audit(lists, truth, descent)
     for number in range(1, descent.max_passes + 1):
         groups = _neighbourhoods(lists, descent)
         if recall < descent.recall:
@@ -100,8 +107,11 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
         seen.append(_compare(groups, _with_bars(nodes, lists, descent), descent))
         known = lists.select("src", "dst", "cosine", F.lit(False).alias("new"))
         lists = _best_of(known.union(seen[-1].withColumn("new", F.lit(True))), descent)
-        before, (links, recall) = links, _audit(lists, truth, descent)
-        if recall >= descent.recall and links - before <= descent.tolerance * links:
+        full = _saturated(lists, descent)
+        if not full.join(F.broadcast(truth), F.col("node") == F.col("src"), "semi").isEmpty():
+            truth = _true_links(nodes, nodes.join(full, "node", "anti"), descent)
+        growth, recall = _audit(lists, truth, descent)
+        if recall >= descent.recall and growth <= descent.tolerance:
             break
     bridges = reduce(DataFrame.union, seen).where("cosine IS NULL").select("src", "dst")
     return lists, bridges, truth
@@ -174,26 +184,26 @@ def _best_of(entries: DataFrame, descent: Descent) -> DataFrame:
     )
 
 
-def _true_links(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """With how many nodes (`due`) and rows a sample of the nodes is really linked, if with any."""
+def _true_links(nodes: DataFrame, pool: DataFrame, descent: Descent) -> DataFrame:
+    """With how many nodes (`due`) and rows a sample of the pool is really linked, if with any."""
     vectors = nodes.select("space", "node", "copies", "vector")
-    sample = nodes.orderBy("draw").limit(descent.audit_size).select(*vectors.columns).toArrow()
+    sample = pool.orderBy("draw").limit(descent.audit_size).select(*vectors.columns).toArrow()
     schema = "src long, due long, due_rows long"
     counts = map_batches(vectors, partial(descent.count_true_links, sample), schema)
     totals = counts.where("due > 0").groupBy("src").sum("due", "due_rows")
     return materialize(totals.toDF(*counts.columns))
 
 
-def _audit(lists: DataFrame, truth: DataFrame, descent: Descent) -> tuple[int, float]:
-    """The links in all lists, and the mean share that sampled lists have of those they could hold.
+def _audit(lists: DataFrame, truth: DataFrame, descent: Descent) -> tuple[float, float]:
+    """Of the lists with room: the share of links that are new, and the sampled ones' mean recall.
 
     The truth has at most one row per sampled node, which bounds its broadcast.
     """
-    share = F.when(F.col("due") > 0, F.col("links") / F.least("due", F.lit(descent.max_neighbours)))
-    heads = lists.where("rank = 1").join(F.broadcast(truth), "src", "left")
-    links, found = heads.agg(sum_or_zero("links"), sum_or_zero(share)).first()
+    listed = _listed_links(lists, descent).join(F.broadcast(truth), "src", "left")
+    totals = listed.agg(F.count("*"), F.count_if("new"), sum_or_zero(1 / F.col("due")))
+    links, new, found = totals.first()
     audited = truth.count()
-    return links, round(found / audited, 6) if audited else 1.0
+    return new / max(links, 1), round(found / audited, 6) if audited else 1.0
 
 
 def _final_recall(counts: DataFrame, truth: DataFrame) -> float:
@@ -210,6 +220,12 @@ def _saturated(lists: DataFrame, descent: Descent) -> DataFrame:
     return lists.where(is_full & (F.col("rank") == 1)).select(F.col("src").alias("node"))
 
 
+def _listed_links(lists: DataFrame, descent: Descent) -> DataFrame:
+    """The links in the lists that are not saturated."""
+    has_room = F.col("links") < descent.max_neighbours
+    return lists.where(has_room & (F.col("cosine") >= descent.threshold))
+
+
 def _link_counts(
     nodes: DataFrame, grouped: DataFrame, lists: DataFrame, descent: Descent
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -219,8 +235,7 @@ def _link_counts(
     """
     full = _saturated(lists, descent)
     others = grouped.join(full, "node", "anti").select(F.col("node").alias("dst"), "copies")
-    has_room = F.col("links") < descent.max_neighbours
-    listed = lists.where(has_room & (F.col("cosine") >= descent.threshold)).select("src", "dst")
+    listed = _listed_links(lists, descent).select("src", "dst")
     among_others = materialize(both_ways(join_salted(listed, others, ["dst"])).distinct())
     counts = join_salted(among_others, others, ["dst"]).selectExpr("src AS node", "copies AS links")
     bridges = None

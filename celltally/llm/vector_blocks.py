@@ -21,6 +21,7 @@ class Descent:
     up to `max_neighbours`. It is seeded from `trees` random partitions into leaves of about
     `leaf_size`. The descent ends once a pass adds less than `tolerance` to the links and the recall
     on `audit_size` vectors reaches `recall`. Until it does, each pass gets fresh trees too.
+    Both tests look only at the lists that hold fewer than `max_neighbours` links.
     """
 
     threshold: float = 0.93

@@ -76,6 +76,15 @@ def test_saturated_groups_that_share_no_leaf_are_linked(monkeypatch):
     assert bag(found, *RESULT, "audited_recall") == bag((*row, 1.0) for row in every_pair(rows))
 
 
+def test_a_large_group_does_not_end_the_search_for_pairs_near_the_threshold():
+    rng = np.random.default_rng(3)
+    crowd = rng.standard_normal(64) + 1e-4 * rng.standard_normal((2000, 64))
+    rows = numbered(np.vstack([pairs_at(0.935, 30, rng), rng.standard_normal((3000, 64)), crowd]))
+    expected = every_pair(rows[:3060]) + [(n, 1999, 3060, n == 3060) for n in range(3060, 5060)]
+    found = similar_vectors(embeddings(rows), descent=Descent(trees=3, leaf_size=16))
+    assert bag(found, *RESULT) == bag(expected)
+
+
 def test_the_descent_finds_what_poor_seeds_miss_and_the_audit_tells():
     rows = numbered(np.random.default_rng(1).standard_normal((1500, 6)))
     due = sum(n_links for _, n_links, *_ in every_pair(rows))
