@@ -8,7 +8,6 @@ decoding finds the path through them that is likeliest under a character model o
 import math
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.llm.arrays import as_lists, text_groups
+from celltally.llm.arrays import as_lists, offsets_of, text_groups
 from celltally.llm.corpus import doc_id, whole_text
 from celltally.llm.tasks import map_batches
 
@@ -71,13 +70,29 @@ _SPACE_BETWEEN_SINGLES = r"\s(?<=(?<!\S)\S\s)\s*+(?=\S\p{Punct}*+(?!\S))"
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """How often runs of up to five characters occur in lower-case words, set between spaces."""
-
-    counts: dict[str, int]
+    """How often runs of up to five characters occur in lower-case words, set between spaces.
+
+    Every run is kept, in flat arrays. For each of the sorted `contexts`, the `letters` that follow
+    it and their `counts` lie between two `offsets`.
+    """
+
+    contexts: np.ndarray
+    offsets: np.ndarray
+    letters: str
+    counts: np.ndarray
+
+    def following(self, context: str) -> tuple[str, list[int], int]:
+        """The letters seen after a context, how often each was, and how often any."""
+        at = self.contexts.searchsorted(np.array(context, self.contexts.dtype))
+        if at == len(self.contexts) or self.contexts[at] != context:
+            return "", [], 0
+        start, end = self.offsets[at : at + 2].tolist()
+        counts = self.counts[start:end].tolist()
+        return self.letters[start:end], counts, sum(counts)
 
     def restore(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each `text`, as `tokenisable_text` gives it, by its plain lower-case words."""
-        decoder = _Decoder(self.counts)
+        decoder = _Decoder(self)
         for slices in text_groups(batches):
             tokens, token_offsets = zip(*(_tokens(rows["text"]) for rows in slices))
             tokens = pa.chunked_array(tokens).dictionary_encode().combine_chunks()
@@ -104,11 +119,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class _Decoder:
-    def __init__(self, counts: dict[str, int]):
-        self._counts = counts
-        self._continuations = Counter()
-        for gram, count in counts.items():
-            self._continuations[gram[:-1]] += count
+    def __init__(self, model: CharacterModel):
+        self._following = lru_cache(_REMEMBERED)(model.following)
         self._advance = lru_cache(_REMEMBERED)(self._advance_afresh)
         self._readings = lru_cache(_REMEMBERED)(_readings_of)
 
@@ -156,9 +168,9 @@ class _Decoder:
             if letter != " " or context != " ":
                 probability = _UNSEEN_CHARACTER
                 for start in range(len(context), -1, -1):
-                    recent = context[start:]
-                    seen = self._counts.get(recent + letter, 0) + _SMOOTHING * probability
-                    probability = seen / (self._continuations[recent] + _SMOOTHING)
+                    known, counts, total = self._following(context[start:])
+                    seen = counts[at] if (at := known.find(letter)) >= 0 else 0
+                    probability = (seen + _SMOOTHING * probability) / (total + _SMOOTHING)
                 gain += math.log(probability)
                 context = " " if letter == " " else (context + letter)[1 - _ORDER :]
         return context, gain
@@ -189,8 +201,8 @@ def _readings_of(run: str) -> list[tuple[str, float]]:
     return readings
 
 
-def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel:
-    """Count character runs in all documents. The `max_grams` most frequent make up the model."""
+def fit_character_model(docs: DataFrame) -> CharacterModel:
+    """Count all character runs in all documents."""
     tokens = map_batches(docs.select(whole_text()), _count_tokens, "values string, counts long")
     found = F.explode(F.regexp_extract_all("values", F.lit(r"[\p{L}\p{M}]{1,100}"), 0))
     words = tokens.withColumn("word", found).groupBy("word").agg(F.sum("counts").alias("count"))
@@ -205,7 +217,20 @@ def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterM
         .groupBy(F.right("gram", "length").alias("gram"))
         .agg(F.sum("count").alias("count"))
     )
-    return CharacterModel(dict(grams.orderBy(F.desc("count"), "gram").limit(max_grams).collect()))
+    follower = F.struct(F.right("gram", F.lit(1)).alias("letter"), "count")
+    table = (
+        grams.groupBy(F.left("gram", F.length("gram") - 1).alias("context"))
+        .agg(F.collect_list(follower).alias("next"))
+        .select("context", F.array_join("next.letter", "").alias("letters"), "next.count")
+        .toArrow()
+        .sort_by("context")
+    )
+    return CharacterModel(
+        table["context"].to_numpy().astype(f"U{_ORDER - 1}"),
+        offsets_of(pc.list_value_length(table["count"]).to_numpy()),
+        "".join(table["letters"].to_pylist()),
+        pc.list_flatten(table["count"]).to_numpy(),
+    )
 
 
 def tokenisable_text() -> Column:

@@ -1,11 +1,12 @@
 """The insults and their disguised spellings here are made up for the tests."""
 
 import zlib
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from celltally.llm.deobfuscation import deobfuscate
+from celltally.llm.deobfuscation import deobfuscate, fit_character_model
 from celltally.llm.toxicity import fit_toxicity, score_toxicity, toxicity_scores
 from tests.llm.support import documents, edited, numbered, odd_rows, prose, write_corpus
 from tests.support.rows import bag, frame, tuples
@@ -56,6 +57,14 @@ def test_disguised_words_are_restored_and_plain_ones_left_alone(model):
     assert [text for _, text in restored] == list(cases.values())
 
 
+def test_a_rare_word_is_restored_among_many_commoner_runs_of_another_script():
+    random, script = Random(0), [chr(0x4E00 + n) for n in range(500)]
+    commoner = ["".join(random.choices(script, k=20)) for _ in range(4000)]
+    corpus = documents(numbered([[*commoner, "idiot"]] * 5 + [commoner] * 6))
+    restored = deobfuscate(documents(numbered(["1d10t"])), fit_character_model(corpus))
+    assert tuples(restored, "text") == [("idiot",)]
+
+
 def test_one_disguised_insult_at_the_end_of_a_long_text_is_caught(model):
     assert set(predictions(model, ([*prose(5, 20_000), each] for each in DISGUISES))) == {1}
 
