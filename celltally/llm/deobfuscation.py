@@ -128,8 +128,8 @@ class _Decoder:
         """The words that a token most likely stands for, each followed by a space."""
         if token.isalpha() and not _REPEAT.search(token):
             return token + " "
-        if token.isdigit():
-            return ""
+        if (digits := token.replace("_", "")).isdigit():
+            return self._read_digits(digits)
         # For each context of the character model, the best score and the trail that leads there.
         paths = {" ": (0.0, None)}
         for plain, _, run, _ in _STEPS.findall(token + " "):
@@ -141,20 +141,43 @@ class _Decoder:
                 paths = {(context + plain)[1 - _ORDER :]: (score, (trail, plain))}
             elif run:
                 paths = self._extend(paths, run)
-        parts, trail = [], paths[" "][1]
-        while trail:
-            trail, letters = trail
-            parts.append(letters)
-        return "".join(word + " " for word in "".join(reversed(parts)).split())
+        return _words_of(paths[" "][1])
 
     def close(self) -> None:
         """Free the model now: its cache refers back to it, and so would outlast the task."""
         del self._advance
 
-    def _extend(self, paths: dict[str, tuple], run: str) -> dict[str, tuple]:
+    def _read_digits(self, digits: str) -> str:
+        """The word that digits spell, or nothing if they are likelier a number.
+
+        Dropping a whole token costs nothing in the lattice, and would beat any word. So the digits
+        are all read as letters, along runs that the corpus has, and the best path must beat the
+        price of as many unseen characters.
+        """
+        paths = {" ": (0.0, None)}
+        for plain, _, run, _ in _STEPS.findall(digits + " "):
+            if plain or not (paths := self._extend(paths, run, known_only=True)):
+                return ""
+        score, trail = paths[" "]
+        return _words_of(trail) if score > len(digits) * math.log(_UNSEEN_CHARACTER) else ""
+
+    def _is_known(self, context: str, letters: str) -> bool:
+        for letter in letters:
+            if letter not in self._following(context)[0]:
+                return False
+            context = (context + letter)[1 - _ORDER :]
+        return True
+
+    def _extend(
+        self, paths: dict[str, tuple], run: str, known_only: bool = False
+    ) -> dict[str, tuple]:
         following = {}
         for letters, price in self._readings(run):
+            if known_only and run != " " and not letters.isalpha():
+                continue
             for context, (score, trail) in paths.items():
+                if known_only and not self._is_known(context, letters):
+                    continue
                 state, gain = self._advance(context, letters)
                 total = score + price + gain
                 if state not in following or total > following[state][0]:
@@ -176,6 +199,14 @@ class _Decoder:
         return context, gain
 
 
+def _words_of(trail: tuple | None) -> str:
+    parts = []
+    while trail:
+        trail, letters = trail
+        parts.append(letters)
+    return "".join(word + " " for word in "".join(reversed(parts)).split())
+
+
 def _beam(paths: dict[str, tuple]) -> dict[str, tuple]:
     leading = sorted(paths.items(), key=lambda path: -path[1][0])[:_BEAM_WIDTH]
     floor = leading[0][1][0] - _BEAM_MARGIN

@@ -65,6 +65,17 @@ def test_a_rare_word_is_restored_among_many_commoner_runs_of_another_script():
     assert tuples(restored, "text") == [("idiot",)]
 
 
+def test_a_word_written_wholly_in_digits_is_caught_and_numbers_are_dropped():
+    texts = ["7007", "7 0 0 7", "700007.", "2022 1234567890 ²٣"]
+    corpus, labels = zip(*labelled_texts())
+    corpus = [["toot" if word == "loser" else word for word in words] for words in corpus]
+    labels = frame("doc_id long, label int", enumerate(labels))
+    model = fit_toxicity(documents(numbered(corpus)), labels)
+    restored = sorted(tuples(deobfuscate(documents(numbered(texts)), model.characters)))
+    assert [text for _, text in restored] == ["toot", "toot", "toot", ""]
+    assert predictions(model, texts) == [1, 1, 1, 0]
+
+
 def test_one_disguised_insult_at_the_end_of_a_long_text_is_caught(model):
     assert set(predictions(model, ([*prose(5, 20_000), each] for each in DISGUISES))) == {1}
 
