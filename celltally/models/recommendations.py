@@ -10,19 +10,16 @@ from celltally.functions.time import utc_date
 from celltally.models.training import DEFAULT_CUTOFF
 from celltally.operators.joins import join_lookup
 from celltally.operators.ordered import GlobalOrder
+from celltally.session import shuffle_partitions
 from celltally.sources.snapshot import read_records
 from celltally.storage.workspace import materialize
 
-# A user's taste is read from so many favourite apps, and each app points to so many others.
-_FAVOURITES = 10
-_RELATED = 100
-
 
 def recommend_apps(records: DataFrame, cutoff: date = DEFAULT_CUTOFF, places: int = 5) -> DataFrame:
     """Rank for each user the apps unused before `cutoff`, and tell which were `adopted` after it.
 
-    An app scores by how much it is used by those who share the user's favourites. The most widely
-    used apps fill any places that are left.
+    An app scores by how much it is used by those who share the user's apps, each weighted by its
+    share of the user's taste. The most widely used apps fill any places that are left.
     """
     is_past = utc_date() < F.lit(cutoff)
     usage = materialize(
@@ -34,11 +31,12 @@ def recommend_apps(records: DataFrame, cutoff: date = DEFAULT_CUTOFF, places: in
     users = past.groupBy("id").agg(F.sum("weight").alias("total"), F.count("*").alias("used_apps"))
     share = (F.col("weight") / F.col("total")).alias("share")
     tastes = materialize(past.join(users, "id").select("id", "app", share))
-    favourites = materialize(_leading(tastes, "id", "share", _FAVOURITES))
-    favourites = favourites.toDF("id", "liked", "liking")
+    likes = tastes.toDF("id", "liked", "liking")
 
-    related = materialize(_related_apps(favourites, tastes))
-    suggested = join_lookup(favourites, related, ["liked"])
+    related = materialize(_related_apps(likes, tastes))
+    partitions = shuffle_partitions(records.sparkSession)
+    # With each user's rows together, the scores are summed before they are shuffled.
+    suggested = join_lookup(likes.repartition(partitions, "id"), related, ["liked"])
     scored = suggested.select("id", "app", (F.col("liking") * F.col("affinity")).alias("score"))
     best_first = Window.partitionBy("id").orderBy(F.desc("score"), F.asc_nulls_last("rank"), "app")
     return (
@@ -55,18 +53,17 @@ def recommend_apps(records: DataFrame, cutoff: date = DEFAULT_CUTOFF, places: in
     )
 
 
-def _related_apps(favourites: DataFrame, tastes: DataFrame) -> DataFrame:
+def _related_apps(likes: DataFrame, tastes: DataFrame) -> DataFrame:
     """The mean share of an `app` among those who like another, drawn to zero where they are few."""
-    fans = favourites.groupBy("liked").agg((F.sum("liking") + 0.5).alias("fans"))
-    affinities = (
-        favourites.join(tastes, "id")
+    fans = likes.groupBy("liked").agg((F.sum("liking") + 0.5).alias("fans"))
+    return (
+        likes.join(tastes, "id")
         .where("liked != app")
         .groupBy("liked", "app")
         .agg(F.sum(F.col("liking") * F.col("share")).alias("together"))
         .join(fans, "liked")
         .select("liked", "app", (F.col("together") / F.col("fans")).alias("affinity"))
     )
-    return _leading(affinities, "liked", "affinity", _RELATED)
 
 
 def _popular_apps(tastes: DataFrame, users: DataFrame, places: int) -> DataFrame:
@@ -77,11 +74,6 @@ def _popular_apps(tastes: DataFrame, users: DataFrame, places: int) -> DataFrame
     return join_lookup(users.select("id", ranks), ranked, ["rank"])
 
 
-def _leading(rows: DataFrame, owner: str, value: str, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(owner).orderBy(F.desc(value), "app"))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
 def app_recommendations(spark: SparkSession, snapshot: str) -> DataFrame:
     """Five new apps for each user of the archive, beside whether the user did take them up."""
     return recommend_apps(read_records(spark, snapshot))

@@ -212,6 +212,16 @@ def test_recommendations_are_new_to_the_user_and_beat_the_popular_apps(spark, sa
     assert len(pairs & later) >= 1.2 * baseline
 
 
+@pytest.mark.parametrize("owned, shared", [(105, slice(None)), (11, slice(10, None))])
+def test_every_app_of_a_heavy_user_points_to_all_its_related_apps(owned, shared):
+    apps = [f"app{n:03}" for n in range(owned)]
+    heavy = [record("10:00", app=app) for app in apps]
+    alike = [record("10:00", id="u2", app=app) for app in [*apps[shared], "niche"]]
+    unlike = [record("10:00", id=f"u{n}", app="popular") for n in range(3, 6)]
+    found = recommend_apps(archived(*heavy, *alike, *unlike)).where("id = 'u1'")
+    assert sorted(tuples(found, "place", "app")) == [(1, "niche"), (2, "popular")]
+
+
 def test_recommendations_ignore_the_future_and_stop_when_no_app_is_left():
     past = [record("10:00"), record("10:00", app="video"), record("10:00", id="u2", app="maps")]
     later = [record("2022-10-24", app=app) for app in ("maps", "new")]
