@@ -10,10 +10,12 @@ from celltally.functions.time import utc_date
 from celltally.models.training import DEFAULT_CUTOFF
 from celltally.operators.joins import join_lookup
 from celltally.operators.ordered import GlobalOrder
-from celltally.session import shuffle_partitions
 from celltally.sources.snapshot import read_records
 from celltally.storage.workspace import materialize
 
+# One task scores about this many users at most.
+_BLOCK_USERS = 2000
+
 
 def recommend_apps(records: DataFrame, cutoff: date = DEFAULT_CUTOFF, places: int = 5) -> DataFrame:
     """Rank for each user the apps unused before `cutoff`, and tell which were `adopted` after it.
@@ -28,23 +30,22 @@ def recommend_apps(records: DataFrame, cutoff: date = DEFAULT_CUTOFF, places: in
         .agg(F.log1p(F.count_if(is_past)).alias("weight"), F.bool_or(~is_past).alias("adopted"))
     )
     past = usage.where("weight > 0")
-    users = past.groupBy("id").agg(F.sum("weight").alias("total"), F.count("*").alias("used_apps"))
+    users = materialize(
+        past.groupBy("id").agg(F.sum("weight").alias("total"), F.count("*").alias("used_apps"))
+    )
     share = (F.col("weight") / F.col("total")).alias("share")
     tastes = materialize(past.join(users, "id").select("id", "app", share))
     likes = tastes.toDF("id", "liked", "liking")
 
     related = materialize(_related_apps(likes, tastes))
-    partitions = shuffle_partitions(records.sparkSession)
-    # With each user's rows together, the scores are summed before they are shuffled.
-    suggested = join_lookup(likes.repartition(partitions, "id"), related, ["liked"])
-    scored = suggested.select("id", "app", (F.col("liking") * F.col("affinity")).alias("score"))
-    best_first = Window.partitionBy("id").orderBy(F.desc("score"), F.asc_nulls_last("rank"), "app")
+    known = usage.unionByName(_popular_apps(tastes, users, places), allowMissingColumns=True)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, users.count() // _BLOCK_USERS + 1)
+    by_user = Window.partitionBy("id", "block")
+    best_first = by_user.orderBy(F.desc("score"), F.asc_nulls_last("rank"), "app")
     return (
-        scored.unionByName(_popular_apps(tastes, users, places), allowMissingColumns=True)
-        .groupBy("id", "app")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.min("rank").alias("rank"))
-        .join(usage, ["id", "app"], "left")
-        .where(or_zero("weight") == 0)
+        _scores(likes, related, known, blocks)
+        .where((or_zero("weight") == 0) & (present("score") | present("rank")))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .join(users, "id")
@@ -53,6 +54,32 @@ def recommend_apps(records: DataFrame, cutoff: date = DEFAULT_CUTOFF, places: in
     )
 
 
+def _scores(likes: DataFrame, related: DataFrame, known: DataFrame, blocks: int) -> DataFrame:
+    """Each user's `score` for every related app, merged with what is `known` of users and apps.
+
+    There are about as many scores as users times apps, so they are never shuffled. An app's list
+    of related apps travels once to each `block` of users, and is multiplied out only there.
+    """
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
+    fans = F.collect_list(F.struct(F.col("id").alias("fan"), "liking")).alias("fans")
+    others = F.collect_list(F.struct(F.col("app").alias("other"), "affinity")).alias("others")
+    return (
+        likes.groupBy(block, "liked")
+        .agg(fans)
+        .join(related.groupBy("liked").agg(others).hint("merge"), "liked")
+        .unionByName(known.select("*", block), allowMissingColumns=True)
+        .repartitionById(blocks, "block")
+        .select("*", F.inline_outer("fans"))
+        .select("*", F.inline_outer("others"))
+        .withColumns({"id": F.coalesce("id", "fan"), "app": F.coalesce("app", "other")})
+        .groupBy("id", "block", "app")
+        .agg(
+            F.round(F.sum(F.col("liking") * F.col("affinity")), 12).alias("score"),
+            *(F.max(name).alias(name) for name in ("rank", "weight", "adopted")),
+        )
+    )
+
+
 def _related_apps(likes: DataFrame, tastes: DataFrame) -> DataFrame:
     """The mean share of an `app` among those who like another, drawn to zero where they are few."""
     fans = likes.groupBy("liked").agg((F.sum("liking") + 0.5).alias("fans"))
