@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.functions.columns import present
+from celltally.functions.columns import present, sum_or_zero
 from celltally.functions.time import DAY, MINUTE, hour_of_day, hour_start, slot, utc_date
-from celltally.operators.joins import join_lookup, join_salted
+from celltally.operators.joins import join_lookup
 from celltally.operators.movement import SIGHTING
+from celltally.operators.ordered import GlobalOrder
+from celltally.session import shuffle_partitions
 from celltally.sources.snapshot import read_records
 from celltally.storage.workspace import materialize
 
@@ -15,7 +17,14 @@ _WORK_HOURS = (9, 16)
 _HOME_HOURS = (19, 6)
 _FRIDAY = 4
 
-_CELL = ["antenna_id", "window"]
+# A span has as many windows as a long has bits.
+_SPAN_WINDOWS = 64
+
+# An antenna can be a hub once it has had more ids than this in one window.
+_HUB_CROWD = 1000
+
+# One task sums about this many meetings.
+_BLOCK_MEETINGS = 1_000_000
 
 
 def commuters(records: DataFrame) -> DataFrame:
@@ -51,51 +60,148 @@ def companions(records: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     """The pairs of ids that share a window at two antennas or more, and on two days or more.
 
     Such a pair meets somewhere other than at the most crowded antenna of both. So two ids for which
-    an antenna is that are not paired there, which spares a hub the square of its visitors; their
-    meetings at it are looked up afterwards, for the pairs found elsewhere.
+    a hub is that are not paired there, which spares it the square of its visitors; their meetings
+    at it are looked up afterwards, for the pairs found elsewhere. Ids and antennas are numbers
+    until the pairs are known.
     """
-    timed = records.where(present(*SIGHTING)).withColumn("window", slot("timestamp", seconds))
-    seen = materialize(timed.select("id", *_CELL).distinct())
-    crowding = seen.groupBy(*_CELL).count().groupBy("antenna_id").agg(F.max("count").alias("crowd"))
-    people = materialize(
-        join_lookup(seen, materialize(crowding), ["antenna_id"])
-        .groupBy("id")
+    stays = _stays(records, seconds)
+    people = _people(stays)
+    visits = join_lookup(stays, people.select("id", "person", "hub"))
+    at_hub = F.col("antenna").eqNullSafe(F.col("hub")).alias("at_hub")
+    presences = _by_window(visits.select("person", "antenna", "span", "windows", at_hub), "antenna")
+
+    keep_meeting = (F.col("antennas") >= 2) & (F.size("days") >= 2)
+    have_hubs = F.col("other") > people.where(F.isnull("hub")).count()
+    pairs = materialize(_meetings(presences, seconds).where(keep_meeting | have_hubs))
+    if not pairs.where(have_hubs).isEmpty():
+        completed = _add_hub_meetings(pairs.where(have_hubs), presences, seconds)
+        pairs = pairs.where(~have_hubs).union(materialize(completed.where(keep_meeting)))
+
+    names = people.select("person", "id", "presences")
+    named = join_lookup(pairs, names, ["person"])
+    named = join_lookup(named, names.toDF("other", "other_id", "other_presences"), ["other"])
+    either = F.col("presences") + F.col("other_presences") - F.col("meetings")
+    return named.select(
+        F.least("id", "other_id").alias("id_a"),
+        F.greatest("id", "other_id").alias("id_b"),
+        "meetings",
+        "antennas",
+        F.size("days").cast("long").alias("days"),
+        (F.col("meetings") / either).alias("overlap"),
+    )
+
+
+def _stays(records: DataFrame, seconds: int) -> DataFrame:
+    """The `windows` of each span in which an id was at an antenna, with that one's peak `crowd`."""
+    window = slot("timestamp", seconds)
+    place = F.pmod(window, F.lit(_SPAN_WINDOWS)).cast("int")
+    stays = materialize(
+        records.where(present(*SIGHTING))
+        .groupBy("id", "antenna_id", F.floor(window / _SPAN_WINDOWS).alias("span"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("windows"))
+    )
+    crowds = _by_window(stays.drop("id"), "antenna_id").groupBy("antenna_id", "span", "window")
+    peaks = crowds.count().groupBy("antenna_id").agg(F.max("count").alias("crowd"))
+    antennas = _numbered(peaks, "antenna", "antenna_id")
+    return join_lookup(stays, antennas, ["antenna_id"]).drop("antenna_id")
+
+
+def _people(stays: DataFrame) -> DataFrame:
+    """The ids that move, numbered as `person`: those without a `hub` first, then hub by hub."""
+    busiest = F.max_by("antenna", F.struct("crowd", "antenna"))
+    people = (
+        stays.groupBy("id")
         .agg(
-            F.max_by("antenna_id", F.struct("crowd", "antenna_id")).alias("hub"),
-            F.count("*").alias("presences"),
-            (F.min("antenna_id") != F.max("antenna_id")).alias("moves"),
+            F.max("crowd").alias("crowd"),
+            F.when(F.max("crowd") > _HUB_CROWD, busiest).alias("hub"),
+            F.sum(F.bit_count("windows")).alias("presences"),
+            (F.min("antenna") != F.max("antenna")).alias("moves"),
         )
         .where("moves")
         .drop("moves")
     )
-    visits = materialize(join_lookup(seen, people))
-    at_hub = F.col("antenna_id") == F.col("hub")
-    other = {"id": "other", "hub": "other_hub", "presences": "other_presences"}
-    pair = [*other, *other.values()]
-    away = materialize(
-        join_salted(visits.where(~at_hub), visits.withColumnsRenamed(other), _CELL)
-        .where("id < other OR antenna_id = other_hub")
-        .select(*pair, *_CELL)
+    return _numbered(people, "person", "crowd", "hub", "id")
+
+
+def _numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    in_order = GlobalOrder(rows, *order)
+    number, _ = in_order.running_sum(F.lit(1))
+    return materialize(in_order.rows.select(*rows.columns, number.alias(name)))
+
+
+def _by_window(stays: DataFrame, antenna: str) -> DataFrame:
+    """One row per stay and `window`, with those of one antenna and span in the same task."""
+    return (
+        stays.repartition(shuffle_partitions(stays.sparkSession), antenna, "span")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_SPAN_WINDOWS - 1))))
+        .where(F.getbit("windows", "bit") == 1)
+        .withColumn("window", F.col("span") * _SPAN_WINDOWS + F.col("bit"))
     )
-    candidates = away.where("hub = other_hub").select(*pair).distinct()
-    hub_visits = visits.where(at_hub).select("id", *_CELL)
-    at_their_hub = join_salted(candidates, hub_visits, ["id"]).join(
-        hub_visits.withColumnRenamed("id", "other"), ["other", *_CELL], "left_semi"
+
+
+def _meetings(presences: DataFrame, seconds: int) -> DataFrame:
+    """The meetings of each `person` with each `other` of a lower number, except at a shared hub.
+
+    Meetings grow with the square of a crowd, so they are never shuffled. The roster of an antenna
+    and window travels once to each `block` of people that is on it, and is paired only there.
+    Those who are at their hub have a roster's lowest numbers, and are `skipped` as persons.
+    """
+    rosters = materialize(
+        presences.groupBy("window", "antenna", "span")
+        .agg(
+            F.sort_array(F.collect_list("person")).alias("roster"),
+            F.greatest(F.count_if("at_hub"), F.lit(1)).cast("int").alias("skipped"),
+        )
+        .where(F.size("roster") > F.col("skipped"))
+        .drop("span")
     )
-    meetings, either = F.count("*"), F.max(F.col("presences") + F.col("other_presences"))
+    crowd, skipped = F.size("roster"), F.col("skipped")
+    meetings = rosters.agg(sum_or_zero((crowd**2 - skipped**2) / 2)).first()[0]
+    cores = presences.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, int(meetings / _BLOCK_MEETINGS) + 1)
+    from_last = F.slice(F.reverse("roster"), 1, crowd - skipped)
+    needed = crowd + 1 - F.array_position("blocks", F.col("block")).cast("int")
     return (
-        away.unionByName(at_their_hub)
-        .groupBy(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b"))
+        rosters.withColumn("blocks", F.transform(from_last, lambda it: (it % blocks).cast("int")))
+        .withColumn("block", F.explode(F.array_distinct("blocks")))
+        .select("block", "antenna", "window", skipped, F.slice("roster", 1, needed).alias("roster"))
+        .repartitionById(blocks, "block")
+        .select("*", F.posexplode("roster").alias("place", "person"))
+        .where((F.col("place") >= skipped) & (F.col("person") % blocks == F.col("block")))
+        .withColumn("other", F.explode(F.slice("roster", 1, F.col("place"))))
+        .groupBy("person", "other", "block")
         .agg(
-            meetings.alias("meetings"),
-            F.count_distinct("antenna_id").alias("antennas"),
-            F.count_distinct(F.floor(F.col("window") * seconds / DAY)).alias("days"),
-            (meetings / (either - meetings)).alias("overlap"),
+            F.count("*").alias("meetings"),
+            F.size(F.collect_set("antenna")).cast("long").alias("antennas"),
+            F.collect_set(_day(F.col("window"), seconds)).alias("days"),
         )
-        .where("antennas >= 2 AND days >= 2")
+        .drop("block")
     )
 
 
+def _add_hub_meetings(pairs: DataFrame, presences: DataFrame, seconds: int) -> DataFrame:
+    by_person = presences.where("at_hub").groupBy("person", F.col("antenna").alias("hub"))
+    visits = materialize(by_person.agg(F.collect_list("window").alias("visits")))
+    same_hub = F.col("hub") == F.col("other_hub")
+    shared = F.when(same_hub, F.array_intersect("visits", "other_visits")).otherwise(F.array())
+    figures = {
+        "meetings": F.col("meetings") + F.size("shared"),
+        "antennas": F.col("antennas") + F.least(F.size("shared"), F.lit(1)),
+        "days": F.array_union("days", F.transform("shared", lambda it: _day(it, seconds))),
+    }
+    return (
+        pairs.join(visits, "person")
+        .join(visits.toDF("other", "other_hub", "other_visits"), "other")
+        .withColumn("shared", shared)
+        .withColumns(figures)
+        .select(*pairs.columns)
+    )
+
+
+def _day(window: Column, seconds: int) -> Column:
+    return F.floor(window * seconds / DAY)
+
+
 def commuter_flows(spark: SparkSession, snapshot: str) -> DataFrame:
     """The archive's users by their home and work antenna."""
     return commuters(read_records(spark, snapshot))
