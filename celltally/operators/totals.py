@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions.columns import present
 from celltally.functions.time import DAY, HORIZON, MINUTE, hour_start, shifted, slot, slot_start
+from celltally.operators.joins import join_lookup
 from celltally.operators.users import count_copies
 from celltally.schemas import QUOTA_ALERT, TOTAL
 
@@ -67,19 +68,35 @@ def hourly_totals(records: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def totals_of_sums(sums: DataFrame, users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The `hourly_totals` from `hourly_sums`, where even the busiest user has few rows to join."""
+    """The `hourly_totals` from `hourly_sums`, where even the busiest user has few rows to join.
+
+    Sums that name no antenna and app give the users' totals, and leave `network_totals` to add.
+    """
     known = sums.join(count_copies(users, "email"), "id")
     weighted = known.withColumn("bytes", F.col("bytes") * F.col("copies"))
     return _byte_totals(weighted, "email", "timestamp", *within).select(*TOTAL.names, *within)
 
 
-def _byte_totals(records: DataFrame, user_key: str, *period: Column | str) -> DataFrame:
-    """Bytes per `period` by antenna, by `user_key` and by app, in one aggregation.
+def network_totals(records: DataFrame, unusual: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The `hourly_totals` of antennas and apps, given the records' `unusual_ids`.
+
+    Every other id counts once. So records meet only the exceptions, which can mostly be broadcast
+    when the user table can't, and are summed where they are read.
+    """
+    timed = records.where(present("id", "timestamp")).withColumn("timestamp", hour_start())
+    known = join_lookup(timed, unusual, how="left").fillna({"copies": 1}).where("copies > 0")
+    weighted = known.withColumn("bytes", F.col("bytes") * F.col("copies"))
+    return _byte_totals(weighted, None, "timestamp", *within).select(*TOTAL.names, *within)
+
+
+def _byte_totals(records: DataFrame, user_key: str | None, *period: Column | str) -> DataFrame:
+    """Bytes per `period` by antenna, by `user_key` and by app, as far as the records name them.
 
     One pass serves all three, and its partial sums reduce a hot key to one row per task and period.
     The type is a number until the end, which keeps hash keys, shuffles and streaming state small.
     """
     keys = {ANTENNA_TOTAL: "antenna_id", USER_TOTAL: user_key, APP_TOTAL: "app"}
+    keys = {kind: key for kind, key in keys.items() if key in records.columns}
     return (
         records.select("*", F.posexplode(F.array(*keys.values())).alias("kind", "key"))
         .groupBy(*period, "kind", "key")

@@ -38,6 +38,12 @@ def count_copies(users: DataFrame, *details: str) -> DataFrame:
     return users.where(present("id")).groupBy("id", *details).agg(F.count("*").alias("copies"))
 
 
+def unusual_ids(records: DataFrame, users: DataFrame) -> DataFrame:
+    """The records' ids that have no user row or several, with that number as `copies`."""
+    counted = known_ids(records).join(count_copies(users), "id", "left")
+    return counted.fillna({"copies": 0}).where("copies != 1")
+
+
 def latest_changes(changes: DataFrame, *within: str) -> DataFrame:
     """Each id's last change by time and then number, or its last for each value of `within`."""
     latest = F.max(F.struct("changed_at", "change_id", "op", *USER_DETAILS)).alias("change")

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from celltally.functions.columns import present, same_values
 from celltally.functions.time import HOUR, MICROS_PER_SECOND, folder_columns, is_misfiled
 from celltally.maintenance.retention import expire_folders
-from celltally.operators.totals import hourly_sums, quota_alerts, totals_of_sums
+from celltally.operators.totals import hourly_sums, network_totals, quota_alerts, totals_of_sums
+from celltally.operators.users import unusual_ids
 from celltally.schemas import FOLDER, RECORD
 from celltally.sources.snapshot import read_records, read_users
 from celltally.storage.archive import Archive
@@ -50,9 +51,17 @@ def run_batch_layer(warehouse: Warehouse, hours: Collection[Folder] | None = Non
     if not found:
         log.warning("the archive has no records for the hours asked for")
         return
-    with cached(warehouse.users()) as users, cached(hourly_sums(records, FOLDER.names)) as sums:
-        _recompute(warehouse, tables.hourly_totals, totals_of_sums, sums, users, found)
-        _recompute(warehouse, tables.alerts, quota_alerts, sums, users, found)
+    by_user = hourly_sums(records.drop("antenna_id", "app"), FOLDER.names).repartition("id")
+    with (
+        cached(warehouse.users()) as users,
+        cached(by_user) as sums,
+        cached(unusual_ids(sums, users)) as unusual,
+    ):
+        totals = totals_of_sums(sums, users, FOLDER.names)
+        totals = totals.union(network_totals(records, unusual, FOLDER.names))
+        alerts = quota_alerts(sums, users, FOLDER.names)
+        _store_hours(warehouse, tables.hourly_totals, totals, totals_of_sums, users, found)
+        _store_hours(warehouse, tables.alerts, alerts, quota_alerts, users, found)
     _update_history(archive, records, found)
 
 
@@ -80,15 +89,18 @@ def backfill_alerts(warehouse: Warehouse, records: DataFrame, users: DataFrame)
     _backfill(warehouse, warehouse.tables.alerts, quota_alerts, records, users)
 
 
-def _recompute(
+def _store_hours(
     warehouse: Warehouse,
     table: Table,
+    rows: DataFrame,
     calculate: _Calculation,
-    sums: DataFrame,
     users: DataFrame,
     hours: Collection[Folder],
 ) -> None:
-    """Replace the rows of the hours, and of those that count some of their records."""
+    """Replace the rows of the hours, and of those that count some of their records.
+
+    Where a backfill has moved records between them, the rows are calculated anew.
+    """
     ledger = _loans(warehouse, table)
     if ledger.latest_version() is not None:
         loans = ledger.read()
@@ -98,9 +110,9 @@ def _recompute(
         if lenders := folders_of(lent_to_them.select("lender.*")):
             records = warehouse.archive().read_with_expired({*hours, *lenders})
             sums = _with_loans_moved(hourly_sums(records, FOLDER.names), loans)
+            rows = calculate(sums, users, FOLDER.names)
     hours = _still_complete(warehouse, hours)
-    rows = calculate(sums, users, FOLDER.names).where(in_folders(hours))
-    warehouse.database.replace_hours(table, rows, hours)
+    warehouse.database.replace_hours(table, rows.where(in_folders(hours)), hours)
 
 
 def _with_loans_moved(sums: DataFrame, loans: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def lambda_daily_cycle(
 ) -> DataFrame:
     """The stores of a deployment that starts from the archive and gets the topic day by day."""
     warehouse = Warehouse.with_users(read_users(spark, snapshot), database)
-    warehouse.archive().records.create(read_records(spark, snapshot).withColumns(folder_columns()))
+    warehouse.archive().records.load(read_records(spark, snapshot).withColumns(folder_columns()))
     run_batch_layer(warehouse)
     replay = DailyReplay(read_messages(spark, snapshot))
     for day in replay.deliveries():
