@@ -1,50 +1,62 @@
 """Usage for outside analysts, in which no row stands for fewer than a handful of users."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltally.functions.columns import present, traffic_summary
-from celltally.functions.time import DAY, HOUR, hour_start, slot
-from celltally.operators.joins import join_lookup
+from celltally.functions.time import DAY, hour_start, slot, slot_start
+from celltally.session import shuffle_partitions
 from celltally.sources.snapshot import read_records
 from celltally.storage.workspace import materialize, new_folder, store
 
-# From fine to coarse: the length of a level's period, and which details it shows.
-_DETAILS = ("antenna_id", "app")
-_LEVELS = ((HOUR, _DETAILS), (HOUR, ("antenna_id",)), (DAY, ("antenna_id",)), (DAY, ()))
+_GROUP = ("period_start", "antenna_id", "app")
 
 
 def anonymised_usage(records: DataFrame, min_users: int = 5) -> DataFrame:
     """Sum each record at the finest `level` at which its group has `min_users`, or withhold it.
 
     A level sees only the records that the finer ones could not release, so none counts twice.
+    Both hourly levels share one shuffle, and leave fewer than `min_users` rows of each antenna and
+    hour to the daily ones.
     """
-    by_user = records.where(present("timestamp", "id")).groupBy(
-        hour_start().alias("timestamp"), *_DETAILS, "id"
+    hourly = (
+        records.where(present("timestamp", "id"))
+        .groupBy(hour_start().alias("period_start"), "antenna_id", "app", "id")
+        .agg(*traffic_summary())
+        .repartition(shuffle_partitions(records.sparkSession), "period_start", "antenna_id")
     )
-    remaining, released = by_user.agg(*traffic_summary()), []
-    for level, (seconds, shown) in enumerate(_LEVELS):
-        cells = materialize(remaining).withColumn("group", _group(seconds, shown))
-        sums = (F.sum(name).alias(name) for name in ("records", "total_bytes"))
-        users = F.count_distinct("id").alias("users")
-        groups = materialize(cells.groupBy("group").agg(users, *sums))
-        large = groups.where(F.col("users") >= min_users)
-        released.append(large.select(F.lit(level).alias("level"), "group.*", *groups.columns[1:]))
-        small = groups.where(F.col("users") < min_users).select(F.to_json("group").alias("group"))
-        named = cells.withColumn("group", F.to_json("group"))
-        remaining = join_lookup(named, small, ["group"], "left_semi").drop("group")
-    release = reduce(DataFrame.union, released)
+    hourly = _two_levels(hourly, 0, "app", min_users)
+    day = slot_start(slot("period_start", DAY), DAY).alias("period_start")
+    daily = hourly.where(F.isnull("level")).groupBy(day, "antenna_id", "app", "id").agg(*_sums())
+    daily = _two_levels(daily, 2, "antenna_id", min_users)
+    release = hourly.union(daily).where(present("level")).drop("id")
     if not release.where(F.col("users") < min_users).isEmpty():
         raise RuntimeError(f"a row of the release covers fewer than {min_users} users")
-    return release.withColumn("period_start", F.timestamp_seconds("period_start"))
+    return release
+
+
+def _two_levels(cells: DataFrame, level: int, detail: str, min_users: int) -> DataFrame:
+    """Sum the large groups at `level`, and at the next those that are large without a `detail`.
+
+    The cells have one row per group and user. What is left has no level, and alone keeps its `id`.
+    """
+
+    def is_large(*keys: str) -> Column:
+        return F.count("*").over(Window.partitionBy(*keys)) >= min_users
+
+    return materialize(
+        cells.withColumn("level", F.when(is_large(*_GROUP), level))
+        .withColumn(detail, F.when(present("level"), F.col(detail)))
+        .groupBy("level", *_GROUP, "id")
+        .agg(*_sums())
+        .withColumn("level", F.coalesce("level", F.when(is_large(*_GROUP, "level"), level + 1)))
+        .groupBy("level", *_GROUP, F.when(F.isnull("level"), F.col("id")).alias("id"))
+        .agg(F.count("*").alias("users"), *_sums())
+    )
 
 
-def _group(seconds: int, shown: tuple[str, ...]) -> Column:
-    start = (slot("timestamp", seconds) * seconds).alias("period_start")
-    details = (F.when(F.lit(name in shown), F.col(name)).alias(name) for name in _DETAILS)
-    return F.struct(start, *details)
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("records", "total_bytes")]
 
 
 def anonymised_usage_release(spark: SparkSession, snapshot: str) -> DataFrame:
