@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from celltally.functions.columns import carries_traffic, ceil_div, present, traffic_summary
+from celltally.functions.columns import (
+    carries_traffic,
+    ceil_div,
+    count_few,
+    present,
+    traffic_summary,
+)
 from celltally.functions.time import MINUTE, shifted, slot
 from celltally.operators.ordered import GlobalOrder
+from celltally.session import shuffle_partitions
 from celltally.sources.snapshot import read_records
 from celltally.storage.workspace import materialize
 
@@ -32,32 +39,36 @@ def sessions(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each user's runs of records with no pause longer than `gap` seconds.
 
     The records of one period of `gap` seconds always share a session. Sessions are therefore found
-    among periods, of which a user has only so many however busy, and joined back on the period.
+    among periods, of which a user has only so many however busy. Each period brings its antennas
+    and apps along, so that sessions are summed in the task that finds them.
     """
-    cells = materialize(
+    periods = materialize(
         records.where(present("id", "timestamp"))
-        .groupBy("id", slot("timestamp", gap).alias("period"), "antenna_id", "app")
+        .groupBy("id", slot("timestamp", gap).alias("period"))
         .agg(
-            F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), *traffic_summary()
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+            *traffic_summary(),
+            F.collect_set("antenna_id").alias("antennas"),
+            F.collect_set("app").alias("apps"),
         )
     )
     in_order = Window.partitionBy("id").orderBy("period")
     continues = F.col("first") <= shifted(F.lag("last").over(in_order), gap)
-    periods = (
-        cells.groupBy("id", "period")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
-        .select("id", "period", F.max("opens_at").over(in_order).alias("session_start"))
-    )
+    # Shorter arrays are padded with nulls, so a period's sums are on the first of its rows only.
+    sums = (F.array(name).alias(name) for name in ("records", "total_bytes"))
     return (
-        cells.join(periods, ["id", "period"])
+        periods.repartition(shuffle_partitions(records.sparkSession), "id")
+        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
+        .withColumn("session_start", F.max("opens_at").over(in_order))
+        .select("id", "session_start", "last", F.inline(F.arrays_zip(*sums, "antennas", "apps")))
         .groupBy("id", "session_start")
         .agg(
             F.max("last").alias("session_end"),
             F.sum("records").alias("records"),
             F.sum("total_bytes").alias("total_bytes"),
-            F.count_distinct("antenna_id").alias("antennas"),
-            F.count_distinct("app").alias("apps"),
+            count_few("antennas").alias("antennas"),
+            count_few("apps").alias("apps"),
         )
     )
 
