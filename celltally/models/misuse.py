@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.functions.columns import or_zero, present
+from celltally.functions.columns import count_few, or_zero, present
 from celltally.functions.time import HOUR, slot
 from celltally.operators.joins import join_lookup
 from celltally.operators.movement import handovers
@@ -42,7 +42,7 @@ def _habits(records: DataFrame) -> DataFrame:
             F.sum("records").alias("records"),
             F.max("usage").alias("peak_usage"),
             F.count("*").alias("hours"),
-            F.count_distinct(F.floor(F.col("hour") / 24)).alias("days"),
+            count_few(F.floor(F.col("hour") / 24)).alias("days"),
         )
     )
     variety = (
@@ -50,8 +50,8 @@ def _habits(records: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("id")
         .agg(
-            F.count_distinct(F.lower(F.trim("app"))).alias("apps"),
-            F.count_distinct("antenna_id").alias("antennas"),
+            count_few(F.lower(F.trim("app"))).alias("apps"),
+            count_few("antenna_id").alias("antennas"),
         )
     )
     return rhythm.join(variety, "id")

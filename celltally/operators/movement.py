@@ -38,7 +38,7 @@ def _look_back(seen: DataFrame, steps: int, seconds: int, busy: Collection[int])
         "opens": F.lag("timestamp", steps).over(in_second).isNull(),
         "closes": F.lead("timestamp", steps).over(in_second).isNull(),
     }
-    dense = seen.where(is_busy).withColumn("second", slot("timestamp", 1))
+    dense = seen.where(is_busy).distinct().withColumn("second", slot("timestamp", 1))
     dense = dense.withColumns(_earlier(in_second, steps) | ends)
     edges = dense.where("opens OR closes").select(*SIGHTING, "opens")
     sparse = edges.unionByName(seen.where(~is_busy).withColumn("opens", F.lit(True)))
@@ -77,9 +77,14 @@ def _earlier(in_order: WindowSpec, steps: int) -> dict[str, Column]:
 
 
 def handovers(records: DataFrame, seconds: int = HANDOVER_SECONDS) -> DataFrame:
-    """One row per two consecutive sightings of a user at different antennas, close in time."""
+    """One row per two consecutive sightings of a user at different antennas, close in time.
+
+    A repeated sighting sorts beside its copy and is no handover, so repeats are not shuffled out
+    first, unless their user is busy.
+    """
+    seen = records.where(present(*SIGHTING)).select(*SIGHTING)
     return (
-        _look_back(sightings(records), 1, seconds, hot_keys(records, ["id"]))
+        _look_back(seen, 1, seconds, hot_keys(records, ["id"]))
         .where(F.col("antenna_id") != F.col("back_1.antenna_id"))
         .select(
             "id",
