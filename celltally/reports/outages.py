@@ -5,36 +5,33 @@ from pyspark.sql import functions as F
 
 from celltally.functions.columns import or_zero, present
 from celltally.functions.time import DAY, HOUR, shifted, slot
-from celltally.operators.joins import join_lookup
+from celltally.operators.joins import fits_broadcast, join_lookup
+from celltally.session import shuffle_partitions
 from celltally.sources.snapshot import read_records
 from celltally.storage.workspace import materialize
 
 _OUTAGE = ["antenna_id", "silent_since", "resumed_at"]
+_VISIT = ["antenna_id", "id", "hour"]
+
+# Bounds the broadcast of a bitmap, however many keys are marked in it.
+_BITMAP_WORDS = 2**19
 
 
 def outage_impact(records: DataFrame) -> DataFrame:
     """For each silence of over an hour, how many users of the day before were served elsewhere.
 
-    A clock hour can hide no such silence, so outages and their users are found from one row per
-    antenna, user and hour. Single records are read again only for the hours within an outage.
+    A clock hour can hide no such silence, so outages, their users and where these went are found
+    from visits: one row per antenna, user and hour.
     """
     heard = records.where(present("timestamp", "antenna_id")).select(
         "id", "antenna_id", "timestamp", "bytes", slot("timestamp", HOUR).alias("hour")
     )
     span = F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
-    visits = materialize(heard.groupBy("antenna_id", "id", "hour").agg(*span))
+    visits = materialize(heard.groupBy(*_VISIT).agg(*span, F.sum("bytes").alias("bytes")))
     outages = materialize(_outages(visits))
     affected = materialize(_users_before(outages, visits))
+    displaced = materialize(_displaced(affected, visits, heard))
 
-    during = F.col("hour").between(slot("silent_since", HOUR), slot("resumed_at", HOUR))
-    watched = affected.join(visits.select("id", "hour").distinct(), "id").where(during)
-    elsewhere = heard.withColumnRenamed("antenna_id", "fallback")
-    displaced = materialize(
-        join_lookup(elsewhere, materialize(watched), ["id", "hour"])
-        .where("timestamp > silent_since AND timestamp < resumed_at")
-        .groupBy(*_OUTAGE, "id", "fallback")
-        .agg(F.sum("bytes").alias("bytes"))
-    )
     users = affected.groupBy(*_OUTAGE).agg(F.count("*").alias("users"))
     moved = displaced.groupBy(*_OUTAGE).agg(
         F.count_distinct("id").alias("displaced_users"), F.sum("bytes").alias("displaced_bytes")
@@ -61,7 +58,9 @@ def _outages(visits: DataFrame) -> DataFrame:
 def _users_before(outages: DataFrame, visits: DataFrame) -> DataFrame:
     day = slot("silent_since", DAY)
     days = outages.withColumn("day", F.explode(F.array(day - 1, day)))
-    by_day = visits.where(present("id")).withColumn("day", slot("last", DAY))
+    # With each user's visits together, their many repeats of an outage need no shuffle to drop.
+    by_user = visits.where(present("id")).repartition(shuffle_partitions(visits.sparkSession), "id")
+    by_day = by_user.withColumn("day", slot("last", DAY))
     return (
         join_lookup(by_day, days, ["antenna_id", "day"])
         .where((F.col("last") > shifted("silent_since", -DAY)) & F.expr("last <= silent_since"))
@@ -70,6 +69,45 @@ def _users_before(outages: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def _displaced(affected: DataFrame, visits: DataFrame, heard: DataFrame) -> DataFrame:
+    """The bytes of each outage's users at each `fallback` antenna while it lasted.
+
+    A visit within an outage counts whole. Single records are needed only of the visits that an
+    outage begins or ends in.
+    """
+    during = F.col("hour").between(slot("silent_since", HOUR), slot("resumed_at", HOUR))
+    watched = affected.join(visits.select("id", "hour").distinct(), "id").where(during)
+    served = visits.withColumnRenamed("antenna_id", "fallback")
+    overlapping = materialize(
+        _join_few(served, materialize(watched), ["id", "hour"])
+        .where("fallback != antenna_id AND last > silent_since AND first < resumed_at")
+        .withColumn("whole", F.expr("first > silent_since AND last < resumed_at"))
+        .drop("first", "last")
+    )
+    cut = overlapping.where("NOT whole").drop("bytes", "whole")
+    elsewhere = heard.withColumnRenamed("antenna_id", "fallback")
+    singly = _join_few(elsewhere, cut, ["id", "fallback", "hour"])
+    return (
+        singly.where("timestamp > silent_since AND timestamp < resumed_at")
+        .unionByName(overlapping.where("whole"), allowMissingColumns=True)
+        .groupBy(*_OUTAGE, "id", "fallback")
+        .agg(F.sum("bytes").alias("bytes"))
+    )
+
+
+def _join_few(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """A join that few facts pass. A bitmap of key hashes drops most others before any shuffle."""
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.shiftrightunsigned(hashed, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = lookup.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    if not fits_broadcast(lookup) and fits_broadcast(bitmap):
+        marked = facts.select("*", word).join(F.broadcast(bitmap), "word")
+        facts = marked.where(F.getbit("bits", bit) == 1).select(*facts.columns)
+    return join_lookup(facts, lookup, keys)
+
+
 def antenna_outage_impact(spark: SparkSession, snapshot: str) -> DataFrame:
     """The archive's antenna outages, with the users and bytes that other antennas took over."""
     return outage_impact(read_records(spark, snapshot))
