@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from celltally.functions.columns import present, traffic_summary
 from celltally.functions.time import calendar_periods, utc_date
 from celltally.operators.totals import hourly_totals
+from celltally.session import shuffle_partitions
 from celltally.sources.snapshot import read_records, read_users
 
+_LEVEL_BITS = {"usage_date": 4, "antenna_id": 2, "app": 1}
+
 
 def calendar_totals(hourly: DataFrame) -> DataFrame:
     """Hourly totals summed to days, weeks and months, each with its earliest peak hour."""
@@ -29,20 +32,23 @@ def traffic_cube(records: DataFrame) -> DataFrame:
     """Records, bytes and exact users for every combination of day, antenna and app.
 
     `level` has a bit for each column that is totalled over: 4 the day, 2 the antenna, 1 the app.
-    Records are summed per user first, so that far fewer rows are expanded eightfold.
+    Records are summed per user first. Each user's sums are expanded eightfold and merged within one
+    task, after which users are simply counted, and their ids need not be shuffled for every level.
     """
+    level = F.col("level")
+    shown = {it: F.when(level.bitwiseAND(bit) == 0, F.col(it)) for it, bit in _LEVEL_BITS.items()}
+    sums = [F.sum(name).alias(name) for name in ("records", "total_bytes")]
     return (
         records.where(present("timestamp"))
         .groupBy(utc_date().alias("usage_date"), "antenna_id", "app", "id")
         .agg(*traffic_summary())
-        .cube("usage_date", "antenna_id", "app")
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.sum("records").alias("records"),
-            F.sum("total_bytes").alias("total_bytes"),
-            F.count_distinct("id").alias("users"),
-        )
-        .select("level", "usage_date", "antenna_id", "app", "records", "total_bytes", "users")
+        .repartition(shuffle_partitions(records.sparkSession), "id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(_LEVEL_BITS.values())))))
+        .withColumns(shown)
+        .groupBy("id", "level", *shown)
+        .agg(*sums)
+        .groupBy("level", *shown)
+        .agg(*sums, F.count("id").alias("users"))
     )
 
 
