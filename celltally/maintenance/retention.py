lambda_daily_cycle: stop re-reading records for bookkeeping

Symptom: A daily cycle scanned the raw archive and its history again and again to learn what an earlier step or the file listing had already told it.
Evidence: In the event log on 0.6 M records the query read 12,497,287 rows in 192 stages; whole passes went to naming folders, counting rows, rewriting folders with nothing left, and a second comparison with the history before expiry.
Fix: Folders come from the listing or the hourly sums, the rollup pass also counts the records that stay, hours without a copy are not compared, and expiry is told which files the batch layer has just copied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2822 -> 2692 s, shuffle 8.32 -> 8.33 GB, spill 0.00 -> 0.00 GB, read 19.19 -> 14.23 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 11141 -> 8548 s, shuffle 50.16 -> 50.17 GB, spill 13.43 -> 9.42 GB, read 135.72 -> 100.32 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2990 -> 2570 s, shuffle 7.99 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 19.02 -> 14.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -1,14 +1,15 @@
 """Replacing expired records by daily totals that no longer name a user."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from celltally.functions.columns import sum_or_zero, traffic_summary
+from celltally.functions.columns import present, sum_or_zero, traffic_summary
 from celltally.functions.time import utc_date
+from celltally.schemas import RECORD
 from celltally.sources.snapshot import read_records
 from celltally.storage.archive import ORIGIN, Archive, Expiry, TrialArchive, before_cutoffs
 from celltally.storage.hour_folders import Folder, folder_day, folders_of
@@ -22,29 +23,38 @@ def daily_rollup(records: DataFrame, *within: Column) -> DataFrame:
     return by_day.agg(*traffic_summary())
 
 
-def expire(archive: Archive, cutoff: datetime) -> None:
+def expire(archive: Archive, cutoff: datetime, copied: Collection[str] | None = None) -> None:
     """Roll up the records from before `cutoff`, then remove them, wherever they are filed.
 
     For each day these steps, and bringing the archive's history up to date, are one journalled
-    change, so a stop between them loses and doubles nothing.
+    change, so a stop between them loses and doubles nothing. For `copied`, see `Expiry`.
     """
     archive.recover()
     micros = TimestampType().toInternal(cutoff)
     folders = folders_of(archive.read().where(F.col("timestamp") < cutoff))
     earlier = archive.cutoffs()
     days = {folder.day_name for folder in folders}
-    expire_folders(archive, folders, {day: max(micros, earlier.get(day, micros)) for day in days})
+    cutoffs = {day: max(micros, earlier.get(day, micros)) for day in days}
+    expire_folders(archive, folders, cutoffs, copied)
 
 
-def expire_folders(archive: Archive, folders: Iterable[Folder], cutoffs: Mapping[str, int]) -> None:
+def expire_folders(
+    archive: Archive,
+    folders: Iterable[Folder],
+    cutoffs: Mapping[str, int],
+    copied: Collection[str] | None = None,
+) -> None:
     """Expire each folder's records from before the cutoff of its day."""
     for scan, stretch in archive.stretches(folders):
         expired = before_cutoffs({each.day_name: cutoffs[each.day_name] for each in stretch})
-        rollup = daily_rollup(scan.where(expired), folder_day().alias(ORIGIN))
-        with cached(rollup):
-            kept = scan.count() - rollup.agg(sum_or_zero("records")).first()[0]
-            expiry = Expiry(cutoffs, rollup.hint("rebalance", ORIGIN))
-            archive.rewrite(scan, stretch, scan.where(~expired), kept, expiry)
+        # The records that stay are blanked, so that the same pass counts them as a single group.
+        values = {ORIGIN: folder_day()} | {name: F.col(name) for name in RECORD.names}
+        blanked = scan.withColumns({name: F.when(expired, value) for name, value in values.items()})
+        with cached(daily_rollup(blanked, F.col(ORIGIN))) as groups:
+            kept = groups.where(~present(ORIGIN)).agg(sum_or_zero("records")).first()[0]
+            rows = scan.where(~expired) if kept else scan.limit(0)
+            rollup = groups.where(present(ORIGIN)).hint("rebalance", ORIGIN)
+            archive.rewrite(scan, stretch, rows, kept, Expiry(cutoffs, rollup, copied))
 
 
 def daily_usage(archive: Archive) -> DataFrame:

@@ -22,7 +22,7 @@ from celltally.schemas import FOLDER, RECORD
 from celltally.sources.snapshot import read_records, read_users
 from celltally.storage.archive import Archive
 from celltally.storage.database import Database, Table
-from celltally.storage.hour_folders import Folder, folders_of, hours_of, in_folders
+from celltally.storage.hour_folders import Folder, folders_of, hours_of, in_folders, listed_hours
 from celltally.storage.versioned import VersionedTable
 from celltally.storage.warehouse import Warehouse
 from celltally.storage.workspace import cached
@@ -47,29 +47,29 @@ def run_batch_layer(warehouse: Warehouse, hours: Collection[Folder] | None = Non
     """
     archive, tables = warehouse.archive(), warehouse.tables
     records = archive.read_with_expired(hours).where(present(*FOLDER.names))
-    found = folders_of(records)
-    if not found:
-        log.warning("the archive has no records for the hours asked for")
-        return
     by_user = hourly_sums(records.drop("antenna_id", "app"), FOLDER.names).repartition("id")
-    with (
-        cached(warehouse.users()) as users,
-        cached(by_user) as sums,
-        cached(unusual_ids(sums, users)) as unusual,
-    ):
-        totals = totals_of_sums(sums, users, FOLDER.names)
-        totals = totals.union(network_totals(records, unusual, FOLDER.names))
-        alerts = quota_alerts(sums, users, FOLDER.names)
-        _store_hours(warehouse, tables.hourly_totals, totals, totals_of_sums, users, found)
-        _store_hours(warehouse, tables.alerts, alerts, quota_alerts, users, found)
+    with cached(by_user) as sums:
+        found = folders_of(sums)
+        # A folder without sums may still hold records that have no timestamp.
+        if others := set(listed_hours(records) if hours is None else hours).difference(found):
+            found += folders_of(records.where(in_folders(others)))
+        if not found:
+            log.warning("the archive has no records for the hours asked for")
+            return
+        with cached(warehouse.users()) as users, cached(unusual_ids(sums, users)) as unusual:
+            totals = totals_of_sums(sums, users, FOLDER.names)
+            totals = totals.union(network_totals(records, unusual, FOLDER.names))
+            alerts = quota_alerts(sums, users, FOLDER.names)
+            _store_hours(warehouse, tables.hourly_totals, totals, totals_of_sums, users, found)
+            _store_hours(warehouse, tables.alerts, alerts, quota_alerts, users, found)
     _update_history(archive, records, found)
 
 
 def pending_hours(warehouse: Warehouse) -> list[Folder]:
     """The folders that have changed since the batch layer, whose last step is their copy, ran."""
     archive = warehouse.archive()
-    records = archive.read().where(present(*FOLDER.names))
-    return archive.uncopied(records, folders_of(records))
+    records = archive.read()
+    return archive.uncopied(records, sorted(listed_hours(records)))
 
 
 def copy_to_historical(warehouse: Warehouse, records: DataFrame) -> None:
@@ -160,7 +160,8 @@ def _update_history(archive: Archive, records: DataFrame, folders: Collection[Fo
     expired = [folder for folder in folders if folder.day_name in cutoffs]
     archive.history.records.replace(records.where(~in_folders(expired)), rebalance=False)
     if expired:
-        expire_folders(archive, folders_of(archive.read(expired)), cutoffs)
+        with_raw_records = listed_hours(archive.read(expired)).intersection(expired)
+        expire_folders(archive, with_raw_records, cutoffs, copied=())
 
 
 def batch_layer_job(

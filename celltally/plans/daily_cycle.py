@@ -13,6 +13,7 @@ from celltally.plans.batch_layer import pending_hours, run_batch_layer
 from celltally.sources.replay import DailyReplay
 from celltally.sources.snapshot import read_messages, read_records, read_users
 from celltally.storage.database import Database
+from celltally.storage.hour_folders import files_of, listed_hours
 from celltally.storage.warehouse import Warehouse
 from celltally.streaming.job import run_together
 from celltally.streaming.speed_layer import archive_job
@@ -23,10 +24,14 @@ def run_daily_cycle(warehouse: Warehouse, messages: DataFrame, cutoff: datetime)
 
     Each step finds its work in the stores themselves, so after a stop the cycle is run again.
     """
-    warehouse.archive().recover()
+    archive = warehouse.archive()
+    archive.recover()
     run_together([archive_job(messages, warehouse)])
+    # Files listed before the batch layer runs are in the history after it; later ones may not be.
+    scan = archive.read()
+    files = files_of(scan, listed_hours(scan))
     run_batch_layer(warehouse, pending_hours(warehouse))
-    expire(warehouse.archive(), cutoff)
+    expire(archive, cutoff, copied=files)
 
 
 def hourly_inventory(warehouse: Warehouse) -> DataFrame:

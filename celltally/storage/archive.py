@@ -21,6 +21,7 @@ from celltally.storage.hour_folders import (
     folder_day,
     folders_of,
     in_folders,
+    listed_folders,
     write_settings,
 )
 from celltally.storage.journal import Details, Journal
@@ -42,10 +43,15 @@ _STRETCH_DAYS = 32
 
 @dataclass(frozen=True)
 class Expiry:
-    """Each day's new cutoff, and the `ROLLUP` of what a rewrite leaves out, with its `ORIGIN`."""
+    """Each day's new cutoff, and the `ROLLUP` of what a rewrite leaves out, with its `ORIGIN`.
+
+    A caller may know which files, as `files_of` names them, are `copied` to the history. A folder
+    with any other file is then copied anew, and no records are compared.
+    """
 
     cutoffs: Mapping[str, int]
     rollup: DataFrame
+    copied: Collection[str] | None = None
 
 
 class ArchiveCheckError(RuntimeError):
@@ -102,12 +108,21 @@ class Archive:
 
     def uncopied(self, scan: DataFrame, folders: Collection[Folder]) -> list[Folder]:
         """Those of the scanned folders whose copy in the history is missing or out of date."""
+        held = self.history.read(folders)
+        with_copy = listed_folders(held).intersection(folders)
+        missing = [folder for folder in folders if folder not in with_copy]
+        if not with_copy:
+            return missing
+        if cutoffs := self.cutoffs():
+            # Expired records are in the history alone, so there is nothing to compare them with.
+            held = held.where(~before_cutoffs(cutoffs))
         fields = schemas.RECORD.names
         checksum = F.hash(*fields, *map(F.isnull, fields)).cast("long") * F.col("sign")
-        due, held = self.with_expired(scan, folders), self.history.read(folders)
+        due = scan.where(in_folders(with_copy))
         signed = due.withColumn("sign", F.lit(1)).union(held.withColumn("sign", F.lit(-1)))
         differs = ((F.sum("sign") != 0) | (F.sum(checksum) != 0)).alias("differs")
-        return folders_of(signed.groupBy(*schemas.FOLDER.names).agg(differs).where("differs"))
+        outdated = signed.groupBy(*schemas.FOLDER.names).agg(differs).where("differs")
+        return missing + folders_of(outdated)
 
     def recover(self) -> None:
         """Finish a rewrite whose job was stopped. Every upkeep job begins with this."""
@@ -146,7 +161,7 @@ class Archive:
                 raise ArchiveCheckError(f"{found} rows staged, expected {expected_rows}")
             if expiry:
                 expiry.rollup.write.partitionBy(ORIGIN).parquet(f"{staging.path}/rollup")
-            if expiry and self.history and (stale := self.uncopied(scan, folders)):
+            if expiry and self.history and (stale := self._to_copy(scan, folders, expiry)):
                 old_files[self.history.records.path] = files_of(self.history.read(stale), stale)
                 copy = self.with_expired(scan.where(in_folders(stale)), stale)
                 self.history._stage(copy, staging.path)
@@ -158,6 +173,14 @@ class Archive:
         if (found := self.read([Folder(*hour) for *hour, _ in counts]).count()) < expected_rows:
             raise ArchiveCheckError(f"{found} rows in the rewritten folders, not {expected_rows}")
 
+    def _to_copy(
+        self, scan: DataFrame, folders: Collection[Folder], expiry: Expiry
+    ) -> Collection[Folder]:
+        if expiry.copied is None:
+            return self.uncopied(scan, folders)
+        new_files = files_of(scan, folders).difference(expiry.copied)
+        return {Folder.at(file.rpartition("/")[0]) for file in new_files}
+
     def _stage(self, rows: DataFrame, staging: str) -> DataFrame:
         path = _staged_path(staging, self.records.path)
         if ORIGIN not in rows.columns:

@@ -108,6 +108,16 @@ def files_of(scan: DataFrame, folders: Collection[Folder]) -> set[str]:
     return {unquote(file) for file in found if Folder.at(file.rpartition("/")[0]) in wanted}
 
 
+def listed_folders(scan: DataFrame) -> set[Folder]:
+    """The folders in which a scan found files, whatever its filters. No file is opened."""
+    return {Folder.at(file.rpartition("/")[0]) for file in scan.inputFiles()}
+
+
+def listed_hours(scan: DataFrame) -> set[Folder]:
+    """Those of the `listed_folders` that have no null in their name."""
+    return {folder for folder in listed_folders(scan) if None not in folder}
+
+
 def hours_between(first: datetime, last: datetime) -> list[Folder]:
     """The folders from that of one instant to that of another, both included."""
     start = Folder.of(first)

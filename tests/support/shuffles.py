@@ -1,4 +1,4 @@
-"""How many rows a piece of work shuffles, as Spark's event log tells it."""
+"""How many rows a piece of work reads and shuffles, as Spark's event log tells it."""
 
 import json
 import tempfile
@@ -14,6 +14,7 @@ from tests.support.session import shared_session
 class Shuffled:
     rows: int = 0
     most_in_one_task: int = 0
+    input_rows: int = 0
 
 
 @contextmanager
@@ -43,3 +44,4 @@ def count_shuffled() -> Iterator[Shuffled]:
                 read = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 shuffled.rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 shuffled.most_in_one_task = max(shuffled.most_in_one_task, read)
+                shuffled.input_rows += metrics["Input Metrics"]["Records Read"]
