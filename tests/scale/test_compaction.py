@@ -15,3 +15,19 @@ def test_more_rows_are_compacted_by_more_tasks(spark, folder, monkeypatch):
     assert report == bag([(100, 2, 1)] * 12)
     assert bag(archive.read()) == bag(row.filed() for row in rows * 2)
     assert shuffled.most_in_one_task <= 200
+
+
+def test_rows_are_written_without_a_sort_however_many_folders_there_are(spark, folder):
+    quiet = [record(f"{hour:02}:00") for hour in range(23)]
+    busy = [record("23:00", size) for size in range(500)]
+    odd = [record(None), record("05:00", None, id=None, antenna_id=None, app=None)]
+    rows = quiet + busy + odd
+    archive = Archive(spark, folder)
+    for _ in range(2):
+        archive.records.append(archived(*rows))
+    with count_shuffled() as work:
+        report = bag(compaction.compact(archive), "files_before", "files_after")
+    assert report == {(2, 1): 25}
+    assert bag(archive.read()) == bag(row.filed() for row in rows * 2)
+    # Only the inventory, with one row per folder, is held before it is written.
+    assert work.buffered_output_rows <= 25

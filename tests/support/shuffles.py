@@ -15,6 +15,8 @@ class Shuffled:
     rows: int = 0
     most_in_one_task: int = 0
     input_rows: int = 0
+    # Written by tasks that took memory to sort, join or aggregate.
+    buffered_output_rows: int = 0
 
 
 @contextmanager
@@ -45,3 +47,5 @@ def count_shuffled() -> Iterator[Shuffled]:
                 shuffled.rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 shuffled.most_in_one_task = max(shuffled.most_in_one_task, read)
                 shuffled.input_rows += metrics["Input Metrics"]["Records Read"]
+                if metrics["Peak Execution Memory"]:
+                    shuffled.buffered_output_rows += metrics["Output Metrics"]["Records Written"]
