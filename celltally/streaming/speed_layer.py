@@ -2,6 +2,7 @@
 
 import logging
 import time
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime
 from functools import partial
 
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from celltally.functions.time import MINUTE, folder_columns
 from celltally.operators.parsing import parse_messages
 from celltally.operators.totals import live_totals
-from celltally.operators.users import weigh_by_users
+from celltally.operators.users import count_copies, weigh_by_users
 from celltally.sources.replay import DailyReplay
 from celltally.sources.snapshot import read_messages, read_users, stream_messages
 from celltally.storage.database import Database
 from celltally.storage.hour_folders import Folder
 from celltally.storage.warehouse import Warehouse
+from celltally.storage.workspace import cached
 from celltally.streaming.job import StreamJob, batch_writer, run_together
 from celltally.streaming.late_count import LateRecordCount
 
@@ -79,6 +81,16 @@ def _recent_records(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     return archive.read(sorted(archive.newest(_RECENT_HOURS, now), key=archive.size)[-1:])
 
 
+def _users_counted_once(warehouse: Warehouse) -> AbstractContextManager:
+    """Keep the lookup table of `weigh_by_users`, which each micro-batch would otherwise rebuild.
+
+    That suits only a user table that is pinned to a version. Any other must be read afresh.
+    """
+    if warehouse.database.version(warehouse.tables.users) is None:
+        return nullcontext()
+    return cached(count_copies(warehouse.users()))
+
+
 def run_speed_layer(messages: DataFrame, warehouse: Warehouse, interval: int | None = None) -> int:
     """Run both outputs from where they stopped, and return how many late records were dropped.
 
@@ -87,9 +99,10 @@ def run_speed_layer(messages: DataFrame, warehouse: Warehouse, interval: int | N
     late = LateRecordCount(warehouse.spark, warehouse.checkpoint("totals"))
     while True:
         users = _UserTableWatch(warehouse)
-        jobs = [archive_job(messages, warehouse), totals_job(messages, warehouse, late)]
-        if run_together(jobs, interval, until=users.needs_new_plan):
-            return late.total
+        with _users_counted_once(warehouse):
+            jobs = [archive_job(messages, warehouse), totals_job(messages, warehouse, late)]
+            if run_together(jobs, interval, until=users.needs_new_plan):
+                return late.total
         log.info("restarting from the checkpoints, to plan the join with the users anew")
 
 
